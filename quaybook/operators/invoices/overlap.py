@@ -1,0 +1,53 @@
+"""Invoice codes that draw on the same packing lines, which is how a shipment gets billed twice."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaybook.functions.numbers import sum_or_zero
+from quaybook.operators.invoices.pools import Pools, offers
+from quaybook.operators.reshape import stack
+from quaybook.operators.scale.components import connected_components
+from quaybook.operators.scale.hot_keys import attach, find_hot_keys, salted_join
+from quaybook.sources.scratch import materialize
+
+
+def overlap_groups(pools: Pools) -> DataFrame:
+    """Each code with a pool, its group of codes chained by shared lines, and the group's balance.
+
+    Codes that share a line are not paired with each other. Each link is headed by the lowest code that
+    claims it; the other claimants are tied to that head, and a line ties the heads of its two links.
+    """
+    claims = materialize(pools.codes.select("invoice_code", "billed_pkgs", F.explode_outer("links").alias("link")))
+    claims = claims.where(F.col("link").isNotNull())
+    heads = claims.groupBy("link").agg(F.min("invoice_code").alias("head"))
+    bundles = pools.lines.groupBy("packing_code", "line_shipment").agg(
+        F.min("packing_id").alias("bundle"), sum_or_zero("pkg").alias("pool_pkgs")
+    )
+    claimed = salted_join(offers(bundles), heads, "link", "inner", hot_keys=pools.hot_links, spread_by="bundle")
+    claimed = materialize(claimed.select("bundle", "link", "head", "pool_pkgs"))
+
+    code_ties = salted_join(
+        claims,
+        claimed.groupBy("link").agg(F.min("head").alias("b")),
+        "link",
+        "inner",
+        hot_keys=find_hot_keys(claims, "link"),
+        spread_by="invoice_code",
+    ).select(F.col("invoice_code").alias("a"), "b", "billed_pkgs")
+    line_ties = claimed.groupBy("bundle", "pool_pkgs").agg(F.min("head").alias("a"), F.max("head").alias("b"))
+    ties = materialize(stack(code_ties, line_ties.drop("bundle")))
+
+    # A line's packages are booked on one of its codes only, so that a group counts them once.
+    codes = ties.groupBy(F.col("a").alias("node")).agg(
+        F.max("billed_pkgs").alias("billed_pkgs"), sum_or_zero("pool_pkgs").alias("pool_pkgs")
+    )
+    labelled = codes.join(connected_components(ties), "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    groups = labelled.groupBy("component").agg(
+        F.min("node").alias("group_code"),
+        F.count("*").alias("group_size"),
+        F.sum("billed_pkgs").alias("group_billed_pkgs"),
+        F.sum("pool_pkgs").alias("group_pool_pkgs"),
+        (F.sum("billed_pkgs") > F.sum("pool_pkgs")).alias("overbilled"),
+    )
+    return attach(labelled, groups, ["component"]).select(F.col("node").alias("invoice_code"), *groups.columns[1:])

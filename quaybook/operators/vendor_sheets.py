@@ -1,0 +1,82 @@
+"""From vendor workbooks, cell by cell and each with its own headers, to one typed case table."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaybook.functions import as_column, quoted
+from quaybook.functions.dates import parse_timestamp
+from quaybook.functions.numbers import parse_number, parse_whole_number
+from quaybook.functions.text import empty_to_null, is_filled, normalise_header, trim
+from quaybook.network import Network
+from quaybook.operators.scale.hot_keys import find_hot_keys, salted_join
+
+HEADER_ROW = 1
+PROVENANCE = ("sheet_row_id", "file_name", "vendor", "row_no")
+
+
+class Field(NamedTuple):
+    """A column of the case table, the headers it may come under (best first) and how to read it."""
+
+    name: str
+    headers: tuple[str, ...]
+    parse: Callable[[str], Column] = as_column
+
+
+CASE_FIELDS = (
+    Field("case_no", ("case_no.", "sku", "caseno", "case_no")),
+    Field("shipment_code", ("shipment_code", "code")),
+    Field("pkg", ("pkg",), parse_whole_number),
+    Field("gw", ("g.w(kgs)",), parse_number),
+    Field("cbm", ("cbm",), parse_number),
+    Field("sqm", ("sqm",), parse_number),
+    Field("area", ("area", "size_sqm", "m2"), parse_number),
+    Field("eta", ("eta/ata",), parse_timestamp),
+    Field("status_location", ("status_location",)),
+)
+
+
+def typed_cases(sheet_rows: DataFrame, network: Network) -> DataFrame:
+    """One typed row per sheet row that is not empty. A cell that cannot be read becomes null.
+
+    Headers are resolved once per file, so a data row only picks cells by position.
+    """
+    fields = [*CASE_FIELDS, *[Field(name, (name,), parse_timestamp) for name in network.location_names]]
+    layouts = _headers(sheet_rows.where(F.col("row_no") == HEADER_ROW)).select(
+        "file_name", F.array(*map(_position, fields)).alias("positions")
+    )
+    data_rows = sheet_rows.where((F.col("row_no") > HEADER_ROW) & is_filled(F.concat_ws("", "cells")))
+    hot_files = find_hot_keys(sheet_rows, "file_name")
+    located = salted_join(data_rows, layouts, "file_name", "left", hot_keys=hot_files, spread_by="sheet_row_id")
+    texts = located.select(
+        *PROVENANCE,
+        *[
+            empty_to_null(trim(F.get("cells", F.get("positions", index)))).alias(field.name)
+            for index, field in enumerate(fields)
+        ],
+    )
+    return texts.withColumns({field.name: field.parse(quoted(field.name)) for field in fields})
+
+
+def missing_locations(sheet_rows: DataFrame, network: Network) -> DataFrame:
+    """For each file, the locations that it has no column for; its cases count as never there."""
+    headers = F.coalesce(F.array_compact("headers"), F.array())
+    missing = F.filter(
+        F.lit(network.location_names), lambda name: ~F.array_contains(headers, normalise_header(name))
+    )
+    return _headers(sheet_rows).select("file_name", missing.alias("missing_locations"))
+
+
+def _headers(sheet_rows: DataFrame) -> DataFrame:
+    """Each file's normalised headers; of a header row that was loaded twice, the first counts."""
+    load_position = F.when(F.col("row_no") == HEADER_ROW, F.col("sheet_row_id"))
+    header_rows = sheet_rows.groupBy("file_name").agg(F.min_by("cells", load_position).alias("cells"))
+    return header_rows.select("file_name", F.transform("cells", normalise_header).alias("headers"))
+
+
+def _position(field: Field) -> Column:
+    """The index of the field's cell, counted from 0; null if the file lacks the column."""
+    found = [F.array_position("headers", normalise_header(F.lit(header))) for header in field.headers]
+    return (F.coalesce(*map(F.nullifzero, found)) - 1).cast("int")

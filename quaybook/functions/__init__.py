@@ -21,3 +21,12 @@ def quoted(name: str) -> str:
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` evaluated once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def computed_once(value: Column) -> Column:
+    """For `withColumn`: a costly value that later filters and joins should read, not work out again.
+
+    The optimiser copies a column's expression into every condition that it pushes down, but it pushes
+    nothing through the generator that made the column.
+    """
+    return F.explode(F.array(value))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quaybook.functions import ColumnOrName, as_column
-from quaybook.functions.text import empty_to_null
+from quaybook.functions.text import empty_to_null, is_plain_code
 
 _NUMBER_WIDTH = 4
 _FULL_CODE = r"\A([^-]+-[^-]+-[^-]+-)[0-9]+(-[A-Za-z0-9]+)?\z"
@@ -13,8 +13,9 @@ _NUMBER_AND_SUFFIX = r"\A0*([0-9]+)(-[A-Za-z0-9]+)?\z"
 
 def clean_code(code: ColumnOrName) -> Column:
     """Upper case with only letters, digits, '_' and single hyphens left; null gives ''."""
-    plain = F.regexp_replace(F.upper(F.coalesce(code, F.lit(""))), r"[^\p{L}\p{N}_-]", "")
-    return F.regexp_replace(plain, "--+", "-")
+    code = F.coalesce(code, F.lit(""))
+    stripped = F.regexp_replace(F.upper(code), r"[^\p{L}\p{N}_-]", "")
+    return F.when(is_plain_code(code), code).otherwise(F.regexp_replace(stripped, "--+", "-"))
 
 
 def code_pieces(cleaned: ColumnOrName) -> Column:
@@ -48,6 +49,11 @@ def expand_shorthand(code: ColumnOrName) -> Column:
     )
 
 
+def is_bare_digits(code: ColumnOrName) -> Column:
+    """True if an invoice quotes digits out of case numbers, such as '4169,24', in place of a shipment code."""
+    return as_column(code).rlike(r"\A[0-9, ]+\z")
+
+
 def quoted_short_codes(code: ColumnOrName) -> Column:
     """The distinct short codes of an invoice code made of bare digits; null for other codes.
 
@@ -66,7 +72,7 @@ def quoted_short_codes(code: ColumnOrName) -> Column:
         )
 
     short_codes = F.array_distinct(F.array_compact(F.transform(tokens, spell_out)))
-    return F.when(code.rlike(r"\A[0-9, ]+\z"), short_codes)
+    return F.when(is_bare_digits(code), short_codes)
 
 
 def short_code_of(sku: ColumnOrName) -> Column:

@@ -1,6 +1,11 @@
-"""Cleaning of hand-typed text, and the keys that tables are linked by."""
+"""Cleaning of hand-typed text, and the keys that tables are linked by.
+
+Nearly all values are clean already. One cheap test lets those pass, and only the others go through the
+replacements.
+"""
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +24,17 @@ _SPACE = r"\p{IsWhite_Space}"
 _NOT_SPACE = r"\P{IsWhite_Space}"
 _LONG_DASH = "[\N{EN DASH}\N{EM DASH}]"
 
+_NAN_SPELLINGS = ["".join(letters) for letters in product("nN", "aA", "nN")]
+
+_PLAIN_CASE_NO = r"\A0*+[A-Z1-9][A-Z0-9-]*+\z"
+_PLAIN_CODE = r"\A[A-Z0-9-]++\z"
+
 
 def trim(text: ColumnOrName) -> Column:
     """Strip Unicode white space from both ends; Spark's `trim` strips only the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    has_plain_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(has_plain_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -37,7 +49,7 @@ def is_filled(text: ColumnOrName) -> Column:
 
 def is_missing_cell(text: ColumnOrName) -> Column:
     """True for null, blank and the 'nan' that spreadsheet exports write into empty cells."""
-    return F.coalesce(as_column(text).rlike(rf"\A{_SPACE}*+((?i:nan){_SPACE}*)?\z"), F.lit(True))
+    return F.coalesce(trim(text).isin("", *_NAN_SPELLINGS), F.lit(True))
 
 
 def contains_ignoring_case(text: ColumnOrName, term: str) -> Column:
@@ -47,14 +59,24 @@ def contains_ignoring_case(text: ColumnOrName, term: str) -> Column:
 
 def sku_of(case_no: ColumnOrName) -> Column:
     """The SKU of a case number: ' 00ab 7' gives 'AB7', '000' gives '0', blank gives null."""
+    case_no = as_column(case_no)
     compact = F.regexp_replace(F.upper(case_no), _SPACE, "")
     hyphenated = F.regexp_replace(compact, _LONG_DASH, "-")
-    return empty_to_null(F.regexp_replace(hyphenated, r"\A0+(?=[A-Z0-9])", ""))
+    return F.when(case_no.rlike(_PLAIN_CASE_NO), F.ltrim(case_no, F.lit("0"))).when(
+        is_filled(case_no), F.regexp_replace(hyphenated, r"\A0+(?=[A-Z0-9])", "")
+    )
+
+
+def is_plain_code(code: Column) -> Column:
+    """True if the code holds only capital letters, digits and single hyphens, and so needs no cleaning."""
+    return code.rlike(_PLAIN_CODE) & ~code.contains("--")
 
 
 def normalise_code(code: ColumnOrName) -> Column:
     """A shipment code in upper case, without white space or doubled hyphens; blank gives null."""
-    return empty_to_null(F.regexp_replace(F.upper(code), f"{_SPACE}|-(?={_SPACE}*+-)", ""))
+    code = as_column(code)
+    compact = F.regexp_replace(F.upper(code), f"{_SPACE}|-(?={_SPACE}*+-)", "")
+    return F.when(is_plain_code(code), code).when(is_filled(code), compact)
 
 
 def normalise_header(header: ColumnOrName) -> Column:

@@ -6,12 +6,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaybook.functions.codes import is_bare_digits
 from quaybook.network import Network
 from quaybook.operators import exceptions
 from quaybook.operators.invoices import alternatives, results
+from quaybook.operators.invoices.pools import Pools
 from quaybook.plans.shared import INVOICE_TABLES, pools_of, verdicts_of
+from quaybook.session import concurrently
 from quaybook.settings import DEFAULT_TOLERANCE, Settings
-from quaybook.sources.output import Output, concurrently
+from quaybook.sources.output import Output
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
 
@@ -44,14 +47,14 @@ def invoice_validation(
     verdicts = materialize(results.validate(pools, settings))
 
     def write_exceptions() -> None:
-        listed = output.write("exceptions", results.exceptions(verdicts))
+        listed = output.write("exceptions", results.exceptions(pools.invoice_lines, verdicts))
         output.write("worst_exceptions", listed.where(F.col("sort_no") <= WORST_EXCEPTIONS))
 
     published, *_ = concurrently(
         spark,
         lambda: output.write("invoice_validation", verdicts.select(*results.VALIDATION_COLUMNS)),
         lambda: output.write("picked_units", results.picked_units(verdicts, pools, network)),
-        lambda: output.write("line_results", results.line_results(tables.read("invoice_lines"), verdicts)),
+        lambda: output.write("line_results", results.line_results(pools.invoice_lines, verdicts)),
         lambda: output.write("method_kpis", results.method_kpis(verdicts)),
         write_exceptions,
     )
@@ -86,7 +89,9 @@ def exception_bridge_short_codes(spark: SparkSession, data_dir: str, out_dir: st
     Publishes the pairs as `exceptions_by_short_code`.
     """
     tables = Tables(spark, data_dir)
-    bridged = exceptions.bridge_by_short_code(verdicts_of(tables), tables.read("case_register"))
+    invoice_lines, packing_lines, vendor_codes = map(tables.read, INVOICE_TABLES)
+    pools = Pools(invoice_lines.where(is_bare_digits("shipment_code")), packing_lines, vendor_codes)
+    bridged = exceptions.bridge_by_short_code(results.validate(pools), tables.read("case_register"))
     return Output(spark, out_dir, "exceptions").write("exceptions_by_short_code", bridged)
 
 

@@ -1,4 +1,4 @@
-"""Getting cases in from vendor workbooks, and out again as CSV."""
+"""Getting worksheets in as tables, and cases out again as CSV."""
 
 import logging
 from functools import partial
@@ -6,10 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaybook.operators import cases, vendor_sheets
+from quaybook.operators import cases, sheets
+from quaybook.operators.scale.ordering import number_rows
+from quaybook.session import concurrently
 from quaybook.sources.csv_files import read_csv, write_csv
-from quaybook.sources.output import Output, concurrently
-from quaybook.sources.tables import Tables
+from quaybook.sources.output import Output
+from quaybook.sources.sheets import read_sheets
+from quaybook.sources.tables import EmptyInputError, Tables
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,18 @@ _EXPORT_OVERVIEW = (
 )
 
 
+def import_vendor_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the input table `vendor_sheet_rows` from CSV files, which lie in one subfolder per vendor."""
+    rows = _numbered_sheet_rows(spark, data_dir).withColumnRenamed("folder_name", "vendor")
+    return Output(spark, out_dir, "tables").write("vendor_sheet_rows.parquet", rows.select(*sheets.PROVENANCE, "cells"))
+
+
+def import_stock_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the input table `stock_rows` from CSV files, one per sheet of the stock workbook and named like it."""
+    rows = sheets.stock_rows(_numbered_sheet_rows(spark, data_dir))
+    return Output(spark, out_dir, "tables").write("stock_rows.parquet", rows)
+
+
 def vendor_sheet_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the vendors' workbooks, whatever their headers, into one typed table.
 
@@ -41,8 +56,8 @@ def vendor_sheet_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     output = Output(spark, out_dir, "vendor-sheets")
     loaded, missing = concurrently(
         spark,
-        partial(output.write, "vendor_cases", vendor_sheets.typed_cases(sheet_rows, tables.network), ["vendor"]),
-        partial(output.write, "missing_locations", vendor_sheets.missing_locations(sheet_rows, tables.network)),
+        partial(output.write, "vendor_cases", sheets.typed_cases(sheet_rows, tables.network), ["vendor"]),
+        partial(output.write, "missing_locations", sheets.missing_locations(sheet_rows, tables.network)),
     )
     for file in missing.where(F.size("missing_locations") > 0).orderBy("file_name").take(_FILES_IN_LOG):
         log.info("%s has no column for %s", file.file_name, ", ".join(file.missing_locations))
@@ -70,3 +85,11 @@ def write_case_dumps(processed: DataFrame, output: Output) -> DataFrame:
         partial(write_csv, by_vendor, output.path("cases_by_vendor_csv"), ["of_vendor"]),
     )
     return read_csv(output.spark, output.path("cases_csv"), processed.schema)
+
+
+def _numbered_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows are numbered by path and position, so importing the same files again gives the same ids."""
+    rows = number_rows(read_sheets(spark, folder), ["path", "row_no"], "sheet_row_id")
+    if rows.isEmpty():
+        raise EmptyInputError(f"no CSV rows below {folder}")
+    return rows

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.operators import dashboard, master, quality, reports, revisions
-from quaybook.plans.shared import INVOICE_TABLES, cases_of, master_of, verdicts_of
+from quaybook.plans.shared import INVOICE_TABLES, cases_of, routed_cases_of, spans_of, verdicts_of
+from quaybook.session import concurrently
 from quaybook.settings import DEFAULT_SETTINGS, MAX_BACKUPS, Settings
 from quaybook.sources.output import Output
 from quaybook.sources.scratch import materialize
@@ -24,13 +25,17 @@ def master_build(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     tables = Tables(spark, data_dir)
     require_master_inputs(tables)
     output = Output(spark, out_dir, "master")
-    verdicts = optional_verdicts(tables)
-
-    repeats = master.repeated_keys(tables.register, tables.read("stock_rows"), verdicts)
-    for side in output.write("repeated_keys", repeats).collect():
+    verdicts, spans, cases, frequent_codes = concurrently(
+        spark,
+        lambda: optional_verdicts(tables),
+        lambda: materialize(spans_of(tables)),
+        lambda: materialize(routed_cases_of(tables)),
+        lambda: master.hot_codes(tables.read("case_register")),
+    )
+    for side in output.write("repeated_keys", master.repeated_keys(cases, spans, verdicts)).collect():
         log.info("%s: %d of %d rows repeat a key", side.side, side.repeated_rows, side.keyed_rows)
 
-    published = output.write("sku_master", master_of(tables, verdicts))
+    published = output.write("sku_master", master.build(cases, spans, verdicts, frequent_codes))
     log.info("master checks: %s", output.write("master_checks", quality.master_checks(published)).first().asDict())
     provide_views(
         sku_master=published,

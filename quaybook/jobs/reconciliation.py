@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 
@@ -13,11 +13,12 @@ from quaybook.jobs.invoicing import publish_exceptions
 from quaybook.jobs.mastering import optional_verdicts, provide_views, require_master_inputs
 from quaybook.operators import dashboard, master, reports, revisions, stock
 from quaybook.operators.reshape import side_by_side
-from quaybook.plans.shared import INVOICE_TABLES, master_of
-from quaybook.settings import DEFAULT_SETTINGS, Settings
-from quaybook.sources.output import Output, concurrently
-from quaybook.sources.storage import Storage
-from quaybook.sources.tables import Tables
+from quaybook.plans.shared import INVOICE_TABLES, routed_cases_of, spans_of
+from quaybook.session import concurrently
+from quaybook.settings import Settings
+from quaybook.sources.output import Output
+from quaybook.sources.scratch import materialize
+from quaybook.sources.tables import Tables, read_settings
 from quaybook.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ def three_source_reconciliation(
     `exception_bridge`, one more row in `run_log`, and `last_run.json`.
     """
     started_at, started = datetime.now(timezone.utc), time.monotonic()
-    settings = Settings.from_json(Storage(spark).read_text(settings_file)) if settings_file else DEFAULT_SETTINGS
+    settings = read_settings(spark, settings_file)
     tables = Tables(spark, data_dir, paths)
     require_master_inputs(tables)
     if validate_only:
@@ -49,8 +50,16 @@ def three_source_reconciliation(
         return None
 
     output = Output(spark, out_dir, "reconciliation")
-    verdicts = optional_verdicts(tables, settings)
-    steps = [lambda: _publish_master(tables, verdicts, output, settings)]
+    verdicts, spans, source_sizes, frequent_codes = concurrently(
+        spark,
+        lambda: optional_verdicts(tables, settings),
+        lambda: materialize(spans_of(tables)),
+        lambda: materialize(_source_sizes(tables)),
+        lambda: master.hot_codes(tables.register),
+    )
+    rows = master.build(routed_cases_of(tables), spans, verdicts, frequent_codes)
+    invoice_codes = (spark.range(0) if verdicts is None else verdicts).agg(F.count("*").alias("invoice_codes"))
+    steps = [lambda: _publish_master(rows, [source_sizes, invoice_codes], output, settings)]
     if verdicts is not None and not skip_exceptions:
         steps.append(lambda: publish_exceptions(verdicts, tables, output))
     figures, *_ = concurrently(spark, *steps)
@@ -67,17 +76,23 @@ def three_source_reconciliation(
     return figures
 
 
-def _publish_master(tables: Tables, verdicts: DataFrame | None, output: Output, settings: Settings) -> DataFrame:
-    """Write the master and the tables derived from it, and return the figures."""
-    stored = VersionedTable(tables.spark, output.path("reconciled_master"), settings.backups)
-    rows = master_of(tables, verdicts)
+def _source_sizes(tables: Tables) -> DataFrame:
+    return side_by_side(
+        tables.read("case_register").agg(F.count("*").alias("register_rows")),
+        stock.case_numbers(tables.read("stock_rows")).agg(F.count("*").alias("stock_cases")),
+    )
+
+
+def _publish_master(rows: DataFrame, sizes: Sequence[DataFrame], output: Output, settings: Settings) -> DataFrame:
+    """Write the master and the tables derived from it, and return its figures beside the sources' sizes."""
+    stored = VersionedTable(output.spark, output.path("reconciled_master"), settings.backups)
     if stored.exists():
         rows = revisions.upsert(stored.read(), rows, fields=rows.drop("sku").columns).drop("change_type")
     published = stored.write(rows)
     provide_views(top_invoice_failures=dashboard.top_invoice_failures(published))
     written = output.write_all(
         {
-            "figures": _figures(tables, verdicts, published),
+            "figures": side_by_side(*sizes, master.coverage_figures(published)),
             "summary": published,
             "vendor_counts": reports.case_counts(published, "vendor"),
             "location_flow_counts": reports.case_counts(published, "final_location", "flow_code"),
@@ -86,16 +101,6 @@ def _publish_master(tables: Tables, verdicts: DataFrame | None, output: Output,
     return written["figures"]
 
 
-def _figures(tables: Tables, verdicts: DataFrame | None, published: DataFrame) -> DataFrame:
-    invoice_codes = tables.spark.range(0) if verdicts is None else verdicts
-    return side_by_side(
-        tables.register.agg(F.count("*").alias("register_rows")),
-        stock.sightings(tables.read("stock_rows")).agg(F.count_distinct("case_no").alias("stock_cases")),
-        invoice_codes.agg(F.count("*").alias("invoice_codes")),
-        master.coverage_figures(published),
-    )
-
-
 def _log_run(output: Output, run: Mapping) -> None:
     entry = output.spark.range(1, numPartitions=1).select(
         F.lit(run["started_at"]).alias("started_at"),

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaybook.operators import area, cases, outliers, stock
+from quaybook.operators import area, cases, master, outliers, stock
 from quaybook.operators.invoices.results import VALIDATION_COLUMNS
 from quaybook.operators.reshape import grid, record
-from quaybook.plans.shared import INVOICE_TABLES, master_of, verdicts_of
+from quaybook.plans.shared import INVOICE_TABLES, routed_cases_of, spans_of, verdicts_of
 from quaybook.sources.output import Output
 from quaybook.sources.storage import Storage
 from quaybook.sources.tables import Tables
@@ -63,7 +63,8 @@ def _invoices(tables: Tables, _: Outputs) -> DataFrame:
 
 def _master(tables: Tables, done: Outputs) -> DataFrame:
     tables.require_rows("case_register")
-    return master_of(tables, done.get("invoices"))
+    frequent_codes = master.hot_codes(tables.register)
+    return master.build(routed_cases_of(tables), spans_of(tables), done.get("invoices"), frequent_codes)
 
 
 def _analytics(_: Tables, done: Outputs) -> DataFrame:

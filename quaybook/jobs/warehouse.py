@@ -11,8 +11,9 @@ from quaybook.jobs.loading import write_case_dumps
 from quaybook.operators import area, billing, cases, inventory, monthly, reports, tracing
 from quaybook.operators.reshape import stack
 from quaybook.plans.shared import routed_cases_of
+from quaybook.session import concurrently
 from quaybook.settings import FIRST_MONTH, LAST_MONTH, REPORTING_PERIOD, Period
-from quaybook.sources.output import Output, concurrently
+from quaybook.sources.output import Output
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
 

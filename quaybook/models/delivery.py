@@ -10,7 +10,7 @@ from datetime import date, timedelta
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,6 +34,9 @@ LATE_AFTER_DAYS = 60
 
 _LABELS = ("category", "vendor")
 
+# Labels are hashed into this many slots, so the model's size does not grow with the number of vendors.
+_FEATURE_SLOTS = 1024
+
 # Plausible ranges; a measure beyond them is taken for a slipped decimal point and pulled in.
 _MEASURE_RANGES = {"pkg": (1, 40), "gw": (20, 30_000), "cbm": (0.05, 120)}
 
@@ -150,16 +153,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def _train(training: DataFrame, label: Column, learner: Estimator, path: str) -> PipelineModel:
     """Fit a model, store it and return it as stored, so that every score comes from the stored one."""
-
-    def columns(suffix: str) -> list[str]:
-        return [f"{name}_{suffix}" for name in _LABELS]
-
-    stages = [
-        StringIndexer(inputCols=columns("text"), outputCols=columns("index"), handleInvalid="keep"),
-        OneHotEncoder(inputCols=columns("index"), outputCols=columns("flags")),
-        VectorAssembler(inputCols=[*columns("flags"), *_numeric_features()], outputCol="features"),
-        learner,
-    ]
+    inputs = [*(f"{name}_text" for name in _LABELS), *_numeric_features()]
+    stages = [FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURE_SLOTS), learner]
     # A prior worth two cases keeps the model defined while a project has no history, or only one outcome.
     prior = grid(training.sparkSession, label=F.lit([0.0, 1.0]))
     examples = stack(training.select(*_LABELS, *_MEASURE_RANGES, label.alias("label")), prior)

@@ -28,7 +28,8 @@ def storage_cost_plan(spark: SparkSession, data_dir: str, *, closing_date: date
     """Say for each case in store at the closing date where it should lie, and what that would cost."""
     tables = Tables(spark, data_dir)
     end_of_day = datetime.combine(closing_date, time.max)
-    located = cases.location_as_of(master.first_rows(tables.register), tables.network, end_of_day, "sku", cases.floor_area())
+    first_rows = master.first_rows(tables.register)
+    located = cases.location_as_of(first_rows, tables.network, end_of_day, "sku", cases.floor_area())
     stored = located.where(F.col("kind") == WAREHOUSE).select("sku", "area_sqm", F.col("loc").alias("current_loc"))
     return plan_placement(stored, tables.network)
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions import ColumnOrName
+from quaybook.functions import ColumnOrName, computed_once
 from quaybook.functions.text import contains_ignoring_case, look_up
 from quaybook.network import PRE_ARRIVAL, UNKNOWN, Location, Network
 from quaybook.operators.reshape import record
@@ -180,7 +180,7 @@ def processed_register(register: DataFrame, network: Network) -> DataFrame:
 def location_as_of(register: DataFrame, network: Network, moment: datetime, *keep: ColumnOrName) -> DataFrame:
     """Where each row's case was at the moment (UTC), going by its arrivals and not by its status."""
     until = F.lit(moment.isoformat()).cast("timestamp")
-    located = register.withColumn("_stop", greatest_of(stops(by_rising_priority(network), until=until)))
+    located = register.withColumn("_stop", computed_once(greatest_of(stops(by_rising_priority(network), until=until))))
     return located.select(
         *keep,
         F.coalesce("_stop.loc", F.lit(UNKNOWN)).alias("loc"),

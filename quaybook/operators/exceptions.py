@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.codes import quoted_short_codes, short_code_of
-from quaybook.functions.numbers import or_zero
+from quaybook.functions.numbers import or_zero, sum_or_zero
 from quaybook.functions.text import normalise_code, sku_of
 from quaybook.operators import master
 from quaybook.operators.invoices.results import failed
@@ -12,6 +12,7 @@ from quaybook.operators.reports import with_share
 from quaybook.operators.reshape import stack
 from quaybook.operators.scale.hot_keys import find_hot_keys, salted_join
 from quaybook.operators.scale.ordering import top_rows
+from quaybook.sources.scratch import materialize
 
 MAPPED = "Mapped"
 UNMAPPED = "Unmapped"
@@ -19,6 +20,8 @@ UNMAPPED = "Unmapped"
 # Errors above which an exception is of medium and of high severity, in kg and in cubic metres.
 SEVERITY_LIMITS = {"gw": (10, 100), "cbm": (0.1, 1)}
 
+ERROR_SUMS = ("abs_err_gw", "abs_err_cbm")
+
 
 def bridge(verdicts: DataFrame, register: DataFrame) -> DataFrame:
     """Each failed code with every SKU of the same shipment code; a code without any appears once."""
@@ -39,7 +42,7 @@ def bridge_by_short_code(verdicts: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def per_sku(verdicts: DataFrame, register: DataFrame) -> DataFrame:
-    """For each affected SKU, its failed codes, their worst errors and the severity of those.
+    """For each affected SKU, its failed codes, their `ERROR_SUMS`, their worst errors and the severity of those.
 
     All SKUs of a shipment code share their exceptions, so these are rolled up per code before the join.
     """
@@ -56,6 +59,7 @@ def per_sku(verdicts: DataFrame, register: DataFrame) -> DataFrame:
             F.array_join(F.sort_array(F.collect_list("invoice_code")), ", ").alias("invoice_codes"),
             F.max(F.abs(or_zero("err_gw"))).alias("worst_err_gw"),
             F.max(F.abs(or_zero("err_cbm"))).alias("worst_err_cbm"),
+            *_error_sums(),
         )
         .withColumns({f"{measure}_severity": severity(measure) for measure in SEVERITY_LIMITS})
     )
@@ -64,6 +68,11 @@ def per_sku(verdicts: DataFrame, register: DataFrame) -> DataFrame:
     return affected.select(*cases.columns, *per_code.columns[1:])
 
 
+def mean_errors(affected: DataFrame) -> DataFrame:
+    """One row on the rows of `per_sku`: the number of exceptions and their mean absolute errors."""
+    return affected.agg(*_count_and_means())
+
+
 def mapping_summary(bridged: DataFrame) -> DataFrame:
     """How many rows of `bridge` reached a SKU and how many did not, with their shares."""
     return with_share(_exceptions_per(bridged, "mapping_status"), of="exceptions")
@@ -82,22 +91,25 @@ def most_affected_skus(bridged: DataFrame, count: int = 20) -> DataFrame:
 
 def overview(bridged: DataFrame) -> DataFrame:
     """One row on the rows of `bridge`: their number and mean errors, and how they spread over SKUs."""
-    totals = bridged.groupBy("sku").agg(
-        F.count("*").alias("exceptions"),
-        F.sum(F.abs(or_zero("err_gw"))).alias("err_gw"),
-        F.sum(F.abs(or_zero("err_cbm"))).alias("err_cbm"),
-    )
-    of_a_sku = F.when(F.col("sku").isNotNull(), F.col("exceptions"))
+    totals = bridged.groupBy("sku").agg(F.count("*").alias("exception_count"), *_error_sums())
+    of_a_sku = F.when(F.col("sku").isNotNull(), F.col("exception_count"))
     return totals.agg(
-        or_zero(F.sum("exceptions")).alias("exceptions"),
-        F.try_divide(F.sum("err_gw"), F.sum("exceptions")).alias("mean_abs_err_gw"),
-        F.try_divide(F.sum("err_cbm"), F.sum("exceptions")).alias("mean_abs_err_cbm"),
+        *_count_and_means(),
         F.count("sku").alias("affected_skus"),
         F.max(of_a_sku).alias("max_per_sku"),
         F.avg(of_a_sku).alias("mean_per_sku"),
     )
 
 
+def _error_sums() -> list[Column]:
+    return [sum_or_zero(F.abs(name.removeprefix("abs_"))).alias(name) for name in ERROR_SUMS]
+
+
+def _count_and_means() -> list[Column]:
+    count = sum_or_zero("exception_count")
+    return [count.alias("exceptions"), *[F.try_divide(F.sum(name), count).alias(f"mean_{name}") for name in ERROR_SUMS]]
+
+
 def _failed_codes(verdicts: DataFrame) -> DataFrame:
     code_norm = normalise_code("invoice_code").alias("code_norm")
     return failed(verdicts).select("invoice_code", code_norm, "method", "err_gw", "err_cbm")
@@ -114,6 +126,7 @@ def _attribute(verdicts: DataFrame, register: DataFrame) -> DataFrame:
     frequent = master.hot_codes(register)
     if not frequent:
         return codes.join(cases, "code_norm", "left")
+    codes, cases = materialize(codes), materialize(cases)
     mapped = salted_join(cases, codes, "code_norm", "inner", hot_keys=frequent, spread_by="sku")
     return stack(mapped, codes.join(cases.select("code_norm").distinct(), "code_norm", "left_anti"))
 

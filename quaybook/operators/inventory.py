@@ -1,16 +1,16 @@
-"""Checks that movements, arrival dates and declared statuses tell the same story about the stock."""
+"""Checks that movements, arrival dates, declared statuses and packing lists tell the same story."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.dates import month_start, months_of, year_month
-from quaybook.functions.numbers import FAIL, PASS, pass_fail, percent, sum_or_zero
+from quaybook.functions.numbers import FAIL, PASS, or_zero, pass_fail, percent, round_measure, sum_or_zero
 from quaybook.network import UNKNOWN, Network, Route
-from quaybook.operators import cases, movements, occupancy
+from quaybook.operators import cases, master, movements, occupancy
 from quaybook.operators.reshape import record, side_by_side, stack
-from quaybook.settings import REPORTING_PERIOD, Period
+from quaybook.settings import DEFAULT_TOLERANCE, REPORTING_PERIOD, Period
 
 DISCREPANCY_PACKAGES = 10
 TOLERATED_GAP_PCT = 5
@@ -124,3 +124,35 @@ def status_audit(register: DataFrame, network: Network) -> DataFrame:
         "cases",
         ((F.col("declared_loc") == F.col("latest_loc")) | still_awaited).alias("agrees"),
     )
+
+
+def packing_differences(
+    master_cases: DataFrame, packing_lines: DataFrame, tolerance: float = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """The SKUs on which the vendor's list and the warehouse's differ. A missing measure differs from nothing."""
+    packed = (
+        master.with_sku(packing_lines)
+        .groupBy("sku")
+        .agg(
+            F.count("*").alias("packing_lines"),
+            *[round_measure(F.sum(name)).alias(f"packed_{name}") for name in ("pkg", "gw", "cbm")],
+        )
+    )
+
+    def gap(measure: str) -> Column:
+        return round_measure(F.abs(F.col(measure) - F.col(f"packed_{measure}")))
+
+    finding = (
+        F.when(F.col("packing_lines").isNull(), "NOT_PACKED")
+        .when(F.col("row_id").isNull(), "NOT_REGISTERED")
+        .when(gap("pkg") > 0, "PACKAGES_DIFFER")
+        .when(gap("gw") > tolerance, "WEIGHT_DIFFERS")
+        .when(gap("cbm") > tolerance, "VOLUME_DIFFERS")
+    )
+    return (
+        master_cases.select("sku", "row_id", "pkg", "gw", "cbm")
+        .join(packed, "sku", "full")
+        .withColumns({"finding": finding, "packing_lines": or_zero("packing_lines")})
+        .where(F.col("finding").isNotNull())
+        .drop("row_id")
+    )

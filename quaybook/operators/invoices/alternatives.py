@@ -11,6 +11,7 @@ from quaybook.functions.numbers import round_measure
 from quaybook.operators.invoices import subsets
 from quaybook.operators.invoices.pools import Pools
 from quaybook.operators.invoices.results import failed
+from quaybook.session import shuffle_partitions
 
 # A proposal is a hint for a clerk: a few sets out of the packages at the head of the packing list,
 # of nearly the billed count. The verdict itself always rests on the whole pool.
@@ -41,6 +42,7 @@ def closest_combinations(verdicts: DataFrame, pools: Pools) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("packing_id", "pkg", "gw", "cbm"))).alias("lines"))
         .select("*", "lines.pkg", "lines.gw", "lines.cbm")
         .drop("lines")
+        .repartition(shuffle_partitions(verdicts.sparkSession))
     )
 
     def choices_for(pool) -> Iterator[tuple]:

@@ -1,9 +1,9 @@
-"""Invoice codes that draw on the same packing lines, which is how a shipment gets billed twice."""
+"""How the invoices cover the packing lists: lines that several codes draw on, and lines that none does."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions.numbers import sum_or_zero
+from quaybook.functions.numbers import round_measure, sum_or_zero
 from quaybook.operators.invoices.pools import Pools, offers
 from quaybook.operators.reshape import stack
 from quaybook.operators.scale.components import connected_components
@@ -51,3 +51,25 @@ def overlap_groups(pools: Pools) -> DataFrame:
         (F.sum("billed_pkgs") > F.sum("pool_pkgs")).alias("overbilled"),
     )
     return attach(labelled, groups, ["component"]).select(F.col("node").alias("invoice_code"), *groups.columns[1:])
+
+
+def unbilled_shipments(pools: Pools) -> DataFrame:
+    """Per packing-list code as written, the totals of its lines that are in no invoice code's pool."""
+    amounts = {"lines": F.lit(1), "packages": "pkg", "total_gw": "gw", "total_cbm": "cbm"}
+    bundles = materialize(
+        pools.lines.groupBy("packing_code", "line_shipment").agg(
+            F.min("packing_id").alias("bundle"),
+            F.min("received_at").alias("received_at"),
+            *[sum_or_zero(amount).alias(name) for name, amount in amounts.items()],
+        )
+    )
+    claims = pools.codes.select(F.explode("links").alias("link")).distinct()
+    claimed = salted_join(offers(bundles), claims, "link", "inner", hot_keys=pools.hot_links, spread_by="bundle")
+    return (
+        bundles.join(claimed.select("bundle"), "bundle", "left_anti")
+        .groupBy("packing_code")
+        .agg(
+            *[round_measure(F.sum(name)).alias(name) for name in amounts],
+            F.min("received_at").alias("first_received_at"),
+        )
+    )

@@ -27,12 +27,12 @@ _CHALLENGERS_PER_CHOICE = 32
 _CHUNKS_PER_GROUP = 10
 
 _LINE = ("first_no", "units", "gw", "cbm")
-_TRIAL = "picked array<int>, gw double, cbm double, choices array<double>"
+_TRIAL = "picked array<int>, picked_gw double, picked_cbm double, choices array<double>"
 _CHALLENGER = "request string, choice int, value double, quota long, first_no long, units int, gw double, cbm double"
 
 
 def swap_search(bills: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `pick` of each `request`.
+    """The items `picked` for each `request`, and their sums `picked_gw` and `picked_cbm`.
 
     Args:
         bills: one row per request, with the fields that `subsets` asks of a bill and `item_count`.
@@ -52,13 +52,14 @@ def swap_search(bills: DataFrame, lines: DataFrame) -> DataFrame:
         open_searches = trials.join(challengers, "request").select(
             *bills.columns, F.sort_array(F.concat("known", "new")).alias("known")
         )
-    return stack(*settled).select("request", F.col("trial").dropFields("choices").alias("pick"))
+    return stack(*settled).select("request", "trial.*").drop("choices")
 
 
 def _chunks(bills: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines, with the pool number of their first unit, in arrays of bounded length."""
     largest = [row.request for row in bills.orderBy(F.desc("item_count")).select("request").take(MAX_HOT_KEYS)]
-    counted = with_preceding(lines, "request", ["packing_id"], {"before": Fold(F.sum, F.col("units"))}, hot_keys=largest)
+    units_before = {"before": Fold(F.sum, F.col("units"))}
+    counted = with_preceding(lines, "request", ["packing_id"], units_before, hot_keys=largest)
     chunk_size = max(1, group_limit(lines.sparkSession) // _CHUNKS_PER_GROUP)
     return (
         counted.withColumn("first_no", or_zero("before") + 1)
@@ -83,7 +84,8 @@ def _try_known_lines(searches: DataFrame) -> DataFrame:
 
     @F.pandas_udf(_TRIAL)
     def trial(batch: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(map(trial_for, batch.itertuples()), columns=["picked", "gw", "cbm", "choices"])
+        trials = map(trial_for, batch.itertuples())
+        return pd.DataFrame(trials, columns=["picked", "picked_gw", "picked_cbm", "choices"])
 
     bill = [name for name in searches.columns if name != "known"]
     return searches.withColumn("trial", trial(F.struct(*bill, *fields_of("known", *_LINE))))
@@ -98,7 +100,10 @@ def _challengers(chunks: DataFrame, trials: DataFrame) -> DataFrame:
         # choice that is challenged brings enough of them for every slot.
         quota, found = pool.billed_pkgs + _CHALLENGERS_PER_CHOICE, []
         for choice, (gw, cbm, best, best_no) in enumerate(pool.choices.reshape(-1, 4)):
-            values = np.abs(pool.gw - gw) + np.abs(pool.cbm - cbm) if choice else subsets.scores(pool, pool.gw, pool.cbm)
+            if choice:
+                values = np.abs(pool.gw - gw) + np.abs(pool.cbm - cbm)
+            else:
+                values = subsets.scores(pool, pool.gw, pool.cbm)
             rivals = np.flatnonzero(unknown & (values <= best + subsets.TIE))
             rivals = rivals[(values[rivals] < best - subsets.TIE) | (pool.first_no[rivals] < best_no)]
             if rivals.size:

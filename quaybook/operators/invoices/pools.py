@@ -8,7 +8,7 @@ offered under its two, and an equi-join brings them together.
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions import ColumnOrName
@@ -44,22 +44,14 @@ def code_expansion(invoice_lines: DataFrame) -> DataFrame:
 
 def billed_codes(invoice_lines: DataFrame, vendor_codes: DataFrame) -> DataFrame:
     """One row per invoice code as written: what its lines bill together, and the `links` it claims."""
-
-    def line_with(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), F.col("line_id"))
-
     codes = (
-        invoice_lines.where(F.col("shipment_code").isNotNull())
-        .groupBy(F.col("shipment_code").alias("invoice_code"))
+        _per_code(invoice_lines)
         .agg(
             sum_or_zero("pkgs").alias("billed_pkgs"),
             round_measure(sum_or_zero("weight_kg")).alias("billed_gw"),
             round_measure(sum_or_zero("cbm")).alias("billed_cbm"),
             F.min("line_id").alias("first_line_id"),
-            F.min_by("warehouse", line_with("warehouse")).alias("warehouse"),
-            month_start(F.min_by("operation_date", line_with("operation_date"))).alias("billing_month"),
-            F.max_by("operation_date", line_with("operation_date")).alias("operation_date"),
-            F.sort_array(F.collect_set("rev_no")).alias("billing_runs"),
+            month_start(F.min_by("operation_date", _line_with("operation_date"))).alias("billing_month"),
         )
         .withColumn("full_codes", expand_shorthand("invoice_code"))
         .withColumn("pieces", code_pieces(clean_code(F.get("full_codes", 0))))
@@ -73,6 +65,15 @@ def billed_codes(invoice_lines: DataFrame, vendor_codes: DataFrame) -> DataFrame
     )
 
 
+def billing_details(invoice_lines: DataFrame) -> DataFrame:
+    """Per invoice code, the first `warehouse` and last `operation_date` given, and its `billing_runs`."""
+    return _per_code(invoice_lines).agg(
+        F.min_by("warehouse", _line_with("warehouse")).alias("warehouse"),
+        F.max_by("operation_date", _line_with("operation_date")).alias("operation_date"),
+        F.sort_array(F.collect_set("rev_no")).alias("billing_runs"),
+    )
+
+
 class Pools:
     """The pools of all invoice codes.
 
@@ -88,6 +89,7 @@ class Pools:
         same_month_only: bool = False,
     ) -> None:
         self.codes = billed_codes(invoice_lines, vendor_codes)
+        self.invoice_lines = invoice_lines
         self._same_month_only = same_month_only
         self._packing_lines = packing_lines
         self._line_shipment = _shipment(packing.line_segments())
@@ -101,6 +103,7 @@ class Pools:
             "pkg",
             "gw",
             "cbm",
+            "received_at",
             "loc",
         )
 
@@ -179,6 +182,15 @@ def offers(lines: DataFrame) -> DataFrame:
     return linked.where(F.col("link").isNotNull())
 
 
+def _per_code(invoice_lines: DataFrame) -> GroupedData:
+    coded = invoice_lines.where(F.col("shipment_code").isNotNull())
+    return coded.groupBy(F.col("shipment_code").alias("invoice_code"))
+
+
+def _line_with(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.col("line_id"))
+
+
 def _shipment(segments: list[Column]) -> Column:
     """The first four segments as one text; null if any is missing, so that it matches nothing."""
     project, lot, vendor_code, number = segments[:4]

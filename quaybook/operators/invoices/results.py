@@ -10,7 +10,7 @@ from quaybook.functions.numbers import FAIL, PASS, or_zero, pass_fail, percent,
 from quaybook.functions.text import empty_to_null, look_up
 from quaybook.network import Network
 from quaybook.operators.invoices import packing
-from quaybook.operators.invoices.pools import Pools
+from quaybook.operators.invoices.pools import Pools, billing_details
 from quaybook.operators.invoices.search import MAX_EXACT_ITEMS, attempt, search
 from quaybook.operators.reshape import record
 from quaybook.operators.scale.hot_keys import MAX_HOT_KEYS, find_hot_keys, group_limit, salted_join
@@ -53,7 +53,7 @@ def validate(pools: Pools, settings: Settings = DEFAULT_SETTINGS, only_method: s
     tolerance = _for_billing_month(settings.monthly_tolerances, F.lit(float(settings.tolerance)))
     return search(pools, codes, attempt("plain", tolerance, tolerance)).withColumns(
         {
-            "picked_count": F.size("picked").cast("bigint"),
+            "picked_count": F.when(F.col("picked_gw").isNull(), 0).otherwise(F.col("billed_pkgs")),
             "gw_status": pass_fail(F.abs("err_gw") <= F.col("gw_tol")),
             "cbm_status": pass_fail(F.abs("err_cbm") <= F.col("cbm_tol")),
             "match_status": _match_status(),
@@ -123,10 +123,11 @@ def line_results(invoice_lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     return numbered.select("line_id", "sort_no", *billed, *outcome)
 
 
-def exceptions(verdicts: DataFrame) -> DataFrame:
+def exceptions(invoice_lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The failed codes, worst first, with their last billing date and their billing runs."""
     runs = F.array_join(F.col("billing_runs").cast("array<string>"), ", ")
-    listed = failed(verdicts).select(
+    detailed = failed(verdicts).join(billing_details(invoice_lines), "invoice_code")
+    listed = detailed.select(
         "invoice_code",
         "method",
         "pkg_status",
@@ -160,7 +161,8 @@ def profile_match(pools: Pools, profiles: DataFrame, monthly_tolerances: Mapping
 
     A tolerance also steers the search, so a code with a profile of its own is searched a second time.
     """
-    codes = with_tolerances(pools.totals, profiles, warehouse="warehouse")
+    warehouses = billing_details(pools.invoice_lines).select("invoice_code", "warehouse")
+    codes = with_tolerances(pools.totals.join(warehouses, "invoice_code"), profiles, warehouse="warehouse")
     codes = codes.withColumns(
         {f"own_{name}": _for_billing_month(monthly_tolerances, F.col(name)) for name in ("gw_tol", "cbm_tol")}
     ).drop("gw_tol", "cbm_tol")

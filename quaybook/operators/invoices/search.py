@@ -17,6 +17,7 @@ from quaybook.operators.invoices import large_pools, packing, subsets
 from quaybook.operators.invoices.pools import Pools
 from quaybook.operators.reshape import fields_of, record, stack
 from quaybook.operators.scale.hot_keys import group_limit
+from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize_measuring
 
 # Up to this many items every set is tried; beyond, a first pick is improved by swaps.
@@ -60,9 +61,10 @@ def search(pools: Pools, codes: DataFrame, *attempts: Column) -> DataFrame:
     is_large = has_choice & (items > MAX_EXACT_ITEMS) & (F.col("measured_lines") > gathering_limit)
     requests, large_count = materialize_measuring(requests, F.count_if(is_large))
 
-    everything = record(picked=F.sequence(F.lit(1), billed.cast("int")), gw=items_gw, cbm=items_cbm)
+    takes_all = (billed >= 1) & (billed == items)
+    everything = {"picked": F.sequence(F.lit(1), billed.cast("int")), "picked_gw": items_gw, "picked_cbm": items_cbm}
     outcomes = [
-        requests.where(~has_choice).withColumn("pick", F.when((billed >= 1) & (billed == items), everything)),
+        requests.where(~has_choice).withColumns({name: F.when(takes_all, everything[name]) for name in everything}),
         _search_gathered(pools, requests.where(has_choice & ~is_large)),
     ]
     if large_count:
@@ -98,34 +100,26 @@ def _search_gathered(pools: Pools, requests: DataFrame) -> DataFrame:
             chosen, _ = subsets.swap_search(pool, gw, cbm)
         return (numbers[chosen], gw[chosen].sum(), cbm[chosen].sum()) if chosen.size else ([], None, None)
 
-    @F.pandas_udf("picked array<int>, gw double, cbm double")
+    @F.pandas_udf("picked array<int>, picked_gw double, picked_cbm double")
     def pick(batch: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(map(pick_for, batch.itertuples()), columns=["picked", "gw", "cbm"])
+        return pd.DataFrame(map(pick_for, batch.itertuples()), columns=["picked", "picked_gw", "picked_cbm"])
 
     in_pool_order = F.sort_array(F.collect_list(F.struct("packing_id", "units", "gw", "cbm")))
-    gathered = _pool_lines(pools, requests).groupBy("request").agg(in_pool_order.alias("lines"))
+    lines = _pool_lines(pools, requests).repartition(shuffle_partitions(requests.sparkSession), "request")
+    gathered = lines.groupBy("request").agg(in_pool_order.alias("lines"))
     # Marked as nondeterministic only so that a later filter on the outcome does not run the search twice.
     outcome = pick.asNondeterministic()(F.struct(*_BILL, *fields_of("lines", "units", "gw", "cbm")))
-    return requests.join(gathered, "request").withColumn("pick", outcome).drop("lines")
+    return gathered.join(requests, "request").withColumn("pick", outcome).select(*requests.columns, "pick.*")
 
 
 def _judged(outcomes: DataFrame) -> DataFrame:
     def error(measure: str) -> Column:
-        return round_measure(F.col(f"pick.{measure}") - F.col(f"billed_{measure}"))
+        return round_measure(F.col(f"picked_{measure}") - F.col(f"billed_{measure}"))
 
     fits = (F.abs(error("gw")) <= F.col("gw_tol")) & (F.abs(error("cbm")) <= F.col("cbm_tol"))
     stands = F.col("found") | (F.col("item_count") > MAX_EXACT_ITEMS)
-    return (
-        outcomes.withColumn("found", fits.eqNullSafe(True))
-        .withColumn("pick", F.when(stands, F.col("pick")))
-        .withColumns(
-            {
-                "picked": F.coalesce("pick.picked", F.array()),
-                "picked_gw": round_measure("pick.gw"),
-                "picked_cbm": round_measure("pick.cbm"),
-                "err_gw": error("gw"),
-                "err_cbm": error("cbm"),
-            }
-        )
-        .drop("pick", "request")
-    )
+    pick = {"picked": F.coalesce(F.when(stands, F.col("picked")), F.array())}
+    for measure in ("gw", "cbm"):
+        pick[f"picked_{measure}"] = F.when(stands, round_measure(f"picked_{measure}"))
+        pick[f"err_{measure}"] = F.when(stands, error(measure))
+    return outcomes.withColumn("found", fits.eqNullSafe(True)).withColumns(pick).drop("request")

@@ -5,6 +5,7 @@ A `bill` is any object with `billed_pkgs`, `billed_gw`, `billed_cbm`, `gw_tol`,
 """
 
 import heapq
+import math
 import sys
 from typing import NamedTuple
 
@@ -21,6 +22,10 @@ DENSITY_WEIGHT = 0.6
 SIZE_WEIGHT = 0.4
 _MIN_DIVISOR = 1e-6
 
+# Up to this many different items, looking at them all is quicker than ruling some out first.
+_MIN_BLOCK = 256
+_DIRECTIONS = np.array([(1, -1), (1, 0), (1, 1), (-1, -1), (-1, 0), (-1, 1)], dtype=float)
+
 # Executors get this module with the tasks, so they need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,8 +71,7 @@ def swap_search(bill, gw: np.ndarray, cbm: np.ndarray) -> tuple[np.ndarray, list
     item_scores = scores(bill, gw, cbm)
     slots = _lowest_first(item_scores, bill.billed_pkgs)
     choices = [Choice(0.0, 0.0, item_scores[slots].max(), slots.max())]
-    spare = np.setdiff1d(np.arange(len(gw)), slots)
-    spare_gw, spare_cbm = gw[spare], cbm[spare]
+    spares = _Spares(gw, cbm, slots)
     gap_gw, gap_cbm = bill.billed_gw - gw[slots].sum(), bill.billed_cbm - cbm[slots].sum()
     done = _fits(bill, gap_gw, gap_cbm)
     steps_in_vain, measures_in_vain = 0, set()
@@ -80,18 +84,14 @@ def swap_search(bill, gw: np.ndarray, cbm: np.ndarray) -> tuple[np.ndarray, list
         steps_in_vain += 1
         if wanted in measures_in_vain:
             continue
-        errors = np.abs(spare_gw - wanted[0]) + np.abs(spare_cbm - wanted[1])
-        least, current = errors.min(initial=np.inf), abs(gap_gw) + abs(gap_cbm)
-        if least >= current - TIE:
-            choices.append(Choice(*wanted, current, None))
+        error, item = spares.nearest(wanted, closer_than=abs(gap_gw) + abs(gap_cbm))
+        choices.append(Choice(*wanted, error, item))
+        if item is None:
             measures_in_vain.add(wanted)
             continue
-        tied = np.flatnonzero(errors <= least + TIE)
-        place = tied[spare[tied].argmin()]
-        choices.append(Choice(*wanted, least, spare[place]))
-        gap_gw, gap_cbm = wanted[0] - spare_gw[place], wanted[1] - spare_cbm[place]
-        slots[step % len(slots)] = spare[place]
-        spare[place], spare_gw[place], spare_cbm[place] = held, gw[held], cbm[held]
+        gap_gw, gap_cbm = wanted[0] - gw[item], wanted[1] - cbm[item]
+        slots[step % len(slots)] = item
+        spares.exchange(item, held)
         done, steps_in_vain, measures_in_vain = _fits(bill, gap_gw, gap_cbm), 0, set()
     return np.sort(slots), choices
 
@@ -132,6 +132,53 @@ def closest_sets(bill, gw: np.ndarray, cbm: np.ndarray, sizes: range, count: int
     return [(_items_of(masks[index], len(gw)), error[index]) for index in best]
 
 
+class _Spares:
+    """The items outside the pick, arranged so that the nearest is found without looking at them all.
+
+    Items of equal measures are one kind and queue up by number. The kinds lie in blocks by weight, and a
+    block's extent along each of `_DIRECTIONS` tells how near its kinds can be at best. A kind without a
+    spare item counts as infinitely far.
+    """
+
+    def __init__(self, gw: np.ndarray, cbm: np.ndarray, picked: np.ndarray) -> None:
+        kinds, kind_of = np.unique(gw + 1j * cbm, return_inverse=True)
+        self._gw, self._cbm, self._kind_of = kinds.real.copy(), kinds.imag.copy(), kind_of.tolist()
+        self._queues = [[] for _ in kinds]
+        for item in np.delete(np.arange(len(gw)), picked).tolist():
+            self._queues[self._kind_of[item]].append(item)
+        self._absence = np.array([0.0 if queue else np.inf for queue in self._queues])
+        self._along = _DIRECTIONS @ [self._gw, self._cbm]
+        self._width = max(_MIN_BLOCK, math.isqrt(len(kinds)))
+        self._blocks = [slice(start, start + self._width) for start in range(0, len(kinds), self._width)]
+        self._extents = np.column_stack([self._extent(block) for block in self._blocks])
+
+    def nearest(self, wanted: tuple[float, float], closer_than: float) -> tuple[float, int | None]:
+        """The least error and the earliest item with it; `closer_than` and None if no item is closer."""
+        at_best = (self._extents - (_DIRECTIONS @ wanted)[:, None]).max(axis=0)
+        rounding = 2 * TIE + 8 * math.ulp(abs(wanted[0]) + abs(wanted[1]))
+        least, searched = closer_than, []
+        while at_best[number := at_best.argmin()] < least + rounding:
+            block, at_best[number] = self._blocks[number], np.inf
+            errors = np.abs(self._gw[block] - wanted[0]) + np.abs(self._cbm[block] - wanted[1]) + self._absence[block]
+            least = min(least, errors[errors.argmin()])
+            searched.append((block.start, errors))
+        if least >= closer_than - TIE:
+            return closer_than, None
+        tied = [start + place for start, errors in searched for place in (errors <= least + TIE).nonzero()[0]]
+        return least, min(self._queues[kind][0] for kind in tied)
+
+    def exchange(self, taken: int, released: int) -> None:
+        """Hand out an item that `nearest` named, and take another back."""
+        heapq.heappop(self._queues[self._kind_of[taken]])
+        heapq.heappush(self._queues[self._kind_of[released]], released)
+        for kind in (self._kind_of[taken], self._kind_of[released]):
+            self._absence[kind] = 0.0 if self._queues[kind] else np.inf
+            self._extents[:, kind // self._width] = self._extent(self._blocks[kind // self._width])
+
+    def _extent(self, block: slice) -> np.ndarray:
+        return (self._along[:, block] + self._absence[block]).min(axis=1)
+
+
 def _fits(bill, gap_gw, gap_cbm):
     return (np.abs(gap_gw).round(6) <= bill.gw_tol) & (np.abs(gap_cbm).round(6) <= bill.cbm_tol)
 

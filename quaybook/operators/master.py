@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions import quoted
-from quaybook.functions.numbers import FAIL, PASS, or_zero
-from quaybook.functions.text import is_filled, normalise_code, sku_of
+from quaybook.functions import computed_once, quoted
+from quaybook.functions.numbers import FAIL, PASS, or_zero, sum_or_zero
+from quaybook.functions.text import normalise_code, sku_of
 from quaybook.network import Network
-from quaybook.operators import cases, stock
+from quaybook.operators import cases
 from quaybook.operators.reshape import stack
 from quaybook.operators.scale.hot_keys import find_hot_keys, salted_join
 
@@ -16,7 +16,7 @@ _VERDICT_TYPES = {"match_status": "string", "err_gw": "double", "err_cbm": "doub
 
 def with_sku(rows: DataFrame) -> DataFrame:
     """The rows that have a case number, with its normal form as `sku`."""
-    return rows.where(is_filled("case_no")).withColumn("sku", sku_of("case_no"))
+    return rows.withColumn("sku", computed_once(sku_of("case_no"))).where(F.col("sku").isNotNull())
 
 
 def first_rows(register: DataFrame) -> DataFrame:
@@ -53,47 +53,55 @@ def hot_codes(register: DataFrame) -> list:
     return find_hot_keys(register, normalise_code("shipment_code"))
 
 
-def with_stock(master: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    """Add `first_seen`, `last_seen` and `stock_qty`, which are null for a case never counted."""
-    return master.join(stock.sku_spans(stock_rows), "sku", "left")
+def code_verdicts(verdicts: DataFrame) -> DataFrame:
+    """The verdict per normalised shipment code; of several spellings (`copies`), the first one billed.
+
+    Args:
+        verdicts: one row per invoice code with its `first_line_id`.
+    """
+    per_code = verdicts.groupBy(normalise_code("invoice_code").alias("code_norm")).agg(
+        F.count("*").alias("copies"), *[F.min_by(name, "first_line_id").alias(name) for name in _VERDICT_TYPES]
+    )
+    return per_code.where(F.col("code_norm").isNotNull())
+
+
+def with_stock(master: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add `first_seen`, `last_seen` and `stock_qty` from `stock.sku_spans`; null for a case never counted."""
+    return master.join(spans.drop("copies"), "sku", "left")
 
 
 def with_verdicts(master: DataFrame, verdicts: DataFrame | None, frequent_codes: list) -> DataFrame:
-    """Add the invoice verdict on the case's shipment code; of several spellings, the first billed.
+    """Add the invoice verdict on the case's shipment code.
 
     Args:
-        verdicts: one row per invoice code with its `first_line_id`; None if there are no invoices.
+        verdicts: as for `code_verdicts`; None if there are no invoices.
         frequent_codes: as from `hot_codes`.
     """
     if verdicts is None:
         return master.withColumns({name: F.lit(None).cast(kind) for name, kind in _VERDICT_TYPES.items()})
-    per_code = verdicts.groupBy(normalise_code("invoice_code").alias("code_norm")).agg(
-        *[F.min_by(name, "first_line_id").alias(name) for name in _VERDICT_TYPES]
-    )
+    per_code = code_verdicts(verdicts).drop("copies")
     joined = salted_join(master, per_code, "code_norm", "left", hot_keys=frequent_codes, spread_by="sku")
     return joined.select(*master.columns, *_VERDICT_TYPES)
 
 
-def build(register: DataFrame, network: Network, stock_rows: DataFrame, verdicts: DataFrame | None) -> DataFrame:
-    """The full master. Stock and invoices only add columns, never rows."""
-    described = master_cases(register, network).drop("copies").select("*", cases.flow_description())
-    return with_verdicts(with_stock(described, stock_rows), verdicts, hot_codes(register))
+def build(routed_cases: DataFrame, spans: DataFrame, verdicts: DataFrame | None, frequent_codes: list) -> DataFrame:
+    """The full master, from `master_cases` with flow codes. Stock and invoices only add columns, never rows."""
+    described = routed_cases.drop("copies").select("*", cases.flow_description())
+    return with_verdicts(with_stock(described, spans), verdicts, frequent_codes)
 
 
-def repeated_keys(register: DataFrame, stock_rows: DataFrame, verdicts: DataFrame | None) -> DataFrame:
-    """For each side of the merge, how many of its rows share their key with an earlier row."""
-    keys = {
-        "register": with_sku(register).select("sku"),
-        "stock": stock.in_sightings(stock_rows).select(sku_of("case_no")),
-    }
+def repeated_keys(routed_cases: DataFrame, spans: DataFrame, verdicts: DataFrame | None) -> DataFrame:
+    """For each side of `build`, how many of the rows behind it share their key with an earlier row."""
+    sides = {"register": routed_cases, "stock": spans}
     if verdicts is not None:
-        keys["invoices"] = verdicts.select(normalise_code("invoice_code"))
-    sides = stack(*[rows.toDF("key").withColumn("side", F.lit(side)) for side, rows in keys.items()])
-    return sides.groupBy("side").agg(
-        F.count("key").alias("keyed_rows"),
-        F.count_distinct("key").alias("distinct_keys"),
-        (F.count("key") - F.count_distinct("key")).alias("repeated_rows"),
-    )
+        sides["invoices"] = code_verdicts(verdicts)
+    keyed_rows, distinct_keys = sum_or_zero("copies"), F.count("*")
+    figures = [
+        keyed_rows.alias("keyed_rows"),
+        distinct_keys.alias("distinct_keys"),
+        (keyed_rows - distinct_keys).alias("repeated_rows"),
+    ]
+    return stack(*[rows.agg(F.lit(side).alias("side"), *figures) for side, rows in sides.items()])
 
 
 def coverage_figures(master: DataFrame) -> DataFrame:
@@ -103,11 +111,11 @@ def coverage_figures(master: DataFrame) -> DataFrame:
     )
 
     def cases_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("cases"))))
+        return sum_or_zero(F.when(condition, F.col("cases")))
 
     status = F.col("match_status")
     return groups.agg(
-        or_zero(F.sum("cases")).alias("total_records"),
+        sum_or_zero("cases").alias("total_records"),
         cases.distinct_flow_codes().alias("flow_codes"),
         F.count_distinct("final_location").alias("locations"),
         F.count_distinct("vendor").alias("vendor_count"),

@@ -25,7 +25,8 @@ _SKETCH_ACCURACY = 1000
 
 def measure_outliers(master_cases: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
     """The weights and volumes whose score exceeds the limit, by exact medians."""
-    values, value_count = materialize_measuring(_measured(master_cases, "sku"), F.count("*"))
+    most_of_a_measure = F.greatest(*[F.count_if(F.col("measure") == name) for name in MEASURES])
+    values, value_count = materialize_measuring(_measured(master_cases, "sku"), most_of_a_measure)
     medians = exact_medians(values, _GROUP, F.col("measured"), value_count)
     centred = attach(values, medians.withColumnRenamed("median", "group_median"), _GROUP)
     deviation = F.col("measured") - F.col("group_median")

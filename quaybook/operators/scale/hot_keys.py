@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize_measuring
 
 GROUP_LIMIT = "spark.quaybook.groupLimit"
@@ -16,6 +17,9 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 # Any key beyond the hottest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+SALT = "_salt"
+_SALTS_PER_PARTITION = 4
+
 _MAX_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -39,27 +43,35 @@ def is_among(key: str, values: Sequence) -> Column:
     return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(known))
 
 
-def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, how: str, *, hot_keys: Sequence, spread_by: str
-) -> DataFrame:
-    """An inner or left join in which the rows of each hot key are dealt out to many tasks.
-
-    Their partners in `other` are copied to each of those tasks. Spark's own skew handling does not
-    cover this ground: it passes over a join whose other side is aggregated on the join key.
+def salted(
+    rows: DataFrame, other: DataFrame, key: str, *, hot_keys: Sequence, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add `SALT` to both: a hot key's `rows` are dealt out over many values, its `other` rows copied to each.
 
     Args:
         hot_keys: the keys that are frequent in `rows`, as from `find_hot_keys`.
         spread_by: a column of `rows` with many different values within a hot key.
     """
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ways = F.when(is_among(key, hot_keys), salts).otherwise(1)
+    dealt = rows.withColumn(SALT, F.pmod(F.hash(spread_by), ways))
+    return dealt, other.withColumn(SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str, *, hot_keys: Sequence, spread_by: str
+) -> DataFrame:
+    """An inner or left join of the `salted` sides, so that many tasks share each hot key.
+
+    Spark's own skew handling does not cover this ground: it passes over a join whose other side is
+    aggregated on the join key.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"a {how} join cannot be salted")
     if not hot_keys:
         return rows.join(other, key, how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(is_among(key, hot_keys), salts).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    dealt, copied = salted(rows, other, key, hot_keys=hot_keys, spread_by=spread_by)
+    return dealt.join(copied, [key, SALT], how).drop(SALT)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaybook.functions import computed_once
 from quaybook.functions.dates import parse_date, year_month
-from quaybook.functions.numbers import or_zero, sum_or_zero
+from quaybook.functions.numbers import band, or_zero, sum_or_zero
 from quaybook.functions.text import is_missing_cell, sku_of, trim
 from quaybook.network import Network
+from quaybook.operators.reports import with_share
 from quaybook.operators.reshape import by_section, record
 
 IN = "IN"
@@ -25,18 +27,21 @@ MIN_EXPECTED_SHEETS = 2
 # The year of a date that is written without one.
 DEFAULT_YEAR = 2024
 
+# Days in store at which the next age class begins.
+AGE_LIMITS = (30, 90, 180, 365)
+
 ENTRY_KEY = ("case_no", "direction", "seen_on", "loc")
 
 
 def seen_on() -> Column:
     """The day of a stock row; null if it cannot be read."""
-    return parse_date(trim("date_text"), DEFAULT_YEAR).alias("seen_on")
+    return computed_once(parse_date(trim("date_text"), DEFAULT_YEAR)).alias("seen_on")
 
 
 def count_rows(stock_rows: DataFrame) -> DataFrame:
     """The rows of the periodic counts, with their `sku`, which is null if they name no case."""
     counts = stock_rows.where(F.col("sheet_name").startswith(COUNT_SHEET_PREFIX))
-    return counts.withColumn("sku", F.nullif(sku_of("case_no"), F.lit("NAN")))
+    return counts.withColumn("sku", computed_once(sku_of("case_no"))).replace("NAN", None, "sku")
 
 
 def sightings(stock_rows: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def sightings(stock_rows: DataFrame) -> DataFrame:
     is_exit = F.when(sheet == HAND_KEPT_SHEET, F.col("status").contains(OUT)).otherwise(
         F.lower(sheet).contains("out") | F.lower(sheet).contains("dispatch")
     )
-    return stock_rows.where(~sheet.isin(*SHEETS_WITHOUT_STOCK) & ~is_missing_cell("case_no")).select(
+    return stock_rows.where(_records_a_case()).select(
         "stock_row_id",
         trim("case_no").alias("case_no"),
         F.when(is_exit, OUT).otherwise(IN).alias("direction"),
@@ -56,6 +61,11 @@ def sightings(stock_rows: DataFrame) -> DataFrame:
     )
 
 
+def case_numbers(stock_rows: DataFrame) -> DataFrame:
+    """The distinct case numbers of the sightings, one for each line of `onhand_summary`."""
+    return stock_rows.where(_records_a_case()).select(trim("case_no").alias("case_no")).distinct()
+
+
 def in_sightings(stock_rows: DataFrame) -> DataFrame:
     """The sightings of cases in store."""
     return sightings(stock_rows).where(F.col("direction") == IN)
@@ -80,17 +90,6 @@ def latest_count_date(stock_rows: DataFrame) -> Column:
     return in_sightings(stock_rows).agg(F.max("seen_on")).scalar()
 
 
-def presence_totals() -> list[Column]:
-    """Aggregates over a case's entries that `onhand_status` goes by."""
-    is_in = F.col("direction") == IN
-    return [
-        F.count_if(is_in).alias("in_count"),
-        F.min(F.when(is_in, F.col("seen_on"))).alias("first_in"),
-        F.max(F.when(is_in, F.col("seen_on"))).alias("last_seen"),
-        F.bool_or(~is_in).alias("has_left"),
-    ]
-
-
 def onhand_status(latest_date: Column) -> Column:
     """A case is out if an exit sheet says so, or if the latest count did not find it."""
     absent = F.col("last_seen") < latest_date
@@ -98,24 +97,24 @@ def onhand_status(latest_date: Column) -> Column:
 
 
 def onhand_summary(stock_rows: DataFrame) -> DataFrame:
-    """One line per case number: when and where it was seen, and whether it is still in.
-
-    A case has one entry per day and place at most, however many rows name it, so its lists stay short.
-    """
+    """One line per case number: when and where it was seen, and whether it is still in."""
+    is_in = F.col("direction") == IN
 
-    def dates(direction: str) -> Column:
-        days = F.collect_list(F.when(F.col("direction") == direction, F.col("seen_on")))
+    def dates(of_direction: Column) -> Column:
+        days = F.flatten(F.collect_list(F.when(of_direction, F.col("days"))))
         return F.array_join(F.sort_array(days).cast("array<string>"), ", ")
 
-    last_entry = F.max(F.when(F.col("direction") == IN, F.struct("seen_on", "stock_row_id", "loc")))
     per_case = (
-        entries(stock_rows)
+        _per_place(sightings(stock_rows))
         .groupBy("case_no")
         .agg(
-            *presence_totals(),
-            dates(IN).alias("all_in_dates"),
-            dates(OUT).alias("out_dates"),
-            last_entry["loc"].alias("last_location"),
+            sum_or_zero(F.when(is_in, F.size("days") + F.col("has_undated").cast("int"))).alias("in_count"),
+            F.min(F.when(is_in, F.col("first_day"))).alias("first_in"),
+            F.max(F.when(is_in, F.col("last_day"))).alias("last_seen"),
+            F.max(F.when(is_in, F.struct("last_day", "last_row_id", "loc")))["loc"].alias("last_location"),
+            F.bool_or(~is_in).alias("has_left"),
+            dates(is_in).alias("all_in_dates"),
+            dates(~is_in).alias("out_dates"),
         )
         .withColumn("latest_date", latest_count_date(stock_rows))
         .select("*", onhand_status(F.col("latest_date")))
@@ -159,16 +158,27 @@ def timeline(summary: DataFrame) -> DataFrame:
     )
 
 
+def ageing(summary: DataFrame) -> DataFrame:
+    """The cases that are still in, per place and class of days since they were first counted."""
+    days = F.datediff("last_seen", "first_in")
+    classes = (
+        summary.where((F.col("status") == IN) & days.isNotNull())
+        .groupBy(F.lower("last_location").alias("loc"), band(days, AGE_LIMITS, (0, *AGE_LIMITS)).alias("from_days"))
+        .agg(F.count("*").alias("cases"), F.max(days).alias("longest_days"))
+    )
+    return with_share(classes, "loc")
+
+
 def sku_spans(stock_rows: DataFrame) -> DataFrame:
-    """Per SKU, the first and last day it was seen in store and the quantity last counted."""
+    """Per SKU, its rows in store (`copies`), their first and last day, and the quantity of the last entry."""
     return (
-        entries(stock_rows)
-        .where(F.col("direction") == IN)
+        _per_place(in_sightings(stock_rows))
         .groupBy(sku_of("case_no").alias("sku"))
         .agg(
-            F.min("seen_on").alias("first_seen"),
-            F.max("seen_on").alias("last_seen"),
-            F.max_by("qty", F.struct("seen_on", "stock_row_id")).alias("stock_qty"),
+            F.sum("copies").alias("copies"),
+            F.min("first_day").alias("first_seen"),
+            F.max("last_day").alias("last_seen"),
+            F.max_by("last_qty", F.struct("last_day", "last_row_id")).alias("stock_qty"),
         )
     )
 
@@ -244,3 +254,25 @@ def reconcile_with_register(stock_rows: DataFrame, master_cases: DataFrame, netw
         .where(is_counted | is_expected)
         .withColumns({"counted_locs": F.coalesce("counted_locs", F.array()), "finding": finding})
     )
+
+
+def _records_a_case() -> Column:
+    return ~F.col("sheet_name").isin(*SHEETS_WITHOUT_STOCK) & ~is_missing_cell("case_no")
+
+
+def _per_place(sighted: DataFrame) -> DataFrame:
+    """One row per case, direction and place, with its distinct `days` and the first row of its last day.
+
+    This says all that `entries` would, in one aggregation and far fewer rows. The calendar bounds
+    `days`, however many rows name the case.
+    """
+    last_entry = F.max(record(day="seen_on", earliness=F.bitwise_not("stock_row_id"), qty="qty"))
+    return sighted.groupBy("case_no", "direction", "loc").agg(
+        F.count("*").alias("copies"),
+        F.collect_set("seen_on").alias("days"),
+        F.bool_or(F.col("seen_on").isNull()).alias("has_undated"),
+        F.min("seen_on").alias("first_day"),
+        last_entry["day"].alias("last_day"),
+        F.bitwise_not(last_entry["earliness"]).alias("last_row_id"),
+        last_entry["qty"].alias("last_qty"),
+    )

@@ -1,10 +1,10 @@
 """The tracking feed: stage transitions, movement histories, and stock counts checked against it.
 
 The catch-all case number has a sequence of events as long as the feed is large, so every step that
-follows a SKU through time goes through `with_preceding` rather than a plain window.
+follows a SKU through time splits such a sequence over tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import or_zero, sum_or_zero
@@ -12,8 +12,8 @@ from quaybook.functions.text import sku_of, trim
 from quaybook.operators import stock
 from quaybook.operators.master import with_sku
 from quaybook.operators.reshape import stack
-from quaybook.operators.scale.hot_keys import find_hot_keys
-from quaybook.operators.scale.ordering import Fold, latest, row_count, with_preceding
+from quaybook.operators.scale.hot_keys import SALT, find_hot_keys, salted
+from quaybook.operators.scale.ordering import latest, row_count, with_preceding
 
 # Stages of the feed, and the steps between them that the flow rules allow.
 ANNOUNCED, AT_PORT, IN_WAREHOUSE, AT_BASE, AT_SITE = range(5)
@@ -46,7 +46,7 @@ def transition_matrix(events: DataFrame) -> DataFrame:
         "sku",
         ["ts", "event_id"],
         {"before": latest("ts", "event_id", "stage")},
-        hot_keys=find_hot_keys(staged, "sku"),
+        hot_keys=find_hot_keys(events, sku_of("case_no")),
     )
     return (
         steps.where(F.col("before").isNotNull())
@@ -87,7 +87,7 @@ def history(events: DataFrame, stocked_master: DataFrame, only_sku: str | None =
         "sku",
         [F.asc_nulls_last("ts"), "event_id"],
         {"earlier": row_count()},
-        hot_keys=find_hot_keys(tracked, "sku"),
+        hot_keys=find_hot_keys(events, sku_of("case_no")),
     ).withColumn("source_type", F.lit("event"))
     untracked = stocked_master.where(F.col("first_seen").isNotNull()).join(
         tracked.select("sku").distinct(), "sku", "left_anti"
@@ -114,23 +114,20 @@ def audit_stock_counts(stock_rows: DataFrame, events: DataFrame) -> DataFrame:
     """Each counted stock row against the place where the feed had last seen the case by that day.
 
     This is an as-of join done as one sort: counts and events are merged into one sequence per SKU,
-    with a day's events before its counts, and each count takes the latest event that precedes it.
+    with a day's event before its counts. Only the last event of each day is kept, which leaves even the
+    busiest SKU few enough to copy them to every task that its counts are dealt out to.
     """
-    counts = (
-        stock.count_rows(stock_rows)
-        .select("sku", stock.seen_on(), "stock_row_id", "loc")
-        .dropna(subset=["sku", "seen_on"])
+    counted = stock.count_rows(stock_rows).where(F.col("sku").isNotNull())
+    counts = counted.select("sku", stock.seen_on(), "stock_row_id", "loc").where(F.col("seen_on").isNotNull())
+    daily_events = (
+        timed_events(events)
+        .groupBy("sku", F.to_date("ts").alias("seen_on"))
+        .agg(F.max(F.struct("ts", "event_id", "status_location")).alias("event"))
     )
-    placed = timed_events(events).select(
-        "sku", F.to_date("ts").alias("seen_on"), F.struct("ts", "event_id", "status_location").alias("event")
-    )
-    case_numbers = stack(stock.count_rows(stock_rows).select("case_no"), events.select("case_no"))
-    merged = with_preceding(
-        stack(counts, placed),
-        "sku",
-        ["seen_on", F.asc_nulls_first("stock_row_id"), "event.event_id"],
-        {"last_event": Fold(F.max, F.col("event"))},
-        hot_keys=find_hot_keys(case_numbers, sku_of("case_no")),
+    hot_skus = find_hot_keys(stock_rows, sku_of("case_no"))
+    sequence = Window.partitionBy("sku", SALT).orderBy("seen_on", F.asc_nulls_first("stock_row_id"))
+    merged = stack(*salted(counts, daily_events, "sku", hot_keys=hot_skus, spread_by="stock_row_id")).withColumn(
+        "last_event", F.last("event", ignorenulls=True).over(sequence.rowsBetween(Window.unboundedPreceding, 0))
     )
     same_place = F.lower(trim("last_event.status_location")) == F.lower(trim("loc"))
     finding = F.when(F.col("last_event").isNull(), "NO_EVENT").when(same_place, "MATCH").otherwise("MISMATCH")

@@ -1,14 +1,13 @@
 """Queries that test the data: against date rules, against limits, and source against source."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.operators import inventory, outliers, quality
 from quaybook.plans.shared import cases_of, verdicts_of
-from quaybook.settings import CLOSING_DATE, FIRST_MONTH, LAST_MONTH, Period, Settings
-from quaybook.sources.tables import Tables
+from quaybook.settings import CLOSING_DATE, DEFAULT_TOLERANCE, FIRST_MONTH, LAST_MONTH, Period
+from quaybook.sources.tables import Tables, read_settings
 
 
 def inventory_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +37,14 @@ def status_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.status_audit(tables.register, tables.network)
 
 
+def register_packing_differences(
+    spark: SparkSession, data_dir: str, *, tolerance: float = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Cases that the register and the packing lists disagree on, or that only one of them has."""
+    tables = Tables(spark, data_dir)
+    return inventory.packing_differences(cases_of(tables), tables.read("packing_lines"), tolerance)
+
+
 def flow_date_violations(spark: SparkSession, data_dir: str, *, today: date = CLOSING_DATE) -> DataFrame:
     """Cases with dates that run backwards or lie ahead, and cases that are long overdue."""
     tables = Tables(spark, data_dir)
@@ -54,13 +61,12 @@ def approx_outlier_limits(spark: SparkSession, data_dir: str, *, z_limit: float
     return outliers.estimated_limits(cases_of(Tables(spark, data_dir)), z_limit)
 
 
-def quality_threshold_checks(
-    spark: SparkSession, data_dir: str, *, limits: Mapping[str, float] | None = None
-) -> DataFrame:
-    """Completeness, accuracy and consistency of the sources, each against its limit."""
-    settings = Settings(quality_limits=limits or {})
+def quality_threshold_checks(spark: SparkSession, data_dir: str, *, settings_file: str | None = None) -> DataFrame:
+    """Completeness, accuracy and consistency of the sources, each against its limit in the settings."""
+    settings = read_settings(spark, settings_file)
     tables = Tables(spark, data_dir)
-    return quality.threshold_checks(tables.register, tables.network, verdicts_of(tables), settings.quality_limits)
+    verdicts = verdicts_of(tables, settings)
+    return quality.threshold_checks(tables.register, tables.network, verdicts, settings.quality_limits)
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.operators.invoices import overlap, packing, pools, results, suggestions
+from quaybook.operators.invoices import coverage, packing, pools, results, suggestions
 from quaybook.plans.shared import pools_of, verdicts_of
 from quaybook.settings import DEFAULT_TOLERANCE, Settings
 from quaybook.sources.scratch import materialize
@@ -63,7 +63,9 @@ def invoice_line_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice codes that failed, worst first, with their billing runs and dates."""
-    return results.exceptions(materialize(verdicts_of(Tables(spark, data_dir))))
+    tables = Tables(spark, data_dir)
+    failed = results.failed(verdicts_of(tables)).select(*results.VALIDATION_COLUMNS)
+    return results.exceptions(tables.read("invoice_lines"), materialize(failed))
 
 
 def invoice_method_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +89,9 @@ def invoice_best_strategy(spark: SparkSession, data_dir: str, *, tolerance: floa
 
 def invoice_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of invoice codes that share packing lines, and whether a group bills more than was packed."""
-    return overlap.overlap_groups(pools_of(Tables(spark, data_dir)))
+    return coverage.overlap_groups(pools_of(Tables(spark, data_dir)))
+
+
+def unbilled_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packed cargo that no invoice names yet, per shipment code, so that its charges can be accrued."""
+    return coverage.unbilled_shipments(pools_of(Tables(spark, data_dir)))

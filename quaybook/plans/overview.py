@@ -14,16 +14,14 @@ log = logging.getLogger(__name__)
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures on invoice mismatches and on coverage."""
-    tables = Tables(spark, data_dir)
-    return dashboard.headline_kpis(master_of(tables, verdicts_of(tables)))
+    return dashboard.headline_kpis(master_of(Tables(spark, data_dir)))
 
 
 def three_way_verdicts(
     spark: SparkSession, data_dir: str, *, tolerance_pct: float = dashboard.DEFAULT_TOLERANCE_PCT
 ) -> DataFrame:
     """Each SKU's verdict across register, stock and invoice, worst first. Logs how many pass and fail."""
-    tables = Tables(spark, data_dir)
-    verdicts = dashboard.three_way_verdicts(master_of(tables, verdicts_of(tables)), tolerance_pct)
+    verdicts = dashboard.three_way_verdicts(master_of(Tables(spark, data_dir)), tolerance_pct)
     ranked = dashboard.worst_first(verdicts)
     log.info("three-way verdicts: %s", dashboard.verdict_counts(ranked).first().asDict())
     return ranked
@@ -42,9 +40,9 @@ def top_invoice_failures(spark: SparkSession, data_dir: str, *, count: int = 20)
 def exceptions_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each affected SKU's failed invoice codes and their severity. Logs their number and mean errors."""
     tables = Tables(spark, data_dir)
-    register, verdicts = tables.read("case_register"), materialize(verdicts_of(tables))
-    log.info("exceptions: %s", exceptions.overview(exceptions.bridge(verdicts, register)).first().asDict())
-    return exceptions.per_sku(verdicts, register)
+    affected = materialize(exceptions.per_sku(verdicts_of(tables), tables.read("case_register")))
+    log.info("exceptions by SKU: %s", exceptions.mean_errors(affected).first().asDict())
+    return affected.drop(*exceptions.ERROR_SUMS)
 
 
 def exception_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from quaybook.operators import master
+from quaybook.operators import master, stock
 from quaybook.operators.invoices import results
 from quaybook.operators.invoices.pools import Pools
+from quaybook.session import concurrently
 from quaybook.settings import DEFAULT_SETTINGS, Settings
+from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
 
 INVOICE_TABLES = ("invoice_lines", "packing_lines", "vendor_codes")
@@ -21,9 +23,14 @@ def routed_cases_of(tables: Tables) -> DataFrame:
     return master.master_cases(tables.register, tables.network)
 
 
+def spans_of(tables: Tables) -> DataFrame:
+    """One row per SKU that the stock counts saw."""
+    return stock.sku_spans(tables.read("stock_rows"))
+
+
 def stocked_cases_of(tables: Tables) -> DataFrame:
     """One row per SKU with what the stock counts saw of it."""
-    return master.with_stock(cases_of(tables), tables.read("stock_rows"))
+    return master.with_stock(cases_of(tables), spans_of(tables))
 
 
 def invoiced_cases_of(tables: Tables) -> DataFrame:
@@ -42,6 +49,12 @@ def verdicts_of(tables: Tables, settings: Settings = DEFAULT_SETTINGS) -> DataFr
     return results.validate(pools_of(tables, settings), settings)
 
 
-def master_of(tables: Tables, verdicts: DataFrame | None) -> DataFrame:
-    """The full master; without verdicts, its invoice columns are null."""
-    return master.build(tables.register, tables.network, tables.read("stock_rows"), verdicts)
+def master_of(tables: Tables) -> DataFrame:
+    """The full master. Matching invoices takes several short steps, so the stock is reduced meanwhile."""
+    verdicts, spans, frequent_codes = concurrently(
+        tables.spark,
+        lambda: verdicts_of(tables),
+        lambda: materialize(spans_of(tables)),
+        lambda: master.hot_codes(tables.register),
+    )
+    return master.build(routed_cases_of(tables), spans, verdicts, frequent_codes)

@@ -22,6 +22,11 @@ def stock_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.timeline(stock.onhand_summary(Tables(spark, data_dir).read("stock_rows")))
 
 
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the cases on hand have been in store, per warehouse, to find those that only run up charges."""
+    return stock.ageing(stock.onhand_summary(Tables(spark, data_dir).read("stock_rows")))
+
+
 def stock_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cases came, went or turned up again from one stock count to the next."""
     return stock.snapshot_changes(Tables(spark, data_dir).read("stock_rows"))

@@ -1,7 +1,9 @@
-"""Spark session set-up."""
+"""Setting up a Spark session, and running several actions on it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SESSION_DEFAULTS = {
@@ -26,3 +28,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def use_utc(spark: SparkSession) -> None:
     """Pin the session to UTC. Stored times mean UTC, and another zone would move days and months."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Spark merges partitions that hold few bytes, unless `repartition` names their number. A step that
+    does much work per byte therefore names it.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

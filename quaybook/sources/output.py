@@ -1,13 +1,12 @@
 """The folder into which a job publishes its tables."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quaybook.session import concurrently
 from quaybook.sources.scratch import new_folder
 from quaybook.sources.storage import Storage, join
 
@@ -44,10 +43,3 @@ class Output:
     def write_json(self, name: str, content: Mapping) -> None:
         """Write or replace a small JSON file."""
         self.write_text(name, json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n")
-
-
-def concurrently(spark: SparkSession, *actions: Callable) -> list:
-    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""The input tables of one data folder."""
+"""The input tables of one data folder, and the settings file."""
 
 from collections.abc import Mapping
 from functools import cached_property
@@ -9,7 +9,7 @@ from quaybook.functions import quoted
 from quaybook.functions.numbers import finite
 from quaybook.network import Location, Network, Route
 from quaybook.session import use_utc
-from quaybook.settings import SettingsError
+from quaybook.settings import DEFAULT_SETTINGS, Settings, SettingsError
 from quaybook.sources.schemas import SCHEMAS, register_schema
 from quaybook.sources.storage import Storage, join
 
@@ -91,6 +91,11 @@ class Tables:
         return rows
 
 
+def read_settings(spark: SparkSession, path: str | None) -> Settings:
+    """The settings in a JSON file; the defaults if no file is named."""
+    return Settings.from_json(Storage(spark).read_text(path)) if path else DEFAULT_SETTINGS
+
+
 def with_finite_numbers(rows: DataFrame) -> DataFrame:
     """Null in place of NaN and infinity in every double column."""
     return rows.withColumns({name: finite(quoted(name)) for name, kind in rows.dtypes if kind == "double"})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quaybook.operators.scale.hot_keys import attach
 from quaybook.sources.storage import Storage, join
 from quaybook.sources.versioned import VersionedTable
 
@@ -47,26 +48,25 @@ class BatchTable:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store what one batch contributes. Batches are numbered from 0 without gaps."""
         if self._merge and batch_id - max(self._snapshots.versions(), default=0) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.write(self.read(before=batch_id), version=batch_id)
+            self._snapshots.write(self._merge(self.unmerged(before=batch_id)), version=batch_id)
         rows.write.parquet(self._batch_folder(batch_id), mode="overwrite")
 
     def has_batch(self, batch_id: int) -> bool:
         """True if the batch has been stored completely."""
         return self._storage.exists(join(self._batch_folder(batch_id), "_SUCCESS"))
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table after all complete batches, or after those numbered below `before`.
+    def read(self) -> DataFrame:
+        """The table after all complete batches."""
+        return self._merge(self.unmerged()) if self._merge else self.unmerged()
 
-        Args:
-            keys: if given, only the rows that match one of these are merged.
-        """
-        rows = self.unmerged(before)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self._merge(rows) if self._merge else rows
+    def history_of(self, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
+        """What earlier batches stored, unmerged, for the keys that occur in this one."""
+        if batch_id == 0:
+            return self.unmerged(before=0)
+        return attach(self.unmerged(before=batch_id), batch.select(key).distinct(), [key], "left_semi")
 
     def unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored rows that `read` would merge."""
+        """The stored rows of all complete batches, or of those numbered below `before`."""
         snapshots = self._snapshots.versions()
         batch_id = max((number for number in snapshots if before is None or number <= before), default=0)
         folders = [snapshots[batch_id]] if batch_id else []

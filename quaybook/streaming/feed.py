@@ -9,11 +9,11 @@ from quaybook.functions.dates import hours
 from quaybook.network import UNKNOWN
 from quaybook.operators.quality import MAX_DAYS_AWAITED, MAX_REVERSAL_HOURS
 from quaybook.operators.reshape import stack
-from quaybook.operators.scale.hot_keys import find_hot_keys, salted_join
-from quaybook.operators.scale.ordering import latest, with_preceding
+from quaybook.operators.scale.hot_keys import find_hot_keys
+from quaybook.operators.scale.ordering import Fold, latest, with_preceding
 from quaybook.operators.tracking import ANNOUNCED, AT_SITE, is_legal_transition, timed_events
+from quaybook.session import concurrently
 from quaybook.settings import CLOSING_DATE
-from quaybook.sources.output import concurrently
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
 from quaybook.streaming.batch_table import BatchTable, greatest_per
@@ -151,7 +151,7 @@ class TransitionAlerts(StreamJob):
         return self._alerts.read()
 
     def _alerts_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        so_far = self._current.read(before=batch_id, keys=batch.select("sku").distinct())
+        so_far = self._current.history_of(batch, "sku", batch_id)
         judged = with_preceding(
             stack(so_far, batch.withColumn("is_new", F.lit(True))),
             "sku",
@@ -208,20 +208,19 @@ class OverdueArrivals(StreamJob):
         return self._judged(self._watch_list.read()).drop("batch_id")
 
     def _paired(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        sightings = stack(self._sightings.unmerged(before=batch_id), batch.withColumn("is_new", F.lit(True)))
-        announced = (
-            sightings.where(F.col("announces") | F.col("is_new"))
-            .groupBy("sku")
-            .agg(F.min(F.when(F.col("announces"), F.col("ts"))).alias("announced_at"), F.max("is_new").alias("is_new"))
-            .dropna()
-            .drop("is_new")
+        sightings = stack(self._sightings.history_of(batch, "sku", batch_id), batch)
+        announces, ts = F.col("announces"), F.col("ts")
+        in_order = with_preceding(
+            sightings,
+            "sku",
+            [ts, announces.desc()],
+            {"is_awaited": Fold(F.bool_or, announces)},
+            hot_keys=find_hot_keys(sightings, "sku"),
         )
-        arrivals = sightings.where(~F.col("announces"))
-        since = salted_join(arrivals, announced, "sku", "inner", hot_keys=find_hot_keys(arrivals, "sku"), spread_by="ts")
         paired = (
-            stack(announced, since.where(F.col("ts") >= F.col("announced_at")))
-            .groupBy("sku", "announced_at")
-            .agg(F.min("ts").alias("arrived_at"))
+            in_order.where(announces | F.col("is_awaited"))
+            .groupBy("sku")
+            .agg(F.min(ts).alias("announced_at"), F.min(F.when(~announces, ts)).alias("arrived_at"))
         )
         return self._judged(paired).withColumn("batch_id", F.lit(batch_id))
 

@@ -61,7 +61,15 @@ class StockStatus(StreamJob):
         return stock.sightings(feed).select(*stock.ENTRY_KEY).dropDuplicates()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._presence.add(batch.groupBy("case_no").agg(*stock.presence_totals()), batch_id)
+        is_in = F.col("direction") == stock.IN
+        presence = batch.select(
+            "case_no",
+            is_in.cast("bigint").alias("in_count"),
+            F.when(is_in, F.col("seen_on")).alias("first_in"),
+            F.when(is_in, F.col("seen_on")).alias("last_seen"),
+            (~is_in).alias("has_left"),
+        )
+        self._presence.add(_add_up_presence(presence), batch_id)
 
     def result(self) -> DataFrame:
         stored = self._presence.unmerged()

@@ -42,6 +42,11 @@ def small_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write(tmp_path_factory.mktemp("awkward"), **awkward_rows.tables(seed=1))
@@ -52,16 +57,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def crowded(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths for large data: groups are split, and nothing is broadcast unasked."""
-    settings = {
-        GROUP_LIMIT: "12",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+@pytest.fixture(scope="session")
+def crowded(spark: SparkSession) -> SparkSession:
+    """A session in which small data takes the paths for large: groups are split, nothing is broadcast unasked."""
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT, "12")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

@@ -166,7 +166,9 @@ def _invoice_line(random: Random, packing_lines: list[dict]) -> dict:
     others = [f"{code}, {random.randrange(30)}", f"{code},,{random.randrange(30):04}-2, x", "4101,02, 3,103", ","]
     return {
         "rev_no": random.choice([None, 2, 9, 10]),
-        "shipment_code": random.choice([_retyped(random, code), f"{code[:20]}-{random.randrange(99)}", random.choice(others)]),
+        "shipment_code": random.choice(
+            [_retyped(random, code), f"{code[:20]}-{random.randrange(99)}", random.choice(others)]
+        ),
         "pkgs": random.choice([*[sum(line["pkg"] for line in billed)] * 9, None, -1, 25]),
         "weight_kg": sum(line["gw"] or 0 for line in billed) + random.choice([0, 0, 0, 0.1, -0.1, 0.11, 0.2, 40]),
         "cbm": sum(line["cbm"] or 0 for line in billed) + random.choice([0, 0, 0, 0.1, 0.3]),

@@ -1,8 +1,9 @@
-"""Comparing results with the plain SQL that states them, run by DuckDB."""
+"""Comparing results with listed rows, or with the plain SQL that states them, run by DuckDB."""
 
 import math
 from collections.abc import Iterable
 from functools import cache
+from threading import Lock
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 _shared_database = cache(connect)
+_one_at_a_time = Lock()
 
 
 def sql_result(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
@@ -39,10 +41,18 @@ def sql_result(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     """Column names, types and rows must be those of the named SQL file."""
-    expected = sql_result(data_dir, name)
-    types = [(column, _DUCKDB_TYPES.get(kind, kind.upper())) for column, kind in result.dtypes]
-    assert types == list(zip(expected.columns, map(str, expected.types), strict=True))
-    assert_same_rows(rows_of(result), expected.fetchall())
+    rows = rows_of(result)
+    with _one_at_a_time:
+        expected = sql_result(data_dir, name)
+        expected_types = list(zip(expected.columns, map(str, expected.types), strict=True))
+        expected_rows = expected.fetchall()
+    assert [(column, _DUCKDB_TYPES.get(kind, kind.upper())) for column, kind in result.dtypes] == expected_types
+    assert_same_rows(rows, expected_rows)
+
+
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The result must hold these rows, in any order."""
+    assert_same_rows(rows_of(result), expected)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -1,6 +1,11 @@
 """Every query and job that has plain SQL must give its result, on four kinds of data."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
+from pyspark.sql import SparkSession
 
 from quaybook.catalog import commands, plain_sql, sql_files
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, sql_result
@@ -30,28 +35,37 @@ SPLIT_LARGE_GROUPS = [
     "stream_overdue_arrivals",
     "stream_transition_alerts",
     "three_way_verdicts",
+    "unbilled_shipments",
 ]
 
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_generated_data(spark, small_dir, name):
-    assert_matches_sql(COMMANDS[name](spark, small_dir), small_dir, name)
+COMPARISONS = [
+    *[(name, "small_dir", "spark") for name in STATED_IN_SQL],
+    *[(name, "awkward_dir", "spark") for name in STATED_IN_SQL],
+    *[(name, "awkward_dir", "crowded") for name in SPLIT_LARGE_GROUPS],
+    *[(name, "empty_dir", "spark") for name in STATED_IN_SQL if name not in NEED_CASES],
+]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(COMMANDS[name](spark, awkward_dir), awkward_dir, name)
+def compare(name: str, data_dir: str, spark: SparkSession) -> None:
+    assert_matches_sql(COMMANDS[name](spark, data_dir), data_dir, name)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if name not in NEED_CASES])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(COMMANDS[name](spark, empty_dir), empty_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, several running at a time, since one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.originalname == test_result_matches_sql.__name__]
+    selected = [itemgetter("name", "data", "session")(test.callspec.params) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, *fixtures): pool.submit(compare, name, *map(request.getfixturevalue, fixtures))
+        for name, *fixtures in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("crowded")
-@pytest.mark.parametrize("name", SPLIT_LARGE_GROUPS)
-def test_with_large_groups_split(spark, awkward_dir, name):
-    assert_matches_sql(COMMANDS[name](spark, awkward_dir), awkward_dir, name)
+@pytest.mark.parametrize(("name", "data", "session"), COMPARISONS)
+def test_result_matches_sql(comparisons, name, data, session):
+    comparisons[name, data, session].result()
 
 
 def test_sql_steps_compose_into_one_statement(awkward_dir):

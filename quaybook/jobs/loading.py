@@ -34,8 +34,8 @@ _EXPORT_OVERVIEW = (
 
 def import_vendor_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make the input table `vendor_sheet_rows` from CSV files, which lie in one subfolder per vendor."""
-    rows = _numbered_sheet_rows(spark, data_dir).withColumnRenamed("folder_name", "vendor")
-    return Output(spark, out_dir, "tables").write("vendor_sheet_rows.parquet", rows.select(*sheets.PROVENANCE, "cells"))
+    rows = sheets.vendor_rows(_numbered_sheet_rows(spark, data_dir))
+    return Output(spark, out_dir, "tables").write("vendor_sheet_rows.parquet", rows)
 
 
 def import_stock_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def write_case_dumps(processed: DataFrame, output: Output) -> DataFrame:
 
 def _numbered_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows are numbered by path and position, so importing the same files again gives the same ids."""
-    rows = number_rows(read_sheets(spark, folder), ["path", "row_no"], "sheet_row_id")
+    rows = number_rows(read_sheets(spark, folder), ["file_name", "row_no"], "sheet_row_id")
     if rows.isEmpty():
         raise EmptyInputError(f"no CSV rows below {folder}")
     return rows

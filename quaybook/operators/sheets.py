@@ -62,9 +62,15 @@ def missing_locations(sheet_rows: DataFrame, network: Network) -> DataFrame:
     return _headers(sheet_rows).select("file_name", missing.alias("missing_locations"))
 
 
+def vendor_rows(sheet_rows: DataFrame) -> DataFrame:
+    """The rows of vendors' sheets, each with the `vendor` that its file's folder is named after."""
+    folder = F.element_at(F.split("file_name", "/"), -2)
+    return sheet_rows.withColumn("vendor", folder).select(*PROVENANCE, "cells")
+
+
 def stock_rows(sheet_rows: DataFrame) -> DataFrame:
     """One stock row per row of a stock sheet that is not empty. A sheet is named after its file."""
-    named = sheet_rows.withColumn("sheet_name", F.regexp_replace("file_name", r"\.[^.]*\z", ""))
+    named = sheet_rows.withColumn("sheet_name", F.regexp_extract("file_name", r"([^/]*)\.\w+\z", 1))
     keep = ["sheet_row_id", "sheet_name"]
     is_hand_kept = F.col("sheet_name") == HAND_KEPT_SHEET
     by_position = named.where(~is_hand_kept & _is_data_row()).select(

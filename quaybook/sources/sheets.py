@@ -6,11 +6,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of every CSV file below the folder: `path`, `folder_name`, `file_name`, `row_no`, `cells`.
+    """Every row of every CSV file below the folder: `file_name` (its full path), `row_no` and `cells`.
 
     Spark's CSV reader wants one set of columns and does not number rows, whereas these files all have
     their own. So each file is split by one task; a worksheet holds a million rows at most.
@@ -20,9 +19,7 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 if rows := list(csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))):
-                    yield pd.DataFrame({"path": path, "row_no": range(1, len(rows) + 1), "cells": rows})
+                    yield pd.DataFrame({"file_name": path, "row_no": range(1, len(rows) + 1), "cells": rows})
 
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{csv,CSV}", recursiveFileLookup=True)
-    rows = files.select("path", "content").mapInPandas(split, "path string, row_no int, cells array<string>")
-    names = F.split("path", "/")
-    return rows.withColumns({"folder_name": F.element_at(names, -2), "file_name": F.element_at(names, -1)})
+    return files.select("path", "content").mapInPandas(split, "file_name string, row_no int, cells array<string>")

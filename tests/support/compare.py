@@ -1,7 +1,9 @@
 """Comparing results with listed rows, or with the plain SQL that states them, run by DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
 from threading import Lock
 
@@ -61,6 +63,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.withColumns(times).collect()]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text, with the details of each step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The rows must be equal in any order, doubles up to one step of a sixth decimal."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -1,4 +1,4 @@
-"""Writing small data folders. All rows here are made up for the tests."""
+"""Writing small data folders and reading stored tables. All rows here are made up for the tests."""
 
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -64,6 +64,7 @@ SETTINGS_TABLES = {
     ],
 }
 LOCATIONS = [row[0] for row in SETTINGS_TABLES["dim_location"]]
+SITES = [row[0] for row in SETTINGS_TABLES["dim_location"] if row[1] == "site"]
 
 _DEFAULTS = {"vendor": "Axminter", "source_file": "cases.xlsx", "batch_no": 1}
 
@@ -83,7 +84,9 @@ def write_file(path: Path, table: str, rows: Sequence[Mapping | tuple]) -> None:
     columns = [column.replace("`", "").split() for column in declared.split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     records = [
-        dict(zip(schema.names, row, strict=True)) if isinstance(row, tuple) else {schema.names[0]: number, **_DEFAULTS, **row}
+        dict(zip(schema.names, row, strict=True))
+        if isinstance(row, tuple)
+        else {schema.names[0]: number, **_DEFAULTS, **row}
         for number, row in enumerate(rows, start=1)
     ]
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -92,4 +95,9 @@ def write_file(path: Path, table: str, rows: Sequence[Mapping | tuple]) -> None:
 
 def read(folder: str, table: str) -> list[dict]:
     """The rows of an input table."""
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    return published(Path(folder, f"{table}.parquet"))
+
+
+def published(path: Path) -> list[dict]:
+    """The rows of a stored table, in the order of its files."""
+    return pq.read_table(path).to_pylist()

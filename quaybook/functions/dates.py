@@ -46,11 +46,6 @@ def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.extract(F.lit("day"), as_column(end) - as_column(start))
 
 
-def in_period(day: ColumnOrName, period: Period) -> Column:
-    """True for the dates of the period."""
-    return as_column(day).between(period.first_day, period.last_day)
-
-
 def months_between(first_day: ColumnOrName, last_day: ColumnOrName) -> Column:
     """An array with the first day of every month that the range of days touches."""
     return F.sequence(month_start(first_day), month_start(last_day), F.expr("INTERVAL 1 MONTH"))

@@ -47,9 +47,9 @@ def is_filled(text: ColumnOrName) -> Column:
     return as_column(text).rlike(_NOT_SPACE)
 
 
-def is_missing_cell(text: ColumnOrName) -> Column:
-    """True for null, blank and the 'nan' that spreadsheet exports write into empty cells."""
-    return F.coalesce(trim(text).isin("", *_NAN_SPELLINGS), F.lit(True))
+def is_missing_cell(trimmed: ColumnOrName) -> Column:
+    """True for null, '' and the 'nan' that spreadsheet exports write into empty cells."""
+    return F.coalesce(as_column(trimmed).isin("", *_NAN_SPELLINGS), F.lit(True))
 
 
 def contains_ignoring_case(text: ColumnOrName, term: str) -> Column:

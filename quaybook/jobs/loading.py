@@ -5,12 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quaybook.operators import cases, sheets
 from quaybook.operators.scale.ordering import number_rows
-from quaybook.session import concurrently
+from quaybook.session import concurrently, use_utc
+from quaybook.settings import SettingsError
 from quaybook.sources.csv_files import read_csv, write_csv
 from quaybook.sources.output import Output
+from quaybook.sources.schemas import SCHEMAS
 from quaybook.sources.sheets import read_sheets
 from quaybook.sources.tables import EmptyInputError, Tables
 
@@ -32,16 +35,31 @@ _EXPORT_OVERVIEW = (
 )
 
 
-def import_vendor_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Make the input table `vendor_sheet_rows` from CSV files, which lie in one subfolder per vendor."""
-    rows = sheets.vendor_rows(_numbered_sheet_rows(spark, data_dir))
-    return Output(spark, out_dir, "tables").write("vendor_sheet_rows.parquet", rows)
+def import_sheets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str = "case_register"
+) -> DataFrame:
+    """Make one input table from a folder of worksheets saved as CSV, and add it to the data folder `out_dir`.
 
-
-def import_stock_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Make the input table `stock_rows` from CSV files, one per sheet of the stock workbook and named like it."""
-    rows = sheets.stock_rows(_numbered_sheet_rows(spark, data_dir))
-    return Output(spark, out_dir, "tables").write("stock_rows.parquet", rows)
+    For `case_register` and `vendor_sheet_rows`, the files lie in one subfolder per vendor; the register
+    needs `dim_location` in `out_dir`. For `stock_rows`, each file is named after its sheet. For
+    `packing_lines` and `invoice_lines`, the headers are the table's column names.
+    """
+    output = Output(spark, out_dir, "tables")
+    conversions = {
+        "case_register": lambda rows: sheets.register_rows(rows, Tables(spark, output.folder).network),
+        "vendor_sheet_rows": lambda rows: rows,
+        "stock_rows": sheets.stock_rows,
+        "packing_lines": lambda rows: sheets.typed_lines(rows, StructType.fromDDL(SCHEMAS[table])),
+        "invoice_lines": lambda rows: sheets.typed_lines(rows, StructType.fromDDL(SCHEMAS[table])),
+    }
+    if table not in conversions:
+        raise SettingsError(f"the table must be one of {', '.join(conversions)}")
+    use_utc(spark)
+    # Numbered by path and position, the same files give the same ids again.
+    sheet_rows = number_rows(read_sheets(spark, data_dir), ["file_name", "row_no"], "sheet_row_id")
+    if sheet_rows.isEmpty():
+        raise EmptyInputError(f"no CSV rows below {data_dir}")
+    return output.write(f"{table}.parquet", conversions[table](sheet_rows))
 
 
 def vendor_sheet_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,11 +103,3 @@ def write_case_dumps(processed: DataFrame, output: Output) -> DataFrame:
         partial(write_csv, by_vendor, output.path("cases_by_vendor_csv"), ["of_vendor"]),
     )
     return read_csv(output.spark, output.path("cases_csv"), processed.schema)
-
-
-def _numbered_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows are numbered by path and position, so importing the same files again gives the same ids."""
-    rows = number_rows(read_sheets(spark, folder), ["file_name", "row_no"], "sheet_row_id")
-    if rows.isEmpty():
-        raise EmptyInputError(f"no CSV rows below {folder}")
-    return rows

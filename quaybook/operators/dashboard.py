@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.dates import month_start
-from quaybook.functions.numbers import FAIL, PASS, or_zero, percent, round_measure, sum_or_zero, total_error
+from quaybook.functions.numbers import FAIL, PASS, percent, round_measure, sum_or_zero, total_error
 from quaybook.operators import cases
 from quaybook.operators.reports import case_counts, with_share
 from quaybook.operators.scale.ordering import number_rows, top_rows

@@ -19,6 +19,7 @@ from quaybook.operators.invoices import subsets
 from quaybook.operators.reshape import fields_of, stack
 from quaybook.operators.scale.hot_keys import MAX_HOT_KEYS, broadcast_if_small, group_limit
 from quaybook.operators.scale.ordering import Fold, with_preceding
+from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize, materialize_measuring
 
 # Challengers taken per choice. The runners-up serve the slightly different choices of the next pass.
@@ -66,6 +67,7 @@ def _chunks(bills: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("request", F.floor(F.col("first_no") / chunk_size))
         .agg(F.sort_array(F.collect_list(F.struct(*_LINE))).alias("chunk"))
         .select("request", "chunk")
+        .repartition(shuffle_partitions(lines.sparkSession))
     )
 
 
@@ -92,33 +94,25 @@ def _try_known_lines(searches: DataFrame) -> DataFrame:
 
 
 def _challengers(chunks: DataFrame, trials: DataFrame) -> DataFrame:
-    """The best unknown lines among those that beat a choice, or tie with it and come earlier."""
+    """For each choice of the trials, the best of the unknown lines that would have won it."""
 
-    def challenge(pool) -> Iterator[pd.DataFrame]:
+    def challenge(pool) -> pd.DataFrame:
         unknown = ~np.isin(pool.first_no, pool.known_no)
-        # A pick that is far off takes the same extreme lines choice after choice, so the first
-        # choice that is challenged brings enough of them for every slot.
-        quota, found = pool.billed_pkgs + _CHALLENGERS_PER_CHOICE, []
-        for choice, (gw, cbm, best, best_no) in enumerate(pool.choices.reshape(-1, 4)):
-            if choice:
-                values = np.abs(pool.gw - gw) + np.abs(pool.cbm - cbm)
-            else:
-                values = subsets.scores(pool, pool.gw, pool.cbm)
-            rivals = np.flatnonzero(unknown & (values <= best + subsets.TIE))
-            rivals = rivals[(values[rivals] < best - subsets.TIE) | (pool.first_no[rivals] < best_no)]
-            if rivals.size:
-                leaders = rivals[np.argsort(values[rivals], kind="stable")[:quota]]
-                found += [(line, choice, values[line], quota) for line in leaders]
-                quota = _CHALLENGERS_PER_CHOICE
-        if found:
-            rows = pd.DataFrame(found, columns=["line", "choice", "value", "quota"])
-            lines = rows.pop("line")
-            yield rows.assign(request=pool.request, **{name: getattr(pool, name)[lines] for name in _LINE})
+        lines = {name: getattr(pool, name)[unknown] for name in _LINE}
+        beaten = subsets.rivals(pool, lines["first_no"], lines["gw"], lines["cbm"], pool.choices.reshape(-1, 4))
+        leaders = {}
+        for choice, items, values in beaten:
+            # A pick that is far off takes the same extreme lines choice after choice, so the first
+            # choice that is beaten brings enough of them for every slot.
+            quota = _CHALLENGERS_PER_CHOICE + (0 if leaders else pool.billed_pkgs)
+            for place in np.lexsort((lines["first_no"][items], values))[:quota]:
+                leaders.setdefault(items[place], (pool.request, choice, values[place], quota))
+        reasons = pd.DataFrame(leaders.values(), index=list(leaders), columns=["request", "choice", "value", "quota"])
+        return reasons.join(pd.DataFrame(lines))
 
     def challenge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for pool in batch.itertuples():
-                yield from challenge(pool)
+            yield from map(challenge, batch.itertuples())
 
     bill = [name for name in trials.columns if name not in ("known", "trial")]
     asked = chunks.join(trials, "request").select(

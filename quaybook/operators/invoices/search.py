@@ -3,7 +3,7 @@
 Pool totals decide how each code is handled before any line is gathered:
 
 - If it bills no package, more than the pool has, or all of it, there is nothing to choose.
-- A pool within the group limit is gathered into one row and searched by `subsets`.
+- A pool within the pool limit is gathered into one row and searched by `subsets`.
 - A larger pool stays spread over the cluster and is searched by `large_pools`.
 """
 
@@ -16,13 +16,16 @@ from quaybook.functions.numbers import round_measure
 from quaybook.operators.invoices import large_pools, packing, subsets
 from quaybook.operators.invoices.pools import Pools
 from quaybook.operators.reshape import fields_of, record, stack
-from quaybook.operators.scale.hot_keys import group_limit
 from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize_measuring
 
 # Up to this many items every set is tried; beyond, a first pick is improved by swaps.
 MAX_EXACT_ITEMS = 18
 
+# A gathered line takes about 50 bytes. Results never depend on the limit.
+POOL_LIMIT = "spark.quaybook.poolLimit"
+_DEFAULT_POOL_LIMIT = 500_000
+
 # The pick itself is one array, so a pool of only a few times its size might as well be gathered too.
 _GATHERED_LINES_PER_PICK = 4
 
@@ -57,7 +60,8 @@ def search(pools: Pools, codes: DataFrame, *attempts: Column) -> DataFrame:
         .withColumns({"mean_gw": F.try_divide(items_gw, items), "mean_cbm": F.try_divide(items_cbm, items)})
     )
     has_choice = (billed >= 1) & (billed < items)
-    gathering_limit = F.greatest(F.lit(group_limit(codes.sparkSession)), billed * _GATHERED_LINES_PER_PICK)
+    pool_limit = int(codes.sparkSession.conf.get(POOL_LIMIT, str(_DEFAULT_POOL_LIMIT)))
+    gathering_limit = F.greatest(F.lit(pool_limit), billed * _GATHERED_LINES_PER_PICK)
     is_large = has_choice & (items > MAX_EXACT_ITEMS) & (F.col("measured_lines") > gathering_limit)
     requests, large_count = materialize_measuring(requests, F.count_if(is_large))
 

@@ -7,6 +7,7 @@ A `bill` is any object with `billed_pkgs`, `billed_gw`, `billed_cbm`, `gw_tol`,
 import heapq
 import math
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -96,6 +97,33 @@ def swap_search(bill, gw: np.ndarray, cbm: np.ndarray) -> tuple[np.ndarray, list
     return np.sort(slots), choices
 
 
+def rivals(bill, numbers: np.ndarray, gw: np.ndarray, cbm: np.ndarray, choices: np.ndarray) -> Iterator[tuple]:
+    """For each choice of a swap search that items unknown to it would have won: its index, them, and their values.
+
+    An item wins with a lower value, or with an equal one and a lower number. If the start itself is
+    beaten, the later choices mean nothing and are passed over.
+
+    Args:
+        choices: a row for each `Choice`, with the number of its item, or 0 for none.
+    """
+    wanted_gw, wanted_cbm, best, best_number = choices.T
+    by_weight = np.argsort(gw)
+    reach = best + 2 * TIE + 8 * np.spacing(np.abs(wanted_gw) + best)
+    starts, stops = np.searchsorted(gw[by_weight], [wanted_gw - reach, wanted_gw + reach])
+    starts[0], stops[0] = 0, len(gw)
+    for index in np.flatnonzero(starts < stops):
+        items = by_weight[starts[index] : stops[index]]
+        if index == 0:
+            values = scores(bill, gw[items], cbm[items])
+        else:
+            values = np.abs(gw[items] - wanted_gw[index]) + np.abs(cbm[items] - wanted_cbm[index])
+        wins = np.where(numbers[items] < best_number[index], values <= best[index] + TIE, values < best[index] - TIE)
+        if wins.any():
+            yield index, items[wins], values[wins]
+            if index == 0:
+                return
+
+
 def closest_sets(bill, gw: np.ndarray, cbm: np.ndarray, sizes: range, count: int) -> list[tuple[np.ndarray, float]]:
     """The `count` sets of the given sizes with the least error; ties go by size, then lexicographically.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.codes import clean_code
 from quaybook.operators.reshape import record, stack
 from quaybook.operators.scale.hot_keys import attach
+from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize, materialize_measuring
 
 # A suggestion may differ in one of this many characters of the longer code: a similarity of 0.9.
@@ -22,7 +23,7 @@ _STEM_AND_TAIL = r"\A-?([^-]+-[^-]+-[^-]+)(.*)"
 _WILDCARD = "*"
 
 # The number of patterns grows steeply with both of these, so beyond them pieces are looked up instead.
-_MAX_PATTERN_TAIL = 10
+_MAX_PATTERN_TAIL = 16
 _MAX_PATTERN_EDITS = 3
 
 
@@ -88,27 +89,30 @@ def _by_pattern(unknown: DataFrame, known: DataFrame) -> DataFrame:
         inserted, deleted = F.overlay(tail, F.lit(_WILDCARD), place, 0), F.overlay(tail, F.lit(""), place, 1)
         return F.concat(mask(tail, place), F.array(inserted, deleted))
 
-    masks = F.least(F.floor(F.length("code") / CHARACTERS_PER_EDIT), F.lit(_MAX_PATTERN_EDITS))
+    short = known.where(F.length("tail") <= _MAX_PATTERN_TAIL + _MAX_PATTERN_EDITS)
+    asked = _variants(unknown, F.col("edits"), edit)
     index = (
-        known.where(F.length("tail") <= _MAX_PATTERN_TAIL + _MAX_PATTERN_EDITS)
-        .withColumn("pattern", F.explode(_variants(masks, mask)))
-        .groupBy("stem", "pattern", F.length("code"))
+        _variants(short, F.floor(F.length("code") / CHARACTERS_PER_EDIT), mask)
+        .groupBy("pattern", "stem", F.length("code"))
         .agg(F.min("code").alias("code"))
     )
-    asked = unknown.withColumn("pattern", F.explode(_variants(F.col("edits"), edit)))
-    return asked.join(index, ["stem", "pattern"]).select("invoice_code", "clean_code", "code")
+    # Both sides are many times the size that Spark estimates for them, so neither may be broadcast.
+    return asked.join(index.hint("merge"), ["pattern", "stem"]).select("invoice_code", "clean_code", "code")
 
 
-def _variants(times: Column, change: Callable[[Column, Column], Column]) -> Column:
-    """All texts that `tail` becomes when `change` is applied up to `times` times, at any places."""
+def _variants(codes: DataFrame, times: Column, change: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each code with every `pattern` that its `tail` becomes by up to `times` changes.
 
-    def changed_once(text: Column) -> Column:
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda place: change(text, place)))
-
-    def grow(texts: Column, _: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(texts, changed_once)))
-
-    return F.aggregate(F.array_repeat(F.lit(0), times.cast("int")), F.array("tail"), grow)
+    Changes are made from right to left, so that they are not tried in every order.
+    """
+    pattern, place = F.col("pattern"), F.col("place")
+    varied = codes.repartition(shuffle_partitions(codes.sparkSession))
+    varied = varied.withColumns({"pattern": F.col("tail"), "place": F.length("tail") + 1})
+    for done in range(_MAX_PATTERN_EDITS):
+        places = F.when(times > done, F.sequence(F.lit(1), place)).otherwise(F.array(place))
+        patterns = F.when(times > done, change(pattern, place)).otherwise(F.array(pattern))
+        varied = varied.withColumn("place", F.explode(places)).withColumn("pattern", F.explode(patterns))
+    return varied
 
 
 def _by_piece(unknown: DataFrame, known: DataFrame) -> DataFrame:

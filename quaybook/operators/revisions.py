@@ -12,6 +12,7 @@ from quaybook.operators.master import with_sku
 from quaybook.operators.reshape import stack
 from quaybook.operators.scale.hot_keys import find_hot_keys
 from quaybook.operators.scale.ordering import latest, row_count, with_preceding
+from quaybook.sources.scratch import materialize
 
 TRACKED_FIELDS = ("code_norm", "vendor", "pkg", "gw", "cbm", "sqm", "final_location")
 
@@ -85,6 +86,8 @@ def change_log(master_cases: DataFrame, revisions: DataFrame) -> DataFrame:
         F.when(is_new, INSERT).otherwise(UPDATE).alias("change_type"),
         F.array_compact(F.array(*touched)).alias("changed_fields"),
     ).where(F.col("revision_id").isNotNull() & (F.size("changed_fields") > 0))
+    if hot_skus:
+        changes = materialize(changes)
 
     newest_first = [F.desc(name) for name in _EDIT_ORDER]
     numbered = with_preceding(changes, "sku", _EDIT_ORDER, {"earlier": row_count()}, hot_keys=hot_skus)

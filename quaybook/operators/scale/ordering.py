@@ -66,7 +66,8 @@ def with_preceding(
     """Add a column for each fold, taken over the earlier rows of the same key; null for a key's first.
 
     Ordinary keys go through one plain window. Only the rows of `hot_keys` are sliced, and each slice
-    gets an opening row with the totals before it, which the same window then picks up.
+    gets an opening row with the totals before it, which the same window then picks up. With hot keys,
+    `rows` is read three times, so store it first if it costs more than a scan.
     """
     rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
 

@@ -1,10 +1,11 @@
-"""From worksheets, cell by cell and each with its own headers, to typed tables of cases and of stock rows."""
+"""From worksheets, cell by cell and each with its own headers, to typed tables."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quaybook.functions import as_column, with_value
 from quaybook.functions.dates import parse_timestamp
@@ -39,6 +40,16 @@ CASE_FIELDS = (
     Field("status_location", ("status_location",)),
 )
 
+# The further columns of the register.
+REGISTER_FIELDS = (
+    *[Field(name, (name,)) for name in ("category", "description")],
+    Field("etd", ("etd/atd", "etd"), parse_timestamp),
+    *[Field(name, (name,), parse_whole_number) for name in ("wh_handling", "site_handling", "total_handling")],
+)
+
+# Invoices and packing lists have their tables' column names as headers.
+_PARSERS = {"string": as_column, "int": parse_whole_number, "double": parse_number, "timestamp": parse_timestamp}
+
 # The stock list that is kept by hand goes by its headers, all other stock sheets by columns B, D and H.
 HAND_KEPT_FIELDS = (
     Field("case_no", ("sku",)),
@@ -49,10 +60,23 @@ HAND_KEPT_FIELDS = (
 STOCK_CELLS = {"case_no": 1, "loc": 3, "date_text": 7}
 
 
-def typed_cases(sheet_rows: DataFrame, network: Network) -> DataFrame:
+def typed_cases(sheet_rows: DataFrame, network: Network, fields: Sequence[Field] = CASE_FIELDS) -> DataFrame:
     """One typed case per row of a vendor's sheet that is not empty. A cell that cannot be read becomes null."""
-    fields = [*CASE_FIELDS, *[Field(name, (name,), parse_timestamp) for name in network.location_names]]
-    return _by_headers(sheet_rows, fields, keep=PROVENANCE)
+    arrivals = [Field(name, (name,), parse_timestamp) for name in network.location_names]
+    return _by_headers(sheet_rows, [*fields, *arrivals], keep=PROVENANCE)
+
+
+def register_rows(sheet_rows: DataFrame, network: Network) -> DataFrame:
+    """The vendors' sheets as a case register."""
+    typed = typed_cases(sheet_rows, network, [*CASE_FIELDS, *REGISTER_FIELDS])
+    return typed.withColumnsRenamed({"sheet_row_id": "row_id", "file_name": "source_file"}).drop("row_no")
+
+
+def typed_lines(sheet_rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of a table with this schema, whose first column is the load position."""
+    position, *columns = schema
+    fields = [Field(column.name, (column.name,), _PARSERS[column.dataType.simpleString()]) for column in columns]
+    return _by_headers(sheet_rows, fields, keep=["sheet_row_id"]).withColumnRenamed("sheet_row_id", position.name)
 
 
 def missing_locations(sheet_rows: DataFrame, network: Network) -> DataFrame:
@@ -62,12 +86,6 @@ def missing_locations(sheet_rows: DataFrame, network: Network) -> DataFrame:
     return _headers(sheet_rows).select("file_name", missing.alias("missing_locations"))
 
 
-def vendor_rows(sheet_rows: DataFrame) -> DataFrame:
-    """The rows of vendors' sheets, each with the `vendor` that its file's folder is named after."""
-    folder = F.element_at(F.split("file_name", "/"), -2)
-    return sheet_rows.withColumn("vendor", folder).select(*PROVENANCE, "cells")
-
-
 def stock_rows(sheet_rows: DataFrame) -> DataFrame:
     """One stock row per row of a stock sheet that is not empty. A sheet is named after its file."""
     named = sheet_rows.withColumn("sheet_name", F.regexp_extract("file_name", r"([^/]*)\.\w+\z", 1))

@@ -34,8 +34,9 @@ ENTRY_KEY = ("case_no", "direction", "seen_on", "loc")
 
 
 def seen_on() -> Column:
-    """The day of a stock row; null if it cannot be read."""
-    return computed_once(parse_date(trim("date_text"), DEFAULT_YEAR)).alias("seen_on")
+    """The day of a stock row; null if it cannot be read. Only a text that fails as it stands is trimmed."""
+    readings = [parse_date(text, DEFAULT_YEAR) for text in ("date_text", trim("date_text"))]
+    return computed_once(F.coalesce(*readings)).alias("seen_on")
 
 
 def count_rows(stock_rows: DataFrame) -> DataFrame:
@@ -50,10 +51,10 @@ def sightings(stock_rows: DataFrame) -> DataFrame:
     is_exit = F.when(sheet == HAND_KEPT_SHEET, F.col("status").contains(OUT)).otherwise(
         F.lower(sheet).contains("out") | F.lower(sheet).contains("dispatch")
     )
-    return stock_rows.where(_records_a_case()).select(
+    return _case_rows(stock_rows).select(
         "stock_row_id",
-        trim("case_no").alias("case_no"),
-        F.when(is_exit, OUT).otherwise(IN).alias("direction"),
+        "case_no",
+        computed_once(F.when(is_exit, OUT).otherwise(IN)).alias("direction"),
         seen_on(),
         F.coalesce(trim("loc"), F.lit("")).alias("loc"),
         "sheet_name",
@@ -63,7 +64,7 @@ def sightings(stock_rows: DataFrame) -> DataFrame:
 
 def case_numbers(stock_rows: DataFrame) -> DataFrame:
     """The distinct case numbers of the sightings, one for each line of `onhand_summary`."""
-    return stock_rows.where(_records_a_case()).select(trim("case_no").alias("case_no")).distinct()
+    return _case_rows(stock_rows).select("case_no").distinct()
 
 
 def in_sightings(stock_rows: DataFrame) -> DataFrame:
@@ -185,9 +186,9 @@ def sku_spans(stock_rows: DataFrame) -> DataFrame:
 
 def sheet_profile(stock_rows: DataFrame) -> DataFrame:
     """Size, usable rows and date range of each sheet, and whether the expected sheets are there."""
-    case_no = F.when(~is_missing_cell("case_no"), trim("case_no")).alias("case_no")
     sheets = (
-        stock_rows.select("sheet_name", case_no, seen_on())
+        stock_rows.select("sheet_name", trim("case_no").alias("case_no"), seen_on())
+        .withColumn("case_no", F.when(~is_missing_cell("case_no"), F.col("case_no")))
         .groupBy("sheet_name")
         .agg(
             F.count("*").alias("row_count"),
@@ -256,8 +257,10 @@ def reconcile_with_register(stock_rows: DataFrame, master_cases: DataFrame, netw
     )
 
 
-def _records_a_case() -> Column:
-    return ~F.col("sheet_name").isin(*SHEETS_WITHOUT_STOCK) & ~is_missing_cell("case_no")
+def _case_rows(stock_rows: DataFrame) -> DataFrame:
+    """The rows that record stock and name a case, with `case_no` trimmed."""
+    recorded = stock_rows.where(~F.col("sheet_name").isin(*SHEETS_WITHOUT_STOCK))
+    return recorded.withColumn("case_no", computed_once(trim("case_no"))).where(~is_missing_cell("case_no"))
 
 
 def _per_place(sighted: DataFrame) -> DataFrame:

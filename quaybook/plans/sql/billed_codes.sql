@@ -8,9 +8,11 @@ WITH billed AS (
     FROM invoice_lines WHERE shipment_code IS NOT NULL GROUP BY shipment_code
 ), split AS (
     SELECT invoice_code, list_filter(
-        string_split(regexp_replace(upper(full_code), '[^\pL\pN_-]', '', 'g'), '-'), lambda piece: piece <> '') AS pieces
+        string_split(regexp_replace(upper(full_code), '[^\pL\pN_-]', '', 'g'), '-'),
+        lambda piece: piece <> '') AS pieces
     FROM invoice_code_expansion WHERE is_first
 )
 SELECT billed.*, pieces, pieces[3] AS vendor_code, coalesce(tier, 'NO_DATA') AS vendor_type,
-    nullif(regexp_replace(regexp_replace(upper(invoice_code), '[\s\v\x85\pZ]', '', 'g'), '-+', '-', 'g'), '') AS code_norm
+    nullif(regexp_replace(regexp_replace(upper(invoice_code), '[\s\v\x85\pZ]', '', 'g'), '-+', '-', 'g'), '')
+        AS code_norm
 FROM billed LEFT JOIN split USING (invoice_code) LEFT JOIN vendor_codes v ON v.vendor_code = pieces[3]

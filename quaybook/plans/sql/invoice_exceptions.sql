@@ -2,7 +2,8 @@
 WITH runs AS (
     SELECT shipment_code AS invoice_code,
         first(operation_date ORDER BY line_id DESC) FILTER (operation_date IS NOT NULL) AS operation_date,
-        coalesce(array_to_string(list_sort(list(DISTINCT rev_no) FILTER (rev_no IS NOT NULL)), ', '), 'N/A') AS rev_list,
+        coalesce(array_to_string(list_sort(list(DISTINCT rev_no) FILTER (rev_no IS NOT NULL)), ', '), 'N/A')
+            AS rev_list,
         count(DISTINCT rev_no) AS rev_count
     FROM invoice_lines GROUP BY shipment_code
 ), failed AS (

@@ -14,7 +14,8 @@ WITH located AS (
             WHERE to_loc = warehouse AND moved_at::DATE <= last_day) AS cum_in,
         (SELECT coalesce(sum(packages), 0)::BIGINT FROM warehouse_outbound
             WHERE from_loc = warehouse AND moved_at::DATE <= last_day) AS cum_out,
-        (SELECT coalesce(sum(packages), 0)::BIGINT FROM located WHERE loc = warehouse AND month_end = last_day) AS on_hand
+        (SELECT coalesce(sum(packages), 0)::BIGINT FROM located WHERE loc = warehouse AND month_end = last_day)
+            AS on_hand
     FROM cells
 )
 SELECT warehouse, year_month, cum_in, cum_out, cum_in - cum_out AS book_stock, on_hand,

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SESSION_DEFAULTS = {
+_SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,13 +16,29 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has chosen otherwise.
+_DEFAULT_TUNING = {
+    # The tables compress to some 10 to 40 bytes a row, so a split of Spark's usual size is too much for a task.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    # The state of a stream grows with the number of cases, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("quaybook").config(map={**_SESSION_DEFAULTS, **(conf or {})})
+    builder = SparkSession.builder.appName("quaybook").config(map={**_SESSION_CONF, **(conf or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for key, value in _DEFAULT_TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -36,7 +52,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     Spark merges partitions that hold few bytes, unless `repartition` names their number. A step that
     does much work per byte therefore names it.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:

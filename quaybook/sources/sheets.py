@@ -6,11 +6,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of every CSV file below the folder: `file_name` (its full path), `row_no` and `cells`.
+    """Every row of every CSV file below the folder: `file_name`, `row_no`, `cells` and `vendor`.
 
+    The name is the file's full path, and the vendor is the name of the folder that it lies in.
     Spark's CSV reader wants one set of columns and does not number rows, whereas these files all have
     their own. So each file is split by one task; a worksheet holds a million rows at most.
     """
@@ -22,4 +24,5 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
                     yield pd.DataFrame({"file_name": path, "row_no": range(1, len(rows) + 1), "cells": rows})
 
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{csv,CSV}", recursiveFileLookup=True)
-    return files.select("path", "content").mapInPandas(split, "file_name string, row_no int, cells array<string>")
+    rows = files.select("path", "content").mapInPandas(split, "file_name string, row_no int, cells array<string>")
+    return rows.withColumn("vendor", F.element_at(F.split("file_name", "/"), -2))

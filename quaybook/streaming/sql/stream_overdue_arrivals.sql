@@ -7,6 +7,7 @@ WITH announced AS (
     ) AS arrived_at
     FROM announced a
 )
-SELECT *, CASE WHEN arrived_at <= announced_at + INTERVAL 720 HOURS THEN 'ON_TIME' WHEN arrived_at IS NOT NULL THEN 'LATE'
+SELECT *, CASE WHEN arrived_at <= announced_at + INTERVAL 720 HOURS THEN 'ON_TIME'
+    WHEN arrived_at IS NOT NULL THEN 'LATE'
     WHEN announced_at + INTERVAL 720 HOURS < TIMESTAMP '2025-08-01 00:00:00' THEN 'OVERDUE' ELSE 'WAITING' END AS status
 FROM paired

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quaybook.operators.invoices.search import POOL_LIMIT
 from quaybook.operators.scale.hot_keys import GROUP_LIMIT
 from quaybook.session import build_session
 from tests.support import awkward_rows, datasets
@@ -62,6 +63,7 @@ def crowded(spark: SparkSession) -> SparkSession:
     """A session in which small data takes the paths for large: groups are split, nothing is broadcast unasked."""
     session = spark.newSession()
     session.conf.set(GROUP_LIMIT, "12")
+    session.conf.set(POOL_LIMIT, "12")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

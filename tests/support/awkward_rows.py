@@ -27,7 +27,7 @@ _DAYS = [
     datetime(2025, 8, 7),
 ]
 _SHIFTS = [timedelta(hours=hours) for hours in (0, 0, 0, 1, 23, 24, -1, -24)] + [timedelta(1, microseconds=1)]
-_DESCRIPTIONS = [None, "", " ", 'a "b", c', "line\nbreak", "cr\r\nlf\r", "back\\slash\\", '""', " größer 箱 ", "#1", "\\N"]
+_TEXTS = [None, "", " ", 'a "b", c', "line\nbreak", "cr\r\nlf\r", "back\\slash\\", '""', " größer 箱 ", "#1", "\\N"]
 _DATE_TEXTS = [
     *["2024-03-14", "2024-03-28", "2024-04-11"] * 3,
     *["2024-03-14 00:00:00", " 2024-04-11 23:59:59\t", "14-Mar", "1-APR", "29-feb", "01-Apr"],
@@ -95,7 +95,7 @@ def _case(random: Random) -> dict:
         "vendor": random.choice(_VENDORS),
         "source_file": random.choice(["cases.xlsx", "DEPOT list.xlsx"]),
         "category": random.choice(["spares", "steel", None]),
-        "description": random.choice(_DESCRIPTIONS),
+        "description": random.choice(_TEXTS),
         "pkg": random.choice([1, 1, 2, 12, 0, -1, None]),
         "gw": _measure(random, 499.99, 500.0, 1000.0, 0.1 + 0.2, 5000.0),
         "cbm": _measure(random, 0.5, 2.5, 5.0, 15.0, 30.0),

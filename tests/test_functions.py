@@ -28,7 +28,7 @@ EXAMPLES = {
     },
     text.normalise_code: {" p--l - - ax ": "P-L-AX", "P-L-AX": "P-L-AX", "P--L": "P-L", "a#": "A#", " ": None},
     text.normalise_header: {f" Case{NO_BREAK} No.\n": "case_no.", "G.W(kgs)": "g.w(kgs)"},
-    text.is_missing_cell: {None: True, "": True, f"{NO_BREAK}NaN ": True, "nano": False, "n an": False},
+    text.is_missing_cell: {None: True, "": True, "NaN": True, "nano": False, "n an": False},
     codes.clean_code: {"p-#-l ax_1": "P-LAX_1", "größe-7": "GRÖSSE-7", "P--L": "P-L", "": "", None: ""},
     codes.trailing_number: {"0288": "288", "A0100": "100", "000": "0", "12A": None, None: None},
     codes.expand_shorthand: {

@@ -9,7 +9,7 @@ import pytest
 from quaybook.jobs.invoicing import exception_bridge, invoice_alternatives, invoice_validation
 from quaybook.plans import invoices
 from tests.support import brute_force, datasets
-from tests.support.compare import assert_matches_sql, assert_rows, sql_result
+from tests.support.compare import assert_matches_sql, assert_rows, assert_same_rows, sql_result
 
 FITS, ON_THE_LIMIT, TOO_HEAVY = (f"PROJ-LOT1-AX-000{number}" for number in (1, 2, 3))
 COMBINED, UNLISTED = f"{ON_THE_LIMIT}, 3", "PROJ-LOT1-ZZ-0001"
@@ -102,6 +102,27 @@ def test_exceptions_are_traced_to_skus_and_summarised(spark, data_dir, tmp_path)
     assert (overview["affected_skus"], overview["max_per_sku"]) == (2, 1)
 
 
+def test_a_pool_spread_over_tasks_gives_the_pick_of_the_plain_search(crowded, tmp_path):
+    random = Random(6)
+    kinds = [(random.randrange(1, 3000) / 10, random.randrange(1, 400) / 100) for _ in range(150)]
+    lines = [(random.choice([1, 1, 3]), *random.choice(kinds)) for _ in range(200)]
+    items = [(gw * pkg / pkg, cbm * pkg / pkg) for pkg, gw, cbm in lines for _ in range(pkg)]
+    bills = {f"{FITS}-A": (12, 1800.0, 24.0), f"{FITS}-B": (7, 1e6, 3.0), f"{FITS}-C": (20, 900.0, 500.0)}
+    data_dir = datasets.write(
+        tmp_path,
+        packing_lines=[{"shipment_code": FITS, "pkg": pkg, "gw": gw * pkg, "cbm": cbm * pkg} for pkg, gw, cbm in lines],
+        invoice_lines=[
+            {"shipment_code": code, "pkgs": pkgs, "weight_kg": gw, "cbm": cbm}
+            for code, (pkgs, gw, cbm) in bills.items()
+        ],
+    )
+    picks = {code: brute_force.swap_search(brute_force.bill_for(items, *bill), items) for code, bill in bills.items()}
+    assert_rows(
+        invoices.invoice_swap_match(crowded, data_dir).select("invoice_code", "picked"),
+        [(code, [item + 1 for item in pick]) for code, pick in picks.items()],
+    )
+
+
 def test_alternatives_are_the_closest_of_all_combinations(spark, tmp_path):
     random = Random(2)
     codes = [f"PROJ-LOT1-AX-{number:04}" for number in range(12)]
@@ -131,10 +152,12 @@ def test_alternatives_are_the_closest_of_all_combinations(spark, tmp_path):
                 expected.append((code, number, [item + 1 for item in pick], *sums, error))
 
     assert_rows(invoice_alternatives(spark, data_dir, tmp_path / "out"), expected)
-    as_json = {row["invoice_code"]: row["alternatives"] for row in datasets.published(tmp_path / "out/alternatives_json")}
-    assert [choice["picked"] for choice in json.loads(as_json[codes[0]])] == [
-        row[2] for row in expected if row[0] == codes[0]
+    from_json = [
+        (row["invoice_code"], *choice.values())
+        for row in datasets.published(tmp_path / "out/alternatives_json")
+        for choice in json.loads(row["alternatives"])
     ]
+    assert_same_rows(from_json, expected)
 
 
 def test_suggestions_are_those_of_comparing_all_pairs(spark, tmp_path):

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from quaybook.jobs.loading import case_csv_export, import_stock_sheets, import_vendor_sheets, vendor_sheet_ingest
+from quaybook.jobs.loading import case_csv_export, import_sheets, vendor_sheet_ingest
+from quaybook.plans.flows import case_visits
+from quaybook.plans.invoices import invoice_exact_match
 from quaybook.plans.sightings import stock_entries
 from quaybook.sources.csv_files import read_csv
 from quaybook.sources.schemas import register_schema
@@ -107,25 +109,37 @@ def test_awkward_sheets_replace_an_earlier_load(crowded, tiny_dir, tmp_path):
     assert missing["lost its headers.xlsx"] == datasets.LOCATIONS
 
 
-@pytest.mark.parametrize("job", [vendor_sheet_ingest, import_vendor_sheets])
+@pytest.mark.parametrize("job", [vendor_sheet_ingest, import_sheets])
 def test_loading_nothing_is_an_error(spark, empty_dir, job):
     with pytest.raises(EmptyInputError):
         job(spark, empty_dir)
 
 
-def test_vendor_files_become_typed_cases(spark, tmp_path):
+def test_vendor_files_become_a_register(spark, tmp_path):
     texts = {
-        "Axminter/cases.csv": 'Remark,Case No.,PKG\r\n"two\nlines, quoted",A1,2\r\n\r\n,A2\r\n',
-        "Borrow & Co/cases.csv": "pkg,SKU\n3,箱7\n",
+        "Axminter/cases.csv": 'Description,Case No.,PKG\r\n"two\nlines, quoted",A1,2\r\n\r\n,A2\r\n',
+        "Borrow & Co/cases.csv": "pkg,SKU,Depot Yard\n3,箱7,2024-03-14\n",
         "Borrow & Co/empty.csv": "",
         "Borrow & Co/notes.txt": "sku\nnot a sheet\n",
     }
-    data_dir = datasets.write(tmp_path / "tables", vendor_sheet_rows=None)
-    import_vendor_sheets(spark, write_files(tmp_path / "files", texts), data_dir)
+    data_dir = datasets.write(tmp_path / "tables", case_register=None)
+    import_sheets(spark, write_files(tmp_path / "files", texts), data_dir)
     assert_rows(
-        vendor_sheet_ingest(spark, data_dir).select("vendor", "row_no", "case_no", "pkg"),
-        [("Axminter", 2, "A1", 2), ("Axminter", 4, "A2", None), ("Borrow & Co", 2, "箱7", 3)],
+        Tables(spark, data_dir).register.select("vendor", "case_no", "pkg", "description"),
+        [("Axminter", "A1", 2, "two\nlines, quoted"), ("Axminter", "A2", None, None), ("Borrow & Co", "箱7", 3, None)],
     )
+    assert_rows(case_visits(spark, data_dir).select("loc", "arrived_at"), [("depot_yard", datetime(2024, 3, 14))])
+
+
+def test_invoice_and_packing_files_can_be_matched(spark, tmp_path):
+    texts = {
+        "packing_lines": "Shipment Code,PKG,GW,CBM\nP-L-AX-1,4,100.4,2\n",
+        "invoice_lines": "cbm,weight kg,pkgs,shipment code\n1,50.2,2,P-L-AX-1\n",
+    }
+    data_dir = datasets.write(tmp_path / "tables", **dict.fromkeys(texts))
+    for table, text in texts.items():
+        import_sheets(spark, write_files(tmp_path / table, {"week 1.csv": text}), data_dir, table=table)
+    assert_rows(invoice_exact_match(spark, data_dir), [("P-L-AX-1", True, [1, 2], 50.2, 1.0)])
 
 
 def test_stock_files_become_stock_entries(spark, tmp_path):
@@ -133,7 +147,7 @@ def test_stock_files_become_stock_entries(spark, tmp_path):
         "On hand 2024-03-14.csv": "No,Case,,Place,,,,Date\n1,A1,,depot_yard,,,,14-Mar\n,,,\n2,B2\n",
         "SKU summary.csv": "Status,Last_Seen,SKU,Last_Location\nOUT to site,2024-04-01,A1,depot_quay\n",
     }
-    import_stock_sheets(spark, write_files(tmp_path / "files", texts), tmp_path / "tables")
+    import_sheets(spark, write_files(tmp_path / "files", texts), tmp_path / "tables", table="stock_rows")
     entries = stock_entries(spark, str(tmp_path / "tables"))
     assert_rows(
         entries.selectExpr("case_no", "direction", "string(seen_on)", "loc"),

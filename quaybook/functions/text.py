@@ -26,7 +26,7 @@ _LONG_DASH = "[\N{EN DASH}\N{EM DASH}]"
 
 _NAN_SPELLINGS = ["".join(letters) for letters in product("nN", "aA", "nN")]
 
-_PLAIN_CASE_NO = r"\A0*+[A-Z1-9][A-Z0-9-]*+\z"
+_PLAIN_CASE_NO = r"\A0*+([A-Z1-9][A-Z0-9-]*+)\z"
 _PLAIN_CODE = r"\A[A-Z0-9-]++\z"
 
 
@@ -59,11 +59,11 @@ def contains_ignoring_case(text: ColumnOrName, term: str) -> Column:
 
 def sku_of(case_no: ColumnOrName) -> Column:
     """The SKU of a case number: ' 00ab 7' gives 'AB7', '000' gives '0', blank gives null."""
-    case_no = as_column(case_no)
     compact = F.regexp_replace(F.upper(case_no), _SPACE, "")
     hyphenated = F.regexp_replace(compact, _LONG_DASH, "-")
-    return F.when(case_no.rlike(_PLAIN_CASE_NO), F.ltrim(case_no, F.lit("0"))).when(
-        is_filled(case_no), F.regexp_replace(hyphenated, r"\A0+(?=[A-Z0-9])", "")
+    return F.coalesce(
+        empty_to_null(F.regexp_extract(case_no, _PLAIN_CASE_NO, 1)),
+        F.when(is_filled(case_no), F.regexp_replace(hyphenated, r"\A0+(?=[A-Z0-9])", "")),
     )
 
 

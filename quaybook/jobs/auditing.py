@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import FAIL, PASS
-from quaybook.jobs.mastering import provide_views
 from quaybook.operators import outliers, quality, reports
 from quaybook.plans.shared import routed_cases_of
-from quaybook.sources.output import Output
+from quaybook.sources.output import Output, provide_views
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
 

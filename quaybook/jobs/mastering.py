@@ -8,7 +8,7 @@ from quaybook.operators import dashboard, master, quality, reports, revisions
 from quaybook.plans.shared import INVOICE_TABLES, cases_of, routed_cases_of, spans_of, verdicts_of
 from quaybook.session import concurrently
 from quaybook.settings import DEFAULT_SETTINGS, MAX_BACKUPS, Settings
-from quaybook.sources.output import Output
+from quaybook.sources.output import Output, provide_views
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
 from quaybook.sources.versioned import VersionedTable
@@ -79,9 +79,3 @@ def optional_verdicts(tables: Tables, settings: Settings = DEFAULT_SETTINGS) ->
         return None
     needed = ["invoice_code", "first_line_id", "method", "match_status", "err_gw", "err_cbm"]
     return materialize(verdicts_of(tables, settings).select(*needed))
-
-
-def provide_views(**views: DataFrame) -> None:
-    """Make the frames available to SQL in their session, under the names given."""
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.jobs.invoicing import publish_exceptions
-from quaybook.jobs.mastering import optional_verdicts, provide_views, require_master_inputs
+from quaybook.jobs.mastering import optional_verdicts, require_master_inputs
 from quaybook.operators import dashboard, master, reports, revisions, stock
 from quaybook.operators.reshape import side_by_side
 from quaybook.plans.shared import INVOICE_TABLES, routed_cases_of, spans_of
 from quaybook.session import concurrently
 from quaybook.settings import Settings
-from quaybook.sources.output import Output
+from quaybook.sources.output import Output, provide_views
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables, read_settings
 from quaybook.sources.versioned import VersionedTable

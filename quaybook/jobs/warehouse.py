@@ -2,15 +2,13 @@
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.jobs.loading import write_case_dumps
-from quaybook.operators import area, billing, cases, inventory, monthly, reports, tracing
+from quaybook.operators import area, billing, cases, inventory, master, monthly, reports, tracing
 from quaybook.operators.reshape import stack
-from quaybook.plans.shared import routed_cases_of
 from quaybook.session import concurrently
 from quaybook.settings import FIRST_MONTH, LAST_MONTH, REPORTING_PERIOD, Period
 from quaybook.sources.output import Output
@@ -100,19 +98,19 @@ def monthly_storage_billing(
     tables = Tables(spark, data_dir)
     tables.require("case_register", "dim_location", "flow_steps")
     output = Output(spark, out_dir, "storage-billing")
-    bill, master = concurrently(
-        spark,
-        partial(_write_bill, output, billing.monthly_bill(tables.register, tables.network, period), month),
-        partial(materialize, routed_cases_of(tables).drop("source_file", "code_norm")),
-    )
-    events = billing.event_timeline(master, tables.read("flow_steps"), month or billing.DEFAULT_EVENT_MONTH)
+    network = tables.network
+    billed_columns = ["sku", "vendor", "pkg", "gw", "cbm", cases.flow_code(network), cases.final_location()]
+    arrivals = [location.arrival for location in network.locations]
+    billed = materialize(master.first_rows(tables.register).select(*billed_columns, *arrivals))
+    bill = _write_bill(output, billing.monthly_bill(billed, network, period), month)
+    events = billing.event_timeline(billed, tables.read("flow_steps"), month or billing.DEFAULT_EVENT_MONTH)
     output.write_all(
         {
             "billing_event_timeline": events,
             "billing_in_out_summary": billing.in_out_summary(events),
-            "vendor_summary": reports.vendor_stats(master),
-            "flow_summary": reports.flow_mix(master),
-            "headline_figures": billing.headline_figures(bill, master),
+            "vendor_summary": reports.vendor_stats(billed),
+            "flow_summary": reports.flow_mix(billed),
+            "headline_figures": billing.headline_figures(bill, billed),
         }
     )
     return bill

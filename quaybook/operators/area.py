@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaybook.functions import least_of
 from quaybook.functions.dates import month_start, year_month
 from quaybook.functions.numbers import percent, sum_or_zero
 from quaybook.network import Location, Network, Route
@@ -88,7 +89,7 @@ def _entries(network: Network, routes: Sequence[Route]) -> list[Column]:
 
     def delivered_at(warehouse: Location) -> Column:
         later = [F.when(site.arrival > warehouse.arrival, site.arrival) for site in network.sites]
-        return F.when(movements.not_transferred_from(warehouse, routes), cases.least_of(later))
+        return F.when(movements.not_transferred_from(warehouse, routes), least_of(later))
 
     return [
         *[entry(warehouse, warehouse.arrival, takes=True) for warehouse in network.warehouses],

@@ -1,6 +1,6 @@
 """Storage charges by volume, and the standard billing events of each flow code.
 
-Billing works on the first register row of each SKU, so a case that is listed twice is billed once.
+Billing works on `master.first_rows` of the register, so a case that is listed twice is billed once.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.dates import months_between, year_month
 from quaybook.functions.numbers import band, or_zero, round_measure, sum_or_zero
 from quaybook.network import Network
-from quaybook.operators import cases, master
+from quaybook.operators import cases
 from quaybook.operators.reshape import side_by_side
 from quaybook.settings import REPORTING_PERIOD, Period
 
@@ -25,12 +25,12 @@ USAGE_BANDS = ("LOW", "MEDIUM", "HIGH", "VERY_HIGH")
 DEFAULT_EVENT_MONTH = "2024-01"
 
 
-def held_months(register: DataFrame, network: Network, period: Period) -> DataFrame:
+def held_months(first_rows: DataFrame, network: Network, period: Period) -> DataFrame:
     """One row per SKU, warehouse and month of the period in which it was held, with `billed_days`.
 
     A stay ends the day before the next arrival, but covers at least its own day of arrival.
     """
-    visits = cases.visits(master.first_rows(register), network.locations, "sku", or_zero("cbm").alias("cbm"))
+    visits = cases.visits(first_rows, network.locations, "sku", or_zero("cbm").alias("cbm"))
     arrived_on = F.to_date("arrived_at")
     last_day_held = F.when(F.col("left_at").isNotNull(), F.greatest(F.date_sub("left_at", 1), arrived_on))
     stays = visits.where(F.col("loc").isin(network.warehouse_names)).withColumns(
@@ -46,12 +46,12 @@ def held_months(register: DataFrame, network: Network, period: Period) -> DataFr
     return months.select("sku", F.col("loc").alias("warehouse"), "month", "cbm", days.alias("billed_days"))
 
 
-def prorated_charges(register: DataFrame, network: Network, period: Period = REPORTING_PERIOD) -> DataFrame:
+def prorated_charges(first_rows: DataFrame, network: Network, period: Period = REPORTING_PERIOD) -> DataFrame:
     """What each case owes each warehouse per month, for the part of the month that it was there."""
     share_of_month = F.col("billed_days") / F.dayofmonth(F.last_day("month"))
     billed_sqm = F.col("cbm") / STACK_HEIGHT_M
     rate = network.warehouse_term("warehouse", "billing_rate")
-    return held_months(register, network, period).select(
+    return held_months(first_rows, network, period).select(
         "sku",
         "warehouse",
         year_month("month").alias("year_month"),
@@ -62,10 +62,10 @@ def prorated_charges(register: DataFrame, network: Network, period: Period = REP
     )
 
 
-def monthly_bill(register: DataFrame, network: Network, period: Period = REPORTING_PERIOD) -> DataFrame:
+def monthly_bill(first_rows: DataFrame, network: Network, period: Period = REPORTING_PERIOD) -> DataFrame:
     """A full month's rate for every case that a warehouse held on some day of it, and monthly totals."""
     per_warehouse = (
-        held_months(register, network, period)
+        held_months(first_rows, network, period)
         .groupBy("month", "warehouse")
         .agg(F.count("*").alias("cases"), F.sum("cbm").alias("total_cbm"))
     )

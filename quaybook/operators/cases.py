@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions import ColumnOrName, computed_once
+from quaybook.functions import ColumnOrName, computed_once, greatest_of, least_of
 from quaybook.functions.text import contains_ignoring_case, look_up
 from quaybook.network import PRE_ARRIVAL, UNKNOWN, Location, Network
 from quaybook.operators.reshape import record
@@ -73,16 +73,6 @@ def _measured_area() -> Column:
     return F.when(F.col("sqm") > 0, F.col("sqm")).when(F.col("area") > 0, F.col("area"))
 
 
-def least_of(values: Sequence[Column]) -> Column:
-    """The least non-null value; unlike `least`, for any number of columns."""
-    return F.least(*values, F.lit(None), F.lit(None))
-
-
-def greatest_of(values: Sequence[Column]) -> Column:
-    """The greatest non-null value; unlike `greatest`, for any number of columns."""
-    return F.greatest(*values, F.lit(None), F.lit(None))
-
-
 def first_arrival(locations: Sequence[Location]) -> Column:
     """The earliest time at any of the locations."""
     return least_of([location.arrival for location in locations]).cast("timestamp")

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.functions import greatest_of
 from quaybook.functions.dates import month_start, months_of, year_month
 from quaybook.functions.numbers import FAIL, PASS, or_zero, pass_fail, percent, round_measure, sum_or_zero
 from quaybook.network import UNKNOWN, Network, Route
 from quaybook.operators import cases, master, movements, occupancy
 from quaybook.operators.reshape import record, side_by_side, stack
 from quaybook.settings import DEFAULT_TOLERANCE, REPORTING_PERIOD, Period
+from quaybook.sources.scratch import materialize
 
 DISCREPANCY_PACKAGES = 10
 TOLERATED_GAP_PCT = 5
@@ -23,19 +25,16 @@ def cross_check(register: DataFrame, network: Network) -> DataFrame:
 
     A status has no date of its own, so it is dated by the arrival column that is filled most often.
     """
-    usage = [
-        record(rows=F.count(location.arrival), earlier=F.lit(-rank), loc=F.lit(location.name))
-        for rank, location in enumerate(network.locations)
-    ]
-    main_location = register.agg(cases.greatest_of(usage)["loc"]).scalar()
-    monthly = (
+    monthly = materialize(
         cases.arrivals(register, network.locations, "status_location", "pkg")
         .groupBy("loc", F.last_day("arrived_at").alias("month_end"), "status_location")
-        .agg(sum_or_zero("pkg").alias("pkg"))
-        .withColumn("declared_loc", F.when(F.col("loc") == main_location, F.col("status_location")))
+        .agg(F.count("*").alias("visits"), sum_or_zero("pkg").alias("pkg"))
     )
+    position = F.array_position(F.lit(network.location_names), F.col("loc"))
+    usage = monthly.groupBy("loc").agg(F.struct(F.sum("visits"), -position).alias("usage"))
+    main_location = usage.agg(F.max_by("loc", "usage")).first()[0]
     sides = F.array(
-        record(loc="declared_loc", declared="pkg", arrived=F.lit(0)),
+        record(loc=F.when(F.col("loc") == main_location, F.col("status_location")), declared="pkg", arrived=F.lit(0)),
         record(loc="loc", declared=F.lit(0), arrived="pkg"),
     )
     difference = F.sum("declared") - F.sum("arrived")
@@ -56,13 +55,14 @@ def cross_check(register: DataFrame, network: Network) -> DataFrame:
 def overall_consistency(register: DataFrame, network: Network, routes: Sequence[Route]) -> DataFrame:
     """One row that says whether total inbound, total outbound and the declared stock agree."""
     figures = side_by_side(
-        movements.inbound(register, network, routes).agg(sum_or_zero("packages").alias("total_in")),
-        movements.outbound(register, network, routes).agg(sum_or_zero("packages").alias("total_out")),
+        register.agg(
+            *movements.package_totals(network, routes),
+            percent(sum_or_zero("pkg"), F.count("*")).alias("pkg_accuracy_pct"),
+        ),
         cross_check(register, network).agg(
             sum_or_zero("status_packages").alias("declared_stock"),
             F.count_if("discrepancy").alias("discrepancies"),
         ),
-        register.agg(percent(sum_or_zero("pkg"), F.count("*")).alias("pkg_accuracy_pct")),
     )
     expected = F.col("total_in") - F.col("total_out")
     flow_holds = expected >= 0
@@ -111,7 +111,7 @@ def balance_checks(
 
 def status_audit(register: DataFrame, network: Network) -> DataFrame:
     """Rows per declared location and place of the latest arrival; a mismatch is a stale status."""
-    last_stop = cases.greatest_of(cases.stops(network.locations[::-1]))
+    last_stop = greatest_of(cases.stops(network.locations[::-1]))
     pairs = register.groupBy(
         cases.final_location().alias("declared_loc"),
         F.coalesce(last_stop["loc"], F.lit(UNKNOWN)).alias("latest_loc"),

@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions import with_value
+from quaybook.functions import least_of, with_value
 from quaybook.functions.dates import month_start, year_month
+from quaybook.functions.numbers import sum_or_zero
 from quaybook.network import Location, Network, Route
 from quaybook.operators import cases
 from quaybook.operators.reshape import explode_records, record
@@ -51,7 +52,7 @@ def inbound(register: DataFrame, network: Network, routes: Sequence[Route]) -> D
 
 def outbound(register: DataFrame, network: Network, routes: Sequence[Route]) -> DataFrame:
     """Departures from warehouses: all transfers, and at most one delivery to a site per row."""
-    return _moves(register, [*_transfer_moves(routes), _delivery_move(network, routes)]).select(
+    return _moves(register, _outbound_moves(network, routes)).select(
         "row_id",
         "from_loc",
         "to_loc",
@@ -80,7 +81,7 @@ def postings(register: DataFrame, network: Network, routes: Sequence[Route]) ->
 
     A transfer is posted twice: once out of the warehouse it left and once into the one it reached.
     """
-    every_move = [*_inbound_moves(network, routes), *_transfer_moves(routes), _delivery_move(network, routes)]
+    every_move = [*_inbound_moves(network, routes), *_outbound_moves(network, routes)]
     ends = F.array(
         record(warehouse="to_loc", packages_in="packages", packages_out=F.lit(0)),
         record(warehouse="from_loc", packages_in=F.lit(0), packages_out="packages"),
@@ -89,6 +90,18 @@ def postings(register: DataFrame, network: Network, routes: Sequence[Route]) ->
     return posted.where(F.col("warehouse").isin(network.warehouse_names))
 
 
+def package_totals(network: Network, routes: Sequence[Route]) -> list[Column]:
+    """Aggregates over the register: `total_in` and `total_out`, the packages of `inbound` and `outbound`."""
+
+    def total(moves: Sequence[Column]) -> Column:
+        return sum_or_zero(cases.packages() * sum(move.isNotNull().cast("bigint") for move in moves))
+
+    return [
+        total(_inbound_moves(network, routes)).alias("total_in"),
+        total(_outbound_moves(network, routes)).alias("total_out"),
+    ]
+
+
 def _moves(register: DataFrame, possible_moves: Sequence[Column]) -> DataFrame:
     no_move = F.lit(None).cast("struct<from_loc:string, to_loc:string, move_type:string, moved_at:timestamp>")
     return explode_records(register, ["row_id", "case_no", cases.packages()], possible_moves or [no_move])
@@ -124,6 +137,10 @@ def _inbound_moves(network: Network, routes: Sequence[Route]) -> list[Column]:
     ]
 
 
+def _outbound_moves(network: Network, routes: Sequence[Route]) -> list[Column]:
+    return [*_transfer_moves(routes), _delivery_move(network, routes)]
+
+
 def _delivery_move(network: Network, routes: Sequence[Route]) -> Column:
     """From the first warehouse in column order that was left for a site, to the next site reached."""
     last_delivery = cases.last_arrival(network.sites)
@@ -138,7 +155,7 @@ def _delivery_move(network: Network, routes: Sequence[Route]) -> Column:
     )
 
     def deliver(start: Column) -> Column:
-        site = cases.least_of(cases.stops(network.sites, after=start["at"]))
+        site = least_of(cases.stops(network.sites, after=start["at"]))
         return F.when(start.isNotNull(), _move(start["loc"], site["loc"], DELIVERY, site["at"]))
 
     return with_value(source, deliver)

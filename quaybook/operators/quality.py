@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.functions import greatest_of
 from quaybook.functions.dates import hours
 from quaybook.functions.numbers import FAIL, pass_fail, percent, sum_or_zero
 from quaybook.functions.text import sku_of
@@ -36,7 +37,7 @@ def date_rules(network: Network, today: date = CLOSING_DATE) -> dict[str, Column
     """
     times = [location.arrival for location in network.freight_locations]
     steps_back = [F.coalesce(*times[index - 1 :: -1]) - times[index] for index in range(1, len(times))]
-    longest_step_back = cases.greatest_of(steps_back)
+    longest_step_back = greatest_of(steps_back)
     return {
         "ORDER": longest_step_back > hours(0),
         "REVERSAL": longest_step_back > hours(MAX_REVERSAL_HOURS),

@@ -12,6 +12,7 @@ from quaybook.functions.text import contains_ignoring_case, look_up
 from quaybook.network import PRE_ARRIVAL, Network
 from quaybook.operators import cases
 from quaybook.operators.scale.ordering import number_rows, top_rows
+from quaybook.settings import SettingsError
 from quaybook.sources.scratch import materialize_measuring
 
 # Upper limits of the standard classes, in kg and in cubic metres.
@@ -135,7 +136,9 @@ def search_page(
 ) -> DataFrame:
     """One page of the cases that have the term in a text column. Ties go by SKU, so pages never overlap."""
     if page < 1 or page_size < 1:
-        raise ValueError("page and page_size start at 1")
+        raise SettingsError("page and page_size start at 1")
+    if sort_by not in master.columns:
+        raise SettingsError(f"sort_by must be one of {', '.join(master.columns)}")
     shown = ["sku", "code_norm", "vendor", "final_location", "gw"]
     is_hit = F.greatest(*[contains_ignoring_case(name, term) for name in SEARCHED_COLUMNS])
     hits = master.where(is_hit).select(*shown, F.col(sort_by).alias("sort_value"))

@@ -7,13 +7,15 @@ follows a SKU through time splits such a sequence over tasks.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaybook.functions.dates import hours
 from quaybook.functions.numbers import or_zero, sum_or_zero
 from quaybook.functions.text import sku_of, trim
 from quaybook.operators import stock
 from quaybook.operators.master import with_sku
+from quaybook.operators.quality import MAX_REVERSAL_HOURS
 from quaybook.operators.reshape import stack
 from quaybook.operators.scale.hot_keys import SALT, find_hot_keys, salted
-from quaybook.operators.scale.ordering import latest, row_count, with_preceding
+from quaybook.operators.scale.ordering import Fold, latest, row_count, with_preceding
 
 # Stages of the feed, and the steps between them that the flow rules allow.
 ANNOUNCED, AT_PORT, IN_WAREHOUSE, AT_BASE, AT_SITE = range(5)
@@ -26,6 +28,8 @@ LEGAL_TRANSITIONS = (
     (IN_WAREHOUSE, AT_SITE),
 )
 
+RECEIVED_ORDER = ("received_at", "event_id")
+
 
 def is_legal_transition() -> Column:
     """True if the flow rules allow a step from the column `from_stage` to `to_stage`."""
@@ -56,6 +60,52 @@ def transition_matrix(events: DataFrame) -> DataFrame:
     )
 
 
+def alerts(new_events: DataFrame, earlier_events: DataFrame) -> DataFrame:
+    """The new events that take a SKU to a stage it may not reach, or far back in time.
+
+    Each is judged against the SKU's current event, which is the latest of all received before it.
+
+    Args:
+        new_events: `sku`, `ts`, `stage` and `RECEIVED_ORDER`, none of them null.
+        earlier_events: the same for events received before; each SKU's current one is enough.
+    """
+    judged = with_preceding(
+        stack(earlier_events, new_events.withColumn("is_new", F.lit(True))),
+        "sku",
+        [F.asc_nulls_first("is_new"), *RECEIVED_ORDER],
+        {"current": latest("ts", *RECEIVED_ORDER, "stage")},
+        hot_keys=find_hot_keys(new_events, "sku"),
+    ).withColumns({"from_stage": F.col("current.stage"), "to_stage": F.col("stage")})
+    is_illegal = (F.col("from_stage") != F.col("to_stage")) & ~is_legal_transition()
+    alert = F.when(F.col("ts") + hours(MAX_REVERSAL_HOURS) < F.col("current.ts"), "TIME_REVERSAL").when(
+        (F.col("ts") >= F.col("current.ts")) & is_illegal, "ILLEGAL_TRANSITION"
+    )
+    return judged.where(F.col("is_new") & alert.isNotNull()).select(
+        "event_id", "sku", alert.alias("alert"), "from_stage", "to_stage", "ts"
+    )
+
+
+def first_arrivals(sightings: DataFrame) -> DataFrame:
+    """Per announced SKU, its first announcement and the first arrival at or after that.
+
+    Args:
+        sightings: `sku`, `ts`, and whether the event `announces` the case or shows that it arrived.
+    """
+    announces, ts = F.col("announces"), F.col("ts")
+    in_order = with_preceding(
+        sightings,
+        "sku",
+        [ts, announces.desc()],
+        {"is_awaited": Fold(F.bool_or, announces)},
+        hot_keys=find_hot_keys(sightings, "sku"),
+    )
+    return (
+        in_order.where(announces | F.col("is_awaited"))
+        .groupBy("sku")
+        .agg(F.min(ts).alias("announced_at"), F.min(F.when(~announces, ts)).alias("arrived_at"))
+    )
+
+
 def feed_stats(events: DataFrame) -> DataFrame:
     """One row: events, tracked SKUs, SKUs that reached a site, and events per SKU."""
     per_sku = (

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.operators import area, billing, occupancy, sketches
+from quaybook.operators import area, billing, master, occupancy, sketches
 from quaybook.plans.shared import routed_cases_of
 from quaybook.settings import CLOSING_DATE, FIRST_MONTH, LAST_MONTH, Period
 from quaybook.sources.tables import Tables
@@ -56,7 +56,8 @@ def prorated_storage_charges(
 ) -> DataFrame:
     """Each case's charge per warehouse and month, for the days that it was there."""
     tables = Tables(spark, data_dir)
-    return billing.prorated_charges(tables.register, tables.network, Period.of_months(first_month, last_month))
+    period = Period.of_months(first_month, last_month)
+    return billing.prorated_charges(master.first_rows(tables.register), tables.network, period)
 
 
 def billing_event_timeline(

@@ -1,4 +1,4 @@
-"""The folder into which a job publishes its tables."""
+"""Where a job publishes: tables in a folder, and views in the session."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -43,3 +43,9 @@ class Output:
     def write_json(self, name: str, content: Mapping) -> None:
         """Write or replace a small JSON file."""
         self.write_text(name, json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n")
+
+
+def provide_views(**views: DataFrame) -> None:
+    """Make the frames available to SQL in their session, under the names given."""
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)

@@ -27,6 +27,11 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or folder."""
+        file_system, location = self._resolve(path)
+        return file_system.getContentSummary(location).getLength()
+
     def fingerprint(self, path: str) -> str | None:
         """A text that changes when the file or folder is rewritten or added to; None if it is absent."""
         file_system, location = self._resolve(path)

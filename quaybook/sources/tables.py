@@ -16,6 +16,11 @@ from quaybook.sources.storage import Storage, join
 # Locations and routes become columns and expressions of a plan, so their number must stay small.
 MAX_LAYOUT_ROWS = 1000
 
+# These are joined on keys with a handful of values, which a shuffle would pile up in a few tasks. They
+# are marked for broadcast if their files prove small, and otherwise left to Spark's skew handling.
+LOOKUP_TABLES = ("vendor_codes", "tolerance_profiles", "flow_steps")
+MAX_LOOKUP_BYTES = 2**20
+
 
 class MissingInputError(FileNotFoundError):
     """A table that a job needs is not there."""
@@ -64,7 +69,9 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """One table. The register comes without its arrival columns; `register` has them."""
-        return self._read(name, SCHEMAS[name])
+        rows = self._read(name, SCHEMAS[name])
+        is_small_lookup = name in LOOKUP_TABLES and Storage(self.spark).size(self.path(name)) <= MAX_LOOKUP_BYTES
+        return rows.hint("broadcast") if is_small_lookup else rows
 
     @cached_property
     def register(self) -> DataFrame:

@@ -59,11 +59,10 @@ class BatchTable:
         """The table after all complete batches."""
         return self._merge(self.unmerged()) if self._merge else self.unmerged()
 
-    def history_of(self, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """What earlier batches stored, unmerged, for the keys that occur in this one."""
-        if batch_id == 0:
-            return self.unmerged(before=0)
-        return attach(self.unmerged(before=batch_id), batch.select(key).distinct(), [key], "left_semi")
+    def history_of(self, batch: DataFrame, key: str, before: int) -> DataFrame:
+        """The `unmerged` rows of only those keys that occur in the batch."""
+        stored = self.unmerged(before)
+        return attach(stored, batch.select(key).distinct(), [key], "left_semi") if before else stored
 
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows of all complete batches, or of those numbered below `before`."""

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.dates import hours
 from quaybook.network import UNKNOWN
-from quaybook.operators.quality import MAX_DAYS_AWAITED, MAX_REVERSAL_HOURS
+from quaybook.operators import tracking
+from quaybook.operators.quality import MAX_DAYS_AWAITED
 from quaybook.operators.reshape import stack
-from quaybook.operators.scale.hot_keys import find_hot_keys
-from quaybook.operators.scale.ordering import Fold, latest, with_preceding
-from quaybook.operators.tracking import ANNOUNCED, AT_SITE, is_legal_transition, timed_events
+from quaybook.operators.tracking import ANNOUNCED, AT_SITE, RECEIVED_ORDER, timed_events
 from quaybook.session import concurrently
 from quaybook.settings import CLOSING_DATE
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
 from quaybook.streaming.batch_table import BatchTable, greatest_per
-from quaybook.streaming.job import DEFAULT_DELIVERIES, StreamJob, even_deliveries
+from quaybook.streaming.job import DEFAULT_DELIVERIES, StreamJob, even_deliveries, first_occurrences
 
 # An event that the feed takes in later than this is kept out of the daily counts.
 MAX_DELAY_HOURS = 168
@@ -31,7 +30,6 @@ class CaseStatus(StreamJob):
     """
 
     table = "case_events"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
@@ -91,9 +89,9 @@ class DailyArrivals(StreamJob):
         events = timed_events(feed).withColumn("loc", F.coalesce("status_location", F.lit(UNKNOWN)))
         is_late = F.col("received_at") > F.col("ts") + hours(MAX_DELAY_HOURS)
         horizon = f"{MAX_DELAY_HOURS + 1} hours"
-        on_time = events.where(~is_late).withWatermark("ts", horizon).dropDuplicates(["sku", "loc", "ts", "stage"])
+        on_time = first_occurrences(events.where(~is_late).withWatermark("ts", horizon), "sku", "loc", "ts", "stage")
         late = events.withWatermark("received_at", horizon).where(is_late)
-        return on_time.unionByName(late).withColumn("is_late", is_late)
+        return stack(late.withColumn("is_late", F.lit(True)), on_time.withColumn("is_late", F.lit(False)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch)
@@ -113,18 +111,15 @@ class DailyArrivals(StreamJob):
 class TransitionAlerts(StreamJob):
     """Appends to `alerts` each event that takes a SKU to a stage it may not reach, or far back in time.
 
-    An event is judged against the SKU's current one, which is the latest of all received before it.
-    That is a running maximum, so a SKU with very many events in a batch can be split over tasks, which
-    a per-key state function could not. Files must arrive in the order of `received_at` and `event_id`.
+    Each SKU's current event is kept in a table rather than by a per-key state function, so that a SKU
+    with very many events in a batch can be split over tasks. Files must arrive in `RECEIVED_ORDER`.
     """
 
     table = "case_events"
 
-    _RECEIVED = ("received_at", "event_id")
-
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self._latest_per_sku = greatest_per("sku", by=["ts", *self._RECEIVED])
+        self._latest_per_sku = greatest_per("sku", by=["ts", *RECEIVED_ORDER])
         self._current = BatchTable(
             spark,
             self.output.path("current_events"),
@@ -138,35 +133,19 @@ class TransitionAlerts(StreamJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return timed_events(feed).where(F.col("stage").isNotNull()).select("sku", "ts", *self._RECEIVED, "stage")
+        return timed_events(feed).where(F.col("stage").isNotNull()).select("sku", "ts", *RECEIVED_ORDER, "stage")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        so_far = self._current.history_of(batch, "sku", before=batch_id)
         concurrently(
             self.spark,
-            lambda: self._alerts.add(self._alerts_in(batch, batch_id), batch_id),
+            lambda: self._alerts.add(tracking.alerts(batch, so_far), batch_id),
             lambda: self._current.add(self._latest_per_sku(batch), batch_id),
         )
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _alerts_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        so_far = self._current.history_of(batch, "sku", batch_id)
-        judged = with_preceding(
-            stack(so_far, batch.withColumn("is_new", F.lit(True))),
-            "sku",
-            [F.asc_nulls_first("is_new"), *self._RECEIVED],
-            {"current": latest("ts", *self._RECEIVED, "stage")},
-            hot_keys=find_hot_keys(batch, "sku"),
-        ).withColumns({"from_stage": F.col("current.stage"), "to_stage": F.col("stage")})
-        is_illegal = (F.col("from_stage") != F.col("to_stage")) & ~is_legal_transition()
-        alert = F.when(F.col("ts") + hours(MAX_REVERSAL_HOURS) < F.col("current.ts"), "TIME_REVERSAL").when(
-            (F.col("ts") >= F.col("current.ts")) & is_illegal, "ILLEGAL_TRANSITION"
-        )
-        return judged.where(F.col("is_new") & alert.isNotNull()).select(
-            "event_id", "sku", alert.alias("alert"), "from_stage", "to_stage", "ts"
-        )
-
 
 class OverdueArrivals(StreamJob):
     """Keeps in `watch_list` each announced SKU with its first arrival since, and whether that was in time.
@@ -198,32 +177,13 @@ class OverdueArrivals(StreamJob):
         return known_stages.select("sku", "ts", (F.col("stage") == ANNOUNCED).alias("announces"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        concurrently(
-            self.spark,
-            lambda: self._watch_list.add(self._paired(batch, batch_id), batch_id),
-            lambda: self._sightings.add(batch, batch_id),
-        )
+        self._sightings.add(batch.distinct(), batch_id)
+        pairs = tracking.first_arrivals(self._sightings.history_of(batch, "sku", before=batch_id + 1))
+        self._watch_list.add(self._judged(pairs).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         return self._judged(self._watch_list.read()).drop("batch_id")
 
-    def _paired(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        sightings = stack(self._sightings.history_of(batch, "sku", batch_id), batch)
-        announces, ts = F.col("announces"), F.col("ts")
-        in_order = with_preceding(
-            sightings,
-            "sku",
-            [ts, announces.desc()],
-            {"is_awaited": Fold(F.bool_or, announces)},
-            hot_keys=find_hot_keys(sightings, "sku"),
-        )
-        paired = (
-            in_order.where(announces | F.col("is_awaited"))
-            .groupBy("sku")
-            .agg(F.min(ts).alias("announced_at"), F.min(F.when(~announces, ts)).alias("arrived_at"))
-        )
-        return self._judged(paired).withColumn("batch_id", F.lit(batch_id))
-
     def _judged(self, pairs: DataFrame) -> DataFrame:
         """Set the `status`. It is set again on reading, since a later closing date makes a wait overdue."""
         deadline = F.col("announced_at") + hours(24 * MAX_DAYS_AWAITED)

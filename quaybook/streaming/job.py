@@ -25,7 +25,6 @@ class StreamJob(ABC):
     """
 
     table: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         use_utc(spark)
@@ -35,7 +34,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job, with any state that Spark keeps."""
+        """The streaming part of the job. An aggregation here yields the rows that a batch has changed."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,13 +53,14 @@ class StreamJob(ABC):
         writer = self.transform(with_finite_numbers(feed)).writeStream.foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(outputMode=self.output_mode, checkpointLocation=self.output.path("_checkpoint"))
+        return writer.start(outputMode="update", checkpointLocation=self.output.path("_checkpoint"))
 
     def replay(self, rows: DataFrame, delivery_no: Column) -> DataFrame:
         """Feed stored rows through the job, one delivery per batch, and return its `result`.
 
         This fills the tables from history before the job goes live on its inbox. It happens once per
-        `out_dir`: called again, it only hands over the deliveries that are still pending.
+        `out_dir`: called again, it only hands over the deliveries that are still pending. A delivery is
+        handed over by renaming its folder, which the file system must do in one step.
         """
         storage, pending = Storage(self.spark), self.output.path("_pending")
         if not storage.exists(join(pending, "_SUCCESS")):
@@ -77,6 +77,17 @@ class StreamJob(ABC):
         return self.result()
 
 
+def first_occurrences(feed: DataFrame, *keys: str) -> DataFrame:
+    """Each distinct combination of the keys, in the batch that first brings it.
+
+    On a stream, `dropDuplicates` sends every copy of a row to the same task. An aggregation merges the
+    copies before the shuffle, and a row is new if all its copies bear the time of one batch.
+    """
+    stamped = feed.withColumn("batch_time", F.current_timestamp())
+    merged = stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return merged.where("is_new").drop("is_new")
+
+
 def even_deliveries(rows: DataFrame, position: Column, count: int) -> Column:
     """Numbers that cut the rows into `count` deliveries of about equal size, in the order of `position`."""
     fractions = [part / count for part in range(1, count)]

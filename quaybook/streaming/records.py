@@ -7,7 +7,7 @@ from quaybook.operators import revisions, stock
 from quaybook.plans.shared import cases_of
 from quaybook.sources.tables import Tables
 from quaybook.streaming.batch_table import BatchTable
-from quaybook.streaming.job import DEFAULT_DELIVERIES, StreamJob, even_deliveries
+from quaybook.streaming.job import DEFAULT_DELIVERIES, StreamJob, even_deliveries, first_occurrences
 
 
 class MasterUpsert(StreamJob):
@@ -58,7 +58,7 @@ class StockStatus(StreamJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return stock.sightings(feed).select(*stock.ENTRY_KEY).dropDuplicates()
+        return first_occurrences(stock.sightings(feed), *stock.ENTRY_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_in = F.col("direction") == stock.IN

@@ -3,6 +3,7 @@
 import pytest
 
 from quaybook.plans import cargo, flows, invoices, sightings
+from quaybook.sources import tables
 from tests.support.compare import plan_of
 
 
@@ -51,5 +52,12 @@ def test_pools_are_found_by_an_equi_join(crowded, tiny_dir):
     assert "Cartesian" not in plan
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(tables.MAX_LOOKUP_BYTES, True), (100, False)])
+def test_a_lookup_table_is_broadcast_only_if_its_file_is_small(crowded, tiny_dir, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(tables, "MAX_LOOKUP_BYTES", limit)
+    plan = plan_of(cargo.case_tolerances(crowded, tiny_dir))
+    assert ("BroadcastHashJoin" in plan, "SortMergeJoin" in plan) == (is_broadcast, not is_broadcast)
+
+
 def test_a_top_list_needs_no_full_sort(spark, tiny_dir):
     assert "TakeOrderedAndProject" in plan_of(cargo.heaviest_cases(spark, tiny_dir))

@@ -46,6 +46,16 @@ def test_the_result_does_not_depend_on_batch_size(spark, awkward_dir, monkeypatc
     assert_matches_sql(replay(spark, awkward_dir, deliveries=deliveries), awkward_dir, replay.__name__)
 
 
+def test_a_copy_in_a_later_batch_counts_only_if_it_is_late(spark, tmp_path):
+    ts = datetime(2025, 1, 1)
+    delays = [0, 0, 100, 168, 169, 900]
+    events = [{"case_no": "A1", "ts": ts, "received_at": ts + timedelta(hours=delay)} for delay in delays]
+    data_dir = datasets.write(tmp_path / "in", case_events=events)
+    counts = feed.stream_daily_arrivals(spark, data_dir, tmp_path / "out", deliveries=3)
+    assert_rows(counts, [("Unknown", ts.date(), 1, 2)])
+    assert {row["event_id"] for row in datasets.published(tmp_path / "out/late_events")} == {5, 6}
+
+
 def test_a_live_watch_list_is_current_after_each_file(spark, tmp_path):
     announced_at, inbox = datetime(2025, 1, 1), tmp_path / "feed"
     inbox.mkdir()

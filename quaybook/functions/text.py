@@ -28,6 +28,7 @@ _NAN_SPELLINGS = ["".join(letters) for letters in product("nN", "aA", "nN")]
 
 _PLAIN_CASE_NO = r"\A0*+([A-Z1-9][A-Z0-9-]*+)\z"
 _PLAIN_CODE = r"\A[A-Z0-9-]++\z"
+_PLAIN_NAME = r"\A[A-Za-z0-9 &-]{1,60}\z"
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -84,6 +85,13 @@ def normalise_header(header: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(trim(header)), f"{_SPACE}+", "_")
 
 
+def folder_name(name: ColumnOrName) -> Column:
+    """The name if any file system takes it as it is; otherwise a plain likeness of it, ending in a hash."""
+    name = as_column(name)
+    likeness = F.regexp_replace(F.substring(name, 1, 60), r"\W", "_")
+    return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat_ws("~", likeness, F.hex(F.xxhash64(name))))
+
+
 def look_up(key: ColumnOrName, values: Mapping, value_type: str = "string") -> Column:
     """Translate `key` through a small mapping that is part of the plan; other keys give null."""
     key = as_column(key)

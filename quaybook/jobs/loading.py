@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quaybook.functions.text import folder_name
 from quaybook.operators import cases, sheets
 from quaybook.operators.scale.ordering import number_rows
 from quaybook.session import concurrently, use_utc
@@ -19,6 +20,8 @@ from quaybook.sources.tables import EmptyInputError, Tables
 
 log = logging.getLogger(__name__)
 
+VENDOR_FOLDER = "of_vendor"
+
 _FILES_IN_LOG = 20
 _EXPORT_OVERVIEW = (
     "row_id",
@@ -72,15 +75,15 @@ def vendor_sheet_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     tables.require_rows("vendor_sheet_rows")
     sheet_rows = tables.read("vendor_sheet_rows")
     output = Output(spark, out_dir, "vendor-sheets")
+    typed = _with_vendor_folder(sheets.typed_cases(sheet_rows, tables.network))
     loaded, missing = concurrently(
         spark,
-        partial(output.write, "vendor_cases", sheets.typed_cases(sheet_rows, tables.network), ["vendor"]),
+        partial(output.write, "vendor_cases", typed, [VENDOR_FOLDER]),
         partial(output.write, "missing_locations", sheets.missing_locations(sheet_rows, tables.network)),
     )
     for file in missing.where(F.size("missing_locations") > 0).orderBy("file_name").take(_FILES_IN_LOG):
         log.info("%s has no column for %s", file.file_name, ", ".join(file.missing_locations))
-    # A folder name cannot hold an empty vendor, so Spark reads that one back as null.
-    return loaded.fillna("", ["vendor"])
+    return loaded.drop(VENDOR_FOLDER)
 
 
 def case_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,11 +98,14 @@ def case_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def write_case_dumps(processed: DataFrame, output: Output) -> DataFrame:
     """Write `cases_csv` and `cases_by_vendor_csv`, and return the former as stored."""
-    # Splitting by a copy of the column keeps the vendor inside the files as well.
-    by_vendor = processed.withColumn("of_vendor", F.col("vendor"))
     concurrently(
         output.spark,
         partial(write_csv, processed, output.path("cases_csv")),
-        partial(write_csv, by_vendor, output.path("cases_by_vendor_csv"), ["of_vendor"]),
+        partial(write_csv, _with_vendor_folder(processed), output.path("cases_by_vendor_csv"), [VENDOR_FOLDER]),
     )
     return read_csv(output.spark, output.path("cases_csv"), processed.schema)
+
+
+def _with_vendor_folder(rows: DataFrame) -> DataFrame:
+    """Not every text survives as the name of a folder, so the vendor itself stays inside the files."""
+    return rows.withColumn(VENDOR_FOLDER, folder_name("vendor"))

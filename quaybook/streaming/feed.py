@@ -197,24 +197,39 @@ class OverdueArrivals(StreamJob):
 
 
 def stream_case_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    deliveries: int = DEFAULT_DELIVERIES,
+    follow: bool = False,
 ) -> DataFrame:
     """Replay the tracking feed as a stream and return each SKU's current place and stage."""
-    return _replay_feed(CaseStatus(spark, out_dir), data_dir, deliveries)
+    return _replay_feed(CaseStatus(spark, out_dir), data_dir, deliveries, follow)
 
 
 def stream_daily_arrivals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    deliveries: int = DEFAULT_DELIVERIES,
+    follow: bool = False,
 ) -> DataFrame:
     """Replay the tracking feed as a stream and return the arrivals and late events per place and day."""
-    return _replay_feed(DailyArrivals(spark, out_dir), data_dir, deliveries)
+    return _replay_feed(DailyArrivals(spark, out_dir), data_dir, deliveries, follow)
 
 
 def stream_transition_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    deliveries: int = DEFAULT_DELIVERIES,
+    follow: bool = False,
 ) -> DataFrame:
     """Replay the tracking feed as a stream and return the alerts on forbidden steps and reversed times."""
-    return _replay_feed(TransitionAlerts(spark, out_dir), data_dir, deliveries)
+    return _replay_feed(TransitionAlerts(spark, out_dir), data_dir, deliveries, follow)
 
 
 def stream_overdue_arrivals(
@@ -223,12 +238,13 @@ def stream_overdue_arrivals(
     out_dir: str | None = None,
     *,
     deliveries: int = DEFAULT_DELIVERIES,
+    follow: bool = False,
     closing_date: date = CLOSING_DATE,
 ) -> DataFrame:
     """Replay the tracking feed as a stream and return the watch list of announced cases."""
-    return _replay_feed(OverdueArrivals(spark, out_dir, closing_date), data_dir, deliveries)
+    return _replay_feed(OverdueArrivals(spark, out_dir, closing_date), data_dir, deliveries, follow)
 
 
-def _replay_feed(job: StreamJob, data_dir: str, deliveries: int) -> DataFrame:
+def _replay_feed(job: StreamJob, data_dir: str, deliveries: int, follow: bool) -> DataFrame:
     events = Tables(job.spark, data_dir).read(job.table)
-    return job.replay(events, even_deliveries(events, F.unix_seconds("received_at"), deliveries))
+    return job.replay(events, even_deliveries(events, F.unix_seconds("received_at"), deliveries), follow)

@@ -55,12 +55,15 @@ class StreamJob(ABC):
             writer = writer.trigger(**trigger)
         return writer.start(outputMode="update", checkpointLocation=self.output.path("_checkpoint"))
 
-    def replay(self, rows: DataFrame, delivery_no: Column) -> DataFrame:
+    def replay(self, rows: DataFrame, delivery_no: Column, follow: bool = False) -> DataFrame:
         """Feed stored rows through the job, one delivery per batch, and return its `result`.
 
         This fills the tables from history before the job goes live on its inbox. It happens once per
         `out_dir`: called again, it only hands over the deliveries that are still pending. A delivery is
         handed over by renaming its folder, which the file system must do in one step.
+
+        Args:
+            follow: go live straight away, and return only when the stream is stopped.
         """
         storage, pending = Storage(self.spark), self.output.path("_pending")
         if not storage.exists(join(pending, "_SUCCESS")):
@@ -71,7 +74,10 @@ class StreamJob(ABC):
             for name in sorted(deliveries, key=lambda name: int(name.partition("=")[2])):
                 storage.move(join(pending, name), join(self.inbox, name))
                 query.processAllAvailable()
+            # A listing that began just before the last move may have ended that wait too early.
             query.processAllAvailable()
+            if follow:
+                query.awaitTermination()
         finally:
             query.stop()
         return self.result()

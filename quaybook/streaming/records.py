@@ -77,19 +77,27 @@ class StockStatus(StreamJob):
         return _add_up_presence(stored).select("case_no", "in_count", "first_in", "last_seen", status)
 
 
-def stream_master_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_master_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, follow: bool = False
+) -> DataFrame:
     """Replay the revisions as a stream, delivery by delivery, and return the master that results."""
     tables = Tables(spark, data_dir)
-    return MasterUpsert(spark, out_dir, cases_of(tables)).replay(tables.read("case_revisions"), F.col("batch_no"))
+    job = MasterUpsert(spark, out_dir, cases_of(tables))
+    return job.replay(tables.read("case_revisions"), F.col("batch_no"), follow)
 
 
 def stream_stock_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    deliveries: int = DEFAULT_DELIVERIES,
+    follow: bool = False,
 ) -> DataFrame:
     """Replay the stock sheets as a stream and return every case's on-hand status."""
     stock_rows = Tables(spark, data_dir).read("stock_rows")
     delivery_no = even_deliveries(stock_rows, F.col("stock_row_id"), deliveries)
-    return StockStatus(spark, out_dir).replay(stock_rows, delivery_no)
+    return StockStatus(spark, out_dir).replay(stock_rows, delivery_no, follow)
 
 
 def _add_up_presence(rows: DataFrame) -> DataFrame:

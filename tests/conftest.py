@@ -13,8 +13,9 @@ from tests.support import awkward_rows, datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """Eight threads, and a second attempt for a task that fails."""
     session = build_session(
-        "local[8]",
+        "local[8,2]",
         {
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",

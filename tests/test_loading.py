@@ -27,6 +27,7 @@ SHEETS = {
     ],
     ("a/b=c", "plain.xlsx"): [["case_no", "Code", "ETA/ATA"], *[["B2", "P-L-AX-1", "0"]] * 20],
     ("", "no known header.xlsx"): [["remark"], ["C3"]],
+    ("箱" * 300, "long vendor.xlsx"): [["sku"], ["E5"]],
     ("Bo", "headers only.xlsx"): [["case_no"]],
 }
 
@@ -103,7 +104,7 @@ def test_awkward_sheets_replace_an_earlier_load(crowded, tiny_dir, tmp_path):
     loaded = vendor_sheet_ingest(crowded, data_dir, out)
 
     assert_rows(loaded, cases_read_one_by_one(datasets.read(data_dir, "vendor_sheet_rows")))
-    assert len(datasets.published(out / "vendor_cases/vendor=Axminter")) == 4
+    assert len(datasets.published(out / "vendor_cases/of_vendor=Axminter")) == 4
     missing = {row["file_name"]: row["missing_locations"] for row in datasets.published(out / "missing_locations")}
     assert set(datasets.LOCATIONS) - set(missing["aliases.xlsx"]) == {"depot_yard"}
     assert missing["lost its headers.xlsx"] == datasets.LOCATIONS

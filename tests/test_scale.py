@@ -4,6 +4,7 @@ from random import Random
 from statistics import median
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from quaybook.operators.scale.components import connected_components
 from quaybook.operators.scale.hot_keys import SALT, attach, find_hot_keys, salted, salted_join
 from quaybook.operators.scale.medians import exact_medians
 from quaybook.operators.scale.ordering import Fold, latest, number_rows, with_preceding
+from quaybook.sources.scratch import materialize_measuring
 from tests.support.compare import assert_rows, plan_of, rows_of
 
 
@@ -58,6 +60,18 @@ def test_rows_are_numbered_without_gaps_by_many_tasks(skewed):
     assert numbered.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_tasks_that_fail_midway_change_neither_counts_nor_numbers(crowded):
+    @F.udf("bigint")
+    def fail_once_per_task(value):
+        if value % 250 == 249 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+        return -value
+
+    rows = crowded.range(1000, numPartitions=4).select(fail_once_per_task("id").alias("value"))
+    assert materialize_measuring(rows, F.count("*"))[1] == 1000
+    assert_rows(number_rows(rows, ["value"], "number"), [(number - 1000, number) for number in range(1, 1001)])
+
+
 @pytest.mark.parametrize("largest_group", [1, 30_000])
 def test_medians_are_exact_with_and_without_narrowing(crowded, largest_group):
     random = Random(4)

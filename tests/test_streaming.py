@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from quaybook.streaming import batch_table, feed, records
 from quaybook.streaming.batch_table import BatchTable
@@ -78,6 +79,18 @@ def test_a_live_watch_list_is_current_after_each_file(spark, tmp_path):
         query.stop()
 
 
+def test_a_replay_can_go_on_with_the_files_in_its_inbox(spark, tmp_path, monkeypatch):
+    def deliver_one_more(query: StreamingQuery) -> None:
+        datasets.write_file(tmp_path / "next.parquet", "case_revisions", [{"revision_id": 2, "case_no": "B2"}])
+        (tmp_path / "next.parquet").rename(tmp_path / "out/inbox/next.parquet")
+        query.processAllAvailable()
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", deliver_one_more)
+    data_dir = datasets.write(tmp_path / "in", case_revisions=[{"case_no": "A1"}])
+    master = records.stream_master_upsert(spark, data_dir, tmp_path / "out", follow=True)
+    assert_rows(master.select("sku", "revision_id"), [("A1", 1), ("B2", 2)])
+
+
 def test_a_batch_table_reads_from_its_last_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 2)
     table = BatchTable(spark, str(tmp_path), "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"))

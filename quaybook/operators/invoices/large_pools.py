@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.numbers import or_zero
 from quaybook.operators.invoices import subsets
 from quaybook.operators.reshape import fields_of, stack
-from quaybook.operators.scale.hot_keys import MAX_HOT_KEYS, broadcast_if_small, group_limit
+from quaybook.operators.scale.hot_keys import MAX_HOT_KEYS, attach, group_limit
 from quaybook.operators.scale.ordering import Fold, with_preceding
 from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize, materialize_measuring
@@ -41,11 +41,11 @@ def swap_search(bills: DataFrame, lines: DataFrame) -> DataFrame:
     """
     chunks = materialize(_chunks(bills, lines))
     leading = F.filter("chunk", lambda line: line["first_no"] <= F.col("billed_pkgs"))
-    start = chunks.join(broadcast_if_small(bills), "request").select("request", F.inline(leading))
+    start = attach(chunks, bills, ["request"]).select("request", F.inline(leading))
     open_searches = bills.join(_gathered(start, "known"), "request")
     settled = []
     while True:
-        trials = broadcast_if_small(_try_known_lines(open_searches))
+        trials = materialize(_try_known_lines(open_searches))
         challengers, challenged = materialize_measuring(_gathered(_challengers(chunks, trials), "new"), F.count("*"))
         settled.append(trials.join(challengers, "request", "left_anti"))
         if not challenged:
@@ -80,7 +80,8 @@ def _try_known_lines(searches: DataFrame) -> DataFrame:
 
     def trial_for(pool):
         numbers, gw, cbm = subsets.expand_lines(pool.first_no, pool.units, pool.gw, pool.cbm, pool.billed_pkgs)
-        chosen, choices = subsets.swap_search(pool, gw, cbm)
+        choices = []
+        chosen = subsets.swap_search(pool, gw, cbm, note=choices.append)
         numbered = [(*choice[:3], 0 if choice.item is None else numbers[choice.item]) for choice in choices]
         return numbers[chosen], gw[chosen].sum(), cbm[chosen].sum(), np.ravel(numbered)
 
@@ -115,8 +116,7 @@ def _challengers(chunks: DataFrame, trials: DataFrame) -> DataFrame:
             yield from map(challenge, batch.itertuples())
 
     bill = [name for name in trials.columns if name not in ("known", "trial")]
-    asked = chunks.join(trials, "request").select(
-        *bill, "trial.choices", F.col("known.first_no").alias("known_no"), *fields_of("chunk", *_LINE)
-    )
+    questions = trials.select(*bill, "trial.choices", F.col("known.first_no").alias("known_no"))
+    asked = attach(chunks, questions, ["request"]).select(*questions.columns, *fields_of("chunk", *_LINE))
     rank = F.row_number().over(Window.partitionBy("request", "choice").orderBy("value", "first_no"))
     return asked.mapInPandas(challenge_all, _CHALLENGER).withColumn("rank", rank).where("rank <= quota")

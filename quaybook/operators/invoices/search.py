@@ -98,10 +98,8 @@ def _search_gathered(pools: Pools, requests: DataFrame) -> DataFrame:
     def pick_for(pool):
         first_no = np.cumsum(pool.units) - pool.units + 1
         numbers, gw, cbm = subsets.expand_lines(first_no, pool.units, pool.gw, pool.cbm, pool.billed_pkgs)
-        if pool.item_count <= MAX_EXACT_ITEMS:
-            chosen = subsets.first_fit(pool, gw, cbm)
-        else:
-            chosen, _ = subsets.swap_search(pool, gw, cbm)
+        choose = subsets.first_fit if pool.item_count <= MAX_EXACT_ITEMS else subsets.swap_search
+        chosen = choose(pool, gw, cbm)
         return (numbers[chosen], gw[chosen].sum(), cbm[chosen].sum()) if chosen.size else ([], None, None)
 
     @F.pandas_udf("picked array<int>, picked_gw double, picked_cbm double")

@@ -7,7 +7,7 @@ A `bill` is any object with `billed_pkgs`, `billed_gw`, `billed_cbm`, `gw_tol`,
 import heapq
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -63,15 +63,16 @@ def scores(bill, gw: np.ndarray, cbm: np.ndarray) -> np.ndarray:
     return DENSITY_WEIGHT * density_gap + SIZE_WEIGHT * size_gap
 
 
-def swap_search(bill, gw: np.ndarray, cbm: np.ndarray) -> tuple[np.ndarray, list[Choice]]:
+def swap_search(bill, gw: np.ndarray, cbm: np.ndarray, note: Callable[[Choice], None] = lambda _: None) -> np.ndarray:
     """Start from the best scorers, then give each slot in turn the spare item that helps most.
 
-    Returns the pick and the choices that led to it; the first stands for the start and holds its
-    worst score. An item outside `gw` and `cbm` matters only if it would have won one of them.
+    Args:
+        note: is told the choices that lead to the pick. The first stands for the start and holds its
+            worst score. An item outside `gw` and `cbm` matters only if it would have won one of them.
     """
     item_scores = scores(bill, gw, cbm)
     slots = _lowest_first(item_scores, bill.billed_pkgs)
-    choices = [Choice(0.0, 0.0, item_scores[slots].max(), slots.max())]
+    note(Choice(0.0, 0.0, item_scores[slots].max(), slots.max()))
     spares = _Spares(gw, cbm, slots)
     gap_gw, gap_cbm = bill.billed_gw - gw[slots].sum(), bill.billed_cbm - cbm[slots].sum()
     done = _fits(bill, gap_gw, gap_cbm)
@@ -86,7 +87,7 @@ def swap_search(bill, gw: np.ndarray, cbm: np.ndarray) -> tuple[np.ndarray, list
         if wanted in measures_in_vain:
             continue
         error, item = spares.nearest(wanted, closer_than=abs(gap_gw) + abs(gap_cbm))
-        choices.append(Choice(*wanted, error, item))
+        note(Choice(*wanted, error, item))
         if item is None:
             measures_in_vain.add(wanted)
             continue
@@ -94,7 +95,7 @@ def swap_search(bill, gw: np.ndarray, cbm: np.ndarray) -> tuple[np.ndarray, list
         slots[step % len(slots)] = item
         spares.exchange(item, held)
         done, steps_in_vain, measures_in_vain = _fits(bill, gap_gw, gap_cbm), 0, set()
-    return np.sort(slots), choices
+    return np.sort(slots)
 
 
 def rivals(bill, numbers: np.ndarray, gw: np.ndarray, cbm: np.ndarray, choices: np.ndarray) -> Iterator[tuple]:

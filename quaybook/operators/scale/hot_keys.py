@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaybook.functions import ColumnOrName, as_column
 from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize_measuring
 
@@ -28,7 +29,7 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT, str(_DEFAULT_GROUP_LIMIT)))
 
 
-def find_hot_keys(rows: DataFrame, key: Column | str) -> list:
+def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> list:
     """The values of `key`, null among them, that a sample shows to reach the group limit."""
     limit = group_limit(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
@@ -37,14 +38,14 @@ def find_hot_keys(rows: DataFrame, key: Column | str) -> list:
     return [row.key for row in hottest.take(MAX_HOT_KEYS)]
 
 
-def is_among(key: str, values: Sequence) -> Column:
+def is_among(key: ColumnOrName, values: Sequence) -> Column:
     """Like `isin`, but never null, and a None among the values matches a null key."""
     known = [value for value in values if value is not None]
-    return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(known))
+    return F.when(F.isnull(key), None in values).otherwise(as_column(key).isin(known))
 
 
 def salted(
-    rows: DataFrame, other: DataFrame, key: str, *, hot_keys: Sequence, spread_by: str
+    rows: DataFrame, other: DataFrame, key: ColumnOrName, *, hot_keys: Sequence, spread_by: ColumnOrName
 ) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both: a hot key's `rows` are dealt out over many values, its `other` rows copied to each.
 
@@ -74,16 +75,18 @@ def salted_join(
     return dealt.join(copied, [key, SALT], how).drop(SALT)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store the rows and measure them; they are marked for broadcast only if they prove small."""
-    stored, size = materialize_measuring(rows, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(stored) if size <= _MAX_BROADCAST_BYTES else stored
-
-
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join figures that were aggregated per group back to the rows of a few, large groups.
+    """Join one row of figures per group to the rows of those groups, of which some may be huge.
 
-    Usually the figures are broadcast and the rows stay where they are. If there are too many, both
-    sides are shuffled, in a plan that Spark's own skew handling applies to.
+    The figures are stored and measured. If they prove small they are broadcast, and the rows stay where
+    they are. Otherwise both sides are shuffled, with the huge groups salted.
+
+    Args:
+        how: 'inner', 'left' or 'left_semi'.
     """
-    return rows.join(broadcast_if_small(figures), list(keys), how)
+    stored, size = materialize_measuring(figures, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    if size <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    group = F.xxhash64(*keys)
+    dealt, copied = salted(rows, stored, group, hot_keys=find_hot_keys(rows, group), spread_by=F.spark_partition_id())
+    return dealt.join(copied, [*keys, SALT], how).drop(SALT)

@@ -5,6 +5,7 @@ worked on alone, starting from the totals of the slices before it. The cuts come
 would differ if computed twice, so the sliced rows are stored before their totals are taken.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -45,14 +46,14 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
             {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
         )
     )
-    # One row per shuffle partition, however many rows are numbered.
-    shifts = (
-        placed.groupBy("_slice")
-        .agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
-        .select("_slice", (F.sum("rows").over(Window.orderBy("_slice")) - F.col("last_id")).alias("_shift"))
-    )
-    numbered = placed.join(F.broadcast(shifts), "_slice").withColumn(name, F.col("_id") + F.col("_shift"))
-    return numbered.drop("_slice", "_id", "_shift")
+    # One row per shuffle partition, however many rows are numbered. Within each, the ids have no gaps.
+    slices = sorted(placed.groupBy("_slice").agg(F.count("*"), F.max("_id")).collect())
+    shifts, rows_so_far = [], 0
+    for slice_no, size, last_id in slices:
+        rows_so_far += size
+        shifts += [None] * (slice_no - len(shifts)) + [rows_so_far - last_id]
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_slice")
+    return placed.withColumn(name, F.col("_id") + shift).drop("_slice", "_id")
 
 
 def with_preceding(

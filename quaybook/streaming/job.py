@@ -1,6 +1,8 @@
 """What all streaming jobs share: the file source, the checkpoint, and the replay of a stored table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from quaybook.sources.storage import Storage, join
 from quaybook.sources.tables import with_finite_numbers
 
 DEFAULT_DELIVERIES = 4
+FOLLOW_INTERVAL = "10 seconds"
 
 _DELIVERY = "delivery"
 
@@ -69,18 +72,24 @@ class StreamJob(ABC):
         if not storage.exists(join(pending, "_SUCCESS")):
             rows.withColumn(_DELIVERY, delivery_no).write.parquet(pending, "overwrite", partitionBy=_DELIVERY)
         deliveries = [name for name in storage.names(pending) if name.startswith(f"{_DELIVERY}=")]
-        query = self.start()
-        try:
+        with self._running() as query:
             for name in sorted(deliveries, key=lambda name: int(name.partition("=")[2])):
                 storage.move(join(pending, name), join(self.inbox, name))
                 query.processAllAvailable()
             # A listing that began just before the last move may have ended that wait too early.
             query.processAllAvailable()
-            if follow:
+        if follow:
+            with self._running(processingTime=FOLLOW_INTERVAL) as query:
                 query.awaitTermination()
+        return self.result()
+
+    @contextmanager
+    def _running(self, **trigger) -> Iterator[StreamingQuery]:
+        query = self.start(**trigger)
+        try:
+            yield query
         finally:
             query.stop()
-        return self.result()
 
 
 def first_occurrences(feed: DataFrame, *keys: str) -> DataFrame:

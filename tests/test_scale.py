@@ -99,8 +99,9 @@ def test_components_of_a_chain_a_star_and_a_pair(request, session):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (100, False)])
-def test_figures_are_broadcast_only_if_they_measure_small(skewed, monkeypatch, limit, is_broadcast):
+def test_figures_are_broadcast_if_they_measure_small_and_salted_if_not(skewed, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(hot_keys, "_MAX_BROADCAST_BYTES", limit)
     joined = attach(skewed, skewed.groupBy("key").count(), ["key"])
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
-    assert joined.count() == 600
+    assert_rows(joined, rows_of(skewed.join(skewed.groupBy("key").count(), "key")))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300

@@ -86,6 +86,7 @@ def test_a_replay_can_go_on_with_the_files_in_its_inbox(spark, tmp_path, monkeyp
         query.processAllAvailable()
 
     monkeypatch.setattr(StreamingQuery, "awaitTermination", deliver_one_more)
+    monkeypatch.setattr("quaybook.streaming.job.FOLLOW_INTERVAL", "100 milliseconds")
     data_dir = datasets.write(tmp_path / "in", case_revisions=[{"case_no": "A1"}])
     master = records.stream_master_upsert(spark, data_dir, tmp_path / "out", follow=True)
     assert_rows(master.select("sku", "revision_id"), [("A1", 1), ("B2", 2)])

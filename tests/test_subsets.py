@@ -35,8 +35,7 @@ def test_first_fit(pool):
 @given(billed_pools(most_items=40))
 def test_swap_search(pool):
     bill, items = pool
-    pick, _ = subsets.swap_search(bill, *np.transpose(items))
-    assert pick.tolist() == brute_force.swap_search(bill, items)
+    assert subsets.swap_search(bill, *np.transpose(items)).tolist() == brute_force.swap_search(bill, items)
 
 
 @pytest.mark.parametrize(("gw", "cbm"), [(2500.0, 20.0), (1e9, 20.0), (2500.0, 900.0), (10.0, 39.0), (-5.0, 0.0)])
@@ -45,8 +44,7 @@ def test_swap_search_in_a_pool_of_many_blocks(gw, cbm):
     kinds = [(random.randrange(500) * 1.1, random.randrange(400) / 100) for _ in range(2500)]
     items = random.choices(kinds, k=4000)
     bill = brute_force.bill_for(items, 10, gw, cbm, tolerance=0.001)
-    pick, _ = subsets.swap_search(bill, *np.transpose(items))
-    assert pick.tolist() == brute_force.swap_search(bill, items)
+    assert subsets.swap_search(bill, *np.transpose(items)).tolist() == brute_force.swap_search(bill, items)
 
 
 @repeatable

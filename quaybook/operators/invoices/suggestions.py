@@ -41,12 +41,12 @@ def suggest_codes(invoice_lines: DataFrame, packing_lines: DataFrame) -> DataFra
     # Each edit can also lengthen the candidate by one character.
     unknown = unknown.withColumn("edits", F.floor(F.length("clean_code") / (CHARACTERS_PER_EDIT - 1)))
     has_stem = F.col("stem") != ""
-    is_short = has_stem & _suits_patterns()
-    unknown, long_count = materialize_measuring(unknown, F.count_if(has_stem & ~is_short))
+    needs_pieces = has_stem & ~(_suits_patterns() & _has_rigid_stem())
+    unknown, unusual_count = materialize_measuring(unknown, F.count_if(needs_pieces))
 
-    candidates = _by_pattern(unknown.where(is_short), known.where(has_stem))
-    if long_count:
-        candidates = stack(candidates, _by_piece(unknown.where(has_stem & ~is_short), known))
+    candidates = _by_pattern(unknown.where(has_stem & _suits_patterns()), known.where(has_stem))
+    if unusual_count:
+        candidates = stack(candidates, _by_piece(unknown.where(needs_pieces), known))
     distance = F.levenshtein("clean_code", "code")
     longer = F.greatest(F.length("clean_code"), F.length("code"))
     suggestion = record(distance=distance, suggested_code="code", similarity=1 - distance / longer)
@@ -65,13 +65,16 @@ def _split(codes: DataFrame, code: str) -> DataFrame:
 
 
 def _suits_patterns() -> Column:
-    """Patterns need a short tail, and a stem that cannot be shifted against itself within the edits.
+    return (F.length("tail") <= _MAX_PATTERN_TAIL) & (F.col("edits") <= _MAX_PATTERN_EDITS)
+
+
+def _has_rigid_stem() -> Column:
+    """True if the stem cannot be shifted against itself within the edits.
 
     A stray leading hyphen then costs exactly one edit and leaves the tails to be compared as they are.
     """
     edits, segments = F.col("edits"), F.split("stem", "-")
-    is_rigid = (F.length(F.get(segments, 0)) > edits) & (F.length(F.get(segments, 1)) >= edits)
-    return is_rigid & (F.length("tail") <= _MAX_PATTERN_TAIL) & (edits <= _MAX_PATTERN_EDITS)
+    return (F.length(F.get(segments, 0)) > edits) & (F.length(F.get(segments, 1)) >= edits)
 
 
 def _by_pattern(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -116,9 +119,10 @@ def _variants(codes: DataFrame, times: Column, change: Callable[[Column, Column]
 
 
 def _by_piece(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """Candidates for long tails: cut into more pieces than there are edits, one piece must be intact.
+    """Candidates that patterns may miss: of a tail cut into more pieces than there are edits, one is intact.
 
-    One piece more allows for a leading hyphen on either side.
+    One piece more allows for a leading hyphen on either side. For a code that suits patterns, only the
+    candidates that differ from it in that hyphen are left to find.
     """
 
     def pieces(starts: Column) -> Column:
@@ -128,10 +132,12 @@ def _by_piece(unknown: DataFrame, known: DataFrame) -> DataFrame:
     cut = unknown.withColumn("width", F.floor(F.length("tail") / piece_count).cast("int"))
     side_by_side = F.transform(F.sequence(F.lit(0), piece_count - 1), lambda index: index * F.col("width") + 1)
     anywhere = F.sequence(F.lit(1), F.length("tail") - F.col("width") + 1)
-    asked = cut.select("invoice_code", "clean_code", "stem", F.explode(pieces(side_by_side)).alias("piece"))
+    hyphens = F.when(_suits_patterns(), F.array(~F.col("clean_code").startswith("-"))).otherwise(F.lit([True, False]))
+    asked = cut.withColumn("piece", F.explode(pieces(side_by_side))).withColumn("hyphenated", F.explode(hyphens))
     offered = (
         attach(known, cut.select("stem", "width").distinct(), ["stem"])
         .where(F.length("tail") >= F.col("width"))
         .select("code", "stem", F.explode(pieces(anywhere)).alias("piece"))
+        .withColumn("hyphenated", F.col("code").startswith("-"))
     )
-    return asked.join(offered, ["stem", "piece"]).select("invoice_code", "clean_code", "code")
+    return asked.join(offered, ["stem", "piece", "hyphenated"]).select("invoice_code", "clean_code", "code")

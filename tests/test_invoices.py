@@ -169,7 +169,7 @@ def test_suggestions_are_those_of_comparing_all_pairs(spark, tmp_path):
             code = code[:place] + random.choice(["", "", "0", "1", "A", "-"]) + code[place + random.randrange(2) :]
         return code
 
-    stems = ["PROJ-LOT0001-AX", "A-A-A", "LONGPROJECTNAME-LONGLOTNAME0001-AX"]
+    stems = ["PROJ-LOT0001-AX", "A-A-A", "AA-A-AAAAAAAAA", "LONGPROJECTNAME-LONGLOTNAME0001-AX"]
     tails = ["".join(random.choices("012-", k=random.choice([0, 3, 4, 4, 6, 9, 14]))) for _ in range(150)]
     known = [f"{random.choice(['', '', '', '-'])}{stem}-{tail}" for stem in stems for tail in tails]
     data_dir = datasets.write(

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from importlib.resources import files
+from types import ModuleType
 
 PACKAGES = ("quaybook.plans", "quaybook.jobs", "quaybook.streaming", "quaybook.models")
 
@@ -18,13 +19,19 @@ def commands() -> dict[str, Callable]:
     found = {}
     for package in map(importlib.import_module, PACKAGES):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_data and not name.startswith("_"):
-                    found[name] = function
+            found |= commands_of(importlib.import_module(listed.name))
     return found
 
 
+def commands_of(module: ModuleType) -> dict[str, Callable]:
+    """The public functions of one module that take a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and not name.startswith("_")
+    }
+
+
 @cache
 def sql_files() -> dict[str, str]:
     """The text of every file in the packages' `sql` folders, by name."""

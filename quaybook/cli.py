@@ -25,12 +25,12 @@ from quaybook.sources.tables import EmptyInputError
 EXIT_OK, EXIT_CHECK_FAILED, EXIT_ERROR = range(3)
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
-_USER_ERRORS = (SettingsError, FileNotFoundError, EmptyInputError, StageFailedError, AnalysisException)
+_USER_ERRORS = (SettingsError, FileNotFoundError, FileExistsError, EmptyInputError, StageFailedError, AnalysisException)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one query or job and return the exit status."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
+    """Run one query or job and return the exit status; `offered` replaces the catalog's commands."""
+    options = vars(_parser(offered or commands()).parse_args(argv))
     command, master, shown_rows = options.pop("command"), options.pop("master"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quaybook").setLevel(logging.INFO)
@@ -60,10 +60,10 @@ def _is_job(command: Callable) -> bool:
     return "out_dir" in inspect.signature(command).parameters
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quaybook", description="Run a query or job on a folder of tables.")
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, command in sorted(commands().items()):
+    for name, command in sorted(offered.items()):
         description = inspect.getdoc(command)
         subparser = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         subparser.set_defaults(command=command)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.operators.scale.hot_keys import group_limit
+from quaybook.operators.scale.hot_keys import find_hot_keys, group_limit, salted_join
 from quaybook.sources.scratch import materialize, materialize_measuring
 
 
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
     """Label each `node` that is linked to another with a `component`, which is one of its nodes.
 
     Args:
-        edges: undirected links in the string columns `a` and `b`; repeats and loops are ignored.
+        edges: undirected links in the columns `a` and `b`, both text or both integers; repeats and loops are ignored.
     """
     links = edges.where(F.col("a") != F.col("b"))
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -26,13 +26,13 @@ def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
         return _union_find(links)
 
     leaders = materialize(_leaders(links, _level))
-    contracted = (
-        links.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-    )
+    hubs = find_hot_keys(links, F.explode(F.array("a", "b")))
+    links = salted_join(links, leaders.toDF("a", "leader_a"), "a", "inner", hot_keys=hubs, spread_by="b")
+    links = salted_join(links, leaders.toDF("b", "leader_b"), "b", "inner", hot_keys=hubs, spread_by="a")
+    contracted = links.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
     merged = connected_components(contracted, _level + 1).withColumnRenamed("node", "leader")
-    labelled = leaders.join(merged, "leader", "left")
+    popular = find_hot_keys(leaders, "leader")
+    labelled = salted_join(leaders, merged, "leader", "left", hot_keys=popular, spread_by="node")
     return materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))
 
 
@@ -63,4 +63,5 @@ def _union_find(links: DataFrame) -> DataFrame:
                 parent[root(b)] = root(a)
         yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
 
-    return links.coalesce(1).mapInPandas(label, "node string, component string")
+    kind = dict(links.dtypes)["a"]
+    return links.coalesce(1).mapInPandas(label, f"node {kind}, component {kind}")

@@ -20,6 +20,11 @@ class Storage:
         file_system, location = self._resolve(path)
         return file_system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        file_system, location = self._resolve(path)
+        return file_system.makeQualified(location).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is absent."""
         file_system, location = self._resolve(folder)
@@ -65,10 +70,14 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Create or replace a small UTF-8 file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create or replace a small file."""
         file_system, location = self._resolve(path)
         stream = file_system.create(location, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

@@ -23,7 +23,7 @@ class Storage:
     def uri(self, path: str) -> str:
         """The path with its scheme and host, so that it means the same on every machine."""
         file_system, location = self._resolve(path)
-        return file_system.makeQualified(location).toUri().toASCIIString()
+        return self._path_type(file_system.makeQualified(location).toString()).toUri().toASCIIString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is absent."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from quaybook.llm.support.files import read_vocabulary
-from quaybook.llm.support.segments import SegmentEncoder
+from quaybook.llm.support.segments import SegmentEncoder, packed_ids
 from quaybook.llm.support.tasks import as_list, binary_array, bytes_of, map_batches, map_texts, offsets_of, runs
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -62,7 +62,7 @@ class PieceCodec:
         self._separable[:, 0x80:0xC0] = False
         neighbours = {pair for piece in map(str.encode, self._ids) for pair in zip(piece, piece[1:])}
         self._separable[tuple(zip(*neighbours))] = False
-        self._segments = SegmentEncoder(self._segment_starts, lambda segments: map(self.merge, segments))
+        self._segments = SegmentEncoder(self._segment_starts, lambda texts: packed_ids(list(map(self.merge, texts))))
 
     def merge(self, text: str) -> list[int]:
         """The ids of a normalised text.

@@ -3,8 +3,8 @@
 A segment is a stretch of text, usually a word, whose ids do not depend on what stands around it.
 """
 
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable, Collection
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +13,23 @@ from quaybook.llm.support.tasks import as_list, binary_array, bytes_of, offsets_
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 96 * 2**20
+_CACHE_BYTES = 160 * 2**20
 _BYTES_PER_ENTRY = 130
 _SEGMENTS_PER_CALL = 4096
 
 
 class SegmentEncoder:
-    """Remembers the ids of the segments that it has met, and starts afresh when they fill its memory.
+    """Remembers the ids of the segments that it has met.
+
+    When they fill its memory it keeps the older half, since the frequent segments are met first.
 
     Args:
         starts: marks, among the bytes of a text, those at which a segment may begin.
-        encode: gives the ids of each of a list of segments.
+        encode: gives the ids of each of a list of segments, as `packed_ids` does.
     """
 
     def __init__(
-        self, starts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Iterable[list[int]]]
+        self, starts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], pa.BinaryArray]
     ) -> None:
         self._starts = starts
         self._encode = encode
@@ -48,7 +50,8 @@ class SegmentEncoder:
 
     def _look_up(self, segments: list[bytes]) -> pa.BinaryArray:
         if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = _memory_of(self._known, self._known.values())
         found = list(map(self._known.get, segments))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for first in range(0, len(missing), _SEGMENTS_PER_CALL):
@@ -58,9 +61,17 @@ class SegmentEncoder:
         return pa.array(found, pa.binary())
 
     def _learn(self, segments: list[bytes]) -> list[bytes]:
-        id_lists = list(self._encode([segment.decode(errors="replace") for segment in segments]))
-        ids = np.fromiter(chain.from_iterable(id_lists), ID_TYPE)
-        packed = as_list(binary_array(ids, np.cumsum([0, *map(len, id_lists)]) * ID_TYPE.itemsize))
+        packed = as_list(self._encode([segment.decode(errors="replace") for segment in segments]))
         self._known.update(zip(segments, packed, strict=True))
-        self._known_bytes += _BYTES_PER_ENTRY * len(segments) + sum(map(len, segments)) + ids.nbytes
+        self._known_bytes += _memory_of(segments, packed)
         return packed
+
+
+def packed_ids(id_lists: list[list[int]]) -> pa.BinaryArray:
+    """Each list as the bytes of its ids in `ID_TYPE`."""
+    ids = np.fromiter(chain.from_iterable(id_lists), ID_TYPE)
+    return binary_array(ids, np.cumsum([0, *map(len, id_lists)]) * ID_TYPE.itemsize)
+
+
+def _memory_of(segments: Collection[bytes], packed: Collection[bytes]) -> int:
+    return _BYTES_PER_ENTRY * len(segments) + sum(map(len, segments)) + sum(map(len, packed))

@@ -2,15 +2,21 @@
 
 import json
 import os
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from quaybook.llm.support.segments import SegmentEncoder
+from quaybook.llm.support.segments import ID_TYPE, SegmentEncoder, packed_ids
+from quaybook.llm.support.tasks import as_list, binary_array, bytes_of, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+_WORDS_PER_TEXT = 64
+
 _ALL_BYTES = np.arange(256)
 _IS_GAP = np.isin(_ALL_BYTES, list(b" \n"))
 _IS_GAP_OR_MARK = np.isin(_ALL_BYTES, list(b" \n,.;:!?"))
@@ -29,20 +35,42 @@ def text_encoder(definition: bytes) -> SegmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(segments: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+    def encode(texts: list[str]) -> pa.BinaryArray:
+        return packed_ids([encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    if not _splits_into_words(json.loads(definition)):
+        return SegmentEncoder(_no_starts, encode)
+    return SegmentEncoder(_word_starts, partial(_encode_strung_together, encode, _token_sizes(tokenizer)))
+
+
+def _encode_strung_together(encode: Callable, token_sizes: np.ndarray, segments: list[str]) -> pa.BinaryArray:
+    """Spare the library's cost per text: join segments wherever it will split them again, and part the ids by size."""
+    words = pa.array(segments, pa.binary())
+    content, offsets = bytes_of(words), offsets_of(words)
+    joinable = np.append(_word_starts(content), False)[offsets]
+    joinable[::_WORDS_PER_TEXT] = False
+    ids = bytes_of(encode(as_list(binary_array(content, offsets[~joinable]).view(pa.string())))).view(ID_TYPE)
+    token_offsets = np.append(0, np.cumsum(token_sizes[ids]))
+    return binary_array(ids, np.searchsorted(token_offsets, offsets) * ID_TYPE.itemsize)
+
 
-    return SegmentEncoder(_word_starts if _splits_into_words(json.loads(definition)) else _no_starts, encode)
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id. A byte-level token is spelt with one character per byte."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _splits_into_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
         and all(map(_stays_in_one_word, definition.get("added_tokens", [])))
     )
 

@@ -10,11 +10,14 @@ of its last byte, and pays for spelling its other bytes backwards, so every poss
 
 import copy
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,9 @@ _WORD_START, _RARE_USES = _BYTES, _BYTES + 1
 # Batches start small, so that a small corpus gets enough steps, and grow with the words seen.
 _MIN_BATCH, _MAX_BATCH, _WORDS_PER_BATCH_WORD = 256, 8192, 32
 
+_SLICES_PER_COUNT = 16
+_CHUNK_VALUES = 512
+
 
 class Vocabulary(NamedTuple):
     """How words become tokens.
@@ -62,9 +68,10 @@ class _Windows(NamedTuple):
 
 def build_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
     """Count all words of all texts; the `size` most frequent, ties by their bytes, become tokens of their own."""
-    words = documents.select(F.explode(F.split("text", r"[ \t-\r]+")).alias("word")).where(F.col("word") != "")
-    counts = materialize(words.groupBy("word").count()).select("count", F.col("word").cast("binary"))
-    frequent = counts.orderBy(F.desc("count"), "word").take(size)
+    partial_counts = map_batches(documents.select(utf8("text")), _count_words, "count long, word binary")
+    counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count"))).select("count", "word")
+    contenders = counts.where(F.col("count") >= _least_top_count(counts, size))
+    frequent = contenders.orderBy(F.desc("count"), "word").take(size)
     known = [bytes(row.word) for row in frequent]
 
     def tally_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -74,7 +81,7 @@ def build_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
             rare = spelt.filter(is_rare)
             np.add.at(table, _byte_pairs(rare), 1)
             np.add.at(table, (_last_bytes(rare), _RARE_USES), uses.filter(is_rare).to_numpy())
-        yield _as_cells(table)
+        yield _in_chunks(table)
 
     table = _sum_over_tasks(counts, tally_rare_words, _BYTES * (_RARE_USES + 1)).reshape(_BYTES, -1)
     frequencies = np.append([row["count"] for row in frequent], table[:, _RARE_USES]) + 1
@@ -128,6 +135,21 @@ def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The counts of the words in each run of a few slices; Spark adds them up."""
+    slices = text_slices(batches)
+    while words := [_split(texts)[0] for (texts,) in islice(slices, _SLICES_PER_COUNT)]:
+        yield pa.chunked_array(words).value_counts().flatten()[::-1]
+
+
+def _least_top_count(counts: DataFrame, size: int) -> int:
+    """The count of the word of rank `size`. Knowing it saves fetching that many words from every partition."""
+    for count, words in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size):
+        if (size := size - words) <= 0:
+            return count
+    return 0
+
+
 def _train_and_average(model: MaskedModel, documents: DataFrame, learning_rate: float) -> MaskedModel:
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         network, random, seen = copy.deepcopy(model.network), np.random.default_rng(model.words_trained), 0
@@ -140,7 +162,7 @@ def _train_and_average(model: MaskedModel, documents: DataFrame, learning_rate:
                 batch, places = np.split(places, [size if len(places) > 1.5 * size else len(places)])
                 optimizer.step(windows.stream, batch)
                 seen += len(batch)
-        yield _as_cells(np.append(network.parameters - model.network.parameters, 1.0) * seen)
+        yield _in_chunks(np.append(network.parameters - model.network.parameters, 1.0) * seen)
 
     network = copy.deepcopy(model.network)
     sums = _sum_over_tasks(documents.select(utf8("text")), train_copy, len(network.parameters) + 1)
@@ -150,30 +172,30 @@ def _train_and_average(model: MaskedModel, documents: DataFrame, learning_rate:
 
 def _sum_over_tasks(rows: DataFrame, compute: Callable, size: int) -> np.ndarray:
     """Add up the tasks' arrays in a shuffle, so that only one array is fetched however many tasks there are."""
-    cells = map_batches(rows, compute, "cell int, value double").groupBy("cell").sum("value").toArrow()
-    return np.bincount(cells.column(0).to_numpy(), cells.column(1).to_numpy(), size).astype(float)
+    chunks = map_batches(rows, compute, "chunk int, values array<double>")
+    sums = chunks.groupBy("chunk").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values"))))).collect()
+    return np.concatenate([values for _, values in sorted(sums)]) if sums else np.zeros(size)
 
 
-def _as_cells(values: np.ndarray) -> list[np.ndarray]:
-    cells = np.flatnonzero(values)
-    return [cells, values.ravel()[cells]]
+def _in_chunks(values: np.ndarray) -> list:
+    starts = np.arange(0, values.size, _CHUNK_VALUES)
+    return [starts, pa.ListArray.from_arrays(np.append(starts, values.size), values.ravel())]
 
 
 def _windows(model: MaskedModel, texts: pa.BinaryArray) -> _Windows:
     """The texts' tokens with boundaries between texts; per word its place there, its text and its cost of spelling."""
     vocabulary, network = model.vocabulary, model.network
     words, owners = _split(texts)
-    encoded = words.dictionary_encode()
-    distinct, uses = encoded.dictionary, encoded.indices.to_numpy()
-    entries = pc.index_in(distinct, pa.array(vocabulary.words, pa.binary())).fill_null(-1).to_numpy()
+    entries = pc.index_in(words, pa.array(vocabulary.words, pa.binary())).fill_null(-1).to_numpy().copy()
     is_rare = entries < 0
-    tokens = vocabulary.tokens[np.where(is_rare, len(vocabulary.words) + _last_bytes(distinct), entries)]
-    spelling = np.add.reduceat(vocabulary.spelling[_byte_pairs(distinct)], offsets_of(distinct)[:-1]) * is_rare
+    rare, spelling = words.filter(is_rare), np.zeros(len(words))
+    entries[is_rare] = len(vocabulary.words) + _last_bytes(rare)
+    spelling[is_rare] = np.add.reduceat(vocabulary.spelling[_byte_pairs(rare)], offsets_of(rare)[:-1])
 
     places = np.arange(len(words)) + network.radius * (owners + 1)
     stream = np.full(len(words) + network.radius * (len(texts) + 1), network.boundary)
-    stream[places] = tokens[uses]
-    return _Windows(stream, places, owners, spelling[uses])
+    stream[places] = vocabulary.tokens[entries]
+    return _Windows(stream, places, owners, spelling)
 
 
 def _split(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:

@@ -90,9 +90,10 @@ class WindowNetwork:
         if changes:
             errors = hidden_errors[:-1] * (1 - hidden[:-1] ** 2)
             changes.hidden[:, :-1], changes.hidden[:, -1] = errors @ inputs, errors.sum(axis=1)
-            input_errors = (errors.T @ layers.hidden[:, :-1]).reshape(neighbours.size, -1)
-            for column, values in enumerate(input_errors.T):
-                changes.embeddings[:, column] = np.bincount(neighbours.ravel(), values, len(layers.embeddings))
+            input_errors = np.split(layers.hidden[:, :-1].T @ errors, len(self._offsets))
+            for tokens, errors_of_side in zip(neighbours.T.copy(), input_errors, strict=True):
+                for component, values in zip(changes.embeddings.T, errors_of_side, strict=True):
+                    np.add.at(component, tokens, values)
 
         result = np.empty_like(total)
         result[order] = total

@@ -2,6 +2,9 @@
 
 Every group is dealt out over salts, reduced per salt, and only then brought together, so no task sees
 more of a group than one salt's rows or one row per salt.
+
+All joins here ask for a merge. Spark takes what Python makes of a list of files to be as small as that list,
+and would broadcast it.
 """
 
 import numpy as np
@@ -28,7 +31,7 @@ def with_group_minimum(
     salted = rows.withColumn("group_salt", salt(rows, spread_by))
     minima = salted.groupBy(key, "group_salt").agg(F.min(value).alias(name))
     minima = minima.withColumn(name, F.min(name).over(Window.partitionBy(key)))
-    return salted.join(minima, [key, "group_salt"], "left")
+    return salted.join(minima.hint("merge"), [key, "group_salt"], "left")
 
 
 def with_components(
@@ -43,13 +46,13 @@ def with_components(
     """
     salted = members.withColumn("node_salt", salt(members, id_column))
     nodes = salted.groupBy("node", "node_salt").agg(F.min(id_column).alias("least_id"))
-    nodes = nodes.join(connected_components(links), "node", "left")
+    nodes = nodes.join(connected_components(links).hint("merge"), "node", "left")
     if node_figures is not None:
-        nodes = nodes.join(node_figures, "node", "left")
+        nodes = nodes.join(node_figures.hint("merge"), "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     spread_by = F.xxhash64("node", "node_salt")
     nodes = with_group_minimum(nodes, "component", "least_id", "component_id", spread_by=spread_by)
-    return salted.join(nodes, ["node", "node_salt"], "left").drop("node_salt", "group_salt", "least_id")
+    return salted.join(nodes.hint("merge"), ["node", "node_salt"], "left").drop("node_salt", "group_salt", "least_id")
 
 
 class SpanningForest:

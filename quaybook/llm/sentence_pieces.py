@@ -111,7 +111,7 @@ class PieceCodec:
             ids, offsets = np.delete(ids, again), offsets - np.searchsorted(again, offsets)
         if check:
             for text, start, stop in zip(strings, offsets, offsets[1:]):
-                if ids[start : stop - 1].tolist() != library.encode(text):
+                if not np.array_equal(ids[start : stop - 1], library.encode_as_numpy(text)):
                     raise LibraryMismatchError(f"the library encodes otherwise the text that starts {text[:60]!r}")
         return pa.ListArray.from_arrays(offsets, ids.view(np.int32))
 
@@ -130,7 +130,7 @@ class PieceCodec:
             cuts = [0, *places[:-1][np.diff(places) == 0].tolist(), len(content)]
             text = "".join(_as_text(content[begin:end]) for begin, end in zip(cuts, cuts[1:]))
             texts.append(text[1:] if text and self._loses_opening_space[ids[first]] else text)
-            if check and start < stop and texts[-1] != self._library.decode(ids[start:stop].tolist()):
+            if check and start < stop and texts[-1] != self._library.decode(ids[start:stop]):
                 raise LibraryMismatchError(f"the library decodes otherwise the text that starts {text[:60]!r}")
         return texts
 

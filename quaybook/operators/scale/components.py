@@ -49,6 +49,8 @@ def _leaders(links: DataFrame, level: int) -> DataFrame:
 
 
 def _union_find(links: DataFrame) -> DataFrame:
+    """A component is named by its lowest node, so a task that is run again gives the same names."""
+
     def label(batches):
         parent = {}
 
@@ -60,7 +62,8 @@ def _union_find(links: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch["a"], batch["b"], strict=True):
-                parent[root(b)] = root(a)
+                lower, higher = sorted([root(a), root(b)])
+                parent[higher] = lower
         yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
 
     kind = dict(links.dtypes)["a"]

@@ -2,7 +2,8 @@
 
 Candidates share project, lot and vendor (the stem) with the typed code, so only the rest (the tail)
 can differ. One stem may hold a large part of all codes, so a typed code is not compared with each of
-them. Two exact filters find the few that can be nearest, and the edit distance decides among those.
+them. Patterns first find the nearest code within a few edits. Only a typed code that has none there,
+and is long enough to allow more, goes on to a coarser exact filter. The edit distance then decides.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.codes import clean_code
 from quaybook.operators.reshape import record, stack
-from quaybook.operators.scale.hot_keys import attach
+from quaybook.operators.scale.hot_keys import attach, find_hot_keys, salted_join
 from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize, materialize_measuring
 
@@ -22,9 +23,8 @@ CHARACTERS_PER_EDIT = 10
 _STEM_AND_TAIL = r"\A-?([^-]+-[^-]+-[^-]+)(.*)"
 _WILDCARD = "*"
 
-# The number of patterns grows steeply with both of these, so beyond them pieces are looked up instead.
-_MAX_PATTERN_TAIL = 16
-_MAX_PATTERN_EDITS = 3
+# The longest tail for which patterns go to one, two and three edits. Their number grows steeply with both.
+_PATTERN_TAILS = (400, 32, 16)
 
 
 def suggest_codes(invoice_lines: DataFrame, packing_lines: DataFrame) -> DataFrame:
@@ -41,21 +41,30 @@ def suggest_codes(invoice_lines: DataFrame, packing_lines: DataFrame) -> DataFra
     # Each edit can also lengthen the candidate by one character.
     unknown = unknown.withColumn("edits", F.floor(F.length("clean_code") / (CHARACTERS_PER_EDIT - 1)))
     has_stem = F.col("stem") != ""
-    needs_pieces = has_stem & ~(_suits_patterns() & _has_rigid_stem())
+    unknown = unknown.withColumn("reach", F.least("edits", _pattern_edits(F.length("tail"))))
+    needs_pieces = has_stem & ((F.col("edits") > F.col("reach")) | ~_has_rigid_stem())
     unknown, unusual_count = materialize_measuring(unknown, F.count_if(needs_pieces))
 
-    candidates = _by_pattern(unknown.where(has_stem & _suits_patterns()), known.where(has_stem))
+    nearest = _nearest(_by_pattern(unknown.where(has_stem), known.where(has_stem)))
     if unusual_count:
-        candidates = stack(candidates, _by_piece(unknown.where(needs_pieces), known))
+        nearest = materialize(nearest)
+        # A code that has a suggestion already needs to look no farther than that.
+        narrowed = unknown.join(nearest, "invoice_code", "left")
+        narrowed = narrowed.withColumn("edits", F.least("edits", "nearest.distance"))
+        farther = _nearest(_by_piece(materialize(narrowed.where(needs_pieces)), known))
+        nearest = stack(nearest, farther).groupBy("invoice_code").agg(F.min("nearest").alias("nearest"))
+    return unknown.join(nearest, "invoice_code", "left").select(
+        "invoice_code", "clean_code", "nearest.suggested_code", "nearest.distance", "nearest.similarity"
+    )
+
+
+def _nearest(candidates: DataFrame) -> DataFrame:
     distance = F.levenshtein("clean_code", "code")
     longer = F.greatest(F.length("clean_code"), F.length("code"))
     suggestion = record(distance=distance, suggested_code="code", similarity=1 - distance / longer)
-    nearest = candidates.groupBy("invoice_code").agg(
+    return candidates.groupBy("invoice_code").agg(
         F.min(F.when(distance * CHARACTERS_PER_EDIT <= longer, suggestion)).alias("nearest")
     )
-    return unknown.join(nearest, "invoice_code", "left").select(
-        "invoice_code", "clean_code", "nearest.suggested_code", "nearest.distance", "nearest.similarity"
-    )
 
 
 def _split(codes: DataFrame, code: str) -> DataFrame:
@@ -64,8 +73,8 @@ def _split(codes: DataFrame, code: str) -> DataFrame:
     )
 
 
-def _suits_patterns() -> Column:
-    return (F.length("tail") <= _MAX_PATTERN_TAIL) & (F.col("edits") <= _MAX_PATTERN_EDITS)
+def _pattern_edits(tail_length: Column) -> Column:
+    return sum((tail_length <= longest).cast("int") for longest in _PATTERN_TAILS)
 
 
 def _has_rigid_stem() -> Column:
@@ -78,7 +87,7 @@ def _has_rigid_stem() -> Column:
 
 
 def _by_pattern(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """Candidates for short tails, through patterns such as '-02*8'.
+    """Candidates within `reach` edits, through patterns such as '-02*8'.
 
     A known tail is filed under every way of masking a few characters; a typed tail asks for every
     pattern that its edits can give. All codes under one pattern are in reach of the same edits, so
@@ -92,10 +101,11 @@ def _by_pattern(unknown: DataFrame, known: DataFrame) -> DataFrame:
         inserted, deleted = F.overlay(tail, F.lit(_WILDCARD), place, 0), F.overlay(tail, F.lit(""), place, 1)
         return F.concat(mask(tail, place), F.array(inserted, deleted))
 
-    short = known.where(F.length("tail") <= _MAX_PATTERN_TAIL + _MAX_PATTERN_EDITS)
-    asked = _variants(unknown, F.col("edits"), edit)
+    shortest_asker = F.length("tail") - len(_PATTERN_TAILS)
+    masks = F.least(F.floor(F.length("code") / CHARACTERS_PER_EDIT), _pattern_edits(shortest_asker))
+    asked = _variants(unknown, F.col("reach"), edit)
     index = (
-        _variants(short, F.floor(F.length("code") / CHARACTERS_PER_EDIT), mask)
+        _variants(known, masks, mask)
         .groupBy("pattern", "stem", F.length("code"))
         .agg(F.min("code").alias("code"))
     )
@@ -111,7 +121,7 @@ def _variants(codes: DataFrame, times: Column, change: Callable[[Column, Column]
     pattern, place = F.col("pattern"), F.col("place")
     varied = codes.repartition(shuffle_partitions(codes.sparkSession))
     varied = varied.withColumns({"pattern": F.col("tail"), "place": F.length("tail") + 1})
-    for done in range(_MAX_PATTERN_EDITS):
+    for done in range(len(_PATTERN_TAILS)):
         places = F.when(times > done, F.sequence(F.lit(1), place)).otherwise(F.array(place))
         patterns = F.when(times > done, change(pattern, place)).otherwise(F.array(pattern))
         varied = varied.withColumn("place", F.explode(places)).withColumn("pattern", F.explode(patterns))
@@ -121,23 +131,39 @@ def _variants(codes: DataFrame, times: Column, change: Callable[[Column, Column]
 def _by_piece(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """Candidates that patterns may miss: of a tail cut into more pieces than there are edits, one is intact.
 
-    One piece more allows for a leading hyphen on either side. For a code that suits patterns, only the
-    candidates that differ from it in that hyphen are left to find.
+    One piece more allows for a leading hyphen on either side. A tail too short for pieces of two characters asks
+    for its single characters instead. Codes that have none of them differ in distance only by their length, so
+    the lowest code of each length stands for them all.
     """
 
-    def pieces(starts: Column) -> Column:
-        return F.array_distinct(F.transform(starts, lambda start: F.substring("tail", start, "width")))
-
-    piece_count = (F.col("edits") + 2).cast("int")
-    cut = unknown.withColumn("width", F.floor(F.length("tail") / piece_count).cast("int"))
-    side_by_side = F.transform(F.sequence(F.lit(0), piece_count - 1), lambda index: index * F.col("width") + 1)
-    anywhere = F.sequence(F.lit(1), F.length("tail") - F.col("width") + 1)
-    hyphens = F.when(_suits_patterns(), F.array(~F.col("clean_code").startswith("-"))).otherwise(F.lit([True, False]))
-    asked = cut.withColumn("piece", F.explode(pieces(side_by_side))).withColumn("hyphenated", F.explode(hyphens))
-    offered = (
-        attach(known, cut.select("stem", "width").distinct(), ["stem"])
-        .where(F.length("tail") >= F.col("width"))
-        .select("code", "stem", F.explode(pieces(anywhere)).alias("piece"))
-        .withColumn("hyphenated", F.col("code").startswith("-"))
+    def pieces(text: Column, starts: Column) -> Column:
+        found = F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, "width")))
+        return F.filter(found, lambda piece: F.length(piece) == F.col("width"))
+
+    def anywhere(text: Column) -> Column:
+        return pieces(text, F.sequence(F.lit(1), F.length(text) + 1))
+
+    edits, tail, own_length = F.col("edits").cast("int"), F.col("tail"), F.length("clean_code")
+    body, is_short = F.substr(tail, F.lit(2)), F.col("width") == 1
+    same_start = F.col("hyphenated") == F.col("clean_code").startswith("-")
+    allowed = F.least(edits, F.floor(F.greatest(own_length, "length") / CHARACTERS_PER_EDIT))
+    wanted = (
+        unknown.withColumn("hyphenated", F.explode(F.lit([True, False])))
+        .withColumn("length", F.explode(F.sequence(own_length - edits, own_length + edits)))
+        .where((allowed > F.col("reach")) | (~same_start & ~_has_rigid_stem()))
+        .withColumn("width", F.greatest(F.floor(F.length(tail) / (edits + 2)), F.lit(1)).cast("int"))
     )
-    return asked.join(offered, ["stem", "piece", "hyphenated"]).select("invoice_code", "clean_code", "code")
+    known = known.select("*", F.col("code").startswith("-").alias("hyphenated"), F.length("code").alias("length"))
+    kind = ["stem", "hyphenated", "length"]
+    lowest = attach(wanted.where(is_short), known.groupBy(*kind).agg(F.min("code").alias("code")), kind)
+
+    # Shifted by a leading hyphen, the end of the typed stem may line up with a candidate's tail.
+    characters = anywhere(F.when(same_start, body).otherwise(F.right("clean_code", F.length(tail) + edits + 1)))
+    side_by_side = pieces(tail, F.sequence(F.lit(1), (edits + 1) * F.col("width") + 1, F.col("width")))
+    key = F.xxhash64(*kind, "piece").alias("key")
+    asked = wanted.withColumn("piece", F.explode(F.when(is_short, characters).otherwise(side_by_side)))
+    offered = attach(known, wanted.select(*kind, "width").distinct(), kind)
+    offered = offered.withColumn("piece", F.explode(anywhere(F.when(is_short, body).otherwise(tail))))
+    asked, offered = asked.select("invoice_code", "clean_code", key), offered.select("code", key)
+    sharing = salted_join(offered, asked, "key", "inner", hot_keys=find_hot_keys(offered, "key"), spread_by="code")
+    return stack(sharing, lowest).select("invoice_code", "clean_code", "code")

@@ -4,6 +4,9 @@ Three things are counted per category: where cases go next from each place, how
 and how often the tracking feed sees them at places that the register does not list. A case's surprise
 in each is minus the logarithm of how likely it is, and its score is their sum. The counts are bounded
 by categories, places and days, so learning is three aggregations.
+
+A case is left out of its own category's counts, and these are blended with the shares of all goods. So
+a case of a rare category is judged by what other goods do, and not by itself.
 """
 
 from collections.abc import Sequence
@@ -24,6 +27,9 @@ from quaybook.sources.tables import Tables
 
 _REASONS = {"route_surprise": "RARE_ROUTE", "wait_surprise": "UNUSUAL_WAIT", "feed_surprise": "UNLISTED_STOPS"}
 
+# The shares of all goods weigh as much as so many cases of the category itself.
+_WEIGHT_OF_ALL_GOODS = 10
+
 
 def route_anomaly_scores(spark: SparkSession, data_dir: str, *, closing_date: date = CLOSING_DATE) -> DataFrame:
     """Rank the cases that have arrived by how unusual their journey is, each with the main reason."""
@@ -37,7 +43,7 @@ def score_journeys(
     """One row per SKU with a visit: its route, its three surprises, their sum and its rank."""
     waits = materialize(_waits(register, network, closing_date))
     journeys = materialize(_with_unlisted_stops(_journeys(waits), events, network))
-    rarity = _tail_shares(journeys, ["category"], "unlisted_stops")
+    rarity = _shares(journeys, [], "unlisted_stops")
     scored = (
         attach(journeys, rarity, ["category", "unlisted_stops"])
         .withColumn("feed_surprise", _surprise(F.col("share_at_least")))
@@ -53,7 +59,7 @@ def score_journeys(
         "unlisted_stops",
         *_REASONS,
         round_measure(sum(map(F.col, _REASONS))).alias("score"),
-        strongest["reason"].alias("main_reason"),
+        F.when(strongest["surprise"] > 0, strongest["reason"]).alias("main_reason"),
     )
     return number_rows(described, [F.desc("score"), "sku"], "rank_no").select("rank_no", *described.columns)
 
@@ -76,13 +82,9 @@ def _journeys(waits: DataFrame) -> DataFrame:
     """Per SKU its stops, the surprise of that route, and the surprise of its most unusual wait."""
     at_place = ["category", "place"]
     has_ended = F.col("next_loc").isNotNull()
-    steps = (
-        waits.where(has_ended)
-        .groupBy(*at_place, "next_loc")
-        .agg((F.count("*") / F.sum(F.count("*")).over(Window.partitionBy(*at_place))).alias("step_share"))
-    )
+    steps = _shares(waits, ["place"], "next_loc").selectExpr(*at_place, "next_loc", "share_equal AS step_share")
     rated = attach(waits, steps, [*at_place, "next_loc"], "left")
-    rated = attach(rated, _tail_shares(waits, at_place, "days"), [*at_place, "days"], "left")
+    rated = attach(rated, _shares(waits, ["place"], "days"), [*at_place, "days"], "left")
     # A wait that has ended may be too short or too long; one that lasts can only be too long.
     either_tail = F.least(2 * F.least("share_at_most", "share_at_least"), F.lit(1.0))
     wait_surprise = _surprise(F.when(has_ended, either_tail).otherwise(F.col("share_at_least")))
@@ -105,17 +107,28 @@ def _with_unlisted_stops(journeys: DataFrame, events: DataFrame, network: Networ
     return compared.withColumns({"unlisted_stops": F.size(unlisted), "route": route}).drop("tracked", "stops")
 
 
-def _tail_shares(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """For each value in a group, the shares of the group's rows with at most and at least that value."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    in_group = Window.partitionBy(*group)
-    total, at_most = F.sum("count").over(in_group), F.sum("count").over(in_group.orderBy(value))
-    return counts.select(
-        *group,
-        value,
-        (at_most / total).alias("share_at_most"),
-        ((total - at_most + F.col("count")) / total).alias("share_at_least"),
-    )
+def _shares(rows: DataFrame, given: Sequence[str], value: str) -> DataFrame:
+    """Per category, `given` columns and value, how likely another row is to have that value, at most or at least it.
+
+    No share is below one in all rows, since the data cannot show anything to be rarer.
+    """
+
+    def tallies(counts: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+        in_group, count = Window.partitionBy(*group), F.col("count")
+        total, at_most = F.sum(count).over(in_group), F.sum(count).over(in_group.orderBy(value))
+        tally = record(total=total, equal=count, at_most=at_most, at_least=total - at_most + count)
+        return counts.select(*group, value, tally.alias(name))
+
+    def blended(name: str) -> Column:
+        own, overall = F.col("own"), F.col("overall")
+        others = own[name] - 1 + _WEIGHT_OF_ALL_GOODS * overall[name] / overall["total"]
+        share = others / (own["total"] - 1 + _WEIGHT_OF_ALL_GOODS)
+        return F.greatest(share, 1 / overall["total"]).alias(f"share_{name}")
+
+    counts = rows.where(F.col(value).isNotNull()).groupBy("category", *given, value).count()
+    of_all_goods = counts.groupBy(*given, value).agg(F.sum("count").alias("count"))
+    both = tallies(counts, ["category", *given], "own").join(tallies(of_all_goods, given, "overall"), [*given, value])
+    return both.select("category", *given, value, *map(blended, ("equal", "at_most", "at_least")))
 
 
 def _surprise(share: Column) -> Column:

@@ -37,8 +37,8 @@ _LABELS = ("category", "vendor")
 # Labels are hashed into this many slots, so the model's size does not grow with the number of vendors.
 _FEATURE_SLOTS = 1024
 
-# Plausible ranges; a measure beyond them is taken for a slipped decimal point and pulled in.
-_MEASURE_RANGES = {"pkg": (1, 40), "gw": (20, 30_000), "cbm": (0.05, 120)}
+# These enter by their logarithms, which keeps a slipped decimal point from weighing much.
+_MEASURES = ("pkg", "gw", "cbm")
 
 
 def delivery_time_model(
@@ -139,9 +139,9 @@ def _all_of(rows: DataFrame) -> list[str]:
 
 def _numeric_features() -> dict[str, Column]:
     features = {}
-    for name, (low, high) in _MEASURE_RANGES.items():
+    for name in _MEASURES:
         is_given = F.col(name) > 0
-        features[f"log_{name}"] = or_zero(F.when(is_given, F.log(F.least(F.greatest(name, F.lit(low)), F.lit(high)))))
+        features[f"log_{name}"] = or_zero(F.when(is_given, F.log(name)))
         features[f"has_{name}"] = or_zero(is_given.cast("double"))
     return features
 
@@ -155,9 +155,11 @@ def _train(training: DataFrame, label: Column, learner: Estimator, path: str) ->
     """Fit a model, store it and return it as stored, so that every score comes from the stored one."""
     inputs = [*(f"{name}_text" for name in _LABELS), *_numeric_features()]
     stages = [FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURE_SLOTS), learner]
-    # A prior worth two cases keeps the model defined while a project has no history, or only one outcome.
-    prior = grid(training.sparkSession, label=F.lit([0.0, 1.0]))
-    examples = stack(training.select(*_LABELS, *_MEASURE_RANGES, label.alias("label")), prior)
+    examples = training.select(*_LABELS, *_MEASURES, label.alias("label"))
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest is None or (lowest == highest and isinstance(learner, LogisticRegression)):
+        # A prior worth two cases keeps the model defined while a project has no history, or only one outcome.
+        examples = stack(examples, grid(training.sparkSession, label=F.lit([0.0, 1.0])))
     Pipeline(stages=stages).fit(_with_features(examples)).write().overwrite().save(path)
     return PipelineModel.load(path)
 

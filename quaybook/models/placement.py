@@ -2,65 +2,88 @@
 
 A case must stay in the storage class of the warehouse it is in. Its charge is its area times the
 warehouse's rate, so within a class it is cheapest to fill the warehouses in the order of their rates.
-That would be optimal if cases could be cut; as they cannot, a warehouse may keep a gap smaller than
-one case. Filling is a running sum over the class, which is sliced like any other large group.
+That would be optimal if cases could be cut, which gives a lower bound to hold the plan against. As they
+cannot, a warehouse is filled until no waiting case fits, and what gap is left is narrowed by the best
+exchange among a few cases. Filling is a running sum over the class, sliced like any other large group.
 """
 
+import logging
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaybook.functions.numbers import or_zero, round_measure
+from quaybook.functions.numbers import or_zero, round_measure, sum_or_zero
 from quaybook.functions.text import look_up
 from quaybook.network import WAREHOUSE, Location, Network
 from quaybook.operators import cases, master
 from quaybook.operators.scale.hot_keys import find_hot_keys
 from quaybook.operators.scale.ordering import Fold, with_preceding
 from quaybook.settings import CLOSING_DATE
+from quaybook.sources.output import Output
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
 
+log = logging.getLogger(__name__)
 
-def storage_cost_plan(spark: SparkSession, data_dir: str, *, closing_date: date = CLOSING_DATE) -> DataFrame:
-    """Say for each case in store at the closing date where it should lie, and what that would cost."""
+# So many placed and so many waiting cases take part in a warehouse's exchange; all their subsets are weighed.
+_EXCHANGED_CASES = 14
+
+
+def storage_cost_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, closing_date: date = CLOSING_DATE
+) -> DataFrame:
+    """Say for each case in store at the closing date where it should lie, and what that would cost.
+
+    Publishes that as `storage_plan`, and per storage class in `storage_plan_summary` the area that finds no
+    room, the charges now and as planned, and how far the plan is at most from the cheapest one.
+    """
     tables = Tables(spark, data_dir)
+    output = Output(spark, out_dir, "storage-plan")
     end_of_day = datetime.combine(closing_date, time.max)
     first_rows = master.first_rows(tables.register)
     located = cases.location_as_of(first_rows, tables.network, end_of_day, "sku", cases.floor_area())
     stored = located.where(F.col("kind") == WAREHOUSE).select("sku", "area_sqm", F.col("loc").alias("current_loc"))
-    return plan_placement(stored, tables.network)
+    plan = output.write("storage_plan", plan_placement(stored, tables.network))
+    for line in output.write("storage_plan_summary", summarise_plan(plan, tables.network)).collect():
+        log.info("storage plan: %s", line.asDict())
+    return plan
 
 
 def plan_placement(stored: DataFrame, network: Network) -> DataFrame:
     """One row per case with its `planned_loc` and the `action`: 'STAY', 'MOVE' or 'NO_ROOM'.
 
     No warehouse is planned beyond its capacity. A case for which its class has no room left gets no
-    place and no planned charge; together those cases are the area that has to be rented in addition.
+    place. Its area has to be rented in addition, and is charged at the dearest rate of the class.
 
     Args:
         stored: one row per `sku` with its `area_sqm` and its `current_loc`, a warehouse.
     """
     classes = _by_class(network)
-    class_of = {warehouse.name: name for name, warehouses in classes.items() for warehouse in warehouses}
-    plan = materialize(
-        stored.withColumns({"pool": look_up("current_loc", class_of), "planned_loc": F.lit(None).cast("string")})
-    )
+    plan = materialize(stored.withColumns({"pool": _class_of(classes), "planned_loc": F.lit(None).cast("string")}))
     large_classes = find_hot_keys(plan, "pool")
     filled: list[str] = []
     for equal_rank in zip_longest(*classes.values()):
         targets = {name: warehouse for name, warehouse in zip(classes, equal_rank, strict=True) if warehouse}
         # To spare moves, a warehouse first keeps its own cases and then takes those that must move anyway.
         is_resident = F.col("current_loc").isin([warehouse.name for warehouse in targets.values()])
-        preference = [is_resident.desc(), F.col("current_loc").isin(filled).desc(), F.desc("area_sqm")]
-        plan = _fill(plan, targets, preference, large_classes)
-        plan = _fill(plan, targets, [F.desc("area_sqm"), is_resident.desc()], large_classes)
+        order = [is_resident.desc(), F.col("current_loc").isin(filled).desc(), F.desc("area_sqm")]
+        free, any_fits = _room(plan, targets)
+        while any_fits:
+            plan = _fill(plan, targets, free, order, large_classes)
+            # Taking the largest first at least halves the gap with every pass.
+            order = [F.desc("area_sqm"), is_resident.desc()]
+            free, any_fits = _room(plan, targets)
+        plan = _exchange(plan, targets, free)
         filled += [warehouse.name for warehouse in targets.values()]
 
     storage_classes = {warehouse.name: warehouse.storage_class for warehouse in network.warehouses}
     stays = F.col("planned_loc") == F.col("current_loc")
+    dearest = look_up("pool", {name: warehouses[-1].area_rate for name, warehouses in classes.items()}, "double")
+    planned_rate = F.coalesce(network.warehouse_term("planned_loc", "area_rate"), dearest)
     return plan.select(
         "sku",
         look_up("current_loc", storage_classes).alias("storage_class"),
@@ -69,10 +92,35 @@ def plan_placement(stored: DataFrame, network: Network) -> DataFrame:
         "planned_loc",
         F.when(stays, "STAY").when(~stays, "MOVE").otherwise("NO_ROOM").alias("action"),
         (F.col("area_sqm") * network.warehouse_term("current_loc", "area_rate")).alias("current_charge"),
-        (F.col("area_sqm") * network.warehouse_term("planned_loc", "area_rate")).alias("planned_charge"),
+        (F.col("area_sqm") * planned_rate).alias("planned_charge"),
     )
 
 
+def summarise_plan(plan: DataFrame, network: Network) -> DataFrame:
+    """One row per storage class on the rows of `plan_placement`. No plan can cost less than `lower_bound`."""
+    classes = _by_class(network)
+    overflows = F.col("planned_loc").isNull()
+    totals = plan.groupBy(_class_of(classes).alias("storage_class")).agg(
+        F.count("*").alias("cases"),
+        F.count_if(F.col("action") == "MOVE").alias("moves"),
+        F.sum("area_sqm").alias("area_sqm"),
+        sum_or_zero(F.when(overflows, F.col("area_sqm"))).alias("overflow_sqm"),
+        sum_or_zero(F.when(overflows, F.col("planned_charge"))).alias("overflow_charge"),
+        F.sum("current_charge").alias("current_charge"),
+        F.sum("planned_charge").alias("planned_charge"),
+    )
+
+    def if_cases_could_be_cut(warehouses: Sequence[Location]) -> Column:
+        charge, taken = F.col("area_sqm") * warehouses[0].area_rate, 0.0
+        for cheaper, dearer in zip(warehouses, warehouses[1:], strict=False):
+            taken += max(cheaper.capacity_sqm, 0.0)
+            charge += F.greatest(F.col("area_sqm") - taken, F.lit(0.0)) * (dearer.area_rate - cheaper.area_rate)
+        return charge
+
+    bound = look_up("storage_class", {name: if_cases_could_be_cut(classes[name]) for name in classes}, "double")
+    return totals.withColumns({"lower_bound": bound, "gap_to_bound": round_measure(F.col("planned_charge") - bound)})
+
+
 def _by_class(network: Network) -> dict[str, list[Location]]:
     """The warehouses of each storage class, cheapest first; one without a class stands alone."""
     classes: dict[str, list[Location]] = {}
@@ -81,15 +129,59 @@ def _by_class(network: Network) -> dict[str, list[Location]]:
     return classes
 
 
+def _class_of(classes: Mapping[str, Sequence[Location]]) -> Column:
+    return look_up("current_loc", {warehouse.name: name for name in classes for warehouse in classes[name]})
+
+
+def _room(plan: DataFrame, targets: Mapping[str, Location]) -> tuple[dict[str, float], bool]:
+    """The free area in each class's target warehouse, and whether any waiting case fits into its class's."""
+    groups = plan.groupBy("pool", "planned_loc").agg(F.sum("area_sqm"), F.min("area_sqm")).collect()
+    used = {place: area for _, place, area, _ in groups}
+    free = {name: round(target.capacity_sqm - used.get(target.name, 0.0), 6) for name, target in targets.items()}
+    return free, any(place is None and smallest <= free.get(name, -1) for name, place, _, smallest in groups)
+
+
 def _fill(
-    plan: DataFrame, targets: Mapping[str, Location], order: Sequence[Column], large_classes: Sequence[str]
+    plan: DataFrame,
+    targets: Mapping[str, Location],
+    free: Mapping[str, float],
+    order: Sequence[Column],
+    large_classes: Sequence[str],
 ) -> DataFrame:
     """Put each class's unplaced cases into its target warehouse, in the given order, while they fit."""
-    used = dict(plan.groupBy("planned_loc").sum("area_sqm").collect())
-    free = {name: target.capacity_sqm - used.get(target.name, 0.0) for name, target in targets.items()}
-    room = round_measure(look_up("pool", free, "double"))
+    room = look_up("pool", free, "double")
     need = F.when(F.col("planned_loc").isNull() & (F.col("area_sqm") <= room), F.col("area_sqm"))
     queued = with_preceding(plan, "pool", [*order, "sku"], {"ahead": Fold(F.sum, need)}, hot_keys=large_classes)
     target = look_up("pool", {name: target.name for name, target in targets.items()})
     fits = round_measure(or_zero("ahead") + need) <= room
     return materialize(queued.withColumn("planned_loc", F.coalesce(F.when(fits, target), "planned_loc")).drop("ahead"))
+
+
+def _exchange(plan: DataFrame, targets: Mapping[str, Location], free: Mapping[str, float]) -> DataFrame:
+    """Let a few of each target's cases give way to a few waiting ones, if those fill it better."""
+    target, is_waiting = look_up("pool", {name: targets[name].name for name in targets}), F.isnull("planned_loc")
+    capacity = look_up("pool", {name: targets[name].capacity_sqm for name in targets}, "double")
+    eligible = plan.where((F.col("planned_loc") == target) | (is_waiting & (F.col("area_sqm") <= capacity)))
+    rank = F.row_number().over(Window.partitionBy("pool", "planned_loc").orderBy(F.xxhash64("sku"), "sku"))
+    few = eligible.withColumn("rank", rank).where(F.col("rank") <= _EXCHANGED_CASES).collect()
+
+    entering, leaving = [], []
+    for name, gap in free.items():
+        own = sorted((case for case in few if case.pool == name), key=lambda case: case.sku)
+        ins = _subset_areas([case for case in own if not case.planned_loc])
+        options = []
+        for area_out, skus_out in _subset_areas([case for case in own if case.planned_loc]):
+            area_in, skus_in = ins[max(0, bisect_right(ins, round(gap + area_out, 6), key=lambda pair: pair[0]) - 1)]
+            options.append((round(area_out - area_in, 6), len(skus_in + skus_out), skus_in, skus_out))
+        *_, skus_in, skus_out = min(options)
+        entering, leaving = [*entering, *skus_in], [*leaving, *skus_out]
+    sku = F.col("sku")
+    return plan.withColumn("planned_loc", F.when(sku.isin(entering), target).when(~sku.isin(leaving), plan.planned_loc))
+
+
+def _subset_areas(few: Sequence[Row]) -> list[tuple[float, tuple[str, ...]]]:
+    """Every total area that some of the cases make, in ascending order, each with one set of SKUs that does."""
+    totals: dict[float, tuple[str, ...]] = {0.0: ()}
+    for case in few:
+        totals = {round(area + case.area_sqm, 9): (*skus, case.sku) for area, skus in totals.items()} | totals
+    return sorted(totals.items())

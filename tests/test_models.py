@@ -9,11 +9,13 @@ from statistics import fmean, median
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Row
 
 from quaybook.models.anomalies import route_anomaly_scores
 from quaybook.models.delivery import delivery_time_model, late_delivery_risk, predict_days, predict_risk
 from quaybook.models.forecast import area_cost_forecast
-from quaybook.models.placement import plan_placement, storage_cost_plan
+from quaybook.models.placement import plan_placement, storage_cost_plan, summarise_plan
+from quaybook.network import Location, Network
 from quaybook.sources.tables import Tables
 from tests.support import datasets
 from tests.support.compare import assert_rows, rows_of, sql_result
@@ -128,6 +130,49 @@ def test_planted_journeys_rank_first_with_their_reason(spark, tmp_path):
     )
 
 
+def test_an_odd_journey_stands_out_in_a_category_of_its_own(spark, tmp_path):
+    usual = {"eta": CUTOFF, "depot_yard": CUTOFF, "site_dune": CUTOFF + timedelta(10)}
+    odd = {"eta": CUTOFF, "hazmat_store": CUTOFF + timedelta(90)}
+    register = [
+        *[{"case_no": f"S{number}", "category": "steel", **usual} for number in range(100)],
+        {"case_no": "ODD-STEEL", "category": "steel", **usual, "site_dune": CUTOFF + timedelta(200)},
+        {"case_no": "ODD-ALONE", "category": "glass", **odd},
+        {"case_no": "USUAL-ALONE", "category": "timber", **usual},
+    ]
+    scores = route_anomaly_scores(spark, datasets.write(tmp_path / "many", case_register=register))
+    assert_rows(scores.where("score > 1").select("rank_no", "sku"), [(1, "ODD-ALONE"), (2, "ODD-STEEL")])
+    alone = route_anomaly_scores(spark, datasets.write(tmp_path / "one", case_register=register[:1]))
+    assert_rows(alone.select("score", "main_reason"), [(0.0, None)])
+
+
+def test_many_small_classes_are_each_planned_as_cheaply_as_possible(spark):
+    random = Random(8)
+    classes = [((200.0, 0.0), [120.0, 120.0, 60.0, 60.0, 20.0])] + [
+        ((random.uniform(20, 150), random.uniform(20, 300)), [random.randrange(50, 600) / 10 for _ in range(9)])
+        for _ in range(15)
+    ]
+    listed = Row(*"loc kind loc_pos priority capacity_sqm area_rate billing_rate surcharge storage_class".split())
+    network = Network(
+        Location.from_row(listed(f"{name}/{rank}", "warehouse", name, 1, capacity, 10 + 5.0 * rank, None, 1, str(name)))
+        for name, (capacities, _) in enumerate(classes)
+        for rank, capacity in enumerate(capacities)
+    )
+    stored = [
+        (f"{name}-{number}", area, f"{name}/{random.randrange(2)}")
+        for name, (_, areas) in enumerate(classes)
+        for number, area in enumerate(areas)
+    ]
+    plan = plan_placement(spark.createDataFrame(stored, "sku string, area_sqm double, current_loc string"), network)
+    summary = {int(row.storage_class): row for row in summarise_plan(plan, network).collect()}
+    for name, ((cheap_room, dear_room), areas) in enumerate(classes):
+        sums = map(sum, product(*[(0, area) for area in areas]))
+        in_cheap = max(total for total in sums if total <= cheap_room)
+        assert summary[name].planned_charge == pytest.approx(15 * sum(areas) - 5 * in_cheap)
+        assert summary[name].gap_to_bound == pytest.approx(5 * (cheap_room - in_cheap), abs=1e-5)
+        assert sum(areas) - in_cheap - summary[name].overflow_sqm <= dear_room + 1e-6
+    assert_rows(plan.where("storage_class = '0' AND action = 'NO_ROOM'").select("area_sqm"), [(120.0,), (60.0,)])
+
+
 def test_every_awkward_journey_gets_one_score(crowded, awkward_dir):
     visited = sql_result(awkward_dir, "master_cases").join(sql_result(awkward_dir, "case_visits"), "row_id")
     scores = route_anomaly_scores(crowded, awkward_dir).where("score BETWEEN 0 AND 1000")
@@ -161,5 +206,9 @@ def test_the_placement_keeps_capacities_and_classes(spark, awkward_dir):
             assert warehouses[row.planned_loc].storage_class == row.storage_class
             free[row.planned_loc] -= row.area_sqm
     assert min(free.values()) > -1e-6
+    for row in plan:
+        rate = warehouses[row.planned_loc].area_rate if row.planned_loc else float("inf")
+        cheaper = [w for w in warehouses.values() if w.storage_class == row.storage_class and w.area_rate < rate]
+        assert all(free[warehouse.name] < row.area_sqm for warehouse in cheaper)
     assert len({row.sku for row in plan}) == len(plan)
     assert {row.action for row in plan} == {"STAY", "MOVE", "NO_ROOM"}

@@ -24,7 +24,7 @@ from quaybook.sources.tables import EmptyInputError
 
 EXIT_OK, EXIT_CHECK_FAILED, EXIT_ERROR = range(3)
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads, Sequence: json.loads}
 _USER_ERRORS = (SettingsError, FileNotFoundError, FileExistsError, EmptyInputError, StageFailedError, AnalysisException)
 
 
@@ -85,6 +85,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     else:
-        reading = {"type": _PARSERS.get(kind, kind), "metavar": "JSON" if kind is Mapping else kind.__name__.upper()}
+        parse = _PARSERS.get(kind, kind)
+        reading = {"type": parse, "metavar": "JSON" if parse is json.loads else kind.__name__.upper()}
     flag = "--" + parameter.name.replace("_", "-")
     parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)

@@ -1,10 +1,9 @@
 """Verdicts and reports on data quality."""
 
 import logging
-from collections.abc import Iterable
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import FAIL, PASS
@@ -44,7 +43,7 @@ def master_quality_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     master = materialize(routed_cases_of(tables))
     unusual = output.write("outliers", outliers.measure_outliers(master))
     report = output.write("quality_report", quality.master_profile(tables.register, master, unusual))
-    output.write_text("quality_report.txt", _as_text(report.collect()))
+    output.write_text("quality_report.txt", _as_text(report))
     provide_views(
         quality_metrics=report.where(F.col("section").isin("totals", "nulls")),
         vendor_stats=reports.vendor_stats(master),
@@ -55,6 +54,8 @@ def master_quality_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     return report
 
 
+_MAX_TEXT_ROWS = 1000
+
 _SECTION_TITLES = {
     "totals": "Rows",
     "nulls": "Master rows with a gap",
@@ -65,10 +66,14 @@ _SECTION_TITLES = {
 }
 
 
-def _as_text(report: Iterable[Row]) -> str:
-    sections = list(_SECTION_TITLES)
-    ordered = sorted(report, key=lambda row: (sections.index(row.section), -row.n, row.item))
+def _as_text(report: DataFrame) -> str:
+    """Only the vendors can be many, so the text names the largest and says how many more the table holds."""
+    sections, is_vendor = list(_SECTION_TITLES), F.col("section") == "vendor"
+    shown = report.orderBy(is_vendor, F.desc("n"), "item").take(_MAX_TEXT_ROWS)
+    ordered = sorted(shown, key=lambda row: (sections.index(row.section), -row.n, row.item))
     lines = ["MASTER QUALITY REPORT"]
     for section, rows in groupby(ordered, key=lambda row: row.section):
         lines += ["", _SECTION_TITLES[section], *(f"  {row.item:<32}{row.n:>16,}" for row in rows)]
+    if len(shown) == _MAX_TEXT_ROWS:
+        lines += ["", f"The table quality_report has {report.count() - len(shown):,} more vendors."]
     return "\n".join(lines) + "\n"

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from quaybook.functions.codes import is_bare_digits
 from quaybook.network import Network
 from quaybook.operators import exceptions
-from quaybook.operators.invoices import alternatives, results
+from quaybook.operators.invoices import alternatives, results, screening
 from quaybook.operators.invoices.pools import Pools
-from quaybook.plans.shared import INVOICE_TABLES, pools_of, verdicts_of
+from quaybook.operators.reshape import stack
+from quaybook.plans.shared import INVOICE_TABLES, bridged_exceptions_of, pools_of
 from quaybook.session import concurrently
-from quaybook.settings import DEFAULT_TOLERANCE, Settings
+from quaybook.settings import DEFAULT_SETTINGS, DEFAULT_TOLERANCE, Settings
 from quaybook.sources.output import Output
-from quaybook.sources.scratch import materialize
+from quaybook.sources.scratch import materialize, materialize_measuring
 from quaybook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,44 @@ log = logging.getLogger(__name__)
 WORST_EXCEPTIONS = 10
 
 
+def invoice_input_screening(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_weight: float = DEFAULT_SETTINGS.min_weight,
+    min_volume: float = DEFAULT_SETTINGS.min_volume,
+) -> DataFrame:
+    """Set aside the invoice and packing lines that are incomplete, too small or repeated, and return their reasons.
+
+    Publishes the accepted lines and the vendor codes under their tables' names, so that `out_dir` is a data
+    folder for `invoice_validation`; the other lines as `quarantined_invoice_lines` and
+    `quarantined_packing_lines`; and the lines read, accepted and quarantined in `screening.json`.
+    """
+    settings = Settings(min_weight=min_weight, min_volume=min_volume)
+    tables = Tables(spark, data_dir)
+    screens = {"invoice_lines": screening.screen_invoice_lines, "packing_lines": screening.screen_packing_lines}
+    tables.require(*screens)
+    output = Output(spark, out_dir, "invoice-screening")
+    output.require_apart_from(data_dir)
+
+    def screen(name: str) -> tuple[dict, DataFrame]:
+        screened, read = materialize_measuring(screens[name](tables.read(name), settings), F.count("*"))
+        accepted = output.write(f"{name}.parquet", screening.accepted(screened)).count()
+        held = output.write(f"quarantined_{name}", screening.quarantined(screened))
+        source = [F.lit(name).alias("source_table"), held[0].alias("source_id"), "shipment_code"]
+        figures = {"read": read, "accepted": accepted, "quarantined": read - accepted}
+        return figures, held.select(*source, *screening.FINDINGS)
+
+    figures, findings = zip(*concurrently(spark, *[partial(screen, name) for name in screens]), strict=True)
+    if not tables.missing("vendor_codes"):
+        output.write("vendor_codes.parquet", tables.read("vendor_codes"))
+    report = dict(zip(screens, figures, strict=True))
+    output.write_json("screening.json", report)
+    log.info("screened lines: %s", report)
+    return stack(*findings)
+
+
 def invoice_validation(
     spark: SparkSession,
     data_dir: str,
@@ -31,13 +71,17 @@ def invoice_validation(
     paths: Mapping[str, str] | None = None,
     tolerance: float = DEFAULT_TOLERANCE,
     same_month_only: bool = False,
+    exact_items: int = DEFAULT_SETTINGS.exact_items,
+    max_sweeps: int = DEFAULT_SETTINGS.max_sweeps,
 ) -> DataFrame:
     """Check that packed packages add up to what each invoice code bills, and return the verdicts.
 
     Publishes them as `invoice_validation`, with `picked_units`, `exceptions`, `worst_exceptions`,
-    `line_results` and `method_kpis`. `paths` names input tables that lie outside the data folder.
+    `line_results` and `method_kpis`. Only in a pool of up to `exact_items` packages is every set tried; the
+    codes that fail in a larger one are listed in `unproven_failures`, which also says where `max_sweeps` cut
+    the search off. `paths` names input tables that lie outside the data folder.
     """
-    settings = Settings(tolerance=tolerance, same_month_only=same_month_only)
+    settings = Settings(tolerance, same_month_only=same_month_only, exact_items=exact_items, max_sweeps=max_sweeps)
     tables = Tables(spark, data_dir, paths)
     tables.require(*INVOICE_TABLES)
     # Locations only serve to name the storage class of a picked package.
@@ -56,31 +100,50 @@ def invoice_validation(
         lambda: output.write("picked_units", results.picked_units(verdicts, pools, network)),
         lambda: output.write("line_results", results.line_results(pools.invoice_lines, verdicts)),
         lambda: output.write("method_kpis", results.method_kpis(verdicts)),
+        lambda: output.write("unproven_failures", results.unproven_failures(verdicts)),
         write_exceptions,
     )
     return published
 
 
-def invoice_alternatives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def invoice_alternatives(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    proposal_units: int = DEFAULT_SETTINGS.proposal_units,
+    whole_pool: bool = False,
+) -> DataFrame:
     """Propose the three closest sets of packages for each failed invoice code.
 
-    Publishes them as `alternatives`, and as one JSON text per code in `alternatives_json`.
+    All sets of a pool's first `proposal_units` packages are tried. With `whole_pool`, swap searches over all
+    its packages compete with those. Publishes the sets as `alternatives`, as one JSON text per code in
+    `alternatives_json`, and in `search_coverage` how much of each pool was searched and why a code has no set.
     """
+    settings = Settings(proposal_units=proposal_units)
     pools = pools_of(Tables(spark, data_dir))
     output = Output(spark, out_dir, "invoice-alternatives")
-    choices = output.write("alternatives", alternatives.closest_combinations(results.validate(pools), pools))
-    output.write("alternatives_json", alternatives.as_json(choices))
+    failed = materialize(results.failed(results.validate(pools)))
+    propose = alternatives.closest_in_whole_pools if whole_pool else alternatives.closest_combinations
+    choices = output.write("alternatives", propose(failed, pools, settings))
+    coverage = alternatives.search_coverage(failed, choices, None if whole_pool else proposal_units)
+    written = output.write_all({"alternatives_json": alternatives.as_json(choices), "search_coverage": coverage})
+    if cut := written["search_coverage"].where(F.col("units_searched") < F.col("pool_units")).count():
+        log.warning("%d pools were searched up to package %d only; whole_pool searches on", cut, proposal_units)
     return choices
 
 
-def exception_bridge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def exception_bridge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, verdicts_dir: str | None = None
+) -> DataFrame:
     """Trace each failed invoice code to the SKUs of its shipment, and return those pairs.
 
     Publishes them as `exceptions_by_code`, with `mapping_summary`, `most_affected_skus`,
-    `exceptions_per_method` and `exception_overview`.
+    `exceptions_per_method` and `exception_overview`. `verdicts_dir` names a published `invoice_validation`
+    table, to be used instead of matching the invoices again.
     """
-    tables = Tables(spark, data_dir)
-    return publish_exceptions(verdicts_of(tables), tables, Output(spark, out_dir, "exceptions"))
+    bridged = bridged_exceptions_of(Tables(spark, data_dir), verdicts_dir)
+    return publish_exceptions(bridged, Output(spark, out_dir, "exceptions"))
 
 
 def exception_bridge_short_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,9 +158,9 @@ def exception_bridge_short_codes(spark: SparkSession, data_dir: str, out_dir: st
     return Output(spark, out_dir, "exceptions").write("exceptions_by_short_code", bridged)
 
 
-def publish_exceptions(verdicts: DataFrame, tables: Tables, output: Output) -> DataFrame:
-    """The work of `exception_bridge`, for a job that has the verdicts already."""
-    bridged = output.write("exceptions_by_code", exceptions.bridge(verdicts, tables.read("case_register")))
+def publish_exceptions(bridged: DataFrame, output: Output) -> DataFrame:
+    """Write the rows of `exceptions.bridge` and the reports on them, and return the rows as stored."""
+    bridged = output.write("exceptions_by_code", bridged)
     report = output.write_all(
         {
             "mapping_summary": exceptions.mapping_summary(bridged),

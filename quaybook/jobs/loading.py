@@ -81,8 +81,10 @@ def vendor_sheet_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
         partial(output.write, "vendor_cases", typed, [VENDOR_FOLDER]),
         partial(output.write, "missing_locations", sheets.missing_locations(sheet_rows, tables.network)),
     )
-    for file in missing.where(F.size("missing_locations") > 0).orderBy("file_name").take(_FILES_IN_LOG):
+    incomplete = missing.where(F.size("missing_locations") > 0)
+    for file in incomplete.orderBy("file_name").take(_FILES_IN_LOG):
         log.info("%s has no column for %s", file.file_name, ", ".join(file.missing_locations))
+    log.info("%d files in all lack location columns; missing_locations lists every one", incomplete.count())
     return loaded.drop(VENDOR_FOLDER)
 
 

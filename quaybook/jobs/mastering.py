@@ -3,15 +3,18 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quaybook.network import Network
 from quaybook.operators import dashboard, master, quality, reports, revisions
-from quaybook.plans.shared import INVOICE_TABLES, cases_of, routed_cases_of, spans_of, verdicts_of
+from quaybook.operators.reshape import stack
+from quaybook.plans.shared import INVOICE_TABLES, cases_of, master_of, routed_cases_of, spans_of, verdicts_of
 from quaybook.session import concurrently
 from quaybook.settings import DEFAULT_SETTINGS, MAX_BACKUPS, Settings
 from quaybook.sources.output import Output, provide_views
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
-from quaybook.sources.versioned import VersionedTable
+from quaybook.sources.versioned import VersionedTable, read_published
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +65,32 @@ def master_upsert(
         current = stored.read()
     else:
         current = stored.write(cases_of(tables).select("sku", *revisions.TRACKED_FIELDS))
-    latest = revisions.latest_states(revisions.revised_states(tables.read("case_revisions")))
-    return stored.write(revisions.upsert(current, latest))
+    return stored.write(_with_revisions(current, tables))
+
+
+def stored_master_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, master_dir: str | None = None
+) -> DataFrame:
+    """Serve the dashboard and the standing reports from a stored master, and return its figures per version.
+
+    The master is stored in the `VersionedTable` `full_master` ('published'), and the revisions are merged into
+    it there ('revised'). With `master_dir`, that master is reported on as it is ('stored'), and of the data
+    folder only `dim_location` is read. Publishes `master_figures`, and each report on the last version under
+    the name of its query.
+    """
+    tables = Tables(spark, data_dir)
+    output = Output(spark, out_dir, "master-report")
+    if master_dir:
+        versions = {"stored": read_published(spark, master_dir)}
+    else:
+        tables.require("case_register", "case_revisions", "dim_location", "stock_rows", *INVOICE_TABLES)
+        stored = VersionedTable(spark, output.path("full_master"))
+        published = stored.write(master_of(tables))
+        revised = stored.write(_with_revisions(published, tables).select(*published.columns))
+        versions = {"published": published, "revised": revised}
+    figures = [dashboard.master_figures(versions[name]).select(F.lit(name).alias("version"), "*") for name in versions]
+    served = _reports_on(list(versions.values())[-1], tables.network)
+    return output.write_all({"master_figures": stack(*figures), **served})["master_figures"]
 
 
 def require_master_inputs(tables: Tables) -> None:
@@ -79,3 +106,21 @@ def optional_verdicts(tables: Tables, settings: Settings = DEFAULT_SETTINGS) ->
         return None
     needed = ["invoice_code", "first_line_id", "method", "match_status", "err_gw", "err_cbm"]
     return materialize(verdicts_of(tables, settings).select(*needed))
+
+
+def _with_revisions(stored: DataFrame, tables: Tables) -> DataFrame:
+    return revisions.upsert(stored, revisions.latest_states(revisions.revised_states(tables.read("case_revisions"))))
+
+
+def _reports_on(stored: DataFrame, network: Network) -> dict[str, DataFrame]:
+    return {
+        "dashboard_kpis": dashboard.headline_kpis(stored),
+        "three_way_verdicts": dashboard.worst_first(dashboard.three_way_verdicts(stored)),
+        "stock_heatmap": dashboard.stock_heatmap(stored),
+        "top_invoice_failures": dashboard.top_invoice_failures(stored),
+        "sku_invoice_errors": dashboard.invoice_errors(stored),
+        "vendor_flow_mix": reports.vendor_flow_mix(stored),
+        "location_stats": reports.location_stats(stored, network),
+        "weight_volume_bands": reports.weight_volume_bands(stored),
+        "heaviest_cases": reports.heaviest_cases(stored),
+    }

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from quaybook.jobs.invoicing import publish_exceptions
 from quaybook.jobs.mastering import optional_verdicts, require_master_inputs
-from quaybook.operators import dashboard, master, reports, revisions, stock
+from quaybook.operators import dashboard, exceptions, master, reports, revisions, stock
 from quaybook.operators.reshape import side_by_side
-from quaybook.plans.shared import INVOICE_TABLES, routed_cases_of, spans_of
+from quaybook.plans.shared import INVOICE_TABLES, routed_cases_of
 from quaybook.session import concurrently
 from quaybook.settings import Settings
 from quaybook.sources.output import Output, provide_views
@@ -50,18 +50,22 @@ def three_source_reconciliation(
         return None
 
     output = Output(spark, out_dir, "reconciliation")
-    verdicts, spans, source_sizes, frequent_codes = concurrently(
+    verdicts, places, cases, frequent_codes = concurrently(
         spark,
         lambda: optional_verdicts(tables, settings),
-        lambda: materialize(spans_of(tables)),
-        lambda: materialize(_source_sizes(tables)),
+        lambda: materialize(stock.per_place(stock.sightings(tables.read("stock_rows"))).drop("days")),
+        lambda: materialize(routed_cases_of(tables)),
         lambda: master.hot_codes(tables.register),
     )
-    rows = master.build(routed_cases_of(tables), spans, verdicts, frequent_codes)
-    invoice_codes = (spark.range(0) if verdicts is None else verdicts).agg(F.count("*").alias("invoice_codes"))
-    steps = [lambda: _publish_master(rows, [source_sizes, invoice_codes], output, settings)]
+    rows = master.build(cases, stock.sku_spans(places), verdicts, frequent_codes)
+    sizes = [
+        tables.read("case_register").agg(F.count("*").alias("register_rows")),
+        places.agg(F.count_distinct("case_no").alias("stock_cases")),
+        (spark.range(0) if verdicts is None else verdicts).agg(F.count("*").alias("invoice_codes")),
+    ]
+    steps = [lambda: _publish_master(rows, sizes, output, settings)]
     if verdicts is not None and not skip_exceptions:
-        steps.append(lambda: publish_exceptions(verdicts, tables, output))
+        steps.append(lambda: publish_exceptions(exceptions.bridge(verdicts, cases, frequent_codes), output))
     figures, *_ = concurrently(spark, *steps)
 
     inputs = ["case_register", "stock_rows", *(INVOICE_TABLES if verdicts is not None else ())]
@@ -76,13 +80,6 @@ def three_source_reconciliation(
     return figures
 
 
-def _source_sizes(tables: Tables) -> DataFrame:
-    return side_by_side(
-        tables.read("case_register").agg(F.count("*").alias("register_rows")),
-        stock.case_numbers(tables.read("stock_rows")).agg(F.count("*").alias("stock_cases")),
-    )
-
-
 def _publish_master(rows: DataFrame, sizes: Sequence[DataFrame], output: Output, settings: Settings) -> DataFrame:
     """Write the master and the tables derived from it, and return its figures beside the sources' sizes."""
     stored = VersionedTable(output.spark, output.path("reconciled_master"), settings.backups)

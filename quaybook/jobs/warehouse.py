@@ -61,11 +61,16 @@ def warehouse_report(
     def write_checks() -> dict[str, DataFrame]:
         return output.write_all({"kpis": inventory.overall_consistency(register, network, routes)})
 
+    def write_sample() -> dict[str, DataFrame]:
+        # Knowing the sample's last id lets the scan pass over nearly all of the long descriptions.
+        (last_id,) = register.select("row_id").orderBy("row_id").limit(SAMPLE_ROWS).agg(F.max("row_id")).first()
+        first_rows = processed.where(F.col("row_id") <= last_id).orderBy("row_id").limit(SAMPLE_ROWS)
+        return {"case_sample": output.write("case_sample", first_rows)}
+
     def write_cases() -> dict[str, DataFrame]:
-        sample = output.write("case_sample", processed.orderBy("row_id").limit(SAMPLE_ROWS))
-        return {"case_sample": sample, "cases_csv": write_case_dumps(processed, output)}
+        return {"cases_csv": write_case_dumps(processed, output)}
 
-    parts = concurrently(spark, write_cases, write_movement_sheets, write_area_sheets, write_checks)
+    parts = concurrently(spark, write_cases, write_sample, write_movement_sheets, write_area_sheets, write_checks)
     sheets = {name: rows for part in parts for name, rows in part.items()}
     output.write_json("report.json", {"months": [first_month, last_month], "rows": _read_back(sheets, period)})
     return sheets["warehouse_monthly"]

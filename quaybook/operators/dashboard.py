@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quaybook.functions.dates import month_start
 from quaybook.functions.numbers import FAIL, PASS, percent, round_measure, sum_or_zero, total_error
 from quaybook.operators import cases
-from quaybook.operators.reports import case_counts, with_share
+from quaybook.operators.reports import case_counts, is_complete, with_share
 from quaybook.operators.scale.ordering import number_rows, top_rows
+from quaybook.settings import SettingsError
 
 DEFAULT_TOLERANCE_PCT = 10.0
 
@@ -86,13 +87,22 @@ def verdict_counts(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def invoice_failures(master: DataFrame) -> DataFrame:
-    """The SKUs that no invoice has been found right for, with their `total_error`."""
-    return master.where(~F.col("match_status").eqNullSafe(PASS)).select(
+def invoice_errors(master: DataFrame, status: str = "all") -> DataFrame:
+    """The SKUs' invoice errors and their `total_error`: for 'all', those that 'pass', or the others ('fail')."""
+    passes = F.col("match_status").eqNullSafe(PASS)
+    filters = {"all": F.lit(True), "pass": passes, "fail": ~passes}
+    if status not in filters:
+        raise SettingsError(f"status must be one of {', '.join(filters)}")
+    return master.where(filters[status]).select(
         "sku", "match_status", "err_gw", "err_cbm", "gw", "cbm", total_error().alias("total_error")
     )
 
 
+def invoice_failures(master: DataFrame) -> DataFrame:
+    """The SKUs that no invoice has been found right for, with their `total_error`."""
+    return invoice_errors(master, "fail")
+
+
 def top_invoice_failures(master: DataFrame, count: int = 20) -> DataFrame:
     """The rows of `invoice_failures` with the largest errors."""
     failures = invoice_failures(master)
@@ -104,12 +114,40 @@ def location_seen_counts(master: DataFrame) -> DataFrame:
     return case_counts(master, "final_location", "first_seen", "last_seen")
 
 
-def stock_heatmap(master: DataFrame) -> DataFrame:
+def master_figures(master: DataFrame) -> DataFrame:
+    """One row: the heat map's totals and extent, and weight and volume over the cases that have both."""
+    gw, cbm = (F.when(is_complete(), F.col(name)) for name in ("gw", "cbm"))
+    cells = master.groupBy(*_heatmap_cell()).agg(
+        F.count("*").alias("cases"),
+        F.count_if(F.col("match_status") == FAIL).alias("failed_cases"),
+        F.sum("stock_qty").alias("total_stock"),
+        F.sum("sqm").alias("total_sqm"),
+        F.count("first_seen").alias("seen"),
+        F.count(gw).alias("complete"),
+        F.sum(gw).alias("gw"),
+        F.sum(cbm).alias("cbm"),
+        F.min(gw).alias("min_gw"),
+        F.max(gw).alias("max_gw"),
+    )
+    return cells.agg(
+        *[sum_or_zero(name).alias(name) for name in ("cases", "failed_cases", "total_stock", "total_sqm")],
+        F.count_distinct("loc").alias("locations"),
+        F.count_distinct("month_start").alias("months"),
+        F.count("*").alias("cells"),
+        F.count_if(F.col("seen") > 0).alias("seen_cells"),
+        sum_or_zero("complete").alias("complete_cases"),
+        (F.sum("gw") / 1000).alias("tons"),
+        F.sum("cbm").alias("total_cbm"),
+        *[F.try_divide(F.sum(name), F.sum("complete")).alias(f"avg_{name}") for name in ("gw", "cbm")],
+        F.min("min_gw").alias("min_gw"),
+        F.max("max_gw").alias("max_gw"),
+    )
+
+
+def stock_heatmap(master: DataFrame, seen_only: bool = False) -> DataFrame:
     """Stock and floor area per location and month first seen, with each location's summary."""
-    cells = master.groupBy(
-        F.col("final_location").alias("loc"),
-        F.coalesce(month_start("first_seen"), F.lit(UNSEEN_MONTH)).alias("month_start"),
-    ).agg(
+    shown = master.where(F.col("first_seen").isNotNull()) if seen_only else master
+    cells = shown.groupBy(*_heatmap_cell()).agg(
         F.count("*").alias("sku_count"),
         sum_or_zero("stock_qty").alias("stock"),
         sum_or_zero("sqm").alias("sqm"),
@@ -125,3 +163,8 @@ def stock_heatmap(master: DataFrame) -> DataFrame:
         F.avg("sqm").over(location).alias("avg_sqm"),
         F.when(F.col("stock") > 0, F.try_divide("stock", "peak")).otherwise(0.0).alias("intensity"),
     )
+
+
+def _heatmap_cell() -> list[Column]:
+    month = F.coalesce(month_start("first_seen"), F.lit(UNSEEN_MONTH))
+    return [F.col("final_location").alias("loc"), month.alias("month_start")]

@@ -1,17 +1,20 @@
 """Failed invoice codes, traced back to the cases that they concern."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.codes import quoted_short_codes, short_code_of
-from quaybook.functions.numbers import or_zero, sum_or_zero
+from quaybook.functions.numbers import or_zero, percent, round_measure, sum_or_zero
 from quaybook.functions.text import normalise_code, sku_of
 from quaybook.operators import master
 from quaybook.operators.invoices.results import failed
 from quaybook.operators.reports import with_share
-from quaybook.operators.reshape import stack
+from quaybook.operators.reshape import explode_records, record, stack
 from quaybook.operators.scale.hot_keys import find_hot_keys, salted_join
 from quaybook.operators.scale.ordering import top_rows
+from quaybook.settings import SettingsError
 from quaybook.sources.scratch import materialize
 
 MAPPED = "Mapped"
@@ -22,10 +25,19 @@ SEVERITY_LIMITS = {"gw": (10, 100), "cbm": (0.1, 1)}
 
 ERROR_SUMS = ("abs_err_gw", "abs_err_cbm")
 
+# Error bands, and the percentages of the billed value up to which all but the last reach.
+ERROR_BANDS = ("LOW", "MEDIUM", "HIGH", "VERY_HIGH", "OVER_LIMIT")
+ERROR_BAND_LIMITS = (5, 10, 20, 50)
+
+
+def bridge(verdicts: DataFrame, cases: DataFrame, frequent_codes: list) -> DataFrame:
+    """Each failed code with every SKU of the same shipment code; a code without any appears once.
 
-def bridge(verdicts: DataFrame, register: DataFrame) -> DataFrame:
-    """Each failed code with every SKU of the same shipment code; a code without any appears once."""
-    attributed = _attribute(verdicts, register)
+    Args:
+        cases: the master's cases.
+        frequent_codes: as from `master.hot_codes`.
+    """
+    attributed = _attribute(verdicts, cases.select("sku", "code_norm"), frequent_codes)
     status = F.when(F.col("sku").isNull(), UNMAPPED).otherwise(MAPPED).alias("mapping_status")
     return attributed.select("invoice_code", "sku", "code_norm", status, "method", "err_gw", "err_cbm")
 
@@ -68,6 +80,36 @@ def per_sku(verdicts: DataFrame, register: DataFrame) -> DataFrame:
     return affected.select(*cases.columns, *per_code.columns[1:])
 
 
+def error_bands(verdicts: DataFrame, cases: DataFrame, limits: Sequence[float] = ERROR_BAND_LIMITS) -> DataFrame:
+    """Failed codes, their errors and their SKU exceptions, per measure and band of percentage error.
+
+    SKUs are counted per shipment code before the join, so that codes are never paired with them.
+    """
+    if len(limits) != len(ERROR_BANDS) - 1 or list(limits) != sorted(limits):
+        raise SettingsError(f"the error bands need {len(ERROR_BANDS) - 1} ascending limits")
+
+    def graded(measure: str) -> Column:
+        error = F.abs(f"err_{measure}")
+        share = round_measure(percent(error, F.abs(f"billed_{measure}")))
+        within = [F.when(share <= limit, name) for limit, name in zip(limits, ERROR_BANDS, strict=False)]
+        band = F.coalesce(F.when(share.isNull(), "UNRATED"), *within, F.lit(ERROR_BANDS[-1]))
+        return record(measure=F.lit(measure), band=band, error=error)
+
+    skus = cases.groupBy("code_norm").agg(F.count("*").alias("skus"))
+    codes = failed(verdicts).withColumn("code_norm", normalise_code("invoice_code")).join(skus, "code_norm", "left")
+    is_heavy = F.abs("err_gw") > SEVERITY_LIMITS["gw"][0]
+    return (
+        explode_records(codes, ["skus", "err_gw"], [graded("gw"), graded("cbm")])
+        .groupBy("measure", "band")
+        .agg(
+            F.count("*").alias("codes"),
+            round_measure(sum_or_zero("error")).alias("error_sum"),
+            sum_or_zero("skus").alias("sku_exceptions"),
+            sum_or_zero(F.when(is_heavy, F.col("skus"))).alias("high_gw_exceptions"),
+        )
+    )
+
+
 def mean_errors(affected: DataFrame) -> DataFrame:
     """One row on the rows of `per_sku`: the number of exceptions and their mean absolute errors."""
     return affected.agg(*_count_and_means())
@@ -115,15 +157,13 @@ def _failed_codes(verdicts: DataFrame) -> DataFrame:
     return failed(verdicts).select("invoice_code", code_norm, "method", "err_gw", "err_cbm")
 
 
-def _attribute(verdicts: DataFrame, register: DataFrame) -> DataFrame:
+def _attribute(verdicts: DataFrame, cases: DataFrame, frequent: list) -> DataFrame:
     """The failed codes, left-joined to the SKUs of their shipment code.
 
     The optional side of an outer join cannot be split. So the cases of frequent codes go through a
     salted inner join, and only their distinct codes are asked whether there was a match.
     """
     codes = _failed_codes(verdicts)
-    cases = master.master_cases(register).select("sku", "code_norm")
-    frequent = master.hot_codes(register)
     if not frequent:
         return codes.join(cases, "code_norm", "left")
     codes, cases = materialize(codes), materialize(cases)

@@ -1,22 +1,24 @@
 """Proposals for failed invoice codes: the sets of packages that come closest to what was billed."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaybook.functions.numbers import round_measure
+from quaybook.functions.numbers import or_zero, round_measure, total_error
 from quaybook.operators.invoices import subsets
 from quaybook.operators.invoices.pools import Pools
-from quaybook.operators.invoices.results import failed
+from quaybook.operators.invoices.results import failed, picks
+from quaybook.operators.invoices.search import attempt, search
+from quaybook.operators.reshape import stack
 from quaybook.session import shuffle_partitions
+from quaybook.settings import DEFAULT_SETTINGS, Settings
 
-# A proposal is a hint for a clerk: a few sets out of the packages at the head of the packing list,
-# of nearly the billed count. The verdict itself always rests on the whole pool.
+# A proposal is a hint for a clerk: a few sets of nearly the billed count.
 CHOICES = 3
-LEADING_UNITS = 22
 COUNT_SLACK = 2
 
 _CHOICE_TYPES = {
@@ -29,15 +31,14 @@ _CHOICE_TYPES = {
 }
 
 
-def closest_combinations(verdicts: DataFrame, pools: Pools) -> DataFrame:
-    """Up to `CHOICES` rows per failed code, the best first, out of all sets of its leading units."""
-    most_units = F.least("pool_units", F.lit(LEADING_UNITS))
-    in_reach = F.col("billed_pkgs").between(1 - COUNT_SLACK, most_units + COUNT_SLACK)
-    members = pools.members(failed(verdicts).where(in_reach), pools.leading_lines(LEADING_UNITS))
+def closest_combinations(verdicts: DataFrame, pools: Pools, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Up to `CHOICES` rows per failed code, the best first, out of all sets of its `proposal_units` first units."""
+    leading = settings.proposal_units
+    members = pools.members(failed(verdicts).where(_in_reach(F.least("pool_units", F.lit(leading)))), leading)
     rank = F.row_number().over(Window.partitionBy("invoice_code").orderBy("packing_id"))
     gathered = (
         members.withColumn("rank", rank)
-        .where(F.col("rank") <= LEADING_UNITS)
+        .where(F.col("rank") <= leading)
         .groupBy("invoice_code", "billed_pkgs", "billed_gw", "billed_cbm")
         .agg(F.sort_array(F.collect_list(F.struct("packing_id", "pkg", "gw", "cbm"))).alias("lines"))
         .select("*", "lines.pkg", "lines.gw", "lines.cbm")
@@ -46,8 +47,8 @@ def closest_combinations(verdicts: DataFrame, pools: Pools) -> DataFrame:
     )
 
     def choices_for(pool) -> Iterator[tuple]:
-        counts = np.minimum(pool.pkg, LEADING_UNITS)
-        gw, cbm = (np.repeat(measure / pool.pkg, counts)[:LEADING_UNITS] for measure in (pool.gw, pool.cbm))
+        counts = np.minimum(pool.pkg, leading)
+        gw, cbm = (np.repeat(measure / pool.pkg, counts)[:leading] for measure in (pool.gw, pool.cbm))
         sizes = range(max(1, pool.billed_pkgs - COUNT_SLACK), min(len(gw), pool.billed_pkgs + COUNT_SLACK) + 1)
         for number, (chosen, error) in enumerate(subsets.closest_sets(pool, gw, cbm, sizes, CHOICES), start=1):
             yield pool.invoice_code, number, chosen + 1, gw[chosen].sum(), cbm[chosen].sum(), error
@@ -61,7 +62,53 @@ def closest_combinations(verdicts: DataFrame, pools: Pools) -> DataFrame:
     return choices.withColumns({name: round_measure(name) for name in ("picked_gw", "picked_cbm")})
 
 
+def closest_in_whole_pools(verdicts: DataFrame, pools: Pools, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Like `closest_combinations`, but no unit is out of reach. Reads `verdicts` twice.
+
+    In a pool with more than `proposal_units`, a swap search for each count near the billed one gets as close as
+    it can, and its pick competes with the sets of the leading units.
+    """
+    cut = failed(verdicts).where(F.col("pool_units") > settings.proposal_units).select(*pools.totals.columns)
+    counts = F.sequence(F.col("billed_pkgs") - COUNT_SLACK, F.col("billed_pkgs") + COUNT_SLACK)
+    closest = attempt(F.col("billed_pkgs").cast("string"), F.lit(0.0), F.lit(0.0))
+    by_swaps = replace(settings, exact_items=0)
+    outcomes = search(pools, cut.withColumn("billed_pkgs", F.explode(counts)), closest, settings=by_swaps)
+    swapped = picks(outcomes.where(F.col("picked_gw").isNotNull()), total_error().alias("total_error"))
+    sets = stack(closest_combinations(verdicts, pools, settings), swapped).dropDuplicates(["invoice_code", "picked"])
+    best_first = Window.partitionBy("invoice_code").orderBy("total_error", F.size("picked"), "picked")
+    ranked = sets.withColumn("choice_no", F.row_number().over(best_first))
+    return ranked.where(F.col("choice_no") <= CHOICES).select(*_CHOICE_TYPES)
+
+
+def search_coverage(verdicts: DataFrame, choices: DataFrame, leading: int | None) -> DataFrame:
+    """Per failed code, how much of its pool was searched for proposals, and if it has none, why.
+
+    Args:
+        leading: the units that the search was limited to, if it was.
+    """
+    searched, count = F.least("pool_units", F.lit(leading)), or_zero("count")
+    reason = (
+        F.when(F.col("pool_units") == 0, "EMPTY_POOL")
+        .when(_in_reach(F.col("pool_units")), "BEYOND_SEARCHED_UNITS")
+        .otherwise("NO_SET_OF_THAT_COUNT")
+    )
+    counted = failed(verdicts).join(choices.groupBy("invoice_code").count(), "invoice_code", "left")
+    return counted.select(
+        "invoice_code",
+        "billed_pkgs",
+        "pool_units",
+        searched.alias("units_searched"),
+        count.alias("choices"),
+        F.when(count == 0, reason).alias("no_choice_because"),
+        "hit_sweep_limit",
+    )
+
+
 def as_json(choices: DataFrame) -> DataFrame:
     """One row per code with its choices as a JSON array, for a report cell or a ticket."""
     in_order = F.sort_array(F.collect_list(F.struct(*choices.columns[1:])))
     return choices.groupBy("invoice_code").agg(F.to_json(in_order).alias("alternatives"))
+
+
+def _in_reach(units: Column) -> Column:
+    return F.col("billed_pkgs").between(1 - COUNT_SLACK, units + COUNT_SLACK)

@@ -27,13 +27,15 @@ _CHALLENGERS_PER_CHOICE = 32
 
 _CHUNKS_PER_GROUP = 10
 
-_LINE = ("first_no", "units", "gw", "cbm")
-_TRIAL = "picked array<int>, picked_gw double, picked_cbm double, choices array<double>"
-_CHALLENGER = "request string, choice int, value double, quota long, first_no long, units int, gw double, cbm double"
+_LINE = ("first_no", "packing_id", "units", "gw", "cbm")
+_CHALLENGER = (
+    "request string, choice int, value double, quota long, "
+    "first_no long, packing_id long, units int, gw double, cbm double"
+)
 
 
-def swap_search(bills: DataFrame, lines: DataFrame) -> DataFrame:
-    """The items `picked` for each `request`, and their sums `picked_gw` and `picked_cbm`.
+def swap_search(bills: DataFrame, lines: DataFrame, max_sweeps: int) -> DataFrame:
+    """Each `request` with the fields of its `subsets.Pick`.
 
     Args:
         bills: one row per request, with the fields that `subsets` asks of a bill and `item_count`.
@@ -45,7 +47,7 @@ def swap_search(bills: DataFrame, lines: DataFrame) -> DataFrame:
     open_searches = bills.join(_gathered(start, "known"), "request")
     settled = []
     while True:
-        trials = materialize(_try_known_lines(open_searches))
+        trials = materialize(_try_known_lines(open_searches, max_sweeps))
         challengers, challenged = materialize_measuring(_gathered(_challengers(chunks, trials), "new"), F.count("*"))
         settled.append(trials.join(challengers, "request", "left_anti"))
         if not challenged:
@@ -75,20 +77,16 @@ def _gathered(lines: DataFrame, name: str) -> DataFrame:
     return lines.groupBy("request").agg(F.sort_array(F.collect_set(F.struct(*_LINE))).alias(name))
 
 
-def _try_known_lines(searches: DataFrame) -> DataFrame:
+def _try_known_lines(searches: DataFrame, max_sweeps: int) -> DataFrame:
     """Add the `trial`: the pick among the known lines, and its choices as a flat array of four each."""
 
     def trial_for(pool):
-        numbers, gw, cbm = subsets.expand_lines(pool.first_no, pool.units, pool.gw, pool.cbm, pool.billed_pkgs)
         choices = []
-        chosen = subsets.swap_search(pool, gw, cbm, note=choices.append)
-        numbered = [(*choice[:3], 0 if choice.item is None else numbers[choice.item]) for choice in choices]
-        return numbers[chosen], gw[chosen].sum(), cbm[chosen].sum(), np.ravel(numbered)
+        return *subsets.pick(pool, pool, pool.first_no, False, max_sweeps, choices.append), np.ravel(choices)
 
-    @F.pandas_udf(_TRIAL)
+    @F.pandas_udf(f"{subsets.PICK_SCHEMA}, choices array<double>")
     def trial(batch: pd.DataFrame) -> pd.DataFrame:
-        trials = map(trial_for, batch.itertuples())
-        return pd.DataFrame(trials, columns=["picked", "picked_gw", "picked_cbm", "choices"])
+        return pd.DataFrame(map(trial_for, batch.itertuples()), columns=[*subsets.Pick._fields, "choices"])
 
     bill = [name for name in searches.columns if name != "known"]
     return searches.withColumn("trial", trial(F.struct(*bill, *fields_of("known", *_LINE))))

@@ -31,6 +31,9 @@ SUMMARY_COLUMNS = (
     "pkg_status",
 )
 
+# What `Pools.members` needs to know of a code. Codes with the same `pool` may stand in for each other.
+CLAIM_COLUMNS = ("pool_links", "shipment", "billing_month")
+
 _BY_SHIPMENT = "S"
 _BY_CODE = "C"
 
@@ -44,24 +47,15 @@ def code_expansion(invoice_lines: DataFrame) -> DataFrame:
 
 def billed_codes(invoice_lines: DataFrame, vendor_codes: DataFrame) -> DataFrame:
     """One row per invoice code as written: what its lines bill together, and the `links` it claims."""
-    codes = (
-        _per_code(invoice_lines)
-        .agg(
-            sum_or_zero("pkgs").alias("billed_pkgs"),
-            round_measure(sum_or_zero("weight_kg")).alias("billed_gw"),
-            round_measure(sum_or_zero("cbm")).alias("billed_cbm"),
-            F.min("line_id").alias("first_line_id"),
-            month_start(F.min_by("operation_date", _line_with("operation_date"))).alias("billing_month"),
-        )
-        .withColumn("full_codes", expand_shorthand("invoice_code"))
-        .withColumn("pieces", code_pieces(clean_code(F.get("full_codes", 0))))
+    codes = _per_code(invoice_lines).agg(
+        sum_or_zero("pkgs").alias("billed_pkgs"),
+        round_measure(sum_or_zero("weight_kg")).alias("billed_gw"),
+        round_measure(sum_or_zero("cbm")).alias("billed_cbm"),
+        F.min("line_id").alias("first_line_id"),
+        month_start(F.min_by("operation_date", _line_with("operation_date"))).alias("billing_month"),
     )
-    segments = [F.get("pieces", index) for index in range(4)]
-    codes = codes.withColumns({"vendor_code": segments[2], "shipment": _shipment(segments)}).drop("pieces")
-    named = F.transform("full_codes", lambda code: _link(_BY_CODE, code))
-    links = F.array_compact(F.array_append(named, _link(_BY_SHIPMENT, "shipment")))
-    return packing.with_vendor_type(codes, vendor_codes, "vendor_code").withColumn(
-        "links", F.when(F.col("vendor_type") != packing.UNLISTED_VENDOR, links)
+    return packing.with_vendor_type(_with_links(codes), vendor_codes, "vendor_code").withColumn(
+        "links", F.when(F.col("vendor_type") != packing.UNLISTED_VENDOR, F.col("links"))
     )
 
 
@@ -94,7 +88,7 @@ class Pools:
         self._packing_lines = packing_lines
         self._line_shipment = _shipment(packing.line_segments())
         month = [month_start("received_at").alias("line_month")] if same_month_only else []
-        self._bundle_key = ["packing_code", "line_shipment", *(["line_month"] if same_month_only else [])]
+        self._offer_key = ["link", "line_shipment", *(["line_month"] if same_month_only else [])]
         self.lines = packing_lines.select(
             "packing_id",
             F.col("shipment_code").alias("packing_code"),
@@ -112,6 +106,7 @@ class Pools:
         """The codes with the size and the summed measures of their pools, and `pkg_status`.
 
         Lines are summed before they meet the codes, so a large shipment costs one row per claim.
+        `pool_links` are the links that bring in any line, and `pool` is a text that names the pool by them.
         """
         has_units, is_measured = packing.unit_count() > 0, packing.is_measured()
         amounts = {
@@ -124,44 +119,45 @@ class Pools:
             "lines_gw": F.when(is_measured, F.col("gw")),
             "lines_cbm": F.when(is_measured, F.col("cbm")),
         }
-        offered = offers(self.lines).groupBy("link", *self._bundle_key[1:])
+        offered = offers(self.lines).groupBy(*self._offer_key)
         sums = offered.agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         # A code without links claims its own name, which no line is offered under. A null would
         # serve as well, but would send all such codes to one task.
         claims = self.codes.withColumn("link", F.explode_outer("links")).withColumn(
             "link", F.coalesce("link", _link("?", "invoice_code"))
         )
+        written = _with_links(self.invoice_lines.select(F.col("shipment_code").alias("invoice_code")))
+        much_claimed = find_hot_keys(written, F.explode("links"))
+        brings_lines = self._admits() & F.col("pool_lines").isNotNull()
+        pool = F.struct("pool_links", *(["billing_month"] if self._same_month_only else []))
         return (
-            claims.join(sums, "link", "left")
+            salted_join(claims, sums, "link", "left", hot_keys=much_claimed, spread_by="invoice_code")
             .groupBy(*self.codes.columns)
-            .agg(*[sum_or_zero(F.when(self._admits(), F.col(name))).alias(name) for name in amounts])
-            .withColumn("pkg_status", pass_fail(F.col("pool_pkgs") >= F.col("billed_pkgs")))
+            .agg(
+                F.sort_array(F.collect_set(F.when(brings_lines, F.col("link")))).alias("pool_links"),
+                *[sum_or_zero(F.when(self._admits(), F.col(name))).alias(name) for name in amounts],
+            )
+            .withColumns({"pool": F.to_json(pool), "pkg_status": pass_fail(F.col("pool_pkgs") >= F.col("billed_pkgs"))})
         )
 
     def summary(self) -> DataFrame:
         """What each code bills, the size of its pool, and whether that holds enough packages."""
         return self.totals.select(*SUMMARY_COLUMNS)
 
-    def members(self, codes: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-        """Each of the rows of `totals` given, joined to every line of its pool.
+    def members(self, codes: DataFrame, leading: int | None = None) -> DataFrame:
+        """Each of the rows given, which have the `CLAIM_COLUMNS` of `totals`, joined to every line of its pool.
 
         Args:
-            lines: a subset of `self.lines` to draw from, in place of all.
+            leading: draw only on so many first lines with packages per link, among which are the pool's first.
         """
-        claims = codes.withColumn("link", F.explode("links"))
-        offered = offers(self.lines if lines is None else lines)
+        claims, offered = codes.withColumn("link", F.explode("pool_links")), offers(self.lines)
+        if leading:
+            rank = F.row_number().over(Window.partitionBy(*self._offer_key).orderBy("packing_id"))
+            ranked = offered.where(packing.unit_count() > 0).withColumn("rank", rank)
+            offered = ranked.where(F.col("rank") <= leading).drop("rank")
         joined = salted_join(offered, claims, "link", "inner", hot_keys=self.hot_links, spread_by="packing_id")
         return joined.where(self._admits())
 
-    def leading_lines(self, count: int) -> DataFrame:
-        """A subset of `self.lines` that holds the first `count` lines with packages of every pool.
-
-        Lines with equal code and shipment are in the same pools, so the first of each such bundle do.
-        """
-        bundle = Window.partitionBy(*self._bundle_key).orderBy("packing_id")
-        ranked = self.lines.where(packing.unit_count() > 0).withColumn("rank", F.row_number().over(bundle))
-        return ranked.where(F.col("rank") <= count).drop("rank")
-
     @cached_property
     def hot_links(self) -> list:
         """The links under which so many lines are offered that a join on them must be salted."""
@@ -182,6 +178,16 @@ def offers(lines: DataFrame) -> DataFrame:
     return linked.where(F.col("link").isNotNull())
 
 
+def _with_links(codes: DataFrame) -> DataFrame:
+    """Add what follows from an `invoice_code`: its `full_codes`, `vendor_code`, `shipment` and `links`."""
+    codes = codes.withColumn("full_codes", expand_shorthand("invoice_code"))
+    codes = codes.withColumn("pieces", code_pieces(clean_code(F.get("full_codes", 0))))
+    segments = [F.get("pieces", index) for index in range(4)]
+    codes = codes.withColumns({"vendor_code": segments[2], "shipment": _shipment(segments)}).drop("pieces")
+    named = F.transform("full_codes", lambda code: _link(_BY_CODE, code))
+    return codes.withColumn("links", F.array_compact(F.array_append(named, _link(_BY_SHIPMENT, "shipment"))))
+
+
 def _per_code(invoice_lines: DataFrame) -> GroupedData:
     coded = invoice_lines.where(F.col("shipment_code").isNotNull())
     return coded.groupBy(F.col("shipment_code").alias("invoice_code"))

@@ -11,8 +11,8 @@ from quaybook.functions.text import empty_to_null, look_up
 from quaybook.network import Network
 from quaybook.operators.invoices import packing
 from quaybook.operators.invoices.pools import Pools, billing_details
-from quaybook.operators.invoices.search import MAX_EXACT_ITEMS, attempt, search
-from quaybook.operators.reshape import record
+from quaybook.operators.invoices.search import attempt, search
+from quaybook.operators.reshape import record, stack
 from quaybook.operators.scale.hot_keys import MAX_HOT_KEYS, find_hot_keys, group_limit, salted_join
 from quaybook.operators.scale.ordering import Fold, number_rows, with_preceding
 from quaybook.operators.tolerances import with_tolerances
@@ -47,11 +47,11 @@ def validate(pools: Pools, settings: Settings = DEFAULT_SETTINGS, only_method: s
     Args:
         only_method: leave out the codes that another method applies to, before any search.
     """
-    codes = pools.totals.withColumn("method", _method())
+    codes = pools.totals.withColumn("method", _method(settings.exact_items))
     if only_method:
         codes = codes.where(F.col("method") == only_method)
     tolerance = _for_billing_month(settings.monthly_tolerances, F.lit(float(settings.tolerance)))
-    return search(pools, codes, attempt("plain", tolerance, tolerance)).withColumns(
+    return search(pools, codes, attempt("plain", tolerance, tolerance), settings=settings).withColumns(
         {
             "picked_count": F.when(F.col("picked_gw").isNull(), 0).otherwise(F.col("billed_pkgs")),
             "gw_status": pass_fail(F.abs("err_gw") <= F.col("gw_tol")),
@@ -66,43 +66,40 @@ def failed(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("match_status") == FAIL)
 
 
-def picks(verdicts: DataFrame) -> DataFrame:
+def picks(verdicts: DataFrame, *extra: Column) -> DataFrame:
     """Whether a fit was found, the pool numbers of the picked packages and their sums."""
-    return verdicts.select("invoice_code", "found", "picked", "picked_gw", "picked_cbm")
+    every_number = F.sequence(F.lit(1), F.col("billed_pkgs").cast("int"))
+    picked = F.when(F.col("takes_all"), every_number).otherwise(F.col("picked"))
+    return verdicts.select("invoice_code", "found", picked.alias("picked"), "picked_gw", "picked_cbm", *extra)
 
 
-def picked_units(verdicts: DataFrame, pools: Pools, network: Network) -> DataFrame:
-    """One row per code and picked package, with the line that it came from. Reads `verdicts` thrice."""
-    with_pick = verdicts.where(F.col("picked_count") > 0)
-    large = with_pick.where(F.col("pool_lines") >= group_limit(verdicts.sparkSession))
-    largest = large.orderBy(F.desc("pool_lines")).select("invoice_code").take(MAX_HOT_KEYS)
-    lines = (
-        pools.members(with_pick)
-        .where(packing.unit_count() > 0)
-        .select(
-            "invoice_code",
-            "packing_id",
-            (F.col("gw") / F.col("pkg")).alias("unit_gw"),
-            (F.col("cbm") / F.col("pkg")).alias("unit_cbm"),
-            "packing_code",
-            F.col("pkg").alias("line_pkg"),
-            packing.storage_class(network),
-            F.array_contains("full_codes", F.col("packing_code")).alias("named_on_invoice"),
-        )
+def unproven_failures(verdicts: DataFrame) -> DataFrame:
+    """The codes that failed a swap search, so that a fitting set may exist, and whether the search was cut off."""
+    had_choice = (F.col("method") == SWAP) & (F.col("billed_pkgs") < F.col("pool_units"))
+    return verdicts.where(had_choice & ~F.col("found")).select(
+        "invoice_code", "billed_pkgs", "pool_units", "err_gw", "err_cbm", "hit_sweep_limit"
     )
-    counted = with_preceding(
-        lines,
+
+
+def picked_units(verdicts: DataFrame, pools: Pools, network: Network) -> DataFrame:
+    """One row per code and picked package, with the line that it came from. Reads `verdicts` several times.
+
+    No line is joined that was not picked: a search names its lines, and any other pick is a whole pool.
+    """
+    listed = F.inline(F.arrays_zip("picked_lines", "picked_unit_nos", "picked"))
+    chosen = verdicts.select("invoice_code", "full_codes", listed.alias("packing_id", "unit_no", "pool_no"))
+    units = stack(chosen.join(pools.lines, "packing_id"), _all_units(verdicts.where("takes_all"), pools))
+    return units.select(
         "invoice_code",
-        ["packing_id"],
-        {"units_before": Fold(F.sum, F.col("line_pkg"))},
-        hot_keys=[row.invoice_code for row in largest],
-    )
-    units = counted.withColumn("unit_no", F.explode(F.sequence(F.lit(1), "line_pkg"))).withColumn(
-        "pool_no", (or_zero("units_before") + F.col("unit_no")).cast("int")
-    )
-    chosen = with_pick.select("invoice_code", F.explode("picked").alias("pool_no"))
-    return units.join(chosen, ["invoice_code", "pool_no"], "left_semi").select(
-        "invoice_code", "packing_id", "unit_no", "pool_no", *lines.columns[2:]
+        "packing_id",
+        "unit_no",
+        "pool_no",
+        (F.col("gw") / F.col("pkg")).alias("unit_gw"),
+        (F.col("cbm") / F.col("pkg")).alias("unit_cbm"),
+        "packing_code",
+        F.col("pkg").alias("line_pkg"),
+        packing.storage_class(network),
+        F.array_contains("full_codes", F.col("packing_code")).alias("named_on_invoice"),
     )
 
 
@@ -156,7 +153,7 @@ def method_kpis(verdicts: DataFrame) -> DataFrame:
     return per_method.fillna("ALL", ["method"])
 
 
-def profile_match(pools: Pools, profiles: DataFrame, monthly_tolerances: Mapping[str, float]) -> DataFrame:
+def profile_match(pools: Pools, profiles: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each code's verdict under the default tolerance and under that of its vendor and warehouse.
 
     A tolerance also steers the search, so a code with a profile of its own is searched a second time.
@@ -164,7 +161,7 @@ def profile_match(pools: Pools, profiles: DataFrame, monthly_tolerances: Mapping
     warehouses = billing_details(pools.invoice_lines).select("invoice_code", "warehouse")
     codes = with_tolerances(pools.totals.join(warehouses, "invoice_code"), profiles, warehouse="warehouse")
     codes = codes.withColumns(
-        {f"own_{name}": _for_billing_month(monthly_tolerances, F.col(name)) for name in ("gw_tol", "cbm_tol")}
+        {f"own_{name}": _for_billing_month(settings.monthly_tolerances, F.col(name)) for name in ("gw_tol", "cbm_tol")}
     ).drop("gw_tol", "cbm_tol")
     default, gw_tol, cbm_tol = F.lit(DEFAULT_TOLERANCE), F.col("own_gw_tol"), F.col("own_cbm_tol")
     outcomes = search(
@@ -172,6 +169,7 @@ def profile_match(pools: Pools, profiles: DataFrame, monthly_tolerances: Mapping
         codes,
         attempt("default", default, default),
         F.when((gw_tol != default) | (cbm_tol != default), attempt("profile", gw_tol, cbm_tol)),
+        settings=settings,
     )
 
     def status_of(name: str) -> Column:
@@ -187,13 +185,12 @@ def profile_match(pools: Pools, profiles: DataFrame, monthly_tolerances: Mapping
     )
 
 
-def best_strategy(pools: Pools, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+def best_strategy(pools: Pools, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Match each code by whole lines and by single packages; prefer an exact fit, then a closer one."""
-    limit = F.lit(float(tolerance))
-    outcomes = search(
-        pools, pools.totals, attempt("LINE", limit, limit, whole_lines=True), attempt("UNIT", limit, limit)
-    )
-    is_exact = F.col("item_count") <= MAX_EXACT_ITEMS
+    limit = F.lit(float(settings.tolerance))
+    attempts = attempt("LINE", limit, limit, whole_lines=True), attempt("UNIT", limit, limit)
+    outcomes = search(pools, pools.totals, *attempts, settings=settings)
+    is_exact = F.col("item_count") <= settings.exact_items
     fit = record(
         preference=F.when(is_exact, -1.0).otherwise(total_error()),
         match_level="attempt",
@@ -206,9 +203,25 @@ def best_strategy(pools: Pools, tolerance: float = DEFAULT_TOLERANCE) -> DataFra
     return best.select("invoice_code", "found", "fit.match_level", "fit.search_kind", "fit.total_error")
 
 
-def _method() -> Column:
+def _all_units(codes: DataFrame, pools: Pools) -> DataFrame:
+    """Every line of the codes' pools, once for each of its packages, with `unit_no` and `pool_no`."""
+    large = codes.where(F.col("pool_lines") >= group_limit(codes.sparkSession))
+    largest = large.orderBy(F.desc("pool_lines")).select("invoice_code").take(MAX_HOT_KEYS)
+    lines = pools.members(codes).where(packing.unit_count() > 0)
+    counted = with_preceding(
+        lines.select("invoice_code", "full_codes", *pools.lines.columns),
+        "invoice_code",
+        ["packing_id"],
+        {"units_before": Fold(F.sum, F.col("pkg"))},
+        hot_keys=[row.invoice_code for row in largest],
+    )
+    units = counted.withColumn("unit_no", F.explode(F.sequence(F.lit(1), "pkg")))
+    return units.withColumn("pool_no", (or_zero("units_before") + F.col("unit_no")).cast("int"))
+
+
+def _method(exact_items: int) -> Column:
     nothing_to_match = (F.col("pool_units") == 0) | (F.col("billed_pkgs") < 1)
-    return F.when(nothing_to_match, NO_CANDIDATE).when(F.col("pool_units") <= MAX_EXACT_ITEMS, EXACT).otherwise(SWAP)
+    return F.when(nothing_to_match, NO_CANDIDATE).when(F.col("pool_units") <= exact_items, EXACT).otherwise(SWAP)
 
 
 def _match_status() -> Column:

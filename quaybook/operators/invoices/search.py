@@ -3,10 +3,14 @@
 Pool totals decide how each code is handled before any line is gathered:
 
 - If it bills no package, more than the pool has, or all of it, there is nothing to choose.
-- A pool within the pool limit is gathered into one row and searched by `subsets`.
+- A pool within the pool limit is gathered once for a whole batch of the codes that share it, and
+  searched by `subsets`.
 - A larger pool stays spread over the cluster and is searched by `large_pools`.
 """
 
+from collections.abc import Iterator
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,38 +18,38 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import round_measure
 from quaybook.operators.invoices import large_pools, packing, subsets
-from quaybook.operators.invoices.pools import Pools
+from quaybook.operators.invoices.pools import CLAIM_COLUMNS, Pools
 from quaybook.operators.reshape import fields_of, record, stack
-from quaybook.session import shuffle_partitions
+from quaybook.session import concurrently, shuffle_partitions
+from quaybook.settings import DEFAULT_SETTINGS, Settings
 from quaybook.sources.scratch import materialize_measuring
 
-# Up to this many items every set is tried; beyond, a first pick is improved by swaps.
-MAX_EXACT_ITEMS = 18
-
-# A gathered line takes about 50 bytes. Results never depend on the limit.
+# Counted in packages, each of which takes up to about 200 bytes in a task. Results never depend on the limit.
 POOL_LIMIT = "spark.quaybook.poolLimit"
 _DEFAULT_POOL_LIMIT = 500_000
 
-# The pick itself is one array, so a pool of only a few times its size might as well be gathered too.
-_GATHERED_LINES_PER_PICK = 4
+# A pool that very many codes share is searched by one task per so many codes.
+_CODES_PER_BATCH = 256
 
 _BILL = ("billed_pkgs", "billed_gw", "billed_cbm", "gw_tol", "cbm_tol", "mean_gw", "mean_cbm", "item_count")
 
 
-def attempt(name: str, gw_tol: Column, cbm_tol: Column, whole_lines: bool = False) -> Column:
+def attempt(name: str | Column, gw_tol: Column, cbm_tol: Column, whole_lines: bool = False) -> Column:
     """One way of matching a code, as a struct: its tolerances, and whether lines are broken up."""
     return record(attempt=F.lit(name), gw_tol=gw_tol, cbm_tol=cbm_tol, whole_lines=F.lit(whole_lines))
 
 
-def search(pools: Pools, codes: DataFrame, *attempts: Column) -> DataFrame:
+def search(pools: Pools, codes: DataFrame, *attempts: Column, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per code and attempt that is not null, with the outcome of its search.
 
-    Adds `item_count`; `picked`, the items' numbers in pool order; their sums `picked_gw` and `picked_cbm`;
-    `err_gw` and `err_cbm`, picked minus billed; and `found`. A swap search keeps its last pick even if
-    that does not fit, whereas an exact search then has none.
+    Adds `item_count`; the picked items' sums `picked_gw` and `picked_cbm`; `err_gw` and `err_cbm`, picked
+    minus billed; `found`; and `hit_sweep_limit`. A swap search keeps its last pick even if that does not fit,
+    whereas an exact search then has none. A pick is either the whole pool (`takes_all`), or is listed in
+    `picked`, the items' numbers in pool order, with their `picked_lines` and `picked_unit_nos`.
 
     Args:
         codes: rows of `pools.totals`, with any further columns that the attempts mention.
+        settings: only `exact_items` and `max_sweeps` are used.
     """
 
     def of_items(of_lines: str, of_units: str) -> Column:
@@ -53,39 +57,42 @@ def search(pools: Pools, codes: DataFrame, *attempts: Column) -> DataFrame:
 
     items, billed = F.col("item_count"), F.col("billed_pkgs")
     items_gw, items_cbm = of_items("lines_gw", "units_gw"), of_items("lines_cbm", "units_cbm")
+    has_choice, takes_all = (billed >= 1) & (billed < items), (billed >= 1) & (billed == items)
     requests = (
         codes.select("*", F.inline(F.array_compact(F.array(*attempts))))
         .withColumn("request", F.concat_ws(":", "attempt", "invoice_code"))
         .withColumn("item_count", of_items("measured_lines", "pool_units"))
         .withColumns({"mean_gw": F.try_divide(items_gw, items), "mean_cbm": F.try_divide(items_cbm, items)})
+        .orderBy("pool", "whole_lines", "request")
+        .withColumns({"takes_all": takes_all, "batch": F.expr(f"monotonically_increasing_id() DIV {_CODES_PER_BATCH}")})
     )
-    has_choice = (billed >= 1) & (billed < items)
     pool_limit = int(codes.sparkSession.conf.get(POOL_LIMIT, str(_DEFAULT_POOL_LIMIT)))
-    gathering_limit = F.greatest(F.lit(pool_limit), billed * _GATHERED_LINES_PER_PICK)
-    is_large = has_choice & (items > MAX_EXACT_ITEMS) & (F.col("measured_lines") > gathering_limit)
-    requests, large_count = materialize_measuring(requests, F.count_if(is_large))
+    is_large = has_choice & (items > max(pool_limit, settings.exact_items))
+    (requests, large_count), _ = concurrently(
+        codes.sparkSession, lambda: materialize_measuring(requests, F.count_if(is_large)), lambda: pools.hot_links
+    )
 
-    takes_all = (billed >= 1) & (billed == items)
-    everything = {"picked": F.sequence(F.lit(1), billed.cast("int")), "picked_gw": items_gw, "picked_cbm": items_cbm}
+    everything = {"picked_gw": F.when(takes_all, items_gw), "picked_cbm": F.when(takes_all, items_cbm)}
     outcomes = [
-        requests.where(~has_choice).withColumns({name: F.when(takes_all, everything[name]) for name in everything}),
-        _search_gathered(pools, requests.where(has_choice & ~is_large)),
+        requests.where(~has_choice).withColumns(everything),
+        _search_gathered(pools, requests.where(has_choice & ~is_large), settings),
     ]
     if large_count:
         large = requests.where(is_large)
-        picks = large_pools.swap_search(large.select("request", *_BILL), _pool_lines(pools, large))
+        lines = _pool_lines(pools, large, "request")
+        picks = large_pools.swap_search(large.select("request", *_BILL), lines, settings.max_sweeps)
         outcomes.append(large.join(picks, "request"))
-    return _judged(stack(*outcomes))
+    return _judged(stack(*outcomes), settings.exact_items)
 
 
-def _pool_lines(pools: Pools, requests: DataFrame) -> DataFrame:
-    """The lines of each request's pool, as a number of `units` with the `gw` and `cbm` of one."""
+def _pool_lines(pools: Pools, claims: DataFrame, *keys: str) -> DataFrame:
+    """The lines of each claim's pool, as a number of `units` with the `gw` and `cbm` of one."""
     units = F.when(F.col("whole_lines"), packing.is_measured().cast("int")).otherwise(packing.unit_count())
     return (
-        pools.members(requests)
+        pools.members(claims)
         .where(units > 0)
         .select(
-            "request",
+            *keys,
             "packing_id",
             units.alias("units"),
             (F.col("gw") / units).alias("gw"),
@@ -94,34 +101,40 @@ def _pool_lines(pools: Pools, requests: DataFrame) -> DataFrame:
     )
 
 
-def _search_gathered(pools: Pools, requests: DataFrame) -> DataFrame:
-    def pick_for(pool):
+def _search_gathered(pools: Pools, requests: DataFrame, settings: Settings) -> DataFrame:
+    exact_items, max_sweeps = settings.exact_items, settings.max_sweeps
+
+    def picks_in(pool) -> Iterator[tuple]:
         first_no = np.cumsum(pool.units) - pool.units + 1
-        numbers, gw, cbm = subsets.expand_lines(first_no, pool.units, pool.gw, pool.cbm, pool.billed_pkgs)
-        choose = subsets.first_fit if pool.item_count <= MAX_EXACT_ITEMS else subsets.swap_search
-        chosen = choose(pool, gw, cbm)
-        return (numbers[chosen], gw[chosen].sum(), cbm[chosen].sum()) if chosen.size else ([], None, None)
+        for bill in (SimpleNamespace(**fields) for fields in pool.bills):
+            yield bill.request, *subsets.pick(bill, pool, first_no, bill.item_count <= exact_items, max_sweeps)
 
-    @F.pandas_udf("picked array<int>, picked_gw double, picked_cbm double")
-    def pick(batch: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(map(pick_for, batch.itertuples()), columns=["picked", "picked_gw", "picked_cbm"])
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            picks = [outcome for pool in batch.itertuples() for outcome in picks_in(pool)]
+            yield pd.DataFrame(picks, columns=["request", *subsets.Pick._fields])
 
+    keys = ["pool", "whole_lines", "batch"]
+    in_batches = requests.groupBy(*keys).agg(
+        F.collect_list(F.struct("request", *_BILL)).alias("bills"), *[F.min(name).alias(name) for name in CLAIM_COLUMNS]
+    )
     in_pool_order = F.sort_array(F.collect_list(F.struct("packing_id", "units", "gw", "cbm")))
-    lines = _pool_lines(pools, requests).repartition(shuffle_partitions(requests.sparkSession), "request")
-    gathered = lines.groupBy("request").agg(in_pool_order.alias("lines"))
-    # Marked as nondeterministic only so that a later filter on the outcome does not run the search twice.
-    outcome = pick.asNondeterministic()(F.struct(*_BILL, *fields_of("lines", "units", "gw", "cbm")))
-    return gathered.join(requests, "request").withColumn("pick", outcome).select(*requests.columns, "pick.*")
+    lines = _pool_lines(pools, in_batches, *keys).repartition(shuffle_partitions(requests.sparkSession), *keys)
+    gathered = lines.groupBy(*keys).agg(in_pool_order.alias("lines")).join(in_batches, keys)
+    searches = gathered.select("bills", *fields_of("lines", "packing_id", "units", "gw", "cbm"))
+    return requests.join(searches.mapInPandas(pick, f"request string, {subsets.PICK_SCHEMA}"), "request")
 
 
-def _judged(outcomes: DataFrame) -> DataFrame:
+def _judged(outcomes: DataFrame, exact_items: int) -> DataFrame:
     def error(measure: str) -> Column:
         return round_measure(F.col(f"picked_{measure}") - F.col(f"billed_{measure}"))
 
     fits = (F.abs(error("gw")) <= F.col("gw_tol")) & (F.abs(error("cbm")) <= F.col("cbm_tol"))
-    stands = F.col("found") | (F.col("item_count") > MAX_EXACT_ITEMS)
-    pick = {"picked": F.coalesce(F.when(stands, F.col("picked")), F.array())}
+    stands = F.col("found") | (F.col("item_count") > exact_items)
+    pick = {"takes_all": stands & F.col("takes_all"), "hit_sweep_limit": F.col("hit_sweep_limit").eqNullSafe(True)}
+    for name in ("picked", "picked_lines", "picked_unit_nos"):
+        pick[name] = F.coalesce(F.when(stands, F.col(name)), F.array())
     for measure in ("gw", "cbm"):
         pick[f"picked_{measure}"] = F.when(stands, round_measure(f"picked_{measure}"))
         pick[f"err_{measure}"] = F.when(stands, error(measure))
-    return outcomes.withColumn("found", fits.eqNullSafe(True)).withColumns(pick).drop("request")
+    return outcomes.withColumn("found", fits.eqNullSafe(True)).withColumns(pick).drop("request", "batch")

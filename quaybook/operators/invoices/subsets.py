@@ -16,8 +16,6 @@ from pyspark import cloudpickle
 # Values this close are equal, so that rounding noise cannot choose between identical packages.
 TIE = 1e-7
 
-MAX_SWEEPS = 300
-
 # Weights of an item's density and of its size in the score that decides the first pick.
 DENSITY_WEIGHT = 0.6
 SIZE_WEIGHT = 0.4
@@ -40,6 +38,43 @@ class Choice(NamedTuple):
     item: int | None
 
 
+class Pick(NamedTuple):
+    """The picked items by pool number, line and number within the line; their sums; whether the search was cut off."""
+
+    picked: np.ndarray
+    picked_lines: np.ndarray
+    picked_unit_nos: np.ndarray
+    picked_gw: float | None
+    picked_cbm: float | None
+    hit_sweep_limit: bool
+
+
+PICK_SCHEMA = (
+    "picked array<int>, picked_lines array<bigint>, picked_unit_nos array<int>, "
+    "picked_gw double, picked_cbm double, hit_sweep_limit boolean"
+)
+
+
+def pick(bill, lines, first_no: np.ndarray, exact: bool, max_sweeps: int, note: Callable | None = None) -> Pick:
+    """Search among the units of `lines`, which has the arrays `packing_id`, `units`, `gw` and `cbm`.
+
+    Args:
+        first_no: the pool number of each line's first unit.
+        note: as for `swap_search`, but an item is given by its pool number, or as 0 for none.
+    """
+    numbers, gw, cbm = expand_lines(first_no, lines.units, lines.gw, lines.cbm, bill.billed_pkgs)
+
+    def note_by_number(choice: Choice) -> None:
+        if note:
+            note(choice._replace(item=0 if choice.item is None else numbers[choice.item]))
+
+    chosen, cut = (first_fit(bill, gw, cbm), False) if exact else swap_search(bill, gw, cbm, max_sweeps, note_by_number)
+    picked = numbers[chosen]
+    line = np.searchsorted(first_no, picked, "right") - 1
+    sums = (gw[chosen].sum(), cbm[chosen].sum()) if chosen.size else (None, None)
+    return Pick(picked, lines.packing_id[line], picked - first_no[line] + 1, *sums, cut)
+
+
 def expand_lines(first_no, units, line_gw, line_cbm, at_most: int):
     """Numbers, weights and volumes of the lines' units. No pick can use more than `at_most` of one line."""
     counts = np.minimum(units, np.int64(at_most))
@@ -63,9 +98,13 @@ def scores(bill, gw: np.ndarray, cbm: np.ndarray) -> np.ndarray:
     return DENSITY_WEIGHT * density_gap + SIZE_WEIGHT * size_gap
 
 
-def swap_search(bill, gw: np.ndarray, cbm: np.ndarray, note: Callable[[Choice], None] = lambda _: None) -> np.ndarray:
+def swap_search(
+    bill, gw: np.ndarray, cbm: np.ndarray, max_sweeps: int, note: Callable[[Choice], None] = lambda _: None
+) -> tuple[np.ndarray, bool]:
     """Start from the best scorers, then give each slot in turn the spare item that helps most.
 
+    Returns the pick, and whether `max_sweeps` ended the search while further swaps might have helped.
+
     Args:
         note: is told the choices that lead to the pick. The first stands for the start and holds its
             worst score. An item outside `gw` and `cbm` matters only if it would have won one of them.
@@ -78,7 +117,7 @@ def swap_search(bill, gw: np.ndarray, cbm: np.ndarray, note: Callable[[Choice],
     done = _fits(bill, gap_gw, gap_cbm)
     steps_in_vain, measures_in_vain = 0, set()
 
-    for step in range(MAX_SWEEPS * len(slots)):
+    for step in range(max_sweeps * len(slots)):
         if done or steps_in_vain == len(slots):
             break
         held = slots[step % len(slots)]
@@ -95,7 +134,7 @@ def swap_search(bill, gw: np.ndarray, cbm: np.ndarray, note: Callable[[Choice],
         slots[step % len(slots)] = item
         spares.exchange(item, held)
         done, steps_in_vain, measures_in_vain = _fits(bill, gap_gw, gap_cbm), 0, set()
-    return np.sort(slots)
+    return np.sort(slots), not done and steps_in_vain < len(slots)
 
 
 def rivals(bill, numbers: np.ndarray, gw: np.ndarray, cbm: np.ndarray, choices: np.ndarray) -> Iterator[tuple]:

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions import computed_once, quoted
+from quaybook.functions import ColumnOrName, computed_once, quoted
 from quaybook.functions.numbers import FAIL, PASS, or_zero, sum_or_zero
 from quaybook.functions.text import normalise_code, sku_of
 from quaybook.network import Network
 from quaybook.operators import cases
 from quaybook.operators.reshape import stack
-from quaybook.operators.scale.hot_keys import find_hot_keys, salted_join
+from quaybook.operators.scale.hot_keys import attach, find_hot_keys, salted_join
 
 _VERDICT_TYPES = {"match_status": "string", "err_gw": "double", "err_cbm": "double"}
 
@@ -33,21 +33,28 @@ def master_cases(register: DataFrame, network: Network | None = None) -> DataFra
     """One row per SKU with its provenance and measures, and its `flow_code` if a network is given."""
     flow = [cases.flow_code(network)] if network else []
     return first_rows(register.select("*", *flow)).select(
-        "sku",
-        "row_id",
-        "source_file",
-        "copies",
-        normalise_code("shipment_code").alias("code_norm"),
-        "vendor",
-        "pkg",
-        "gw",
-        "cbm",
-        "sqm",
-        cases.final_location(),
-        *(["flow_code"] if network else []),
+        "sku", "row_id", "source_file", "copies", *_case_fields(), *(["flow_code"] if network else [])
     )
 
 
+def duplicate_conflicts(register: DataFrame, network: Network) -> DataFrame:
+    """Each row that is not the first of its SKU, and the master's fields in which it differs from that first.
+
+    Only the SKUs that have copies are joined back, and the catch-all number is split like any large group.
+    """
+    state = F.struct(*_case_fields(), cases.flow_code(network)).alias("state")
+    rows = with_sku(register).select("sku", "row_id", "source_file", state)
+    kept = rows.groupBy("sku").agg(
+        F.min("row_id").alias("kept_row_id"), F.min_by("state", "row_id").alias("kept"), F.count("*").alias("copies")
+    )
+    repeats = attach(rows, kept.where(F.col("copies") > 1), ["sku"]).where(F.col("row_id") != F.col("kept_row_id"))
+    fields = rows.schema["state"].dataType.names
+    differing = [F.when(~F.col("state")[name].eqNullSafe(F.col("kept")[name]), name) for name in fields]
+    return repeats.select(
+        "row_id", "sku", "kept_row_id", "source_file", F.array_compact(F.array(*differing)).alias("differing_fields")
+    ).withColumn("conflict", F.size("differing_fields") > 0)
+
+
 def hot_codes(register: DataFrame) -> list:
     """The normalised shipment codes with so many cases that a join on them must be salted."""
     return find_hot_keys(register, normalise_code("shipment_code"))
@@ -126,3 +133,8 @@ def coverage_figures(master: DataFrame) -> DataFrame:
         F.try_divide(F.sum("counted"), F.sum("cases")).alias("stock_qty_coverage"),
         F.try_divide(F.sum("measured"), F.sum("cases")).alias("sqm_coverage"),
     )
+
+
+def _case_fields() -> list[ColumnOrName]:
+    code_norm = normalise_code("shipment_code").alias("code_norm")
+    return [code_norm, "vendor", "pkg", "gw", "cbm", "sqm", cases.final_location()]

@@ -38,6 +38,11 @@ def case_counts(master: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return master.groupBy(*keys).agg(F.count("*").alias("cases"))
 
 
+def is_complete() -> Column:
+    """True if the case has both a weight and a volume."""
+    return F.col("gw").isNotNull() & F.col("cbm").isNotNull()
+
+
 def with_share(groups: DataFrame, *within: str, of: str = "cases") -> DataFrame:
     """Add each group's percentage of all groups, or of those that are equal in the `within` columns."""
     columns = groups.columns
@@ -123,7 +128,7 @@ def weight_volume_bands(master: DataFrame) -> DataFrame:
     return with_share(bands, "measure")
 
 
-def heaviest_cases(master: DataFrame, count: int) -> DataFrame:
+def heaviest_cases(master: DataFrame, count: int = 5) -> DataFrame:
     """The heaviest cases and the way they are delivered."""
     delivery_type = F.coalesce(look_up("flow_code", DELIVERY_TYPES), F.lit("Other")).alias("delivery_type")
     return top_rows(master, [F.desc_nulls_last("gw"), "sku"], count, "rank_no").select(

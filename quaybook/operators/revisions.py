@@ -52,9 +52,10 @@ def latest_states(states: DataFrame) -> DataFrame:
 def upsert(stored: DataFrame, incoming: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
     """Replace the fields of the SKUs that came in and keep all others, with a `change_type` for each.
 
-    Both sides must have one row per `sku`.
+    Both sides must have one row per `sku`. Further columns of `stored` keep their values, and are null for a new SKU.
     """
-    both = stored.select("sku", F.struct(*fields).alias("old")).join(
+    others = stored.drop("sku", "change_type", *fields).columns
+    both = stored.select("sku", F.struct(*fields).alias("old"), *others).join(
         incoming.select("sku", F.struct(*fields).alias("new")), "sku", "full"
     )
     change_type = (
@@ -63,8 +64,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, fields: Sequence[str] = TRACK
         .when(F.col("old") == F.col("new"), UNCHANGED)
         .otherwise(UPDATE)
     )
-    merged = both.select("sku", F.coalesce("new", "old").alias("state"), change_type.alias("change_type"))
-    return merged.select("sku", "state.*", "change_type")
+    merged = both.withColumns({"state": F.coalesce("new", "old"), "change_type": change_type})
+    return merged.select("sku", "state.*", *others, "change_type")
 
 
 def change_log(master_cases: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -51,11 +51,14 @@ REGISTER_FIELDS = (
 _PARSERS = {"string": as_column, "int": parse_whole_number, "double": parse_number, "timestamp": parse_timestamp}
 
 # The stock list that is kept by hand goes by its headers, all other stock sheets by columns B, D and H.
+# A quantity goes by its header on any sheet.
+QUANTITY_FIELD = Field("qty", ("qty", "quantity", "stock_qty"), parse_whole_number)
 HAND_KEPT_FIELDS = (
     Field("case_no", ("sku",)),
     Field("loc", ("last_location",)),
     Field("date_text", ("last_seen",)),
     Field("status", ("status",)),
+    QUANTITY_FIELD,
 )
 STOCK_CELLS = {"case_no": 1, "loc": 3, "date_text": 7}
 
@@ -91,8 +94,8 @@ def stock_rows(sheet_rows: DataFrame) -> DataFrame:
     named = sheet_rows.withColumn("sheet_name", F.regexp_extract("file_name", r"([^/]*)\.\w+\z", 1))
     keep = ["sheet_row_id", "sheet_name"]
     is_hand_kept = F.col("sheet_name") == HAND_KEPT_SHEET
-    by_position = named.where(~is_hand_kept & _is_data_row()).select(
-        *keep, *[F.get("cells", index).alias(name) for name, index in STOCK_CELLS.items()]
+    by_position = _by_headers(named.where(~is_hand_kept), [QUANTITY_FIELD], [*keep, "cells"]).select(
+        *keep, "qty", *[F.get("cells", index).alias(name) for name, index in STOCK_CELLS.items()]
     )
     by_headers = _by_headers(named.where(is_hand_kept), HAND_KEPT_FIELDS, keep)
     return stack(by_position, by_headers).withColumnRenamed("sheet_row_id", "stock_row_id")

@@ -1,6 +1,8 @@
 """The warehouses' stock workbook: sightings of cases, on-hand status and changes between counts."""
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions import computed_once
@@ -10,6 +12,7 @@ from quaybook.functions.text import is_missing_cell, sku_of, trim
 from quaybook.network import Network
 from quaybook.operators.reports import with_share
 from quaybook.operators.reshape import by_section, record
+from quaybook.sources.scratch import materialize
 
 IN = "IN"
 OUT = "OUT"
@@ -20,10 +23,13 @@ OUT_BY_ABSENCE = "OUT (absent in latest snapshot)"
 COUNT_SHEET_PREFIX = "On hand "
 HAND_KEPT_SHEET = "SKU summary"
 ANALYSIS_SHEETS = ("Date trend", "Monthly analysis")
-SHEETS_WITHOUT_STOCK = ("Onhand_Summary", *ANALYSIS_SHEETS)
+FORMER_SUMMARY_SHEET = "Onhand_Summary"
 EXPECTED_SHEETS = (HAND_KEPT_SHEET, *ANALYSIS_SHEETS)
 MIN_EXPECTED_SHEETS = 2
 
+# A session setting with a JSON list of further sheets that hold figures instead of cases.
+FURTHER_ANALYSIS_SHEETS = "spark.quaybook.analysisSheets"
+
 # The year of a date that is written without one.
 DEFAULT_YEAR = 2024
 
@@ -62,11 +68,6 @@ def sightings(stock_rows: DataFrame) -> DataFrame:
     )
 
 
-def case_numbers(stock_rows: DataFrame) -> DataFrame:
-    """The distinct case numbers of the sightings, one for each line of `onhand_summary`."""
-    return _case_rows(stock_rows).select("case_no").distinct()
-
-
 def in_sightings(stock_rows: DataFrame) -> DataFrame:
     """The sightings of cases in store."""
     return sightings(stock_rows).where(F.col("direction") == IN)
@@ -86,9 +87,28 @@ def entries(stock_rows: DataFrame) -> DataFrame:
     return first_sightings.select("stock_row_id", *ENTRY_KEY, "sheet_name", "qty")
 
 
-def latest_count_date(stock_rows: DataFrame) -> Column:
-    """The last day on which any case was seen in store, as a scalar subquery."""
-    return in_sightings(stock_rows).agg(F.max("seen_on")).scalar()
+def per_place(sighted: DataFrame) -> DataFrame:
+    """One row per case, direction and place, with its distinct `days` and the first row of its last day.
+
+    This says all that `entries` would, in one aggregation and far fewer rows. The calendar bounds
+    `days`, however many rows name the case.
+    """
+    last_entry = F.max(record(day="seen_on", earliness=F.bitwise_not("stock_row_id"), qty="qty"))
+    return sighted.groupBy("case_no", "direction", "loc").agg(
+        F.count("*").alias("copies"),
+        F.collect_set("seen_on").alias("days"),
+        F.bool_or(F.col("seen_on").isNull()).alias("has_undated"),
+        F.min("seen_on").alias("first_day"),
+        last_entry["day"].alias("last_day"),
+        F.bitwise_not(last_entry["earliness"]).alias("last_row_id"),
+        last_entry["qty"].alias("last_qty"),
+    )
+
+
+def with_latest_date(reduced: DataFrame) -> DataFrame:
+    """Add `latest_date`, the greatest `last_seen` of all. The rows are stored, so the workbook is cleaned only once."""
+    stored = materialize(reduced)
+    return stored.withColumn("latest_date", stored.agg(F.max("last_seen")).scalar())
 
 
 def onhand_status(latest_date: Column) -> Column:
@@ -97,8 +117,13 @@ def onhand_status(latest_date: Column) -> Column:
     return F.when(F.col("has_left"), OUT_BY_SHEET).when(absent, OUT_BY_ABSENCE).otherwise(IN).alias("status")
 
 
-def onhand_summary(stock_rows: DataFrame) -> DataFrame:
-    """One line per case number: when and where it was seen, and whether it is still in."""
+def onhand_summary(stock_rows: DataFrame, by_sku: bool = False) -> DataFrame:
+    """One line per case number: when and where it was seen, and whether it is still in.
+
+    Args:
+        by_sku: take all spellings of a case number together, under its SKU.
+    """
+    sighted = sightings(stock_rows).withColumn("case_no", sku_of("case_no")) if by_sku else sightings(stock_rows)
     is_in = F.col("direction") == IN
 
     def dates(of_direction: Column) -> Column:
@@ -106,7 +131,7 @@ def onhand_summary(stock_rows: DataFrame) -> DataFrame:
         return F.array_join(F.sort_array(days).cast("array<string>"), ", ")
 
     per_case = (
-        _per_place(sightings(stock_rows))
+        per_place(sighted)
         .groupBy("case_no")
         .agg(
             sum_or_zero(F.when(is_in, F.size("days") + F.col("has_undated").cast("int"))).alias("in_count"),
@@ -117,7 +142,7 @@ def onhand_summary(stock_rows: DataFrame) -> DataFrame:
             dates(is_in).alias("all_in_dates"),
             dates(~is_in).alias("out_dates"),
         )
-        .withColumn("latest_date", latest_count_date(stock_rows))
+        .transform(with_latest_date)
         .select("*", onhand_status(F.col("latest_date")))
     )
     absence = F.concat(F.lit("LastSeen: "), "last_seen", F.lit(" ; GlobalLatest: "), "latest_date")
@@ -138,7 +163,7 @@ def status_counts(summary: DataFrame) -> DataFrame:
 
 def analysis_rows(stock_rows: DataFrame) -> DataFrame:
     """The rows of the trend and monthly sheets, which hold figures about the stock but no cases."""
-    return stock_rows.where(F.col("sheet_name").isin(*ANALYSIS_SHEETS))
+    return stock_rows.where(F.col("sheet_name").isin(_analysis_sheets(stock_rows)))
 
 
 def timeline(summary: DataFrame) -> DataFrame:
@@ -170,17 +195,25 @@ def ageing(summary: DataFrame) -> DataFrame:
     return with_share(classes, "loc")
 
 
-def sku_spans(stock_rows: DataFrame) -> DataFrame:
-    """Per SKU, its rows in store (`copies`), their first and last day, and the quantity of the last entry."""
-    return (
-        _per_place(in_sightings(stock_rows))
-        .groupBy(sku_of("case_no").alias("sku"))
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.min("first_day").alias("first_seen"),
-            F.max("last_day").alias("last_seen"),
-            F.max_by("last_qty", F.struct("last_day", "last_row_id")).alias("stock_qty"),
-        )
+def sku_spans(places: DataFrame) -> DataFrame:
+    """Per SKU, its rows in store (`copies`), their first and last day, and the quantity of the last entry.
+
+    Args:
+        places: the sightings as reduced by `per_place`.
+    """
+    return _in_store_per_sku(places).agg(
+        F.sum("copies").alias("copies"),
+        F.min("first_day").alias("first_seen"),
+        F.max("last_day").alias("last_seen"),
+        F.max_by("last_qty", F.struct("last_day", "last_row_id")).alias("stock_qty"),
+    )
+
+
+def last_sightings(places: DataFrame) -> DataFrame:
+    """Per SKU that was counted on a known day, that day and the place in lower case, from the rows of `per_place`."""
+    return _in_store_per_sku(places.where(F.col("last_day").isNotNull())).agg(
+        F.max("last_day").alias("last_seen"),
+        F.lower(F.max_by("loc", F.struct("last_day", "last_row_id"))).alias("last_location"),
     )
 
 
@@ -236,7 +269,10 @@ def reconcile_with_register(stock_rows: DataFrame, master_cases: DataFrame, netw
     """The SKUs of the latest count against those that the register places in a warehouse."""
     counted = (
         in_sightings(stock_rows)
-        .where(F.col("seen_on") == latest_count_date(stock_rows))
+        .groupBy("case_no", "loc")
+        .agg(F.max("seen_on").alias("last_seen"))
+        .transform(with_latest_date)
+        .where(F.col("last_seen") == F.col("latest_date"))
         .groupBy(sku_of("case_no").alias("sku"))
         .agg(F.sort_array(F.collect_set(F.lower("loc"))).alias("counted_locs"))
     )
@@ -259,23 +295,13 @@ def reconcile_with_register(stock_rows: DataFrame, master_cases: DataFrame, netw
 
 def _case_rows(stock_rows: DataFrame) -> DataFrame:
     """The rows that record stock and name a case, with `case_no` trimmed."""
-    recorded = stock_rows.where(~F.col("sheet_name").isin(*SHEETS_WITHOUT_STOCK))
+    recorded = stock_rows.where(~F.col("sheet_name").isin(FORMER_SUMMARY_SHEET, *_analysis_sheets(stock_rows)))
     return recorded.withColumn("case_no", computed_once(trim("case_no"))).where(~is_missing_cell("case_no"))
 
 
-def _per_place(sighted: DataFrame) -> DataFrame:
-    """One row per case, direction and place, with its distinct `days` and the first row of its last day.
+def _analysis_sheets(stock_rows: DataFrame) -> list[str]:
+    return [*ANALYSIS_SHEETS, *json.loads(stock_rows.sparkSession.conf.get(FURTHER_ANALYSIS_SHEETS, "[]"))]
 
-    This says all that `entries` would, in one aggregation and far fewer rows. The calendar bounds
-    `days`, however many rows name the case.
-    """
-    last_entry = F.max(record(day="seen_on", earliness=F.bitwise_not("stock_row_id"), qty="qty"))
-    return sighted.groupBy("case_no", "direction", "loc").agg(
-        F.count("*").alias("copies"),
-        F.collect_set("seen_on").alias("days"),
-        F.bool_or(F.col("seen_on").isNull()).alias("has_undated"),
-        F.min("seen_on").alias("first_day"),
-        last_entry["day"].alias("last_day"),
-        F.bitwise_not(last_entry["earliness"]).alias("last_row_id"),
-        last_entry["qty"].alias("last_qty"),
-    )
+
+def _in_store_per_sku(places: DataFrame) -> GroupedData:
+    return places.where(F.col("direction") == IN).groupBy(sku_of("case_no").alias("sku"))

@@ -1,9 +1,12 @@
-"""Queries on the master's cases: who ships what, where it lies, and how it was revised."""
+"""Queries on the master's cases: who ships what, where it lies, and how it was revised.
+
+Given `master_dir`, a report reads that published master, revisions included, instead of the register.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.operators import reports, revisions, tolerances
-from quaybook.plans.shared import cases_of, routed_cases_of
+from quaybook.operators import master, reports, revisions, tolerances
+from quaybook.plans.shared import cases_of, routed_cases_of, stored_or
 from quaybook.sources.tables import Tables
 
 
@@ -12,6 +15,12 @@ def master_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed_cases_of(Tables(spark, data_dir))
 
 
+def register_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each register row that the master passes over as a repeat, and the fields in which it says otherwise."""
+    tables = Tables(spark, data_dir)
+    return master.duplicate_conflicts(tables.register, tables.network)
+
+
 def master_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision that really changed a SKU, and the fields that it touched."""
     tables = Tables(spark, data_dir)
@@ -25,30 +34,37 @@ def case_tolerances(spark: SparkSession, data_dir: str) -> DataFrame:
     return tolerances.case_tolerances(cases_of(tables), tables.read("vendor_codes"), profiles)
 
 
-def vendor_flow_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cargo totals by vendor and flow code, with subtotals for each and overall."""
-    return reports.vendor_flow_mix(master_cases(spark, data_dir))
+def vendor_flow_mix(
+    spark: SparkSession, data_dir: str, *, complete_only: bool = False, master_dir: str | None = None
+) -> DataFrame:
+    """Cargo totals by vendor and flow code, with subtotals for each and overall.
+
+    With `complete_only`, just the cases that have both a weight and a volume count.
+    """
+    cases = stored_or(routed_cases_of, Tables(spark, data_dir), master_dir)
+    return reports.vendor_flow_mix(cases.where(reports.is_complete()) if complete_only else cases)
 
 
-def location_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_flow_counts(spark: SparkSession, data_dir: str, *, master_dir: str | None = None) -> DataFrame:
     """Cases per final location and flow code, which shows by what routes each place is supplied."""
-    return reports.case_counts(master_cases(spark, data_dir), "final_location", "flow_code")
+    cases = stored_or(routed_cases_of, Tables(spark, data_dir), master_dir)
+    return reports.case_counts(cases, "final_location", "flow_code")
 
 
-def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_stats(spark: SparkSession, data_dir: str, *, master_dir: str | None = None) -> DataFrame:
     """What lies in each warehouse and what each site has received."""
     tables = Tables(spark, data_dir)
-    return reports.location_stats(cases_of(tables), tables.network)
+    return reports.location_stats(stored_or(cases_of, tables, master_dir), tables.network)
 
 
-def weight_volume_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_volume_bands(spark: SparkSession, data_dir: str, *, master_dir: str | None = None) -> DataFrame:
     """Cases per standard weight class and per standard volume class."""
-    return reports.weight_volume_bands(cases_of(Tables(spark, data_dir)))
+    return reports.weight_volume_bands(stored_or(cases_of, Tables(spark, data_dir), master_dir))
 
 
-def heaviest_cases(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def heaviest_cases(spark: SparkSession, data_dir: str, *, count: int = 5, master_dir: str | None = None) -> DataFrame:
     """The heaviest cases and how they are delivered."""
-    return reports.heaviest_cases(master_cases(spark, data_dir), count)
+    return reports.heaviest_cases(stored_or(routed_cases_of, Tables(spark, data_dir), master_dir), count)
 
 
 def master_search_page(
@@ -60,7 +76,8 @@ def master_search_page(
     descending: bool = True,
     page: int = 2,
     page_size: int = 50,
+    master_dir: str | None = None,
 ) -> DataFrame:
     """One sorted page of the cases that have a search term in any text column."""
-    cases = cases_of(Tables(spark, data_dir))
+    cases = stored_or(cases_of, Tables(spark, data_dir), master_dir)
     return reports.search_page(cases, term, sort_by=sort_by, descending=descending, page=page, page_size=page_size)

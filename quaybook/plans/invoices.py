@@ -1,11 +1,12 @@
 """Queries on packing lists and on the invoices that they should cover."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaybook.operators import exceptions
 from quaybook.operators.invoices import coverage, packing, pools, results, suggestions
-from quaybook.plans.shared import pools_of, verdicts_of
+from quaybook.plans.shared import cases_of, pools_of, verdicts_of
 from quaybook.settings import DEFAULT_TOLERANCE, Settings
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
@@ -68,6 +69,14 @@ def invoice_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.exceptions(tables.read("invoice_lines"), materialize(failed))
 
 
+def invoice_error_bands(
+    spark: SparkSession, data_dir: str, *, limits: Sequence[float] = exceptions.ERROR_BAND_LIMITS
+) -> DataFrame:
+    """The failed invoice codes by how many percent weight and volume are off, with the SKUs that they concern."""
+    tables = Tables(spark, data_dir)
+    return exceptions.error_bands(verdicts_of(tables), cases_of(tables), limits)
+
+
 def invoice_method_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rates and mean errors of invoice matching, per method and overall."""
     return results.method_kpis(verdicts_of(Tables(spark, data_dir)))
@@ -79,12 +88,12 @@ def invoice_profile_match(
     """The verdicts under tolerances by vendor and warehouse, beside those under the default."""
     settings = Settings(monthly_tolerances=monthly_tolerances or {})
     tables = Tables(spark, data_dir)
-    return results.profile_match(pools_of(tables), tables.read("tolerance_profiles"), settings.monthly_tolerances)
+    return results.profile_match(pools_of(tables), tables.read("tolerance_profiles"), settings)
 
 
 def invoice_best_strategy(spark: SparkSession, data_dir: str, *, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Whether whole packing lines or single packages match each invoice code better."""
-    return results.best_strategy(pools_of(Tables(spark, data_dir)), tolerance)
+    return results.best_strategy(pools_of(Tables(spark, data_dir)), Settings(tolerance))
 
 
 def invoice_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:

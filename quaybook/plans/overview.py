@@ -1,40 +1,63 @@
-"""Queries behind the dashboard, where register, stock and invoices come together."""
+"""Queries behind the dashboard, where register, stock and invoices come together.
+
+Given `master_dir`, a query reads that published master, revisions included, and none of the input tables.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.operators import dashboard, exceptions
-from quaybook.plans.shared import invoiced_cases_of, master_of, stocked_cases_of, verdicts_of
+from quaybook.plans.shared import (
+    bridged_exceptions_of,
+    invoiced_cases_of,
+    master_of,
+    stocked_cases_of,
+    stored_or,
+    verdicts_of,
+)
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, *, master_dir: str | None = None) -> DataFrame:
     """The headline figures on invoice mismatches and on coverage."""
-    return dashboard.headline_kpis(master_of(Tables(spark, data_dir)))
+    return dashboard.headline_kpis(stored_or(master_of, Tables(spark, data_dir), master_dir))
 
 
 def three_way_verdicts(
-    spark: SparkSession, data_dir: str, *, tolerance_pct: float = dashboard.DEFAULT_TOLERANCE_PCT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance_pct: float = dashboard.DEFAULT_TOLERANCE_PCT,
+    master_dir: str | None = None,
 ) -> DataFrame:
     """Each SKU's verdict across register, stock and invoice, worst first. Logs how many pass and fail."""
-    verdicts = dashboard.three_way_verdicts(master_of(Tables(spark, data_dir)), tolerance_pct)
+    verdicts = dashboard.three_way_verdicts(stored_or(master_of, Tables(spark, data_dir), master_dir), tolerance_pct)
     ranked = dashboard.worst_first(verdicts)
     log.info("three-way verdicts: %s", dashboard.verdict_counts(ranked).first().asDict())
     return ranked
 
 
-def invoice_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_status_mix(spark: SparkSession, data_dir: str, *, master_dir: str | None = None) -> DataFrame:
     """How many SKUs have a passed invoice, a failed one, or none."""
-    return dashboard.invoice_status_mix(invoiced_cases_of(Tables(spark, data_dir)))
+    return dashboard.invoice_status_mix(stored_or(invoiced_cases_of, Tables(spark, data_dir), master_dir))
+
+
+def sku_invoice_errors(
+    spark: SparkSession, data_dir: str, *, status: str = "all", master_dir: str | None = None
+) -> DataFrame:
+    """Each SKU's invoice errors. `status` is all, pass, or fail, which includes the SKUs that no invoice names."""
+    return dashboard.invoice_errors(stored_or(invoiced_cases_of, Tables(spark, data_dir), master_dir), status)
 
 
-def top_invoice_failures(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
+def top_invoice_failures(
+    spark: SparkSession, data_dir: str, *, count: int = 20, master_dir: str | None = None
+) -> DataFrame:
     """The SKUs with the worst invoice errors."""
-    return dashboard.top_invoice_failures(invoiced_cases_of(Tables(spark, data_dir)), count)
+    return dashboard.top_invoice_failures(stored_or(invoiced_cases_of, Tables(spark, data_dir), master_dir), count)
 
 
 def exceptions_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +70,16 @@ def exceptions_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exception_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of invoice exceptions, their mean errors and how they spread over SKUs."""
-    tables = Tables(spark, data_dir)
-    return exceptions.overview(exceptions.bridge(verdicts_of(tables), tables.read("case_register")))
+    return exceptions.overview(bridged_exceptions_of(Tables(spark, data_dir)))
 
 
-def stock_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock and floor area by location and month, scaled for a heat map."""
-    return dashboard.stock_heatmap(stocked_cases_of(Tables(spark, data_dir)))
+def stock_heatmap(
+    spark: SparkSession, data_dir: str, *, seen_only: bool = False, master_dir: str | None = None
+) -> DataFrame:
+    """Stock and floor area by location and month, scaled for a heat map. `seen_only` leaves out uncounted cases."""
+    return dashboard.stock_heatmap(stored_or(stocked_cases_of, Tables(spark, data_dir), master_dir), seen_only)
 
 
-def location_seen_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_seen_counts(spark: SparkSession, data_dir: str, *, master_dir: str | None = None) -> DataFrame:
     """Cases per location and span of days over which the stock counts saw them."""
-    return dashboard.location_seen_counts(stocked_cases_of(Tables(spark, data_dir)))
+    return dashboard.location_seen_counts(stored_or(stocked_cases_of, Tables(spark, data_dir), master_dir))

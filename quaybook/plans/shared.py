@@ -1,14 +1,17 @@
 """Intermediate results that several queries and jobs start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from quaybook.operators import master, stock
+from quaybook.operators import exceptions, master, stock
 from quaybook.operators.invoices import results
 from quaybook.operators.invoices.pools import Pools
 from quaybook.session import concurrently
 from quaybook.settings import DEFAULT_SETTINGS, Settings
 from quaybook.sources.scratch import materialize
 from quaybook.sources.tables import Tables
+from quaybook.sources.versioned import read_published
 
 INVOICE_TABLES = ("invoice_lines", "packing_lines", "vendor_codes")
 
@@ -25,7 +28,7 @@ def routed_cases_of(tables: Tables) -> DataFrame:
 
 def spans_of(tables: Tables) -> DataFrame:
     """One row per SKU that the stock counts saw."""
-    return stock.sku_spans(tables.read("stock_rows"))
+    return stock.sku_spans(stock.per_place(stock.in_sightings(tables.read("stock_rows"))))
 
 
 def stocked_cases_of(tables: Tables) -> DataFrame:
@@ -49,6 +52,21 @@ def verdicts_of(tables: Tables, settings: Settings = DEFAULT_SETTINGS) -> DataFr
     return results.validate(pools_of(tables, settings), settings)
 
 
+def bridged_exceptions_of(tables: Tables, verdicts_dir: str | None = None) -> DataFrame:
+    """Each failed invoice code with the SKUs of its shipment code."""
+    verdicts, frequent_codes = concurrently(
+        tables.spark,
+        lambda: stored_or(verdicts_of, tables, verdicts_dir),
+        lambda: master.hot_codes(tables.read("case_register")),
+    )
+    return exceptions.bridge(verdicts, cases_of(tables), frequent_codes)
+
+
+def stored_or(build: Callable[[Tables], DataFrame], tables: Tables, folder: str | None) -> DataFrame:
+    """The table published in `folder`, for which no input is read; without a folder, what `build` makes."""
+    return read_published(tables.spark, folder) if folder else build(tables)
+
+
 def master_of(tables: Tables) -> DataFrame:
     """The full master. Matching invoices takes several short steps, so the stock is reduced meanwhile."""
     verdicts, spans, frequent_codes = concurrently(

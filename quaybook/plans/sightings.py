@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.operators import stock, tracking
+from quaybook.operators import losses, stock, tracking
 from quaybook.plans.shared import cases_of, stocked_cases_of
 from quaybook.sources.tables import Tables
 
@@ -24,7 +24,7 @@ def stock_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the cases on hand have been in store, per warehouse, to find those that only run up charges."""
-    return stock.ageing(stock.onhand_summary(Tables(spark, data_dir).read("stock_rows")))
+    return stock.ageing(stock.onhand_summary(Tables(spark, data_dir).read("stock_rows"), by_sku=True))
 
 
 def stock_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,12 @@ def stock_register_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return stock.reconcile_with_register(tables.read("stock_rows"), cases_of(tables), tables.network)
 
 
+def stock_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU that has dropped out of the stock counts, with what accounts for that, to find lost cases."""
+    tables = Tables(spark, data_dir)
+    return losses.audit(tables.read("stock_rows"), tables.register, tables.read("case_events"), tables.network)
+
+
 def stock_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counted stock row against where the tracking feed had last placed the case."""
     tables = Tables(spark, data_dir)

@@ -1,7 +1,12 @@
--- uses: stock_onhand_summary
-WITH aged AS (
-    SELECT lower(last_location) AS loc, (last_seen - first_in)::INTEGER AS days
-    FROM stock_onhand_summary WHERE status = 'IN' AND last_seen IS NOT NULL
+-- uses: stock_entries, skus
+WITH entries AS (
+    SELECT sku, direction, seen_on, loc, min(stock_row_id) AS stock_row_id
+    FROM stock_entries JOIN skus USING (case_no) GROUP BY ALL
+), aged AS (
+    SELECT lower(last(loc ORDER BY seen_on, stock_row_id)) AS loc, (max(seen_on) - min(seen_on))::INTEGER AS days
+    FROM entries
+    WHERE direction = 'IN' AND seen_on IS NOT NULL AND sku NOT IN (SELECT sku FROM entries WHERE direction = 'OUT')
+    GROUP BY sku HAVING max(seen_on) = (SELECT max(seen_on) FROM entries WHERE direction = 'IN')
 )
 SELECT loc,
     CASE WHEN days < 30 THEN 0 WHEN days < 90 THEN 30 WHEN days < 180 THEN 90 WHEN days < 365 THEN 180 ELSE 365 END

@@ -56,6 +56,14 @@ DEFAULT_TOLERANCE = 0.10
 
 MAX_BACKUPS = 5
 
+# The ranges of the settings that are whole numbers. Trying all sets doubles in cost with each further item.
+_WHOLE_RANGES = {
+    "backups": (1, MAX_BACKUPS),
+    "exact_items": (0, 22),
+    "max_sweeps": (1, 1_000_000),
+    "proposal_units": (1, 32),
+}
+
 # Data quality limits, as shares from 0 to 1.
 QUALITY_MINIMUMS = {"sku_coverage": 0.95, "location_coverage": 0.95, "flow_coverage": 0.90}
 QUALITY_MAXIMUMS = {
@@ -79,6 +87,11 @@ class Settings:
         same_month_only: match an invoice only with packing lines received in its billing month.
         quality_limits: replacements for entries of `QUALITY_MINIMUMS` and `QUALITY_MAXIMUMS`.
         backups: how many former versions of the master are kept.
+        exact_items: in a pool of up to so many packages every set is tried, so a failure proves that none fits.
+            In a larger one a first pick is improved by swaps, which may miss a set that fits.
+        max_sweeps: how often the swap search may go through all picked packages.
+        proposal_units: proposals for a failed code are the best of all sets of so many leading packages.
+        min_weight, min_volume: lines with less are quarantined when the input is screened.
     """
 
     tolerance: float = DEFAULT_TOLERANCE
@@ -86,6 +99,11 @@ class Settings:
     same_month_only: bool = False
     quality_limits: Mapping[str, float] = field(default_factory=dict)
     backups: int = MAX_BACKUPS
+    exact_items: int = 18
+    max_sweeps: int = 300
+    proposal_units: int = 22
+    min_weight: float = 0.1
+    min_volume: float = 0.001
 
     def __post_init__(self) -> None:
         if problems := self._problems():
@@ -120,8 +138,11 @@ class Settings:
                 problems.append(f"unknown quality limit {metric!r}")
             elif not _is_number(limit) or not 0 <= limit <= 1:
                 problems.append(f"quality limit {metric!r} must lie between 0 and 1")
-        if type(self.backups) is not int or not 1 <= self.backups <= MAX_BACKUPS:
-            problems.append(f"backups must be a whole number from 1 to {MAX_BACKUPS}")
+        for name, (lowest, highest) in _WHOLE_RANGES.items():
+            if type(value := getattr(self, name)) is not int or not lowest <= value <= highest:
+                problems.append(f"{name} must be a whole number from {lowest} to {highest}")
+        if not all(_is_number(least) and least >= 0 for least in (self.min_weight, self.min_volume)):
+            problems.append("min_weight and min_volume must be numbers that are not negative")
         return problems
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.session import concurrently
+from quaybook.settings import SettingsError
 from quaybook.sources.scratch import new_folder
 from quaybook.sources.storage import Storage, join
 
@@ -26,6 +27,12 @@ class Output:
         """Where the table or file of this name goes."""
         return join(self.folder, name)
 
+    def require_apart_from(self, data_dir: str) -> None:
+        """Stop a job that publishes tables under the names of its inputs before it replaces those."""
+        storage = Storage(self.spark)
+        if storage.uri(self.folder) == storage.uri(data_dir):
+            raise SettingsError("the output folder must not be the data folder")
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write or replace a Parquet table and return it as stored."""
         rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)

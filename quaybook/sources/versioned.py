@@ -46,11 +46,20 @@ class VersionedTable:
         return self._spark.read.parquet(folder)
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store the rows under a higher version number, by default the next, and return them as stored."""
+        """Store the rows as the version given, by default the next, and return them as stored."""
         versions = self.versions()
         version = version or max(versions, default=0) + 1
         version_in = {folder: number for number, folder in versions.items()}
-        slot = min(self._slots, key=lambda folder: version_in.get(folder, 0))
+        slot = versions.get(version) or min(self._slots, key=lambda folder: version_in.get(folder, 0))
         rows.write.parquet(slot, mode="overwrite")
         self._storage.write_text(join(slot, f"{_MARKER}{version}"), "")
         return self._spark.read.schema(rows.schema).parquet(slot)
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """A table that a job has published: the current version of a `VersionedTable`, or plain Parquet."""
+    names = Storage(spark).names(folder)
+    if not names:
+        raise FileNotFoundError(f"no published table at {folder}")
+    is_versioned = any(name.startswith(_SLOT) for name in names)
+    return VersionedTable(spark, folder).read() if is_versioned else spark.read.parquet(str(folder))

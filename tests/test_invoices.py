@@ -6,8 +6,10 @@ from random import Random
 
 import pytest
 
-from quaybook.jobs.invoicing import exception_bridge, invoice_alternatives, invoice_validation
+from quaybook.jobs.invoicing import exception_bridge, invoice_alternatives, invoice_input_screening, invoice_validation
+from quaybook.operators.invoices import search, suggestions
 from quaybook.plans import invoices
+from quaybook.settings import SettingsError
 from tests.support import brute_force, datasets
 from tests.support.compare import assert_matches_sql, assert_rows, assert_same_rows, sql_result
 
@@ -50,6 +52,14 @@ def failed_codes(verdicts) -> set[str]:
     return {row.invoice_code for row in verdicts.collect() if row.match_status == "FAIL"}
 
 
+def packed(code: str, *weights: float) -> list[dict]:
+    return [{"shipment_code": code, "pkg": 1, "gw": gw, "cbm": 1.0} for gw in weights]
+
+
+def billed(code: str, pkgs: int, gw: float) -> dict:
+    return {"shipment_code": code, "pkgs": pkgs, "weight_kg": gw, "cbm": float(pkgs)}
+
+
 def test_the_first_fitting_set_wins_over_a_closer_one(spark, data_dir):
     assert_rows(
         invoices.invoice_exact_match(spark, data_dir).select("invoice_code", "picked"),
@@ -178,3 +188,129 @@ def test_suggestions_are_those_of_comparing_all_pairs(spark, tmp_path):
         invoice_lines=[{"shipment_code": mistyped(code)} for code in known * 2],
     )
     assert_matches_sql(invoices.invoice_code_suggestions(spark, data_dir), data_dir, "invoice_code_suggestions")
+
+
+def test_long_codes_with_strange_tails_are_still_matched_exactly(crowded, tmp_path):
+    random = Random(4)
+    stems = ["LONGPROJECTNAME-LONGLOTNAME000000001-AX", "A-A-" + "A" * 45, "A-A-AAAAA"]
+
+    def codes(letters: str) -> list[dict]:
+        tails = ["".join(random.choices(letters, k=random.randrange(9))) for _ in range(40)]
+        return [{"shipment_code": f"{random.choice(['', '', '-'])}{stem}-{tail}"} for stem in stems for tail in tails]
+
+    data_dir = datasets.write(tmp_path, packing_lines=codes("01234567A"), invoice_lines=codes("7UVWXYZ-"))
+    assert_matches_sql(invoices.invoice_code_suggestions(crowded, data_dir), data_dir, "invoice_code_suggestions")
+
+
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_a_long_code_is_compared_with_few_however_many_share_its_stem(spark, tmp_path, monkeypatch, count):
+    nearest, compared = suggestions._nearest, []
+    monkeypatch.setattr(suggestions, "_nearest", lambda pairs: compared.append(pairs.distinct()) or nearest(pairs))
+    known = [f"LONGPROJECTNAME-LONGLOTNAME01-AX-{number:04}" for number in range(count)]
+    typed = [f"{code[:-1]}X" for code in known[::10]]
+    data_dir = datasets.write(
+        tmp_path,
+        packing_lines=[{"shipment_code": code} for code in known],
+        invoice_lines=[{"shipment_code": code} for code in typed],
+    )
+    suggested = invoices.invoice_code_suggestions(spark, data_dir).select("invoice_code", "suggested_code")
+    assert_rows(suggested, zip(typed, known[::10], strict=True))
+    assert len(known[0]) == 37 and sum(pairs.count() for pairs in compared) < 40 * len(typed)
+
+
+def test_codes_that_share_a_pool_share_its_lines(spark, tmp_path, monkeypatch):
+    pool_lines, shuffled = search._pool_lines, []
+    monkeypatch.setattr(search, "_pool_lines", lambda *given: shuffled.append(pool_lines(*given)) or shuffled[-1])
+    weights = [100.0 + 3 * number for number in range(3000)]
+    bills = [billed(f"{FITS}-{number}", 1, weights[7 * number]) for number in range(300)]
+    data_dir = datasets.write(tmp_path, packing_lines=packed(FITS, *weights), invoice_lines=bills)
+    units = invoices.invoice_picked_units(spark, data_dir).select("invoice_code", "packing_id", "unit_no", "pool_no")
+    assert_rows(units, [(f"{FITS}-{number}", 7 * number + 1, 1, 7 * number + 1) for number in range(300)])
+    assert sum(lines.count() for lines in shuffled) <= 2 * len(weights)
+
+
+def test_the_whole_pool_is_searched_on_request_and_a_cut_is_published(spark, tmp_path):
+    far_out, many, empty = FITS, ON_THE_LIMIT, TOO_HEAVY
+    data_dir = datasets.write(
+        tmp_path / "in",
+        packing_lines=packed(far_out, *[10.0] * 28, 700.0, 900.0) + packed(many, *[10.0] * 30),
+        invoice_lines=[billed(far_out, 3, 1600.0), billed(many, 28, 300.0), billed(empty, 1, 5.0)],
+    )
+
+    def run(name: str, **options) -> tuple[dict, dict]:
+        choices = invoice_alternatives(spark, data_dir, tmp_path / name, **options).where("choice_no = 1").collect()
+        coverage = datasets.published(tmp_path / name / "search_coverage")
+        best = {choice.invoice_code: (choice.picked, choice.total_error) for choice in choices}
+        return best, {row["invoice_code"]: (row["units_searched"], row["no_choice_because"]) for row in coverage}
+
+    assert run("leading") == (
+        {far_out: ([1, 2, 3, 4, 5], 1552.0)},
+        {far_out: (22, None), many: (22, "BEYOND_SEARCHED_UNITS"), empty: (0, "EMPTY_POOL")},
+    )
+    uncut = (
+        {far_out: ([29, 30], 1.0), many: (list(range(1, 31)), 2.0)},
+        {far_out: (30, None), many: (30, None), empty: (0, "EMPTY_POOL")},
+    )
+    assert run("whole", whole_pool=True) == run("longer", proposal_units=30) == uncut
+
+
+def test_a_failed_swap_search_is_listed_as_unproven_and_a_wider_exact_search_settles_it(spark, tmp_path):
+    # Only the last two fit, and no single swap leads towards them.
+    lines = packed(FITS, 400.0, 420.0, *[501.0] * 16, 1.0, 999.0)
+    data_dir = datasets.write(tmp_path / "in", packing_lines=lines, invoice_lines=[billed(FITS, 2, 1000.0)])
+    assert failed_codes(invoice_validation(spark, data_dir, tmp_path / "out")) == {FITS}
+    assert [row["hit_sweep_limit"] for row in datasets.published(tmp_path / "out/unproven_failures")] == [False]
+    assert failed_codes(invoice_validation(spark, data_dir, exact_items=20)) == set()
+
+
+def test_exceptions_can_come_from_published_verdicts(spark, data_dir, tmp_path):
+    invoice_validation(spark, data_dir, tmp_path, tolerance=2.0)
+    bridged = exception_bridge(spark, data_dir, verdicts_dir=str(tmp_path / "invoice_validation"))
+    assert_rows(bridged.select("invoice_code", "sku"), [(UNLISTED, None)])
+
+
+def test_error_bands_include_their_limits(spark, tmp_path):
+    codes = [f"PROJ-LOT1-AX-001{number}" for number in range(3)]
+    unit_weights = [190.0, 189.0, 400.0]
+    data_dir = datasets.write(
+        tmp_path,
+        packing_lines=[line for code, gw in zip(codes, unit_weights, strict=True) for line in packed(code, *[gw] * 19)],
+        invoice_lines=[billed(code, 1, 200.0) for code in [*codes, UNLISTED]],
+        case_register=[{"case_no": f"A{number}", "shipment_code": codes[number % 2]} for number in range(3)],
+    )
+    assert_rows(
+        invoices.invoice_error_bands(spark, data_dir),
+        [
+            ("gw", "LOW", 1, 10.0, 2, 0),
+            ("gw", "MEDIUM", 1, 11.0, 1, 1),
+            ("gw", "OVER_LIMIT", 1, 200.0, 0, 0),
+            ("cbm", "LOW", 3, 0.0, 3, 1),
+            *[(measure, "UNRATED", 1, 0.0, 0, 0) for measure in ("gw", "cbm")],
+        ],
+    )
+    regraded = invoices.invoice_error_bands(spark, data_dir, limits=[1, 2, 3, 100]).where("measure = 'gw'")
+    assert_rows(regraded.select("band", "codes"), [("VERY_HIGH", 3), ("UNRATED", 1)])
+
+
+def test_screened_lines_are_a_data_folder_in_which_nothing_more_is_found(spark, tmp_path):
+    data_dir = datasets.write(
+        tmp_path / "in",
+        packing_lines=[*packed(FITS, 50.0, 0.1, 0.09, 50.0), {"shipment_code": "\t", "pkg": -1, "cbm": float("nan")}],
+        invoice_lines=[billed(FITS, 2, 100.0), billed(FITS, -1, -50.0), billed(FITS, 2, 100.0)],
+    )
+    assert_rows(
+        invoice_input_screening(spark, data_dir, tmp_path / "out").drop("shipment_code"),
+        [
+            ("packing_lines", 3, ["LOW_WEIGHT"], None),
+            ("packing_lines", 4, ["REPEAT"], 1),
+            ("packing_lines", 5, ["NO_CODE", "NO_PACKAGES", "LOW_WEIGHT", "LOW_VOLUME"], None),
+            ("invoice_lines", 3, ["REPEAT"], 1),
+        ],
+    )
+    report = json.loads((tmp_path / "out/screening.json").read_text())
+    assert report["packing_lines"] == {"read": 5, "accepted": 2, "quarantined": 3}
+    assert [row["weight_kg"] for row in datasets.published(tmp_path / "out/quarantined_invoice_lines")] == [100.0]
+    assert invoice_input_screening(spark, str(tmp_path / "out")).isEmpty()
+    assert_rows(invoices.invoice_exact_match(spark, str(tmp_path / "out")).select("found"), [(True,)])
+    with pytest.raises(SettingsError, match="must not be the data folder"):
+        invoice_input_screening(spark, data_dir, f"{data_dir}/")

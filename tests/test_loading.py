@@ -145,7 +145,7 @@ def test_invoice_and_packing_files_can_be_matched(spark, tmp_path):
 
 def test_stock_files_become_stock_entries(spark, tmp_path):
     texts = {
-        "On hand 2024-03-14.csv": "No,Case,,Place,,,,Date\n1,A1,,depot_yard,,,,14-Mar\n,,,\n2,B2\n",
+        "On hand 2024-03-14.csv": "No,Case, QTY ,Place,,,,Date\n1,A1,3,depot_yard,,,,14-Mar\n,,,\n2,B2\n",
         "SKU summary.csv": "Status,Last_Seen,SKU,Last_Location\nOUT to site,2024-04-01,A1,depot_quay\n",
     }
     import_sheets(spark, write_files(tmp_path / "files", texts), tmp_path / "tables", table="stock_rows")
@@ -154,6 +154,7 @@ def test_stock_files_become_stock_entries(spark, tmp_path):
         entries.selectExpr("case_no", "direction", "string(seen_on)", "loc"),
         [("A1", "IN", "2024-03-14", "depot_yard"), ("B2", "IN", None, ""), ("A1", "OUT", "2024-04-01", "depot_quay")],
     )
+    assert_rows(entries.select("qty"), [(3,), (None,), (None,)])
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])

@@ -1,7 +1,10 @@
 """Properties of the physical plans that decide how a query scales."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from quaybook.jobs.reconciliation import three_source_reconciliation
+from quaybook.jobs.stocktaking import stock_onhand_summary
 from quaybook.plans import cargo, flows, invoices, sightings
 from quaybook.sources import tables
 from tests.support.compare import plan_of
@@ -61,3 +64,23 @@ def test_a_lookup_table_is_broadcast_only_if_its_file_is_small(crowded, tiny_dir
 
 def test_a_top_list_needs_no_full_sort(spark, tiny_dir):
     assert "TakeOrderedAndProject" in plan_of(cargo.heaviest_cases(spark, tiny_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "deduplications"),
+    [
+        (three_source_reconciliation, 1),
+        (stock_onhand_summary, 0),
+        (sightings.stock_register_reconciliation, 1),
+        (sightings.stock_loss_audit, 0),
+    ],
+)
+def test_a_job_cleans_the_stock_and_deduplicates_the_register_once(spark, tiny_dir, monkeypatch, job, deduplications):
+    frame, plans = type(spark.range(0)), []
+    checkpoint, write = frame.checkpoint, DataFrameWriter.__init__
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda own, rows: plans.append(plan_of(rows)) or write(own, rows))
+    plans.append(plan_of(job(spark, tiny_dir)))
+    scans = [line for plan in plans for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert sum("date_text" in scan and "remark" not in scan for scan in scans) == 1
+    assert sum("<row_id:bigint,case_no" in scan for scan in scans) == deduplications

@@ -28,6 +28,7 @@ SPLIT_LARGE_GROUPS = [
     "invoice_line_results",
     "invoice_overlap_groups",
     "invoice_picked_units",
+    "invoice_pools",
     "invoice_swap_match",
     "master_change_log",
     "measure_outliers",

@@ -35,6 +35,8 @@ def test_a_file_changes_only_what_it_names():
         ('{"quality_limits": {"null_gw": 5}}', "between 0 and 1"),
         ('{"quality_limits": {"speed": 1}}', "unknown quality limit"),
         ('{"backups": 6}', "from 1 to 5"),
+        ('{"exact_items": 40}', "exact_items must be a whole number"),
+        ('{"min_weight": -1}', "not negative"),
     ],
 )
 def test_invalid_settings_are_refused(text, complaint):

@@ -7,6 +7,7 @@ import pytest
 from quaybook.jobs.stocktaking import stock_onhand_summary
 from quaybook.operators import stock
 from quaybook.plans import sightings
+from quaybook.plans.shared import spans_of
 from quaybook.sources.tables import Tables
 from tests.support import datasets
 from tests.support.compare import assert_rows
@@ -56,7 +57,7 @@ def test_a_case_is_out_by_an_exit_sheet_or_by_absence(spark, data_dir, tmp_path)
 
 
 def test_repeating_an_entry_does_not_make_it_the_last(spark, data_dir):
-    spans = stock.sku_spans(Tables(spark, data_dir).read("stock_rows")).where("sku = 'STAYS'")
+    spans = spans_of(Tables(spark, data_dir)).where("sku = 'STAYS'")
     assert_rows(spans.select("last_seen", "stock_qty"), [(date(2024, 4, 11), 3)])
 
 
@@ -71,6 +72,48 @@ def test_only_cases_on_hand_have_an_age(spark, data_dir):
     assert_rows(sightings.stock_ageing(spark, data_dir), [("depot_quay", 90, 1, 100.0, 98)])
 
 
+def test_a_retyped_case_keeps_its_age_and_its_exit(spark, tmp_path):
+    rows = [counted("003000005474", FIRST), counted("0030 00005474", THIRD), counted("AB1", THIRD)]
+    rows.append({"sheet_name": "Gate out", "case_no": "ab1", "date_text": THIRD})
+    ageing = sightings.stock_ageing(spark, datasets.write(tmp_path, stock_rows=rows))
+    assert_rows(ageing, [("depot_yard", 90, 1, 100.0, 98)])
+
+
+def test_further_sheets_can_be_declared_to_hold_no_cases(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(stock.FURTHER_ANALYSIS_SHEETS, '["Warehouse status"]')
+    rows = [counted("A1", FIRST), {"sheet_name": "Warehouse status", "case_no": "depot_yard", "date_text": THIRD}]
+    summary = stock_onhand_summary(session, datasets.write(tmp_path / "in", stock_rows=rows), tmp_path / "out")
+    assert_rows(summary.select("case_no", "status"), [("A1", stock.IN)])
+    assert [row["case_no"] for row in datasets.published(tmp_path / "out/analysis_rows")] == ["depot_yard"]
+
+
+def test_an_absence_is_explained_only_by_evidence_from_the_last_sighting_on(spark, tmp_path):
+    before, that_day, later = datetime(2024, 3, 13, 23), datetime(2024, 3, 14, 8), datetime(2026, 1, 1)
+    rows = [*[counted(name, SECOND, "Depot_Yard") for name in "ABCD"], counted("E", THIRD), counted("F", "unreadable")]
+    rows += [{"sheet_name": "Gate out", "case_no": name, "date_text": day} for name, day in [("a", THIRD), ("D", None)]]
+    data_dir = datasets.write(
+        tmp_path,
+        stock_rows=rows,
+        case_register=[
+            {"case_no": "A", "site_dune": that_day},
+            {"case_no": "B", "site_dune": before},
+            {"case_no": "b", "site_alder": later, "site_birch": that_day},
+        ],
+        case_events=[{"case_no": "C", "stage": 4, "ts": later}, {"case_no": "D", "stage": 4, "ts": before}],
+    )
+    absent = (date(2024, 3, 14), "depot_yard", 28)
+    assert_rows(
+        sightings.stock_loss_audit(spark, data_dir),
+        [
+            ("A", *absent, "DISPATCHED", date(2024, 4, 11), True),
+            ("B", *absent, "DELIVERED", that_day.date(), True),
+            ("C", *absent, "TRACKED_TO_SITE", later.date(), False),
+            ("D", *absent, "UNACCOUNTED", None, False),
+        ],
+    )
+
+
 def test_a_count_is_held_against_the_events_up_to_the_end_of_its_day(spark, data_dir):
     audit = sightings.stock_event_audit(spark, data_dir).where("sku <> 'STAYS'")
     assert_rows(

@@ -35,7 +35,7 @@ def test_first_fit(pool):
 @given(billed_pools(most_items=40))
 def test_swap_search(pool):
     bill, items = pool
-    assert subsets.swap_search(bill, *np.transpose(items)).tolist() == brute_force.swap_search(bill, items)
+    assert subsets.swap_search(bill, *np.transpose(items), 300)[0].tolist() == brute_force.swap_search(bill, items)
 
 
 @pytest.mark.parametrize(("gw", "cbm"), [(2500.0, 20.0), (1e9, 20.0), (2500.0, 900.0), (10.0, 39.0), (-5.0, 0.0)])
@@ -44,7 +44,7 @@ def test_swap_search_in_a_pool_of_many_blocks(gw, cbm):
     kinds = [(random.randrange(500) * 1.1, random.randrange(400) / 100) for _ in range(2500)]
     items = random.choices(kinds, k=4000)
     bill = brute_force.bill_for(items, 10, gw, cbm, tolerance=0.001)
-    assert subsets.swap_search(bill, *np.transpose(items)).tolist() == brute_force.swap_search(bill, items)
+    assert subsets.swap_search(bill, *np.transpose(items), 300)[0].tolist() == brute_force.swap_search(bill, items)
 
 
 @repeatable
@@ -54,3 +54,9 @@ def test_closest_sets(pool):
     sizes = range(max(1, bill.billed_pkgs - 2), min(len(items), bill.billed_pkgs + 2) + 1)
     found = subsets.closest_sets(bill, *np.transpose(items), sizes, 3)
     assert [(pick.tolist(), error) for pick, error in found] == brute_force.closest_sets(bill, items, sizes, 3)
+
+
+def test_a_search_says_when_the_limit_on_sweeps_cut_it_off():
+    items = [(10.0, 1.0), (10.0, 1.0), (10.0, 1.0), (500.0, 1.0), (700.0, 1.0)]
+    bill = brute_force.bill_for(items, 2, 2000.0, 200.0)
+    assert [subsets.swap_search(bill, *np.transpose(items), sweeps)[1] for sweeps in (1, 2)] == [True, False]

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaybook.operators.scale.hot_keys import attach
-from quaybook.sources.storage import Storage, join
+from quaybook.sources.storage import join
 from quaybook.sources.versioned import VersionedTable
 
 BATCHES_PER_SNAPSHOT = 16
@@ -15,22 +14,27 @@ BATCHES_PER_SNAPSHOT = 16
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def greatest_per(key: str, by: Sequence[str]) -> Merge:
+class MissingBatchError(RuntimeError):
+    """A batch that later ones build on is not there, so the table would be incomplete."""
+
+
+def greatest_per(*keys: str, by: Sequence[str]) -> Merge:
     """A merge that keeps, for each key, the row that is greatest in the `by` columns."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name != key and name not in by]
-        winners = rows.groupBy(key).agg(F.max(F.struct(*by, *others)).alias("row"))
-        return winners.select(key, "row.*").select(*rows.columns)
+        others = [name for name in rows.columns if name not in keys and name not in by]
+        winners = rows.groupBy(*keys).agg(F.max(F.struct(*by, *others)).alias("row"))
+        return winners.select(*keys, "row.*").select(*rows.columns)
 
     return merge
 
 
 class BatchTable:
-    """Each batch is written to a folder of its own, and `merge` combines them when the table is read.
+    """Each batch is stored on its own, and `merge` combines them when the table is read.
 
-    A batch that is run again after a stop replaces its folder, so nothing is counted twice. Every
-    `BATCHES_PER_SNAPSHOT` batches the merged rows are stored, and reading starts from there.
+    A batch counts once the table has marked it complete. One that is run again after a stop replaces itself, so
+    nothing is counted twice. Every `BATCHES_PER_SNAPSHOT` batches the merged rows are stored, reading starts from
+    there, and later batches take over the folders of those that it covers.
 
     Args:
         merge: reduces rows of `schema` to one per key; it must accept its own output among its input.
@@ -39,40 +43,33 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, merge: Merge | None = None) -> None:
         self._spark = spark
-        self._storage = Storage(spark)
         self._folder = folder
         self._schema = schema
-        self._merge = merge
+        self._merge = merge or (lambda rows: rows)
+        # Both are numbered by how many batches they complete.
+        self._batches = VersionedTable(spark, join(folder, "batches"), backups=2 * BATCHES_PER_SNAPSHOT)
         self._snapshots = VersionedTable(spark, join(folder, "snapshots"), backups=1)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store what one batch contributes. Batches are numbered from 0 without gaps."""
-        if self._merge and batch_id - max(self._snapshots.versions(), default=0) >= BATCHES_PER_SNAPSHOT:
+        if batch_id - max(self._snapshots.versions(), default=0) >= BATCHES_PER_SNAPSHOT:
             self._snapshots.write(self._merge(self.unmerged(before=batch_id)), version=batch_id)
-        rows.write.parquet(self._batch_folder(batch_id), mode="overwrite")
+        self._batches.write(rows, version=batch_id + 1)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """True if the batch has been stored completely."""
-        return self._storage.exists(join(self._batch_folder(batch_id), "_SUCCESS"))
+    def exists(self) -> bool:
+        """True once a batch is complete."""
+        return self._batches.exists()
 
     def read(self) -> DataFrame:
         """The table after all complete batches."""
-        return self._merge(self.unmerged()) if self._merge else self.unmerged()
-
-    def history_of(self, batch: DataFrame, key: str, before: int) -> DataFrame:
-        """The `unmerged` rows of only those keys that occur in the batch."""
-        stored = self.unmerged(before)
-        return attach(stored, batch.select(key).distinct(), [key], "left_semi") if before else stored
+        return self._merge(self.unmerged())
 
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows of all complete batches, or of those numbered below `before`."""
-        snapshots = self._snapshots.versions()
-        batch_id = max((number for number in snapshots if before is None or number <= before), default=0)
-        folders = [snapshots[batch_id]] if batch_id else []
-        while batch_id != before and self.has_batch(batch_id):
-            folders.append(self._batch_folder(batch_id))
-            batch_id += 1
+        snapshots, batches = self._snapshots.versions(), self._batches.versions()
+        count = max(batches, default=0) if before is None else before
+        covered = max((number for number in snapshots if number <= count), default=0)
+        if missing := [number - 1 for number in range(covered + 1, count + 1) if number not in batches]:
+            raise MissingBatchError(f"{self._folder} lacks the batches {missing}")
+        folders = ([snapshots[covered]] if covered else []) + [batches[n] for n in range(covered + 1, count + 1)]
         return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _batch_folder(self, batch_id: int) -> str:
-        return join(self._folder, "batches", f"batch={batch_id}")

@@ -1,5 +1,6 @@
 """Streaming jobs over the tracking feed."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,26 @@ from quaybook.network import UNKNOWN
 from quaybook.operators import tracking
 from quaybook.operators.quality import MAX_DAYS_AWAITED
 from quaybook.operators.reshape import stack
+from quaybook.operators.scale.hot_keys import attach
 from quaybook.operators.tracking import ANNOUNCED, AT_SITE, RECEIVED_ORDER, timed_events
 from quaybook.session import concurrently
 from quaybook.settings import CLOSING_DATE
-from quaybook.sources.scratch import materialize
+from quaybook.sources.scratch import materialize, materialize_measuring
 from quaybook.sources.tables import Tables
 from quaybook.streaming.batch_table import BatchTable, greatest_per
-from quaybook.streaming.job import DEFAULT_DELIVERIES, StreamJob, even_deliveries, first_occurrences
+from quaybook.streaming.job import DEFAULT_DELIVERIES, StreamJob, even_deliveries, occurrences
+from quaybook.streaming.memory import earlier_facts
+
+log = logging.getLogger(__name__)
 
 # An event that the feed takes in later than this is kept out of the daily counts.
 MAX_DELAY_HOURS = 168
 
+# The earliest arrivals of a SKU that the watch list has at hand. Results never depend on it.
+ARRIVALS_IN_STATE = 64
+
+_ARRIVAL = ("sku", "loc", "ts", "stage")
+
 
 class CaseStatus(StreamJob):
     """Keeps each SKU's current place and stage in `case_status`.
@@ -66,7 +76,8 @@ class CaseStatus(StreamJob):
 class DailyArrivals(StreamJob):
     """Counts distinct arrivals per place and day in `daily_arrivals`; late events go to `late_events`.
 
-    Files must arrive in the order of `received_at`.
+    Files must arrive in the order of `received_at`. If one comes over a week out of turn, its arrivals can no longer
+    be told from copies. They are not counted, but listed in `missed_arrivals`, with a warning.
     """
 
     table = "case_events"
@@ -89,19 +100,30 @@ class DailyArrivals(StreamJob):
         events = timed_events(feed).withColumn("loc", F.coalesce("status_location", F.lit(UNKNOWN)))
         is_late = F.col("received_at") > F.col("ts") + hours(MAX_DELAY_HOURS)
         horizon = f"{MAX_DELAY_HOURS + 1} hours"
-        on_time = first_occurrences(events.where(~is_late).withWatermark("ts", horizon), "sku", "loc", "ts", "stage")
-        late = events.withWatermark("received_at", horizon).where(is_late)
-        return stack(late.withColumn("is_late", F.lit(True)), on_time.withColumn("is_late", F.lit(False)))
+        checked = occurrences(events.where(~is_late).withWatermark("ts", horizon), *_ARRIVAL)
+        return stack(events.withWatermark("received_at", horizon).withColumn("is_late", is_late), checked)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        events = materialize(batch)
-        counts = events.groupBy("loc", F.to_date("ts").alias("day")).agg(
-            F.count_if(~F.col("is_late")).alias("arrivals"), F.count_if("is_late").alias("late_rows")
+        """The batch holds every event with `is_late`, and every arrival that was checked for copies with `is_new`."""
+        rows = materialize(batch)
+        counts = rows.groupBy("loc", F.to_date("ts").alias("day")).agg(
+            F.count_if("is_new").alias("arrivals"), F.count_if("is_late").alias("late_rows")
         )
+
+        def report_missed() -> None:
+            arrivals = rows.groupBy(*_ARRIVAL).agg(
+                F.min(F.when(~F.col("is_late"), F.col("event_id"))).alias("event_id"), F.count("is_new").alias("checks")
+            )
+            missed = arrivals.where(F.col("event_id").isNotNull() & (F.col("checks") == 0)).drop("checks")
+            if count := missed.count():
+                self.output.write(f"missed_arrivals/batch={batch_id}", missed)
+                log.warning("batch %d: %d arrivals came out of turn and were not counted", batch_id, count)
+
         concurrently(
             self.spark,
             lambda: self._counts.add(counts, batch_id),
-            lambda: self.output.write(f"late_events/batch={batch_id}", events.where("is_late").drop("is_late")),
+            lambda: self.output.write(f"late_events/batch={batch_id}", rows.where("is_late").drop("is_late", "is_new")),
+            report_missed,
         )
 
     def result(self) -> DataFrame:
@@ -111,21 +133,14 @@ class DailyArrivals(StreamJob):
 class TransitionAlerts(StreamJob):
     """Appends to `alerts` each event that takes a SKU to a stage it may not reach, or far back in time.
 
-    Each SKU's current event is kept in a table rather than by a per-key state function, so that a SKU
-    with very many events in a batch can be split over tasks. Files must arrive in `RECEIVED_ORDER`.
+    Spark's state only hands back each SKU's current event. The events are judged outside it, so that a SKU
+    with very many in a batch can be split over tasks. Files must arrive in `RECEIVED_ORDER`.
     """
 
     table = "case_events"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self._latest_per_sku = greatest_per("sku", by=["ts", *RECEIVED_ORDER])
-        self._current = BatchTable(
-            spark,
-            self.output.path("current_events"),
-            "sku string, ts timestamp, received_at timestamp, event_id bigint, stage int",
-            self._latest_per_sku,
-        )
         self._alerts = BatchTable(
             spark,
             self.output.path("alerts"),
@@ -133,15 +148,18 @@ class TransitionAlerts(StreamJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return timed_events(feed).where(F.col("stage").isNotNull()).select("sku", "ts", *RECEIVED_ORDER, "stage")
+        events = timed_events(feed).where(F.col("stage").isNotNull()).select("sku", "ts", *RECEIVED_ORDER, "stage")
+        as_numbers = F.array(F.unix_micros("ts"), F.unix_micros("received_at"), "event_id", "stage")
+        fact = F.col("fact")
+        current = earlier_facts(events, "sku", as_numbers, keep=lambda facts: [max(facts)]).select(
+            "sku", F.timestamp_micros(fact[0]), F.timestamp_micros(fact[1]), fact[2], fact[3].cast("int"), F.lit(False)
+        )
+        return events.withColumn("is_new", F.lit(True)).union(current)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        so_far = self._current.history_of(batch, "sku", before=batch_id)
-        concurrently(
-            self.spark,
-            lambda: self._alerts.add(tracking.alerts(batch, so_far), batch_id),
-            lambda: self._current.add(self._latest_per_sku(batch), batch_id),
-        )
+        events = materialize(batch)
+        new, current = (events.where(F.col("is_new") == is_new).drop("is_new") for is_new in (True, False))
+        self._alerts.add(tracking.alerts(new, current), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -150,8 +168,9 @@ class TransitionAlerts(StreamJob):
 class OverdueArrivals(StreamJob):
     """Keeps in `watch_list` each announced SKU with its first arrival since, and whether that was in time.
 
-    An earlier announcement may still come in and make an earlier arrival count. So all times are kept,
-    as rows of `sightings` rather than as one list per SKU, and the SKUs of a batch are paired anew.
+    An earlier announcement may still come in and make an earlier arrival count. So Spark's state keeps each SKU's
+    first announcement and its `ARRIVALS_IN_STATE` first arrivals. All times also go to `sightings`, which is read
+    only when a new first announcement follows that many arrivals.
     """
 
     table = "case_events"
@@ -168,21 +187,48 @@ class OverdueArrivals(StreamJob):
         self._watch_list = BatchTable(
             spark,
             self.output.path("watch_list"),
-            "sku string, announced_at timestamp, arrived_at timestamp, status string, batch_id int",
-            greatest_per("sku", by=["batch_id"]),
+            "sku string, announced_at timestamp, arrived_at timestamp, status string",
+            self._earliest_pairs,
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
         known_stages = timed_events(feed).where(F.col("stage").between(ANNOUNCED, AT_SITE))
-        return known_stages.select("sku", "ts", (F.col("stage") == ANNOUNCED).alias("announces"))
+        sightings = known_stages.select("sku", "ts", (F.col("stage") == ANNOUNCED).alias("announces"))
+        most_arrivals, fact = ARRIVALS_IN_STATE, F.col("fact")
+
+        def keep(facts: list[tuple]) -> list[tuple]:
+            announcements = {(ts, announces) for ts, announces in facts if announces}
+            return sorted(announcements)[:1] + sorted(set(facts) - announcements)[:most_arrivals]
+
+        as_numbers = F.array(F.unix_micros("ts"), F.col("announces").cast("bigint"))
+        recalled = earlier_facts(sightings, "sku", as_numbers, keep)
+        earlier = recalled.select("sku", F.timestamp_micros(fact[0]), fact[1] == 1, F.lit(False))
+        return sightings.withColumn("is_new", F.lit(True)).union(earlier)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._sightings.add(batch.distinct(), batch_id)
-        pairs = tracking.first_arrivals(self._sightings.history_of(batch, "sku", before=batch_id + 1))
-        self._watch_list.add(self._judged(pairs).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        sightings = materialize(batch.distinct())
+        self._sightings.add(sightings.where("is_new").drop("is_new"), batch_id)
+        doubtful, count = materialize_measuring(self._beyond_state(sightings), F.count("*"))
+        if count:
+            history = attach(self._sightings.unmerged(before=batch_id), doubtful, ["sku"], "left_semi")
+            sightings = stack(sightings, history)
+        self._watch_list.add(self._judged(tracking.first_arrivals(sightings)), batch_id)
 
     def result(self) -> DataFrame:
-        return self._judged(self._watch_list.read()).drop("batch_id")
+        return self._watch_list.read()
+
+    @staticmethod
+    def _beyond_state(sightings: DataFrame) -> DataFrame:
+        """The SKUs with a new first announcement that an arrival may follow which the state has not kept."""
+        kept_arrival = F.when(~F.col("is_new") & ~F.col("announces"), F.col("ts"))
+        first = F.min(F.when(F.col("announces"), F.struct("ts", "is_new")))
+        all_before = (F.count(kept_arrival) >= ARRIVALS_IN_STATE) & (F.max(kept_arrival) < first.ts)
+        return sightings.groupBy("sku").agg((first.is_new & all_before).alias("open")).where("open").select("sku")
+
+    def _earliest_pairs(self, pairs: DataFrame) -> DataFrame:
+        """An arrival that followed any announcement follows the first one too."""
+        earliest = [F.min(name).alias(name) for name in ("announced_at", "arrived_at")]
+        return self._judged(pairs.groupBy("sku").agg(*earliest))
 
     def _judged(self, pairs: DataFrame) -> DataFrame:
         """Set the `status`. It is set again on reading, since a later closing date makes a wait overdue."""

@@ -18,6 +18,7 @@ DEFAULT_DELIVERIES = 4
 FOLLOW_INTERVAL = "10 seconds"
 
 _DELIVERY = "delivery"
+_COMPLETE = "_COMPLETE"
 
 
 class StreamJob(ABC):
@@ -69,8 +70,9 @@ class StreamJob(ABC):
             follow: go live straight away, and return only when the stream is stopped.
         """
         storage, pending = Storage(self.spark), self.output.path("_pending")
-        if not storage.exists(join(pending, "_SUCCESS")):
+        if not storage.exists(join(pending, _COMPLETE)):
             rows.withColumn(_DELIVERY, delivery_no).write.parquet(pending, "overwrite", partitionBy=_DELIVERY)
+            storage.write_text(join(pending, _COMPLETE), "")
         deliveries = [name for name in storage.names(pending) if name.startswith(f"{_DELIVERY}=")]
         with self._running() as query:
             for name in sorted(deliveries, key=lambda name: int(name.partition("=")[2])):
@@ -92,15 +94,14 @@ class StreamJob(ABC):
             query.stop()
 
 
-def first_occurrences(feed: DataFrame, *keys: str) -> DataFrame:
-    """Each distinct combination of the keys, in the batch that first brings it.
+def occurrences(feed: DataFrame, *keys: str) -> DataFrame:
+    """Each distinct combination of the keys in a batch, and whether it `is_new` to the stream.
 
     On a stream, `dropDuplicates` sends every copy of a row to the same task. An aggregation merges the
     copies before the shuffle, and a row is new if all its copies bear the time of one batch.
     """
     stamped = feed.withColumn("batch_time", F.current_timestamp())
-    merged = stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return merged.where("is_new").drop("is_new")
+    return stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
 
 def even_deliveries(rows: DataFrame, position: Column, count: int) -> Column:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaybook.functions.numbers import sum_or_zero
 from quaybook.operators import revisions, stock
 from quaybook.plans.shared import cases_of
 from quaybook.sources.tables import Tables
-from quaybook.streaming.batch_table import BatchTable
-from quaybook.streaming.job import DEFAULT_DELIVERIES, StreamJob, even_deliveries, first_occurrences
+from quaybook.streaming.batch_table import BatchTable, greatest_per
+from quaybook.streaming.job import DEFAULT_DELIVERIES, StreamJob, even_deliveries
+
+_PLACE = ("case_no", "direction", "loc")
 
 
 class MasterUpsert(StreamJob):
@@ -26,7 +29,7 @@ class MasterUpsert(StreamJob):
         super().__init__(spark, out_dir)
         states = revisions.starting_states(starting_cases)
         self._master = BatchTable(spark, self.output.path("case_master"), states.schema, revisions.latest_states)
-        if not self._master.has_batch(0):
+        if not self._master.exists():
             self._master.add(states, 0)
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -40,10 +43,10 @@ class MasterUpsert(StreamJob):
 
 
 class StockStatus(StreamJob):
-    """Keeps what the stock sheets say about each case in `case_presence`.
+    """Keeps what the stock sheets say about each case, direction and place in `case_presence`.
 
-    Spark's state drops an entry that came before, however long ago. A new count changes the status of
-    the cases that it does not list, so the status is not stored but worked out on reading.
+    Spark's state holds one row for each of these, with its distinct days, so a repeat counts once however late it
+    comes. A new count changes the status of the cases that it does not list, so that is worked out on reading.
     """
 
     table = "stock_rows"
@@ -53,28 +56,30 @@ class StockStatus(StreamJob):
         self._presence = BatchTable(
             spark,
             self.output.path("case_presence"),
-            "case_no string, in_count bigint, first_in date, last_seen date, has_left boolean",
-            _add_up_presence,
+            "case_no string, direction string, loc string, entries int, first_day date, last_day date",
+            greatest_per(*_PLACE, by=["entries"]),
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return first_occurrences(stock.sightings(feed), *stock.ENTRY_KEY)
+        entries = F.size(F.collect_set("seen_on")) + F.bool_or(F.col("seen_on").isNull()).cast("int")
+        per_place = stock.sightings(feed).groupBy(*_PLACE)
+        return per_place.agg(
+            entries.alias("entries"), F.min("seen_on").alias("first_day"), F.max("seen_on").alias("last_day")
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_in = F.col("direction") == stock.IN
-        presence = batch.select(
-            "case_no",
-            is_in.cast("bigint").alias("in_count"),
-            F.when(is_in, F.col("seen_on")).alias("first_in"),
-            F.when(is_in, F.col("seen_on")).alias("last_seen"),
-            (~is_in).alias("has_left"),
-        )
-        self._presence.add(_add_up_presence(presence), batch_id)
+        self._presence.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        stored = self._presence.unmerged()
-        status = stock.onhand_status(stored.agg(F.max("last_seen")).scalar())
-        return _add_up_presence(stored).select("case_no", "in_count", "first_in", "last_seen", status)
+        places, is_in = self._presence.read(), F.col("direction") == stock.IN
+        per_case = places.groupBy("case_no").agg(
+            sum_or_zero(F.when(is_in, F.col("entries"))).alias("in_count"),
+            F.min(F.when(is_in, F.col("first_day"))).alias("first_in"),
+            F.max(F.when(is_in, F.col("last_day"))).alias("last_seen"),
+            F.bool_or(~is_in).alias("has_left"),
+        )
+        status = stock.onhand_status(F.col("latest_date"))
+        return stock.with_latest_date(per_case).select("case_no", "in_count", "first_in", "last_seen", status)
 
 
 def stream_master_upsert(
@@ -98,8 +103,3 @@ def stream_stock_status(
     stock_rows = Tables(spark, data_dir).read("stock_rows")
     delivery_no = even_deliveries(stock_rows, F.col("stock_row_id"), deliveries)
     return StockStatus(spark, out_dir).replay(stock_rows, delivery_no, follow)
-
-
-def _add_up_presence(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("case_no").agg(F.sum("in_count"), F.min("first_in"), F.max("last_seen"), F.max("has_left"))
-    return totals.toDF(*rows.columns)

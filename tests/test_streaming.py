@@ -4,10 +4,12 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quaybook.sources.tables import Tables
 from quaybook.streaming import batch_table, feed, records
-from quaybook.streaming.batch_table import BatchTable
+from quaybook.streaming.batch_table import BatchTable, MissingBatchError
 from tests.support import datasets
 from tests.support.compare import assert_matches_sql, assert_rows
 
@@ -99,3 +101,47 @@ def test_a_batch_table_reads_from_its_last_snapshot(spark, tmp_path, monkeypatch
         table.add(spark.range(10**batch_id, 10**batch_id + 1, numPartitions=1), batch_id)
     assert_rows(table.read(), [(1_111_111,)])
     assert_rows(table.unmerged(), [(111_111,), (1_000_000,)])
+    assert len(list((tmp_path / "batches").iterdir())) == 5
+
+
+def test_a_table_without_a_merge_is_compacted_too_and_a_gap_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 3)
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch_id in range(4):
+        table.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert_rows(table.read(), [(0,), (1,), (2,), (3,)])
+    assert sum("/batches/" in file for file in table.read().inputFiles()) == 1
+    table.add(spark.range(1), 5)
+    with pytest.raises(MissingBatchError, match=r"\[4\]"):
+        table.read()
+
+
+def test_a_stream_needs_no_success_files(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    assert_matches_sql(feed.stream_case_status(session, awkward_dir, tmp_path), awkward_dir, "stream_case_status")
+    assert not list(tmp_path.rglob("_SUCCESS"))
+
+
+def test_history_is_read_only_for_arrivals_that_the_state_has_not_kept(spark, tmp_path, monkeypatch):
+    unmerged, reads, start = BatchTable.unmerged, [], datetime(2025, 1, 1)
+    monkeypatch.setattr(BatchTable, "unmerged", lambda own, before=None: reads.append(before) or unmerged(own, before))
+    monkeypatch.setattr(feed, "ARRIVALS_IN_STATE", 2)
+    events = [
+        {"case_no": "A1", "stage": stage, "ts": start + timedelta(day), "received_at": start + timedelta(batch)}
+        for batch, stage, day in [(0, 1, 1), (0, 1, 2), (0, 2, 6), (1, 4, 9), (2, 0, 5), (3, 0, 7)]
+    ]
+    rows = Tables(spark, datasets.write(tmp_path, case_events=events)).read("case_events")
+    watch_list = feed.OverdueArrivals(spark).replay(rows, F.dayofmonth("received_at"))
+    assert_rows(watch_list, [("A1", start + timedelta(5), start + timedelta(6), "ON_TIME")])
+    assert reads == [2, None]
+
+
+def test_arrivals_in_a_file_that_comes_out_of_turn_are_reported(spark, tmp_path, caplog):
+    times = [datetime(2025, 3, 1), datetime(2025, 3, 2), datetime(2025, 3, 3), datetime(2025, 1, 1)]
+    events = [{"case_no": "A1", "ts": ts, "received_at": ts} for ts in times]
+    rows = Tables(spark, datasets.write(tmp_path / "in", case_events=events)).read("case_events")
+    counts = feed.DailyArrivals(spark, tmp_path / "out").replay(rows, F.col("event_id"))
+    assert sum(row.arrivals for row in counts.collect()) == 3
+    assert [row["event_id"] for row in datasets.published(tmp_path / "out/missed_arrivals")] == [4]
+    assert "1 arrivals came out of turn" in caplog.text

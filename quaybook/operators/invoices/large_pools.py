@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.numbers import or_zero
 from quaybook.operators.invoices import subsets
 from quaybook.operators.reshape import fields_of, stack
-from quaybook.operators.scale.hot_keys import MAX_HOT_KEYS, attach, group_limit
+from quaybook.operators.scale.hot_keys import MAX_HOT_KEYS, attach
 from quaybook.operators.scale.ordering import Fold, with_preceding
 from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize, materialize_measuring
@@ -25,8 +25,6 @@ from quaybook.sources.scratch import materialize, materialize_measuring
 # Challengers taken per choice. The runners-up serve the slightly different choices of the next pass.
 _CHALLENGERS_PER_CHOICE = 32
 
-_CHUNKS_PER_GROUP = 10
-
 _LINE = ("first_no", "packing_id", "units", "gw", "cbm")
 _CHALLENGER = (
     "request string, choice int, value double, quota long, "
@@ -39,7 +37,7 @@ def swap_search(bills: DataFrame, lines: DataFrame, max_sweeps: int) -> DataFram
 
     Args:
         bills: one row per request, with the fields that `subsets` asks of a bill and `item_count`.
-        lines: the pools, as `request`, `packing_id`, `units`, `gw` and `cbm`.
+        lines: the pools, as `request`, `packing_id`, `units`, `gw`, `cbm` and the request's `chunk_units`.
     """
     chunks = materialize(_chunks(bills, lines))
     leading = F.filter("chunk", lambda line: line["first_no"] <= F.col("billed_pkgs"))
@@ -63,10 +61,9 @@ def _chunks(bills: DataFrame, lines: DataFrame) -> DataFrame:
     largest = [row.request for row in bills.orderBy(F.desc("item_count")).select("request").take(MAX_HOT_KEYS)]
     units_before = {"before": Fold(F.sum, F.col("units"))}
     counted = with_preceding(lines, "request", ["packing_id"], units_before, hot_keys=largest)
-    chunk_size = max(1, group_limit(lines.sparkSession) // _CHUNKS_PER_GROUP)
     return (
         counted.withColumn("first_no", or_zero("before") + 1)
-        .groupBy("request", F.floor(F.col("first_no") / chunk_size))
+        .groupBy("request", F.floor(F.col("first_no") / F.col("chunk_units")))
         .agg(F.sort_array(F.collect_list(F.struct(*_LINE))).alias("chunk"))
         .select("request", "chunk")
         .repartition(shuffle_partitions(lines.sparkSession))

@@ -32,7 +32,7 @@ SUMMARY_COLUMNS = (
 )
 
 # What `Pools.members` needs to know of a code. Codes with the same `pool` may stand in for each other.
-CLAIM_COLUMNS = ("pool_links", "shipment", "billing_month")
+CLAIM_COLUMNS = ("links", "shipment", "billing_month")
 
 _BY_SHIPMENT = "S"
 _BY_CODE = "C"
@@ -106,7 +106,7 @@ class Pools:
         """The codes with the size and the summed measures of their pools, and `pkg_status`.
 
         Lines are summed before they meet the codes, so a large shipment costs one row per claim.
-        `pool_links` are the links that bring in any line, and `pool` is a text that names the pool by them.
+        `pool` names the pool by a 128-bit hash of the links that bring in any line.
         """
         has_units, is_measured = packing.unit_count() > 0, packing.is_measured()
         amounts = {
@@ -126,18 +126,17 @@ class Pools:
         claims = self.codes.withColumn("link", F.explode_outer("links")).withColumn(
             "link", F.coalesce("link", _link("?", "invoice_code"))
         )
-        written = _with_links(self.invoice_lines.select(F.col("shipment_code").alias("invoice_code")))
-        much_claimed = find_hot_keys(written, F.explode("links"))
         brings_lines = self._admits() & F.col("pool_lines").isNotNull()
-        pool = F.struct("pool_links", *(["billing_month"] if self._same_month_only else []))
+        month = ["billing_month"] if self._same_month_only else []
+        hashes = [F.bit_xor(F.when(brings_lines, F.xxhash64(F.lit(seed), "link", *month))) for seed in (0, 1)]
         return (
-            salted_join(claims, sums, "link", "left", hot_keys=much_claimed, spread_by="invoice_code")
+            salted_join(claims, sums, "link", "left", hot_keys=self.much_claimed_links, spread_by="invoice_code")
             .groupBy(*self.codes.columns)
             .agg(
-                F.sort_array(F.collect_set(F.when(brings_lines, F.col("link")))).alias("pool_links"),
+                F.concat_ws(":", *hashes).alias("pool"),
                 *[sum_or_zero(F.when(self._admits(), F.col(name))).alias(name) for name in amounts],
             )
-            .withColumns({"pool": F.to_json(pool), "pkg_status": pass_fail(F.col("pool_pkgs") >= F.col("billed_pkgs"))})
+            .withColumn("pkg_status", pass_fail(F.col("pool_pkgs") >= F.col("billed_pkgs")))
         )
 
     def summary(self) -> DataFrame:
@@ -150,7 +149,7 @@ class Pools:
         Args:
             leading: draw only on so many first lines with packages per link, among which are the pool's first.
         """
-        claims, offered = codes.withColumn("link", F.explode("pool_links")), offers(self.lines)
+        claims, offered = codes.withColumn("link", F.explode("links")), offers(self.lines)
         if leading:
             rank = F.row_number().over(Window.partitionBy(*self._offer_key).orderBy("packing_id"))
             ranked = offered.where(packing.unit_count() > 0).withColumn("rank", rank)
@@ -163,6 +162,12 @@ class Pools:
         """The links under which so many lines are offered that a join on them must be salted."""
         return find_hot_keys(self._packing_lines, F.explode(_links_of_line("shipment_code", self._line_shipment)))
 
+    @cached_property
+    def much_claimed_links(self) -> list:
+        """The links that so many invoice lines claim that their codes must not meet in one task."""
+        written = self.invoice_lines.select(F.col("shipment_code").alias("invoice_code"))
+        return find_hot_keys(written, F.explode("links"), prepare=_with_links)
+
     def _admits(self) -> Column:
         """A line that has both the code's shipment and a code it names counts by its shipment only."""
         same_shipment = (F.col("line_shipment") == F.col("shipment")).eqNullSafe(True)

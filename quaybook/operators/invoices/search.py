@@ -13,7 +13,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import round_measure
@@ -27,9 +27,11 @@ from quaybook.sources.scratch import materialize_measuring
 # Counted in packages, each of which takes up to about 200 bytes in a task. Results never depend on the limit.
 POOL_LIMIT = "spark.quaybook.poolLimit"
 _DEFAULT_POOL_LIMIT = 500_000
+_CHUNKS_PER_POOL_LIMIT = 100
 
 # A pool that very many codes share is searched by one task per so many codes.
 _CODES_PER_BATCH = 256
+_BATCH_KEY = ("pool", "whole_lines", "part", "batch")
 
 _BILL = ("billed_pkgs", "billed_gw", "billed_cbm", "gw_tol", "cbm_tol", "mean_gw", "mean_cbm", "item_count")
 
@@ -63,8 +65,7 @@ def search(pools: Pools, codes: DataFrame, *attempts: Column, settings: Settings
         .withColumn("request", F.concat_ws(":", "attempt", "invoice_code"))
         .withColumn("item_count", of_items("measured_lines", "pool_units"))
         .withColumns({"mean_gw": F.try_divide(items_gw, items), "mean_cbm": F.try_divide(items_cbm, items)})
-        .orderBy("pool", "whole_lines", "request")
-        .withColumns({"takes_all": takes_all, "batch": F.expr(f"monotonically_increasing_id() DIV {_CODES_PER_BATCH}")})
+        .withColumn("takes_all", takes_all)
     )
     pool_limit = int(codes.sparkSession.conf.get(POOL_LIMIT, str(_DEFAULT_POOL_LIMIT)))
     is_large = has_choice & (items > max(pool_limit, settings.exact_items))
@@ -79,7 +80,9 @@ def search(pools: Pools, codes: DataFrame, *attempts: Column, settings: Settings
     ]
     if large_count:
         large = requests.where(is_large)
-        lines = _pool_lines(pools, large, "request")
+        # Every chunk gets a copy of the pick, so a chunk is no smaller than that, within the limit.
+        chunk_units = F.least(F.greatest(billed, F.lit(pool_limit // _CHUNKS_PER_POOL_LIMIT)), F.lit(pool_limit))
+        lines = _pool_lines(pools, large.withColumn("chunk_units", chunk_units), "request", "chunk_units")
         picks = large_pools.swap_search(large.select("request", *_BILL), lines, settings.max_sweeps)
         outcomes.append(large.join(picks, "request"))
     return _judged(stack(*outcomes), settings.exact_items)
@@ -101,6 +104,20 @@ def _pool_lines(pools: Pools, claims: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _in_batches(pools: Pools, requests: DataFrame) -> DataFrame:
+    """One row per batch, with its `bills` and the claim of one of them. A much claimed pool has several parts."""
+    is_much_claimed = F.exists("links", lambda link: link.isin(pools.much_claimed_links))
+    parts = F.when(is_much_claimed, shuffle_partitions(requests.sparkSession)).otherwise(1)
+    place = F.row_number().over(Window.partitionBy(*_BATCH_KEY[:-1]).orderBy("request")) - 1
+    return (
+        requests.withColumn("part", F.pmod(F.xxhash64("request"), parts))
+        .withColumn("batch", F.floor(place / _CODES_PER_BATCH))
+        .groupBy(*_BATCH_KEY)
+        .agg(F.collect_list(F.struct("request", *_BILL)).alias("bills"), F.min(F.struct(*CLAIM_COLUMNS)).alias("claim"))
+        .select(*_BATCH_KEY, "bills", "claim.*")
+    )
+
+
 def _search_gathered(pools: Pools, requests: DataFrame, settings: Settings) -> DataFrame:
     exact_items, max_sweeps = settings.exact_items, settings.max_sweeps
 
@@ -109,18 +126,15 @@ def _search_gathered(pools: Pools, requests: DataFrame, settings: Settings) -> D
         for bill in (SimpleNamespace(**fields) for fields in pool.bills):
             yield bill.request, *subsets.pick(bill, pool, first_no, bill.item_count <= exact_items, max_sweeps)
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            picks = [outcome for pool in batch.itertuples() for outcome in picks_in(pool)]
+    def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            picks = [outcome for pool in frame.itertuples() for outcome in picks_in(pool)]
             yield pd.DataFrame(picks, columns=["request", *subsets.Pick._fields])
 
-    keys = ["pool", "whole_lines", "batch"]
-    in_batches = requests.groupBy(*keys).agg(
-        F.collect_list(F.struct("request", *_BILL)).alias("bills"), *[F.min(name).alias(name) for name in CLAIM_COLUMNS]
-    )
+    batches, partitions = _in_batches(pools, requests), shuffle_partitions(requests.sparkSession)
     in_pool_order = F.sort_array(F.collect_list(F.struct("packing_id", "units", "gw", "cbm")))
-    lines = _pool_lines(pools, in_batches, *keys).repartition(shuffle_partitions(requests.sparkSession), *keys)
-    gathered = lines.groupBy(*keys).agg(in_pool_order.alias("lines")).join(in_batches, keys)
+    lines = _pool_lines(pools, batches, *_BATCH_KEY).repartition(partitions, *_BATCH_KEY)
+    gathered = lines.groupBy(*_BATCH_KEY).agg(in_pool_order.alias("lines")).join(batches, list(_BATCH_KEY))
     searches = gathered.select("bills", *fields_of("lines", "packing_id", "units", "gw", "cbm"))
     return requests.join(searches.mapInPandas(pick, f"request string, {subsets.PICK_SCHEMA}"), "request")
 
@@ -137,4 +151,4 @@ def _judged(outcomes: DataFrame, exact_items: int) -> DataFrame:
     for measure in ("gw", "cbm"):
         pick[f"picked_{measure}"] = F.when(stands, round_measure(f"picked_{measure}"))
         pick[f"err_{measure}"] = F.when(stands, error(measure))
-    return outcomes.withColumn("found", fits.eqNullSafe(True)).withColumns(pick).drop("request", "batch")
+    return outcomes.withColumn("found", fits.eqNullSafe(True)).withColumns(pick).drop("request")

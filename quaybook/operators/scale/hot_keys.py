@@ -1,6 +1,6 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,17 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT, str(_DEFAULT_GROUP_LIMIT)))
 
 
-def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> list:
-    """The values of `key`, null among them, that a sample shows to reach the group limit."""
+def find_hot_keys(
+    rows: DataFrame, key: ColumnOrName, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> list:
+    """The values of `key`, null among them, that a sample shows to reach the group limit.
+
+    Args:
+        prepare: adds the columns that `key` needs, to the sampled rows only.
+    """
     limit = group_limit(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    counts = rows.sample(fraction, seed=0).select(key).toDF("key").groupBy("key").count()
+    counts = prepare(rows.sample(fraction, seed=0)).select(key).toDF("key").groupBy("key").count()
     hottest = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
     return [row.key for row in hottest.take(MAX_HOT_KEYS)]
 

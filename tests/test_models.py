@@ -96,6 +96,16 @@ def test_the_area_forecast_is_close_to_what_came(spark, medium_dir):
     assert forecast.selectExpr("sum(abs(forecast_sqm - actual_sqm)) / sum(actual_sqm)").first()[0] <= 0.20
 
 
+def test_the_delivery_model_learns_from_its_own_rows_only_and_follows_any_weight(spark, tmp_path):
+    def case(gw: float | None, days: int) -> dict:
+        return {"gw": gw, "eta": datetime(2024, 1, 1), "site_dune": datetime(2024, 1, 1) + timedelta(days)}
+
+    history = [case(100.0, 4), case(1000.0, 9), case(10_000.0, 16), case(None, 49)]
+    register = [{"gw": 1e6, "eta": CUTOFF}, {"eta": CUTOFF}, *history * 3]
+    predictions = delivery_time_model(spark, datasets.write(tmp_path, case_register=register)).orderBy("row_id")
+    assert [row.predicted_days for row in predictions.collect()] == pytest.approx([36, 49], abs=2)
+
+
 def test_the_area_forecast_does_not_see_ahead(spark, tmp_path):
     register = [
         {"sqm": 10.0, "depot_yard": datetime(2023, 3, 1), "site_dune": datetime(2025, 5, 1)},

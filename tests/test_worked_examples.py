@@ -34,7 +34,7 @@ def test_outliers_go_by_the_median_deviation_of_their_own_group(spark, tmp_path)
 
 def test_tolerances_fall_back_from_warehouse_to_vendor_to_all(spark, tmp_path):
     places = [("Axminter", "depot_indoor"), ("Axminter", "Depot_Indoor"), ("Borland", None), ("Zed", "depot_yard")]
-    register = [{"case_no": f"A{n}", "vendor": vendor, "status_location": loc} for n, (vendor, loc) in enumerate(places)]
+    register = [{"case_no": f"A{n}", "vendor": name, "status_location": loc} for n, (name, loc) in enumerate(places)]
     assert_rows(
         cargo.case_tolerances(spark, datasets.write(tmp_path / "all", case_register=register)),
         [

@@ -128,7 +128,7 @@ def _bucket_masks(count: int, radius: int) -> list[int]:
 
 
 def _shard_trees(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """One row per `shard` of each `cell`. A cell holds whole buckets, and has several `shards` only if it is crowded."""
+    """One row per `shard` of each `cell`. A cell holds whole buckets, and has several `shards` only if crowded."""
     nodes, count = materialize_measuring(nodes, F.count("*"))
     masks = _bucket_masks(count, radius)
     cells = max(shuffle_partitions(nodes.sparkSession), math.ceil(2 * count * len(masks) / shard_size))

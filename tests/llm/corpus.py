@@ -33,9 +33,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = """_text a b bucket component component_id copy count cutoffs digest document fingerprint good group_salt
-identity ids item kept length n_words node offset payload piece score sequence_id start step stratum strength word
-dotted.name""".split()
+CLASHING_NAMES = """_text a b bucket component component_id copy count cutoffs digest document fingerprint good
+group_salt identity ids item kept length n_words node offset payload piece score sequence_id start step stratum
+strength word dotted.name""".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -57,8 +57,8 @@ def test_comment_marks_and_case_make_no_difference():
 def test_a_changed_term_is_reported_but_grants_nothing(spark):
     changed = MIT.replace("to deal in the Software", "to deal in the Software for non-commercial ends")
     (row,) = scan_licenses(documents(spark, [(1, embedded(changed))])).collect()
-    assert row.licenses == []
-    assert [(f.verdict, in_order(f.differences)) for f in row.findings] == [("altered", [("", "for non commercial ends")])]
+    (finding,) = row.findings
+    assert (row.licenses, finding.verdict, finding.differences) == ([], "altered", [("", "for non commercial ends")])
 
 
 def test_every_notice_of_a_long_run_is_found_once_and_located():

@@ -57,7 +57,8 @@ def test_odd_rows_are_cut_only_where_they_must_be_and_lose_no_id(spark):
     for doc_id, text in rows:
         ids = library_ids(text)
         cuts = [0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)]
-        expected += [(doc_id, n, start, stop - start, ids[start:stop]) for n, (start, stop) in enumerate(zip(cuts, cuts[1:]))]
+        for number, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+            expected.append((doc_id, number, start, stop - start, ids[start:stop]))
     packed = pack(cut_pieces(documents(spark, rows), capacity=64), capacity=64, open_bins=4, stream_pieces=500)
     pieces = packed.collect()
     assert in_order((*piece[:4], unpacked(piece.ids)) for piece in pieces) == in_order(expected)

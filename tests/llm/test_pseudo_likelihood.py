@@ -44,7 +44,8 @@ def network():
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, " ".join(chained_words(number, 200))) for number in range(900)]
-    return pseudo_likelihood.train(documents(spark, [*rows, (None, "some rarer words"), (900, None)]), vocabulary_size=30)
+    rows += [(None, "some rarer words"), (900, None)]
+    return pseudo_likelihood.train(documents(spark, rows), vocabulary_size=30)
 
 
 def test_the_probabilities_of_all_tokens_add_up_to_one_so_the_hidden_one_is_not_seen(network):

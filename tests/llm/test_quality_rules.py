@@ -53,8 +53,8 @@ def test_without_labels_only_the_base_rule_judges_odd_rows(spark):
         return " ".join(f"w{number}" for number in range(first, first + count))
 
     twice = f"{numbered(0, 5)} {numbered(0, 5)} "
-    at_the_limits = [(60, numbered(0, 9)), (61, numbered(0, 10)), (62, twice + numbered(5, 39)), (63, twice + numbered(5, 40))]
-    rows, expected = odd_rows() + at_the_limits, []
+    at_the_limits = [numbered(0, 9), numbered(0, 10), twice + numbered(5, 39), twice + numbered(5, 40)]
+    rows, expected = [*odd_rows(), *enumerate(at_the_limits, 60)], []
     for doc_id, text in rows:
         counts = plain_counts(text)
         failed = counts[0] < 10 or 100 * counts[4] > 20 * counts[0]

@@ -43,7 +43,8 @@ def test_license_notices_from_the_command_line(spark, small_dir, tmp_path):
     assert main(["license_notices", small_dir, "--out-dir", str(tmp_path), "--show", "0"], commands_of(queries)) == 0
     licensed = ids_in(spark.read.parquet(str(tmp_path / "license_notices")).where("size(licenses) > 0"))
     texts = {doc_id: text.lower() for doc_id, text in texts_of(small_dir).items()}
-    assert licensed and licensed == {key for key, text in texts.items() if "license" in text or "rights reserved" in text}
+    assert licensed
+    assert licensed == {key for key, text in texts.items() if "license" in text or "rights reserved" in text}
 
 
 def test_piece_round_trip(spark, tiny_dir):
@@ -74,13 +75,15 @@ def test_quality_scores_are_accurate_on_labels_that_they_never_saw(spark, small_
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    read_table(spark, small_dir, "documents").select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    texts_alone = read_table(spark, small_dir, "documents").select("doc_id", "text")
+    texts_alone.write.parquet(str(tmp_path / "documents.parquet"))
     assert in_order(queries.quality_scores(spark, str(tmp_path))) == in_order(scores)
 
 
 def test_pseudo_likelihood_scores_cover_every_word(spark, tiny_dir):
     scores = queries.pseudo_likelihood_scores(spark, tiny_dir).collect()
-    assert {row.doc_id: row.n_tokens for row in scores} == {key: len(text.split()) for key, text in texts_of(tiny_dir).items()}
+    word_counts = {doc_id: len(text.split()) for doc_id, text in texts_of(tiny_dir).items()}
+    assert {row.doc_id: row.n_tokens for row in scores} == word_counts
     assert all(row.pseudo_perplexity > 1 for row in scores)
 
 

@@ -12,8 +12,9 @@ from tests.llm.corpus import documents, in_order, odd_rows
 FRAGMENTS = [*" ▁\n\t\x00aaeinst-=.19é語😀", "   ", " " * 17, "the", "<s>", "<0x0A>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text()
 
-# Unknown, control and byte ids, the lone space mark, and any other.
-IDS = st.integers(0, 2) | st.integers(3, 258) | st.sampled_from([35, 229, 153, 132, 259, 28705]) | st.integers(0, 31_999)
+# Unknown and control ids, byte ids, spaces and the space mark in their several forms, and any other.
+SPACES = st.sampled_from([35, 229, 153, 132, 259, 28705])
+IDS = st.integers(0, 2) | st.integers(3, 258) | SPACES | st.integers(0, 31_999)
 
 
 @pytest.fixture(scope="module")

@@ -24,6 +24,9 @@ SPACE_MARK = "▁"
 
 _IDS_PER_SLICE = 2**19
 
+# Merging in Python is slow, so more segments are remembered than for other tokenizers.
+_CACHE_BYTES = 160 * 2**20
+
 # Each byte that is not part of a character decodes to a replacement character of its own.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -62,7 +65,9 @@ class PieceCodec:
         self._separable[:, 0x80:0xC0] = False
         neighbours = {pair for piece in map(str.encode, self._ids) for pair in zip(piece, piece[1:])}
         self._separable[tuple(zip(*neighbours))] = False
-        self._segments = SegmentEncoder(self._segment_starts, lambda texts: packed_ids(list(map(self.merge, texts))))
+        self._segments = SegmentEncoder(
+            self._segment_starts, lambda texts: packed_ids(list(map(self.merge, texts))), _CACHE_BYTES
+        )
 
     def merge(self, text: str) -> list[int]:
         """The ids of a normalised text.

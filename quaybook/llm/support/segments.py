@@ -13,7 +13,6 @@ from quaybook.llm.support.tasks import as_list, binary_array, bytes_of, offsets_
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 160 * 2**20
 _BYTES_PER_ENTRY = 130
 _SEGMENTS_PER_CALL = 4096
 
@@ -26,11 +25,16 @@ class SegmentEncoder:
     Args:
         starts: marks, among the bytes of a text, those at which a segment may begin.
         encode: gives the ids of each of a list of segments, as `packed_ids` does.
+        cache_bytes: the memory for remembered segments.
     """
 
     def __init__(
-        self, starts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], pa.BinaryArray]
+        self,
+        starts: Callable[[np.ndarray], np.ndarray],
+        encode: Callable[[list[str]], pa.BinaryArray],
+        cache_bytes: int = 80 * 2**20,
     ) -> None:
+        self.cache_bytes = cache_bytes
         self._starts = starts
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
@@ -49,7 +53,7 @@ class SegmentEncoder:
         return ids, offsets + np.arange(len(offsets))
 
     def _look_up(self, segments: list[bytes]) -> pa.BinaryArray:
-        if self._known_bytes > _CACHE_BYTES:
+        if self._known_bytes > self.cache_bytes:
             self._known = dict(islice(self._known.items(), len(self._known) // 2))
             self._known_bytes = _memory_of(self._known, self._known.values())
         found = list(map(self._known.get, segments))

@@ -5,7 +5,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quaybook.llm.support import segments
 from quaybook.llm.support.files import claim_folder, read_vocabulary
 from quaybook.llm.support.groups import SpanningForest, with_group_minimum
 from quaybook.llm.support.labels import clean_labels
@@ -29,7 +28,7 @@ def test_encoding_by_segments_gives_the_ids_of_whole_texts(texts):
 
 
 def test_a_full_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(segments, "_CACHE_BYTES", 1)
+    monkeypatch.setattr(text_encoder(read_vocabulary(None, "byte_bpe_50k.json")), "cache_bytes", 1)
     for seed in range(3):
         assert encoded([prose(seed, 300)]) == [library_ids(prose(seed, 300))]
 

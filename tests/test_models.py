@@ -7,6 +7,7 @@ from itertools import product
 from random import Random
 from statistics import fmean, median
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import Row
@@ -103,7 +104,14 @@ def test_the_delivery_model_learns_from_its_own_rows_only_and_follows_any_weight
     history = [case(100.0, 4), case(1000.0, 9), case(10_000.0, 16), case(None, 49)]
     register = [{"gw": 1e6, "eta": CUTOFF}, {"eta": CUTOFF}, *history * 3]
     predictions = delivery_time_model(spark, datasets.write(tmp_path, case_register=register)).orderBy("row_id")
-    assert [row.predicted_days for row in predictions.collect()] == pytest.approx([36, 49], abs=2)
+
+    # Ridge regression in closed form, of the days' roots on the weight's logarithm and on whether it is given.
+    inputs, roots = np.array([[2, 1], [3, 1], [4, 1], [0, 0]]), np.array([2, 3, 4, 7])
+    centred = inputs - inputs.mean(axis=0)
+    penalty = len(roots) * 0.01 / roots.std() * np.diag(inputs.var(axis=0))
+    weights = np.linalg.solve(centred.T @ centred + penalty, centred.T @ roots)
+    expected = (([[6, 1], [0, 0]] - inputs.mean(axis=0)) @ weights + roots.mean()) ** 2
+    assert [row.predicted_days for row in predictions.collect()] == pytest.approx(expected, abs=0.02)
 
 
 def test_the_area_forecast_does_not_see_ahead(spark, tmp_path):

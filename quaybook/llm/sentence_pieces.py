@@ -10,13 +10,15 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
+from quaybook.llm.merge_agenda import NO_PIECE, MergeTable
 from quaybook.llm.support.files import read_vocabulary
-from quaybook.llm.support.segments import SegmentEncoder, packed_ids
+from quaybook.llm.support.segments import ID_TYPE, SegmentEncoder, packed_ids
 from quaybook.llm.support.tasks import as_list, binary_array, bytes_of, map_batches, map_texts, offsets_of, runs
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -24,8 +26,8 @@ SPACE_MARK = "▁"
 
 _IDS_PER_SLICE = 2**19
 
-# Merging in Python is slow, so more segments are remembered than for other tokenizers.
-_CACHE_BYTES = 160 * 2**20
+# An agenda in a matrix costs the square of a segment's characters, so a longer segment gets a heap.
+_MAX_MATRIX_WIDTH = 24
 
 # Each byte that is not part of a character decodes to a replacement character of its own.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -65,9 +67,22 @@ class PieceCodec:
         self._separable[:, 0x80:0xC0] = False
         neighbours = {pair for piece in map(str.encode, self._ids) for pair in zip(piece, piece[1:])}
         self._separable[tuple(zip(*neighbours))] = False
-        self._segments = SegmentEncoder(
-            self._segment_starts, lambda texts: packed_ids(list(map(self.merge, texts))), _CACHE_BYTES
-        )
+        self._table = MergeTable(self._ids, self._priorities)
+        self._segments = SegmentEncoder(self._segment_starts, self.merge_all)
+
+    def merge_all(self, texts: list[str]) -> pa.BinaryArray:
+        """What `merge` gives for each text, as bytes. The short texts of known characters are merged together."""
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        starts, owners = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(texts)), lengths)
+        symbols = self._table.symbols_of("".join(texts))
+        alone = lengths > _MAX_MATRIX_WIDTH
+        alone[owners[symbols == NO_PIECE]] = True
+
+        counts = self._table.merge_in_place(symbols, starts, np.where(alone, 0, lengths))
+        ids = symbols[np.arange(len(symbols)) < (starts + counts)[owners]].astype(ID_TYPE)
+        together = binary_array(ids, np.append(0, np.cumsum(counts)) * ID_TYPE.itemsize)
+        others = packed_ids([self.merge(texts[number]) for number in np.flatnonzero(alone)])
+        return pc.replace_with_mask(together, pa.array(alone), others)
 
     def merge(self, text: str) -> list[int]:
         """The ids of a normalised text.

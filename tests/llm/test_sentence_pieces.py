@@ -1,3 +1,6 @@
+import random
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from quaybook.llm import sentence_pieces
 from quaybook.llm.sentence_pieces import DEFAULT_MODEL, LibraryMismatchError, PieceCodec
 from quaybook.llm.support.files import read_vocabulary
+from quaybook.llm.support.segments import ID_TYPE, packed_ids
 from tests.llm.corpus import documents, in_order, odd_rows
 
 FRAGMENTS = [*" ▁\n\t\x00aaeinst-=.19é語😀", "   ", " " * 17, "the", "<s>", "<0x0A>"]
@@ -42,8 +46,17 @@ def test_any_ids_decode_as_in_the_library(codec, library, id_lists):
     assert decoded == [library.decode(ids) if ids else "" for ids in id_lists]
 
 
+def test_matrix_and_heap_agree_on_texts_of_every_width(codec, library):
+    generator = random.Random(0)
+    pieces = [library.id_to_piece(number) for number in range(259, library.get_piece_size())]
+    texts = ["".join(generator.choices(pieces, k=12))[: number % 40] for number in range(4000)]
+    texts += [letter * count for letter in "▁a=-\n" for count in range(40)]
+    merged = [np.frombuffer(ids, ID_TYPE).tolist() for ids in codec.merge_all(texts).to_pylist()]
+    assert merged == list(map(codec.merge, texts))
+
+
 def test_the_check_notices_a_wrong_merge(monkeypatch):
-    monkeypatch.setattr(PieceCodec, "merge", lambda self, text: [5])
+    monkeypatch.setattr(PieceCodec, "merge_all", lambda self, texts: packed_ids([[5]] * len(texts)))
     with pytest.raises(LibraryMismatchError):
         PieceCodec(read_vocabulary(None, DEFAULT_MODEL)).encode(pa.array([b"some words"]), check=True)
 

@@ -53,6 +53,12 @@ was not distributed with this file, You can obtain one at https://mozilla.org/MP
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
 published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
+_GNU_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+{name}, Version {version} or any later version published by the Free Software Foundation"""
+_EARLIER_MOZILLA = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License."""
+_ARTISTIC = """The intent of this document is to state the conditions under which a Package may be copied, such that the
+Copyright Holder maintains some semblance of artistic control over the development of the package"""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 # What notices call the licences, by SPDX identifier. The GNU and Creative Commons families follow from their parts.
@@ -62,35 +68,54 @@ _NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
     "CC0-1.0": ["CC0 1.0"],
 }
+
+# The name of each GNU licence, the date in the heading of its whole text, and the notice that applies it to a work.
 _GNU_FAMILY = {
-    "GPL": ("General Public License", ["2.0", "3.0"]),
-    "LGPL": ("Lesser General Public License", ["2.1", "3.0"]),
-    "AGPL": ("Affero General Public License", ["3.0"]),
+    "GPL-1.0": ("General Public License", "February 1989", _GNU),
+    "GPL-2.0": ("General Public License", "June 1991", _GNU),
+    "GPL-3.0": ("General Public License", "29 June 2007", _GNU),
+    "LGPL-2.0": ("Library General Public License", "June 1991", _GNU),
+    "LGPL-2.1": ("Lesser General Public License", "February 1999", _GNU),
+    "LGPL-3.0": ("Lesser General Public License", "29 June 2007", _GNU),
+    "AGPL-3.0": ("Affero General Public License", "19 November 2007", _GNU),
+    "GFDL-1.2": ("Free Documentation License", "November 2002", _GNU_DOCUMENTATION),
+    "GFDL-1.3": ("Free Documentation License", "3 November 2008", _GNU_DOCUMENTATION),
 }
 _COMMONS_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _COMMONS_KINDS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _COMMONS_VERSIONS = ["3.0", "4.0"]
 
 
+def _heading(identifier: str, text: str) -> Template:
+    """The opening of a whole licence text. Every word is required, since a part of it is a mere mention."""
+    return Template(identifier, text, required=text)
+
+
 def _standard_templates() -> Iterator[Template]:
     yield Template("MIT", _MIT, "sublicense sell")
     yield Template("ISC", _ISC, "fee notice")
     yield Template("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_DISCLAIMER}")
     yield Template("BSD-3-Clause", f"{_BSD_TERMS} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", "endorse")
     yield Template("Apache-2.0", _APACHE, "Apache 2.0")
+    yield _heading("Apache-2.0", "Apache License Version 2.0, January 2004")
+    yield Template("MPL-1.1", _EARLIER_MOZILLA, "Mozilla 1.1")
     yield Template("MPL-2.0", _MOZILLA, "Mozilla 2.0")
+    yield Template("Artistic-1.0", _ARTISTIC, "artistic control")
+    yield _heading("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal")
     yield Template("Unlicense", _UNLICENSE, "unencumbered public domain")
     yield Template("All-Rights-Reserved", "All rights reserved.", "all rights reserved")
 
     names = dict(_NAMES)
-    for short, (name, versions) in _GNU_FAMILY.items():
-        for version in versions:
-            yield Template(f"{short}-{version}", _GNU.format(name=name, version=version), f"{name} {version}")
-            names[f"{short}-{version}"] = [f"GNU {name}, version {version}", f"{short} {version}"]
+    for identifier, (name, date, notice) in _GNU_FAMILY.items():
+        short, version = identifier.split("-")
+        yield Template(identifier, notice.format(name=name, version=version), f"{name} {version}")
+        yield _heading(identifier, f"GNU {name} Version {version}, {date}")
+        names[identifier] = [f"GNU {name}, version {version}", f"{short} {version}"]
     for kind in _COMMONS_KINDS:
         spelt = "-".join(map(_COMMONS_ELEMENTS.get, kind.split("-")))
         for version in _COMMONS_VERSIONS:

@@ -39,6 +39,10 @@ def test_the_ranking_finds_what_comparing_with_all_templates_finds():
         ("Licensed under GPLv2", [("GPL-2.0", "exact", [])]),
         ("Licensed under the GNU Lesser General Public License v3", [("LGPL-3.0", "exact", [])]),
         ("Licensed under CC BY-NC-SA 4.0.", [("CC-BY-NC-SA-4.0", "exact", [])]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", [("LGPL-3.0", "exact", [])]),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991", [("LGPL-2.0", "exact", [])]),
+        ("Licensed under the GNU Library General Public License, version 2", [("LGPL-2.0", "exact", [])]),
+        ("The GNU General Public License version 3 is long.", []),
         ("Licensed under the Apache License, Version 1.1.", []),
         ("This is not licensed under the MIT License.", []),
         ("This is not released under the MIT License.", []),

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -61,13 +62,18 @@ def compose(fields: Mapping[str, str], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    file: pa.NativeFile, max_record_bytes: int, start: int = 0, stop: float = math.inf
+) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped file and the gaps between them, which together cover every byte.
 
     After a failed check the search goes on from the very next byte, for a gzip member or a version line that
     passes all checks. A length in a damaged record is never trusted, so it cannot swallow the records after it.
+
+    Args:
+        start, stop: reading begins at `start` and ends before the first intact member or record from `stop` on.
     """
-    return _salvage(_Window(file), _MEMBER_OR_VERSION_LINE, max_record_bytes)
+    return _salvage(_Window(file), _MEMBER_OR_VERSION_LINE, max_record_bytes, start, stop)
 
 
 class _Window:
@@ -97,8 +103,10 @@ class _Window:
             self._start, self._bytes = at, self._file.read_at(min(max(count, _WINDOW_BYTES), self.size - at), at)
 
 
-def _salvage(window: _Window, openings: re.Pattern, limit: int) -> Iterator[Record | Gap]:
-    at, gap = 0, None
+def _salvage(
+    window: _Window, openings: re.Pattern, limit: int, start: int = 0, stop: float = math.inf
+) -> Iterator[Record | Gap]:
+    at, gap = start, None
     while at < window.size:
         try:
             head = window.read(at, _VERSION_BYTES)
@@ -111,6 +119,8 @@ def _salvage(window: _Window, openings: re.Pattern, limit: int) -> Iterator[Reco
             continue
         if gap:
             yield gap._replace(length=at - gap.offset)
+        if at >= stop:
+            return
         yield from found
         at, gap = at + found[0].length, None
     if gap:

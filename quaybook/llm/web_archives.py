@@ -14,11 +14,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaybook.llm.archive_splits import cut_into_stretches
 from quaybook.llm.formats import warc
 from quaybook.llm.support.files import MANIFEST, claim_folder, new_file, open_file
 from quaybook.llm.support.groups import with_group_minimum
 from quaybook.llm.support.tasks import SLICE_BYTES, map_batches, text_slices, utf8
-from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize
 from quaybook.sources.storage import join
 
@@ -93,13 +93,16 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("path"))
 
 
-def read_archives(files: DataFrame, *, max_record_bytes: int = 2**29) -> DataFrame:
+def read_archives(files: DataFrame, *, max_record_bytes: int = 2**29, split_bytes: int = 2**31) -> DataFrame:
     """Read each distinct `path`, a URI, through a small buffer, and recover the records that follow damage.
 
     A record must pass its gzip checksum, have a version line and the required fields, end where its length
     says, and match its block digest. Anything else is a gap, and so is a record or gzip member beyond
     `max_record_bytes`. Null paths are ignored; a file that cannot be opened is an error.
 
+    Args:
+        split_bytes: a larger file is shared among tasks, at the price of reading it twice. It never changes the result.
+
     Returns:
         One row per record and per gap, with `path`, `offset` and `length`. A record has `fields`, with names
         in lower case, and a `payload`. A gap has instead the check that failed in `damage`, and is logged.
@@ -107,9 +110,9 @@ def read_archives(files: DataFrame, *, max_record_bytes: int = 2**29) -> DataFra
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator:
         rows, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        for path, start, stop in (row.values() for batch in batches for row in batch.to_pylist()):
             with open_file(path) as file:
-                for entry in warc.salvage(file, max_record_bytes):
+                for entry in warc.salvage(file, max_record_bytes, start, stop):
                     if isinstance(entry, warc.Gap):
                         log.warning("%s: skipped %d bytes at %d: %s", path, entry.length, entry.offset, entry.reason)
                         rows.append((path, entry.offset, entry.length, None, None, entry.reason))
@@ -122,8 +125,7 @@ def read_archives(files: DataFrame, *, max_record_bytes: int = 2**29) -> DataFra
         if rows:
             yield map(list, zip(*rows))
 
-    paths = files.select("path").dropna().repartition(shuffle_partitions(files.sparkSession), "path").distinct()
-    return map_batches(paths, read, _ENTRY_SCHEMA)
+    return map_batches(cut_into_stretches(files, split_bytes, max_record_bytes), read, _ENTRY_SCHEMA)
 
 
 def index_pages(entries: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -31,6 +31,7 @@ _WORD_START, _RARE_USES = _BYTES, _BYTES + 1
 # Batches start small, so that a small corpus gets enough steps, and grow with the words seen.
 _MIN_BATCH, _MAX_BATCH, _WORDS_PER_BATCH_WORD = 256, 8192, 32
 
+_SCORING_BATCH = 4096
 _SLICES_PER_COUNT = 16
 _CHUNK_VALUES = 512
 
@@ -126,8 +127,9 @@ def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
     def predict(texts: pa.BinaryArray) -> list[np.ndarray]:
         stream, places, owners, scores = _windows(model, texts)
-        for start in range(0, len(places), _MAX_BATCH):
-            batch = slice(start, start + _MAX_BATCH)
+        order = model.network.class_order(stream[places])
+        for start in range(0, len(places), _SCORING_BATCH):
+            batch = order[start : start + _SCORING_BATCH]
             scores[batch] += model.network.log_probabilities(stream, places[batch])
         return [np.bincount(owners, minlength=len(texts)), np.bincount(owners, scores, len(texts))]
 
@@ -193,7 +195,8 @@ def _windows(model: MaskedModel, texts: pa.BinaryArray) -> _Windows:
     spelling[is_rare] = np.add.reduceat(vocabulary.spelling[_byte_pairs(rare)], offsets_of(rare)[:-1])
 
     places = np.arange(len(words)) + network.radius * (owners + 1)
-    stream = np.full(len(words) + network.radius * (len(texts) + 1), network.boundary)
+    size = len(words) + network.radius * (len(texts) + 1)
+    stream = np.full(size, network.boundary, np.min_scalar_type(network.boundary))
     stream[places] = vocabulary.tokens[entries]
     return _Windows(stream, places, owners, spelling)
 

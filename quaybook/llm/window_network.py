@@ -1,30 +1,77 @@
 """A small network that predicts a hidden token from the tokens on both sides of it.
 
-The neighbours' embeddings are joined and pass one tanh layer. The output is a softmax over classes of
-tokens, times a softmax within the token's class (Goodman, "Classes for fast maximum entropy training", 2001),
-which is exact and costs about the square root of the vocabulary. Activations have one column per window.
+The neighbours' embeddings are joined and pass one tanh layer. The output is a tree of softmaxes that chooses a
+group of classes, a class in the group and a token in the class (Goodman, "Classes for fast maximum entropy
+training", 2001). That is an exact distribution over all tokens, at about the square root of the cost of a flat one.
+Activations have one column per window.
 """
 
-from collections.abc import Iterator
+from itertools import accumulate, pairwise
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
+_LEVELS = 3
+
+# Within this distance of zero, exponentials and their sums fit single precision without a shift.
+_SAFE_LOGIT = 60
+
 
 class Layers(NamedTuple):
     """Views of one flat array. The last column of all but the embeddings is the bias."""
 
     embeddings: np.ndarray
     hidden: np.ndarray
-    classes: np.ndarray
-    tokens: np.ndarray
+    outputs: np.ndarray
+
+
+class SoftmaxTree(NamedTuple):
+    """The choices that lead to each token. The tokens below one softmax are consecutive.
+
+    Attributes:
+        softmaxes: for each, its level, its first and end row of the output layer, and its first and end token.
+        paths, choices: by level and token, the number of the softmax on the way and the right output of it.
+        biases: by output, the logarithm of its share of its softmax's words.
+    """
+
+    softmaxes: np.ndarray
+    paths: np.ndarray
+    choices: np.ndarray
+    biases: np.ndarray
+
+    @classmethod
+    def build(cls, frequencies: np.ndarray) -> "SoftmaxTree":
+        """From the tokens up. Siblings with equal summed square roots of frequency need the fewest outputs per word."""
+        softmaxes, paths, choices, biases = [], [], [], []
+        nodes = np.arange(len(frequencies))
+        for level in range(_LEVELS):
+            roots = np.sqrt(frequencies / frequencies.sum())
+            families = np.floor(np.cumsum(roots) - roots) if level < _LEVELS - 1 else np.zeros(len(roots))
+            _, starts, parents = np.unique(families, return_index=True, return_inverse=True)
+            edges = np.append(starts, len(frequencies))
+            rows, tokens = edges + len(biases), np.searchsorted(nodes, edges)
+            paths.append(len(softmaxes) + parents[nodes])
+            choices.append(nodes - starts[parents[nodes]])
+            softmaxes += [(level, *spans) for spans in zip(rows, rows[1:], tokens, tokens[1:])]
+            totals = np.add.reduceat(frequencies, starts)
+            biases += np.log(frequencies / totals[parents]).tolist()
+            frequencies, nodes = totals, parents[nodes]
+        return cls(*map(np.array, (softmaxes, paths, choices, biases)))
+
+
+class _Softmax(NamedTuple):
+    level: int
+    rows: slice
+    windows: slice
+    values: np.ndarray
 
 
 class WindowNetwork:
     """The network's shape and its `parameters`.
 
     Args:
-        frequencies: a positive count per token, from the most frequent down. They make the classes, and the
+        frequencies: a positive count per token, from the most frequent down. They make the tree, and the
             biases at which the untrained network gives every token its share of the corpus.
         radius: the tokens seen on either side.
         width: the size of an embedding and of the hidden layer.
@@ -34,25 +81,23 @@ class WindowNetwork:
         self.radius = radius
         self.boundary = len(frequencies)
         self._offsets = np.delete(np.arange(-radius, radius + 1), radius)
-
-        # Classes of equal summed square roots of frequency need the fewest outputs per token.
-        roots = np.sqrt(frequencies / frequencies.sum())
-        _, starts, class_of = np.unique(np.floor(np.cumsum(roots) - roots), return_index=True, return_inverse=True)
-        self._class_starts, self._class_of = [*starts.tolist(), len(frequencies)], class_of.astype(np.uint16)
+        self._tree = SoftmaxTree.build(frequencies)
+        self._class_of = self._tree.paths[0].astype(np.uint16)
         self._shapes = Layers(
             embeddings=(len(frequencies) + 1, width),
             hidden=(width, 2 * radius * width + 1),
-            classes=(len(starts), width + 1),
-            tokens=(len(frequencies), width + 1),
+            outputs=(len(self._tree.biases), width + 1),
         )
 
-        self.parameters = np.zeros(sum(map(np.prod, self._shapes)), np.float32)
+        self.parameters = np.zeros(sum(map(prod, self._shapes)), np.float32)
         layers, random = self._layers(self.parameters), np.random.default_rng(0)
         layers.embeddings[:] = random.normal(0, 0.3, self._shapes.embeddings)
         layers.hidden[:] = random.normal(0, self._shapes.hidden[1] ** -0.5, self._shapes.hidden)
-        class_frequencies = np.add.reduceat(frequencies, starts)
-        layers.classes[:, -1] = np.log(class_frequencies / frequencies.sum())
-        layers.tokens[:, -1] = np.log(frequencies / class_frequencies[class_of])
+        layers.outputs[:, -1] = self._tree.biases
+
+    def class_order(self, tokens: np.ndarray) -> np.ndarray:
+        """Sorts tokens by class. A batch of few classes takes fewer and larger products."""
+        return np.argsort(self._class_of.take(tokens), kind="stable")
 
     def log_probabilities(
         self, stream: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None
@@ -63,54 +108,65 @@ class WindowNetwork:
             gradient: zeros shaped like the parameters, to receive the gradient of minus the sum of the result.
         """
         layers = self._layers(self.parameters)
-        order = np.argsort(self._class_of[stream[places]], kind="stable")
-        targets, neighbours = stream[places[order]], stream[places[order, None] + self._offsets]
-        classes = self._class_of[targets]
-
-        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(places), -1)
-        hidden = np.ones((len(layers.hidden) + 1, len(places)), self.parameters.dtype)
-        np.tanh(layers.hidden[:, :-1] @ inputs.T + layers.hidden[:, -1:], out=hidden[:-1])
-
-        total, hidden_errors = np.zeros(len(places)), np.zeros_like(hidden)
-        changes = None if gradient is None else self._layers(gradient)
-        for name, rows, columns, correct in self._softmaxes(classes, targets):
-            weights = getattr(layers, name)[rows]
-            outputs = weights @ hidden[:, columns]
-            outputs -= outputs.max(axis=0)
-            picked = correct * len(correct) + np.arange(len(correct))
-            chosen = outputs.take(picked)
-            sums = np.exp(outputs, out=outputs).sum(axis=0)
-            total[columns] += chosen - np.log(sums)
-            if changes:
-                outputs *= 1 / sums
-                outputs.ravel()[picked] -= 1
-                getattr(changes, name)[rows] = outputs @ hidden[:, columns].T
-                hidden_errors[:, columns] += weights.T @ outputs
-
-        if changes:
-            errors = hidden_errors[:-1] * (1 - hidden[:-1] ** 2)
-            changes.hidden[:, :-1], changes.hidden[:, -1] = errors @ inputs, errors.sum(axis=1)
-            input_errors = np.split(layers.hidden[:, :-1].T @ errors, len(self._offsets))
-            for tokens, errors_of_side in zip(neighbours.T.copy(), input_errors, strict=True):
-                for component, values in zip(changes.embeddings.T, errors_of_side, strict=True):
-                    np.add.at(component, tokens, values)
-
-        result = np.empty_like(total)
-        result[order] = total
+        order = self.class_order(targets := stream.take(places))
+        neighbours = stream.take(self._offsets[:, None] + places.take(order)).astype(np.intp)
+
+        inputs = layers.embeddings.take(neighbours.T, axis=0).reshape(len(places), -1)
+        hidden = np.empty((len(layers.hidden) + 1, len(places)), self.parameters.dtype)
+        hidden[-1] = 1
+        units = np.matmul(layers.hidden[:, :-1], inputs.T, out=hidden[:-1])
+        units += layers.hidden[:, -1:]
+        np.tanh(units, out=units)
+
+        values, softmaxes, picked = self._lay_out(targets.take(order))
+        for softmax in softmaxes:
+            np.matmul(layers.outputs[softmax.rows], hidden[:, softmax.windows], out=softmax.values)
+        if max(values.max(), -values.min()) > _SAFE_LOGIT:
+            for softmax in softmaxes:
+                softmax.values[:] -= softmax.values.max(axis=0)
+        chosen = values.take(picked)
+        np.exp(values, out=values)
+        sums = np.empty(picked.shape, values.dtype)
+        for softmax in softmaxes:
+            np.add.reduce(softmax.values, axis=0, out=sums[softmax.level, softmax.windows])
+        result = np.empty(len(places))
+        result[order] = (chosen - np.log(sums)).sum(axis=0)
+        if gradient is None:
+            return result
+
+        changes, errors = self._layers(gradient), np.zeros_like(units)
+        values[picked] -= sums
+        scales = 1 / sums
+        for level, rows, windows, misses in softmaxes:
+            misses *= scales[level, windows]
+            np.matmul(misses, hidden[:, windows].T, out=changes.outputs[rows])
+            errors[:, windows] += layers.outputs[rows, :-1].T @ misses
+        errors *= 1 - units * units
+        changes.hidden[:, :-1], changes.hidden[:, -1] = errors @ inputs, errors.sum(axis=1)
+        for tokens, weights in zip(neighbours, np.split(layers.hidden[:, :-1].T, len(neighbours)), strict=True):
+            for component, shares in zip(changes.embeddings.T, weights @ errors, strict=True):
+                np.add.at(component, tokens, shares)
         return result
 
-    def _softmaxes(self, classes: np.ndarray, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """For windows sorted by class: each softmax's layer, its rows there, its windows and their correct outputs."""
-        yield "classes", slice(None), slice(None), classes.astype(np.intp)
-        starts = self._class_starts
-        edges = np.searchsorted(classes, np.arange(len(starts))).tolist()
-        for first, end, start, stop in zip(starts, starts[1:], edges, edges[1:]):
-            if start < stop and end - first > 1:
-                yield "tokens", slice(first, end), slice(start, stop), targets[start:stop] - first
+    def _lay_out(self, targets: np.ndarray) -> tuple[np.ndarray, list[_Softmax], np.ndarray]:
+        """For targets in class order: room for all outputs, each softmax's part of it, and where the right ones lie."""
+        tree = self._tree
+        levels, first_rows, end_rows = tree.softmaxes.T[:3]
+        # A softmax covers whole classes, so the order within a class does not matter to this search.
+        starts, stops = np.searchsorted(targets, tree.softmaxes.T[3:])
+        sizes = (end_rows - first_rows) * (stops - starts)
+        values, origins = np.empty(sizes.sum(), self.parameters.dtype), np.cumsum(sizes) - sizes
+        parts = np.column_stack([levels, first_rows, end_rows, starts, stops, origins, sizes])[sizes > 0]
+        softmaxes = [
+            _Softmax(level, slice(first, end), slice(start, stop), values[at : at + size].reshape(end - first, -1))
+            for level, first, end, start, stop, at, size in parts.tolist()
+        ]
+        by_token = (origins - starts).take(tree.paths) + tree.choices * (stops - starts).take(tree.paths)
+        return values, softmaxes, by_token.take(targets, axis=1) + np.arange(len(targets))
 
     def _layers(self, flat: np.ndarray) -> Layers:
-        parts = np.split(flat, np.cumsum([rows * columns for rows, columns in self._shapes])[:-1])
-        return Layers(*map(np.reshape, parts, self._shapes))
+        spans = pairwise(accumulate(map(prod, self._shapes), initial=0))
+        return Layers(*(flat[start:end].reshape(shape) for (start, end), shape in zip(spans, self._shapes)))
 
 
 class Adam:

@@ -53,6 +53,20 @@ def test_the_probabilities_of_all_tokens_add_up_to_one_so_the_hidden_one_is_not_
     assert np.exp(network.log_probabilities(stream, np.arange(2, 200, 5))).sum() == pytest.approx(1)
 
 
+def test_huge_weights_still_give_a_distribution(network):
+    network.parameters = (200 * network.parameters).astype(np.float32)
+    stream = np.concatenate([[3, 17, token, 39, 40] for token in range(40)])
+    scores = network.log_probabilities(stream, np.arange(2, 200, 5))
+    assert np.isfinite(scores).all() and np.exp(scores).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("tokens", [1, 2, 3000])
+def test_the_untrained_network_gives_each_token_its_share(tokens):
+    frequencies, stream = 1 / np.arange(1, tokens + 1), np.random.default_rng(0).integers(0, tokens, 5000)
+    scores = WindowNetwork(frequencies, radius=1, width=4).log_probabilities(stream, np.arange(1, 4999))
+    assert np.exp(scores) == pytest.approx(frequencies[stream[1:-1]] / frequencies.sum(), rel=1e-4)
+
+
 def test_every_neighbour_on_both_sides_counts(network):
     windows = np.array([[3, 4, 5, 6, 7], [9, 4, 5, 6, 7], [3, 9, 5, 6, 7], [3, 4, 5, 9, 7], [3, 4, 5, 6, 9]])
     assert len(set(network.log_probabilities(windows.ravel(), np.arange(2, 25, 5)))) == 5

@@ -55,10 +55,12 @@ class MergeTable:
             texts, rows, agenda = map(np.concatenate, [(texts, joining), (rows, fresh), (agenda, entries)])
 
             best = self._priorities.take(agenda).argmin(axis=1)
-            busy = agenda[np.arange(len(best)), best] != NO_PIECE
-            symbols[starts[texts[~busy], None] + np.arange(width)] = rows[~busy]
-            remaining[texts[~busy]] = width
-            texts, (rows, agenda) = texts[busy], self._merge_at(rows[busy], agenda[busy], best[busy])
+            busy = agenda.take(np.arange(len(best)) * width + best) != NO_PIECE
+            finished = texts[~busy]
+            symbols[starts[finished, None] + np.arange(width)] = rows.compress(~busy, axis=0)
+            remaining[finished] = width
+            texts, rows, agenda, best = (part.compress(busy, axis=0) for part in (texts, rows, agenda, best))
+            rows, agenda = self._merge_at(rows, agenda, best)
         return remaining
 
     def _merge_at(self, rows: np.ndarray, agenda: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -25,6 +25,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 _IDS_PER_SLICE = 2**19
+_CACHE_BYTES = 160 * 2**20
+_SEGMENTS_PER_CALL = 2**15
 
 # An agenda in a matrix costs the square of a segment's characters, so a longer segment gets a heap.
 _MAX_MATRIX_WIDTH = 24
@@ -68,7 +70,7 @@ class PieceCodec:
         neighbours = {pair for piece in map(str.encode, self._ids) for pair in zip(piece, piece[1:])}
         self._separable[tuple(zip(*neighbours))] = False
         self._table = MergeTable(self._ids, self._priorities)
-        self._segments = SegmentEncoder(self._segment_starts, self.merge_all)
+        self._segments = SegmentEncoder(self._segment_starts, self.merge_all, _CACHE_BYTES, _SEGMENTS_PER_CALL)
 
     def merge_all(self, texts: list[str]) -> pa.BinaryArray:
         """What `merge` gives for each text, as bytes. The short texts of known characters are merged together."""
@@ -125,6 +127,7 @@ class PieceCodec:
         library = self._library
         strings = [text.decode(errors="replace") for text in as_list(texts)]
         ids, offsets = self._segments.encode(pa.array(library.normalize(strings), pa.binary()), library.eos_id())
+        ids = ids.view(np.int32)
         if not self._byte_ids:
             unknown = ids == library.unk_id()
             again = np.flatnonzero(unknown[1:] & unknown[:-1])
@@ -133,7 +136,7 @@ class PieceCodec:
             for text, start, stop in zip(strings, offsets, offsets[1:]):
                 if not np.array_equal(ids[start : stop - 1], library.encode_as_numpy(text)):
                     raise LibraryMismatchError(f"the library encodes otherwise the text that starts {text[:60]!r}")
-        return pa.ListArray.from_arrays(offsets, ids.view(np.int32))
+        return pa.ListArray.from_arrays(offsets, ids)
 
     def decode(self, id_lists: pa.ListArray, check: bool) -> list[str]:
         """The text of each list of valid ids, without the space that encoding put in front."""
@@ -156,7 +159,7 @@ class PieceCodec:
 
     def _segment_starts(self, content: np.ndarray) -> np.ndarray:
         starts = np.ones(len(content), bool)
-        starts[1:] = self._separable.ravel()[(content[:-1].astype(np.uint16) << 8) | content[1:]]
+        starts[1:] = self._separable.take((content[:-1].astype(np.uint16) << 8) | content[1:])
         return starts
 
 

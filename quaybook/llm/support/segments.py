@@ -8,13 +8,13 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quaybook.llm.support.tasks import as_list, binary_array, bytes_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
 _BYTES_PER_ENTRY = 130
-_SEGMENTS_PER_CALL = 4096
 
 
 class SegmentEncoder:
@@ -26,6 +26,7 @@ class SegmentEncoder:
         starts: marks, among the bytes of a text, those at which a segment may begin.
         encode: gives the ids of each of a list of segments, as `packed_ids` does.
         cache_bytes: the memory for remembered segments.
+        segments_per_call: the most that `encode` is given at once.
     """
 
     def __init__(
@@ -33,10 +34,12 @@ class SegmentEncoder:
         starts: Callable[[np.ndarray], np.ndarray],
         encode: Callable[[list[str]], pa.BinaryArray],
         cache_bytes: int = 80 * 2**20,
+        segments_per_call: int = 4096,
     ) -> None:
         self.cache_bytes = cache_bytes
         self._starts = starts
         self._encode = encode
+        self._segments_per_call = segments_per_call
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -47,28 +50,26 @@ class SegmentEncoder:
         is_start[text_offsets] = True
         cuts = np.flatnonzero(is_start)
         segments = binary_array(content, cuts).dictionary_encode()
-        encoded = self._look_up(as_list(segments.dictionary)).take(segments.indices)
+        encoded = self._look_up(segments.dictionary).take(segments.indices)
         offsets = offsets_of(encoded)[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         ids = np.insert(bytes_of(encoded).view(ID_TYPE), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _look_up(self, segments: list[bytes]) -> pa.BinaryArray:
+    def _look_up(self, segments: pa.BinaryArray) -> pa.BinaryArray:
         if self._known_bytes > self.cache_bytes:
             self._known = dict(islice(self._known.items(), len(self._known) // 2))
             self._known_bytes = _memory_of(self._known, self._known.values())
-        found = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _SEGMENTS_PER_CALL):
-            places = missing[first : first + _SEGMENTS_PER_CALL]
-            for place, ids in zip(places, self._learn([segments[place] for place in places]), strict=True):
-                found[place] = ids
-        return pa.array(found, pa.binary())
-
-    def _learn(self, segments: list[bytes]) -> list[bytes]:
-        packed = as_list(self._encode([segment.decode(errors="replace") for segment in segments]))
+        found = pa.array(list(map(self._known.get, as_list(segments))), pa.binary())
+        missing, step = as_list(segments.filter(found.is_null())), self._segments_per_call
+        learnt = [self._learn(missing[first : first + step]) for first in range(0, len(missing), step)]
+        return pc.replace_with_mask(found, found.is_null(), pa.concat_arrays(learnt)) if learnt else found
+
+    def _learn(self, segments: list[bytes]) -> pa.BinaryArray:
+        encoded = self._encode([segment.decode("utf-8", "replace") for segment in segments])
+        packed = as_list(encoded)
         self._known.update(zip(segments, packed, strict=True))
         self._known_bytes += _memory_of(segments, packed)
-        return packed
+        return encoded
 
 
 def packed_ids(id_lists: list[list[int]]) -> pa.BinaryArray:

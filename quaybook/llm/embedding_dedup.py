@@ -27,6 +27,9 @@ from quaybook.sources.scratch import materialize
 _TILE = 1024
 _VALUES_PER_RECHECK = 2**20
 
+# The share of a tile's pairs from which a matrix product recomputes them faster than a product per pair.
+_CROWDED_SHARE = 0.01
+
 # Covers the rounding of double precision itself.
 _SLACK = 1e-9
 
@@ -41,8 +44,7 @@ class Quantised(NamedTuple):
 
 def quantise(vectors: np.ndarray) -> Quantised:
     """Round the directions of finite vectors that are not zero."""
-    units = _in_safe_range(vectors)
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    units = _directions(vectors)
     scales = abs(units).max(axis=1) / 127
     codes = np.rint(units / scales[:, None]).astype(np.int8)
     return Quantised(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1) + _SLACK)
@@ -147,18 +149,41 @@ def _links(
         parts = (rows[start : start + _TILE] for start in range(0, len(rows), _TILE))
         return [(part, quantise(vectors[part])) for part in parts]
 
-    within, step = np.array_equal(low, high), max(1, _VALUES_PER_RECHECK // vectors.shape[1])
-    high_tiles = tiles(high)
+    within, high_tiles = np.array_equal(low, high), tiles(high)
     for number, (left_rows, left_tile) in enumerate(high_tiles if within else tiles(low)):
         for right_rows, right_tile in high_tiles[number if within else 0 :]:
             rows, columns = possible_pairs(left_tile, right_tile, threshold)
-            pairs = np.stack([left_rows[rows], right_rows[columns]])
-            if within:
-                pairs = pairs[:, pairs[0] < pairs[1]]
-            for start in range(0, pairs.shape[1], step):
-                left, right = pairs[:, start : start + step]
-                linked = _cosines(vectors[left], vectors[right]) >= threshold
-                yield left[linked], right[linked]
+            if left_tile is right_tile:
+                rows, columns = rows[rows < columns], columns[rows < columns]
+            if len(rows):
+                linked = _recheck(vectors[left_rows], vectors[right_rows], rows, columns, threshold)
+                yield left_rows[rows[linked]], right_rows[columns[linked]]
+
+
+def _recheck(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Which of the pairs of two tiles reach the threshold in double precision.
+
+    A large group of near copies is recomputed in one product of the vectors that passed the screen. That may round
+    otherwise, so a pair within rounding of the threshold is always decided on its own, whatever else is in its tile.
+    """
+    linked, undecided = np.zeros(len(rows), bool), np.arange(len(rows))
+    if len(rows) > _CROWDED_SHARE * len(left) * len(right):
+        on_left, on_right = np.bincount(rows, minlength=len(left)) > 0, np.bincount(columns, minlength=len(right)) > 0
+        products = _directions(left[on_left]) @ _directions(right[on_right]).T
+        margins = products[(np.cumsum(on_left) - 1)[rows], (np.cumsum(on_right) - 1)[columns]] - threshold
+        linked, undecided = margins >= 0, np.flatnonzero(abs(margins) < _SLACK)
+    step = max(1, _VALUES_PER_RECHECK // left.shape[1])
+    for start in range(0, len(undecided), step):
+        pairs = undecided[start : start + step]
+        linked[pairs] = _cosines(left[rows[pairs]], right[columns[pairs]]) >= threshold
+    return linked
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = _in_safe_range(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:

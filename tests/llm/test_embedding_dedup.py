@@ -39,7 +39,19 @@ def test_the_screen_misses_no_pair_and_passes_few_others(size, threshold):
     assert not passed[exact < threshold - 0.05].any()
 
 
-def test_every_pair_of_a_block_is_found_once_across_tiles(monkeypatch):
+@pytest.mark.parametrize("crowded_share", [0, 1])
+def test_a_pair_at_the_threshold_is_decided_alike_in_a_crowded_tile(monkeypatch, crowded_share):
+    monkeypatch.setattr(embedding_dedup, "_CROWDED_SHARE", crowded_share)
+    vectors = clustered(30, 64, 1)
+    rows, columns = np.triu_indices(30, 1)
+    exact = embedding_dedup._cosines(vectors[rows], vectors[columns])
+    for threshold in exact:
+        assert (embedding_dedup._recheck(vectors, vectors, rows, columns, threshold) == (exact >= threshold)).all()
+
+
+@pytest.mark.parametrize("crowded_share", [0, 1])
+def test_every_pair_of_a_block_is_found_once_across_tiles(monkeypatch, crowded_share):
+    monkeypatch.setattr(embedding_dedup, "_CROWDED_SHARE", crowded_share)
     monkeypatch.setattr(embedding_dedup, "_TILE", 37)
     vectors, rows = clustered(200, 8, 5), np.arange(200)
     found = [pair for batch in embedding_dedup._links(vectors, rows, rows, 0.9) for pair in zip(*batch)]

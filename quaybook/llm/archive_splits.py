@@ -1,7 +1,7 @@
 """Cutting large WARC files into stretches that tasks read on their own, with the result of reading from the start.
 
 A task that begins in mid-file finds the next record as it would after damage, but that one may be an archive within
-some payload. So each split is surveyed first, and a cut is made only where the reading before it is known to arrive.
+some payload. So each split gets a trial reading, and a cut is made only where the one before is known to arrive.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from quaybook.sources.scratch import materialize, materialize_measuring
 
 _STRETCH = "path string, start long, stop long"
 
-# A survey remembers so many places at which it took up reading. If none fits, the rest of the file stays uncut.
+# A trial remembers so many places at which it took up reading. If none fits, the rest of the file stays uncut.
 _MAX_FOOTHOLDS = 64
 
 
@@ -33,12 +33,12 @@ def cut_into_stretches(files: DataFrame, split_bytes: int, max_record_bytes: int
         is_large = F.col("stop") > split_bytes
         starts = F.explode(F.sequence("start", F.col("stop") - 1, F.lit(split_bytes)))
         splits = stretches.where(is_large).select("path", starts.alias("start"))
-        surveys = map_batches(
+        trials = map_batches(
             splits.repartitionByRange(partitions, "path", "start"),
-            lambda batches: _survey(batches, split_bytes, max_record_bytes),
+            lambda batches: _read_on_trial(batches, split_bytes, max_record_bytes),
             "path string, start long, footholds array<long>, handover long, size long",
         )
-        parts = map_groups(surveys, ["path"], lambda of_file: _chain(of_file, split_bytes), _STRETCH)
+        parts = map_groups(trials, ["path"], lambda of_file: _chain(of_file, split_bytes), _STRETCH)
         stretches = materialize(stretches.where(~is_large).union(parts))
     return stretches.repartitionByRange(partitions, "path", "start")
 
@@ -49,7 +49,7 @@ def _whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             yield [[path], [0], [file.size()]]
 
 
-def _survey(batches: Iterator[pa.RecordBatch], split_bytes: int, max_record_bytes: int) -> Iterator[list]:
+def _read_on_trial(batches: Iterator[pa.RecordBatch], split_bytes: int, max_record_bytes: int) -> Iterator[list]:
     """Per split, where reading began or resumed after a gap, and where it hands over to a later split."""
     for path, start in (row.values() for batch in batches for row in batch.to_pylist()):
         footholds, handover = [start], start
@@ -61,11 +61,11 @@ def _survey(batches: Iterator[pa.RecordBatch], split_bytes: int, max_record_byte
             yield [[path], [start], [footholds], [handover], [file.size()]]
 
 
-def _chain(surveys: pa.Table, split_bytes: int) -> list[list]:
+def _chain(trials: pa.Table, split_bytes: int) -> list[list]:
     """Follow one file's handovers from its start. Two readings that pass the same place agree from there on."""
-    by_split = {survey["start"] // split_bytes: survey for survey in surveys.to_pylist()}
+    by_split = {trial["start"] // split_bytes: trial for trial in trials.to_pylist()}
     cuts, path, size = [0], by_split[0]["path"], by_split[0]["size"]
     while cuts[-1] < size:
-        survey = by_split[cuts[-1] // split_bytes]
-        cuts.append(survey["handover"] if cuts[-1] in survey["footholds"] else size)
+        trial = by_split[cuts[-1] // split_bytes]
+        cuts.append(trial["handover"] if cuts[-1] in trial["footholds"] else size)
     return [[path] * (len(cuts) - 1), cuts[:-1], cuts[1:]]

@@ -4,18 +4,21 @@ A unit vector u is rounded to int8 codes with a scale of its own, which leaves a
 By Cauchy-Schwarz the product of two rounded vectors is within e1 + e2 + e1 e2 of their cosine. Only the
 pairs that this leaves a chance to reach the threshold are recomputed in double precision, so none is missed.
 
-Copies are merged first. The distinct vectors are dealt into blocks of bounded size, and a task multiplies two
-blocks tile by tile. It returns counts and a spanning forest, never the pairs. Like any exact search in many
-dimensions, the products grow with the square of the distinct vectors.
+Copies are merged first. The distinct vectors are dealt into a square grid of blocks whose side is a prime. Modulo
+that prime exactly one straight line passes through any two blocks, so a task takes the blocks of one line and
+multiplies them tile by tile. For tasks of a given size, no scheme shuffles much less (Afrati and Ullman, "Matching
+bounds for the all-pairs MapReduce problem", 2013). A task returns counts and a spanning forest, never the pairs.
+Like any exact search in many dimensions, the products grow with the square of the distinct vectors.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.llm.support.groups import SpanningForest, with_components
@@ -24,6 +27,8 @@ from quaybook.operators.scale.hot_keys import attach
 from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import materialize
 
+_LINE = ("size", "slope", "intercept")
+
 _TILE = 1024
 _VALUES_PER_RECHECK = 2**20
 
@@ -66,7 +71,7 @@ def possible_pairs(left: Quantised, right: Quantised, threshold: float) -> tuple
     return rows[possible], columns[possible]
 
 
-def group_embeddings(embeddings: DataFrame, *, threshold: float = 0.9, block_values: int = 2**22) -> DataFrame:
+def group_embeddings(embeddings: DataFrame, *, threshold: float = 0.9, task_values: int = 2**23) -> DataFrame:
     """Link every two rows whose `embedding`s have a cosine of at least `threshold`, in double precision.
 
     A vector that is null, empty or zero, or holds a null or a non-finite value, links with nothing. Vectors of
@@ -74,7 +79,7 @@ def group_embeddings(embeddings: DataFrame, *, threshold: float = 0.9, block_val
     any other but is never kept.
 
     Args:
-        block_values: the components in a block, on average; a task holds two blocks. It never changes the result.
+        task_values: the most components that a task holds, on average. It never changes the result.
 
     Returns:
         Per row `vec_id`, `n_links` (rows linked directly), `component_id` (the smallest id reachable) and `kept`.
@@ -85,22 +90,22 @@ def group_embeddings(embeddings: DataFrame, *, threshold: float = 0.9, block_val
     usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
     # Two hashes make 128 bits, so that different vectors are never taken for copies.
     node = F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(seed), vector)) for seed in (0, 1)])
-    rows = materialize(embeddings.select(F.col("vec_id").cast("long"), F.when(usable, node).alias("node"), vector))
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(usable, node).alias("node"), vector)
     distinct = materialize(
         rows.dropna(subset="node").groupBy("node").agg(F.first(vector).alias("vector"), F.count("*").alias("copies"))
     )
 
     found = materialize(
         map_groups(
-            _deal_into_block_pairs(distinct, block_values),
-            ["size", "low", "high"],
-            lambda blocks: _compare_blocks(blocks, threshold),
+            _deal_onto_lines(distinct, task_values),
+            _LINE,
+            lambda line: _compare_line(line, threshold),
             "a string, b string, n_links long",
         )
     )
     own_copies = distinct.select("node", (F.col("copies") - 1).alias("n_links"))
     degrees = own_copies.union(found.select("a", "n_links")).groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    grouped = with_components(rows.select("vec_id", "node"), "vec_id", found, degrees)
+    grouped = with_components(materialize(rows.select("vec_id", "node")), "vec_id", found, degrees)
     component_id = F.coalesce("component_id", "vec_id")
     return grouped.select(
         "vec_id",
@@ -110,29 +115,43 @@ def group_embeddings(embeddings: DataFrame, *, threshold: float = 0.9, block_val
     )
 
 
-def _deal_into_block_pairs(distinct: DataFrame, block_values: int) -> DataFrame:
-    """Send each vector to the pairs of blocks, `low` and `high`, that its own block is part of."""
+def _deal_onto_lines(distinct: DataFrame, task_values: int) -> DataFrame:
+    """Send each vector to every line through its block. Vectors of each length have a grid of their own.
+
+    The pairs within a block fall to its vertical line, on which `block` is null.
+    """
     partitions = shuffle_partitions(distinct.sparkSession)
     sized = distinct.withColumn("size", F.size("vector"))
-    to_fit = F.ceil(F.count("*") * F.col("size") / block_values)
-    to_keep_busy = F.least(F.ceil(F.count("*") / _TILE), F.lit(math.ceil(2 * math.sqrt(partitions))))
-    counts = sized.groupBy("size").agg(F.greatest(to_fit, to_keep_busy).alias("blocks"))
-    dealt = attach(sized, counts, ["size"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pair = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    dealt = dealt.select("size", *pair, "block", "node", "copies", "vector")
-    return dealt.repartition(partitions, "size", "low", "high")
+    to_fit = F.ceil(F.count("*") * F.col("size") / task_values)
+    to_keep_busy = F.least(F.ceil(F.count("*") / _TILE), F.lit(math.isqrt(partitions)))
+    sides = sized.groupBy("size").agg(F.greatest(to_fit, to_keep_busy, F.lit(2)).alias("side"))
+    dealt = attach(sized, sides.withColumn("side", _prime_from(F.col("side"))), ["size"])
+
+    side, slope = F.col("side"), F.col("slope")
+    x, y = (F.pmod(F.xxhash64(F.lit(axis), "node"), side) for axis in range(2))
+    dealt = dealt.withColumn("slope", F.explode(F.sequence(F.lit(0), side))).withColumns(
+        {"intercept": F.when(slope < side, F.pmod(y - slope * x, side)).otherwise(x), "block": F.when(slope < side, x)}
+    )
+    return dealt.select(*_LINE, "block", "node", "copies", "vector").repartition(partitions, *_LINE)
+
+
+def _prime_from(least: Column) -> Column:
+    """The first prime from a number of at least 2. There is always one before its double."""
+
+    def is_prime(number: Column) -> Column:
+        return ~F.exists(F.sequence(F.lit(1), F.floor(F.sqrt(number))), lambda part: (part > 1) & (number % part == 0))
+
+    return F.filter(F.sequence(least, 2 * least), is_prime)[0]
 
 
-def _compare_blocks(blocks: pa.Table, threshold: float) -> list:
+def _compare_line(line: pa.Table, threshold: float) -> list:
     """For each vector with links: its node, a node that stands for its group here, and the rows that it links with."""
-    vectors = blocks["vector"].combine_chunks().flatten().to_numpy().reshape(len(blocks), -1)
-    copies, nodes = blocks["copies"].to_numpy(), blocks["node"]
-    in_low = blocks["block"].to_numpy() == blocks["low"].to_numpy()
-    in_high = blocks["block"].to_numpy() == blocks["high"].to_numpy()
+    vectors = line["vector"].combine_chunks().flatten().to_numpy().reshape(len(line), -1)
+    copies, nodes = line["copies"].to_numpy(), line["node"]
+    blocks = np.arange(len(line)) if line["block"].null_count else line["block"].to_numpy()
 
     degrees, forest = np.zeros(len(vectors), np.int64), SpanningForest(len(vectors))
-    for left, right in _links(vectors, np.flatnonzero(in_low), np.flatnonzero(in_high), threshold):
+    for left, right in _links(vectors, blocks, threshold):
         np.add.at(degrees, left, copies[right])
         np.add.at(degrees, right, copies[left])
         forest.link(left, right)
@@ -140,24 +159,18 @@ def _compare_blocks(blocks: pa.Table, threshold: float) -> list:
     return [nodes.take(linked), nodes.take(forest.roots[linked]), degrees[linked]]
 
 
-def _links(
-    vectors: np.ndarray, low: np.ndarray, high: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs between two sets of rows, or within one if both are the same, each pair once."""
-
-    def tiles(rows: np.ndarray) -> list[tuple[np.ndarray, Quantised]]:
-        parts = (rows[start : start + _TILE] for start in range(0, len(rows), _TILE))
-        return [(part, quantise(vectors[part])) for part in parts]
-
-    within, high_tiles = np.array_equal(low, high), tiles(high)
-    for number, (left_rows, left_tile) in enumerate(high_tiles if within else tiles(low)):
-        for right_rows, right_tile in high_tiles[number if within else 0 :]:
-            rows, columns = possible_pairs(left_tile, right_tile, threshold)
-            if left_tile is right_tile:
-                rows, columns = rows[rows < columns], columns[rows < columns]
-            if len(rows):
-                linked = _recheck(vectors[left_rows], vectors[right_rows], rows, columns, threshold)
-                yield left_rows[rows[linked]], right_rows[columns[linked]]
+def _links(vectors: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked pairs of rows that lie in different blocks, each pair once."""
+    tiles = [(start, quantise(vectors[start : start + _TILE])) for start in range(0, len(vectors), _TILE)]
+    for (left, left_tile), (right, right_tile) in combinations_with_replacement(tiles, 2):
+        rows, columns = possible_pairs(left_tile, right_tile, threshold)
+        own = blocks[left:][rows] != blocks[right:][columns]
+        if left == right:
+            own &= rows < columns
+        if own.any():
+            rows, columns = rows[own], columns[own]
+            linked = _recheck(vectors[left : left + _TILE], vectors[right : right + _TILE], rows, columns, threshold)
+            yield left + rows[linked], right + columns[linked]
 
 
 def _recheck(

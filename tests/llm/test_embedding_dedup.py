@@ -1,4 +1,6 @@
 import math
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -49,13 +51,32 @@ def test_a_pair_at_the_threshold_is_decided_alike_in_a_crowded_tile(monkeypatch,
         assert (embedding_dedup._recheck(vectors, vectors, rows, columns, threshold) == (exact >= threshold)).all()
 
 
+@pytest.mark.parametrize("block_count", [3, 200])
 @pytest.mark.parametrize("crowded_share", [0, 1])
-def test_every_pair_of_a_block_is_found_once_across_tiles(monkeypatch, crowded_share):
+def test_every_pair_between_blocks_is_found_once_across_tiles(monkeypatch, crowded_share, block_count):
     monkeypatch.setattr(embedding_dedup, "_CROWDED_SHARE", crowded_share)
     monkeypatch.setattr(embedding_dedup, "_TILE", 37)
-    vectors, rows = clustered(200, 8, 5), np.arange(200)
-    found = [pair for batch in embedding_dedup._links(vectors, rows, rows, 0.9) for pair in zip(*batch)]
-    assert sorted(found) == list(zip(*np.nonzero(np.triu(cosines(vectors) >= 0.9, 1))))
+    vectors, blocks = clustered(200, 8, 5), np.arange(200) % block_count
+    found = [pair for batch in embedding_dedup._links(vectors, blocks, 0.9) for pair in zip(*batch)]
+    linked = (cosines(vectors) >= 0.9) & (blocks[:, None] != blocks)
+    assert sorted(found) == list(zip(*np.nonzero(np.triu(linked, 1))))
+
+
+@pytest.mark.parametrize(("task_values", "side"), [(10**6, 2), (200, 3), (150, 5), (75, 11)])
+def test_every_two_vectors_meet_on_exactly_one_line(spark, task_values, side):
+    rows = [(str(number), [1.0, float(number)], 1) for number in range(300)]
+    distinct = spark.createDataFrame(rows, "node string, vector array<float>, copies long")
+    dealt = embedding_dedup._deal_onto_lines(distinct, task_values)
+    lines = dealt.groupBy(*embedding_dedup._LINE).agg(F.collect_list(F.struct("node", "block"))).collect()
+    meetings = Counter(
+        frozenset([one.node, other.node])
+        for *_, members in lines
+        for one, other in combinations(members, 2)
+        if one.block is None or one.block != other.block
+    )
+    assert list(meetings.values()) == [1] * math.comb(300, 2)
+    assert sum(len(members) for *_, members in lines) == 300 * (side + 1)
+    assert max(len(members) for *_, members in lines) < 2 * 300 / side
 
 
 def test_groups_equal_brute_force_with_a_third_of_the_rows_in_one_group(crowded):
@@ -65,7 +86,7 @@ def test_groups_equal_brute_force_with_a_third_of_the_rows_in_one_group(crowded)
     linked = cosines(vectors) >= 0.9
     smallest = smallest_reachable(linked, ids)
     expected = zip(ids.tolist(), (linked.sum(axis=1) - 1).tolist(), smallest.tolist(), (ids == smallest).tolist())
-    grouped = group_embeddings(table(crowded, list(zip(ids.tolist(), vectors.tolist()))), block_values=2000)
+    grouped = group_embeddings(table(crowded, list(zip(ids.tolist(), vectors.tolist()))), task_values=4000)
     assert in_order(grouped) == in_order(expected)
 
 

@@ -1,6 +1,7 @@
 """The warehouses' stock workbook: sightings of cases, on-hand status and changes between counts."""
 
 import json
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -93,15 +94,15 @@ def per_place(sighted: DataFrame) -> DataFrame:
     This says all that `entries` would, in one aggregation and far fewer rows. The calendar bounds
     `days`, however many rows name the case.
     """
-    last_entry = F.max(record(day="seen_on", earliness=F.bitwise_not("stock_row_id"), qty="qty"))
-    return sighted.groupBy("case_no", "direction", "loc").agg(
+    ranked = sighted.withColumn("recency", _day_then_number("seen_on", F.bitwise_not("stock_row_id")))
+    return ranked.groupBy("case_no", "direction", "loc").agg(
         F.count("*").alias("copies"),
         F.collect_set("seen_on").alias("days"),
         F.bool_or(F.col("seen_on").isNull()).alias("has_undated"),
         F.min("seen_on").alias("first_day"),
-        last_entry["day"].alias("last_day"),
-        F.bitwise_not(last_entry["earliness"]).alias("last_row_id"),
-        last_entry["qty"].alias("last_qty"),
+        F.max("seen_on").alias("last_day"),
+        F.max_by("stock_row_id", "recency").alias("last_row_id"),
+        F.max_by("qty", "recency").alias("last_qty"),
     )
 
 
@@ -205,7 +206,7 @@ def sku_spans(places: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"),
         F.min("first_day").alias("first_seen"),
         F.max("last_day").alias("last_seen"),
-        F.max_by("last_qty", F.struct("last_day", "last_row_id")).alias("stock_qty"),
+        F.max_by("last_qty", _day_then_number("last_day", F.col("last_row_id"))).alias("stock_qty"),
     )
 
 
@@ -305,3 +306,11 @@ def _analysis_sheets(stock_rows: DataFrame) -> list[str]:
 
 def _in_store_per_sku(places: DataFrame) -> GroupedData:
     return places.where(F.col("direction") == IN).groupBy(sku_of("case_no").alias("sku"))
+
+
+def _day_then_number(day: str, number: Column) -> Column:
+    """Sorts like a struct of the day, null first, and a 64-bit number.
+
+    Being of fixed width, it lets Spark aggregate by hashing, where a struct would make it sort the rows first.
+    """
+    return F.coalesce(F.unix_date(day), F.lit(-(2**31))) * F.lit(Decimal(2**64)) + number

@@ -126,3 +126,21 @@ def test_a_count_is_held_against_the_events_up_to_the_end_of_its_day(spark, data
 def test_the_history_of_one_case_in_any_spelling(spark, data_dir, sku, source_type):
     history = sightings.case_flow_history(spark, data_dir, sku=sku)
     assert_rows(history.select("seq_no", "source_type"), [(1, source_type), (2, source_type)])
+
+
+def test_the_last_entry_goes_by_day_before_row_id_whatever_the_ids(spark):
+    lowest, highest = -(2**63), 2**63 - 1
+    rows = [
+        ("LATER", lowest, date(2024, 1, 4), 1),
+        ("LATER", highest, date(2024, 1, 5), 2),
+        ("TIED", highest, date(2024, 1, 4), 1),
+        ("TIED", lowest, date(2024, 1, 4), None),
+        ("DATED", lowest, None, 1),
+        ("DATED", highest, date(1900, 1, 1), 2),
+        ("UNDATED", 7, None, 1),
+        ("UNDATED", 6, None, 2),
+    ]
+    schema = "case_no string, stock_row_id long, seen_on date, qty int, direction string, loc string"
+    sighted = spark.createDataFrame([(*row, stock.IN, "depot_yard") for row in rows], schema)
+    quantities = dict(stock.sku_spans(stock.per_place(sighted)).select("sku", "stock_qty").collect())
+    assert quantities == {"LATER": 2, "TIED": None, "DATED": 2, "UNDATED": 2}

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaybook.operators import area, cases, master, outliers, stock
+from quaybook.operators import area, cases, master, outliers, stock, tallies
 from quaybook.operators.invoices.results import VALIDATION_COLUMNS
 from quaybook.operators.reshape import grid, record
 from quaybook.plans.shared import INVOICE_TABLES, routed_cases_of, spans_of, verdicts_of
@@ -54,7 +54,7 @@ def _flows(tables: Tables, _: Outputs) -> DataFrame:
 
 
 def _area(tables: Tables, _: Outputs) -> DataFrame:
-    return area.ledger(tables.register, tables.network, tables.routes)
+    return area.ledger(tallies.of_floor_area(tables.register, tables.network, tables.routes), tables.network)
 
 
 def _invoices(tables: Tables, _: Outputs) -> DataFrame:

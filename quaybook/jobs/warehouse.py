@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.jobs.loading import write_case_dumps
-from quaybook.operators import area, billing, cases, inventory, master, monthly, reports, tracing
+from quaybook.operators import area, billing, cases, inventory, master, monthly, reports, tallies, tracing
 from quaybook.operators.reshape import stack
 from quaybook.session import concurrently
 from quaybook.settings import FIRST_MONTH, LAST_MONTH, REPORTING_PERIOD, Period
@@ -35,7 +35,8 @@ def warehouse_report(
     """Publish the warehouse report and return its main sheet, the monthly movements per warehouse.
 
     The other sheets hold site stock, the register summary, the floor area with its charges, the
-    consistency checks and a sample of cases. All cases go along as CSV.
+    consistency checks and a sample of cases. All cases go along as CSV. One scan of the register feeds
+    every summary sheet.
     """
     period = Period.of_months(first_month, last_month)
     tables = Tables(spark, data_dir)
@@ -44,22 +45,19 @@ def warehouse_report(
     processed = cases.processed_register(register, network)
     output = Output(spark, out_dir, "warehouse-report")
 
-    def write_movement_sheets() -> dict[str, DataFrame]:
-        return output.write_all(
-            {
-                "warehouse_monthly": _sheet(monthly.warehouse_movements(register, network, routes, period)),
-                "site_monthly_stock": _sheet(monthly.site_stock(register, network, period)),
-                "register_summary": _sheet(monthly.register_summary(register, network)),
-            }
-        )
-
-    def write_area_sheets() -> dict[str, DataFrame]:
-        ledger = output.write("area_ledger", _sheet(area.ledger(register, network, routes)))
-        derived = {"area_invoice": area.invoice(ledger, network), "area_pivot": area.pivot(ledger, network)}
-        return {"area_ledger": ledger} | output.write_all({name: _sheet(rows) for name, rows in derived.items()})
-
-    def write_checks() -> dict[str, DataFrame]:
-        return output.write_all({"kpis": inventory.overall_consistency(register, network, routes)})
+    def write_summaries() -> dict[str, DataFrame]:
+        tallied = tallies.of_everything(register, network, routes)
+        ledger = area.ledger(tallied, network)
+        summaries = {
+            "warehouse_monthly": monthly.warehouse_movements(tallied, network, period),
+            "site_monthly_stock": monthly.site_stock(tallied, network, period),
+            "register_summary": monthly.register_summary(tallied),
+            "area_ledger": ledger,
+            "area_invoice": area.invoice(ledger, network),
+            "area_pivot": area.pivot(ledger, network),
+            "kpis": inventory.overall_consistency(tallied, network),
+        }
+        return output.write_all({name: _sheet(rows) for name, rows in summaries.items()})
 
     def write_sample() -> dict[str, DataFrame]:
         # Knowing the sample's last id lets the scan pass over nearly all of the long descriptions.
@@ -70,7 +68,7 @@ def warehouse_report(
     def write_cases() -> dict[str, DataFrame]:
         return {"cases_csv": write_case_dumps(processed, output)}
 
-    parts = concurrently(spark, write_cases, write_sample, write_movement_sheets, write_area_sheets, write_checks)
+    parts = concurrently(spark, write_cases, write_sample, write_summaries)
     sheets = {name: rows for part in parts for name, rows in part.items()}
     output.write_json("report.json", {"months": [first_month, last_month], "rows": _read_back(sheets, period)})
     return sheets["warehouse_monthly"]

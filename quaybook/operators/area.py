@@ -1,33 +1,30 @@
 """The monthly ledger of floor area per warehouse, and the invoice and pivot made from it."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaybook.functions import least_of
-from quaybook.functions.dates import month_start, year_month
+from quaybook.functions.dates import year_month
 from quaybook.functions.numbers import percent, sum_or_zero
-from quaybook.network import Location, Network, Route
-from quaybook.operators import cases, movements
-from quaybook.operators.reshape import explode_records, record, sum_per
+from quaybook.network import Network
+from quaybook.operators.movements import TRANSFER
+from quaybook.operators.reshape import sum_per
+from quaybook.operators.tallies import ARRIVAL, RELEASE, is_type
 
 TOTAL = "TOTAL"
 
 _PIVOT_MEASURES = {"in_": "in_sqm", "out_": "out_sqm", "balance_": "balance_sqm", "util_": "utilisation_pct"}
 
 
-def ledger(register: DataFrame, network: Network, routes: Sequence[Route]) -> DataFrame:
+def ledger(tallies: DataFrame, network: Network) -> DataFrame:
     """Area taken, released and in use, for every warehouse and every month with any movement.
 
     Each arrival takes area. It is released by a transfer, or else by the next arrival at a site, so
     a case that passed several warehouses releases its area in all of them.
     """
-    entries = explode_records(register, [cases.floor_area()], _entries(network, routes))
     monthly = (
-        entries.where(F.col("at").isNotNull())
-        .groupBy(month_start("at").alias("month"), F.col("warehouse").alias("booked_at"), "takes")
-        .agg(F.sum("area_sqm").alias("area_sqm"))
+        tallies.where(is_type(ARRIVAL, RELEASE, TRANSFER))
+        .withColumns({"booked_at": F.coalesce("from_loc", "to_loc"), "takes": is_type(ARRIVAL)})
+        .where(F.col("booked_at").isin(network.warehouse_names))
     )
     own_area = F.when(F.col("booked_at") == F.col("warehouse"), F.col("area_sqm"))
     every_warehouse = (
@@ -79,24 +76,3 @@ def pivot(area_ledger: DataFrame, network: Network) -> DataFrame:
             for column in sum_per("warehouse", [warehouse], measure, prefix, total=F.sum)
         ]
     )
-
-
-def _entries(network: Network, routes: Sequence[Route]) -> list[Column]:
-    """Every entry that a register row can cause; those it does not cause have no time."""
-
-    def entry(warehouse: Location, at: Column, takes: bool) -> Column:
-        return record(warehouse=F.lit(warehouse.name), at=at, takes=F.lit(takes))
-
-    def delivered_at(warehouse: Location) -> Column:
-        later = [F.when(site.arrival > warehouse.arrival, site.arrival) for site in network.sites]
-        return F.when(movements.not_transferred_from(warehouse, routes), least_of(later))
-
-    return [
-        *[entry(warehouse, warehouse.arrival, takes=True) for warehouse in network.warehouses],
-        *[entry(warehouse, delivered_at(warehouse), takes=False) for warehouse in network.warehouses],
-        *[
-            entry(route.source, F.when(movements.is_transfer(route), route.source.arrival), takes=False)
-            for route in routes
-            if route.source in network.warehouses
-        ],
-    ]

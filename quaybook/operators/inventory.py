@@ -9,8 +9,10 @@ from quaybook.functions import greatest_of
 from quaybook.functions.dates import month_start, months_of, year_month
 from quaybook.functions.numbers import FAIL, PASS, or_zero, pass_fail, percent, round_measure, sum_or_zero
 from quaybook.network import UNKNOWN, Network, Route
-from quaybook.operators import cases, master, movements, occupancy
+from quaybook.operators import cases, master, occupancy
+from quaybook.operators.movements import DELIVERY, INBOUND, TRANSFER
 from quaybook.operators.reshape import record, side_by_side, stack
+from quaybook.operators.tallies import ARRIVAL, CASE, is_type, of_movements, postings
 from quaybook.settings import DEFAULT_TOLERANCE, REPORTING_PERIOD, Period
 from quaybook.sources.scratch import materialize
 
@@ -20,15 +22,19 @@ ALERT_GAP_PCT = 10
 MIN_PKG_ACCURACY_PCT = 99
 
 
-def cross_check(register: DataFrame, network: Network) -> DataFrame:
+def cross_check(tallies: DataFrame, network: Network) -> DataFrame:
     """Packages by declared status against packages by arrival, per location and month.
 
     A status has no date of its own, so it is dated by the arrival column that is filled most often.
     """
     monthly = materialize(
-        cases.arrivals(register, network.locations, "status_location", "pkg")
-        .groupBy("loc", F.last_day("arrived_at").alias("month_end"), "status_location")
-        .agg(F.count("*").alias("visits"), sum_or_zero("pkg").alias("pkg"))
+        tallies.where(is_type(ARRIVAL)).select(
+            F.col("to_loc").alias("loc"),
+            F.last_day("month").alias("month_end"),
+            "status_location",
+            F.col("rows").alias("visits"),
+            or_zero("pkg").alias("pkg"),
+        )
     )
     position = F.array_position(F.lit(network.location_names), F.col("loc"))
     usage = monthly.groupBy("loc").agg(F.struct(F.sum("visits"), -position).alias("usage"))
@@ -52,14 +58,19 @@ def cross_check(register: DataFrame, network: Network) -> DataFrame:
     )
 
 
-def overall_consistency(register: DataFrame, network: Network, routes: Sequence[Route]) -> DataFrame:
+def overall_consistency(tallies: DataFrame, network: Network) -> DataFrame:
     """One row that says whether total inbound, total outbound and the declared stock agree."""
+
+    def total(measure: str, *move_types: str) -> Column:
+        return sum_or_zero(F.when(is_type(*move_types), F.col(measure)))
+
     figures = side_by_side(
-        register.agg(
-            *movements.package_totals(network, routes),
-            percent(sum_or_zero("pkg"), F.count("*")).alias("pkg_accuracy_pct"),
+        tallies.agg(
+            total("packages", INBOUND).alias("total_in"),
+            total("packages", TRANSFER, DELIVERY).alias("total_out"),
+            percent(total("pkg", CASE), total("rows", CASE)).alias("pkg_accuracy_pct"),
         ),
-        cross_check(register, network).agg(
+        cross_check(tallies, network).agg(
             sum_or_zero("status_packages").alias("declared_stock"),
             F.count_if("discrepancy").alias("discrepancies"),
         ),
@@ -88,7 +99,7 @@ def balance_checks(
     visits = cases.visits(register, cases.by_rising_priority(network), cases.packages())
     physical = occupancy.stock_changes(visits, network, {"on_hand": F.col("packages")})
     changes = stack(
-        movements.postings(register, network, routes),
+        postings(of_movements(register, network, routes), network),
         physical.withColumn("month", month_start("at")).drop("at"),
     )
     came, went = F.col("packages_in"), F.col("packages_out")

@@ -1,35 +1,26 @@
 """The monthly sheets of the warehouse report, with one column per location.
 
-The register is first reduced to one row per month and location; totals and running sums work on those.
+All are made from the register's `tallies`, so totals and running sums work on a few rows per month and location.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions import quoted
-from quaybook.functions.dates import month_start, months_of, year_month
+from quaybook.functions.dates import months_of, year_month
 from quaybook.functions.numbers import percent, sum_or_zero
-from quaybook.network import Network, Route
-from quaybook.operators import cases, movements
+from quaybook.network import Network
 from quaybook.operators.reshape import by_section, grid, stack, sum_per
+from quaybook.operators.tallies import ARRIVAL, CASE, is_type, postings
 from quaybook.settings import REPORTING_PERIOD, Period
 
 TOTAL = "Total"
 
 
-def warehouse_movements(
-    register: DataFrame, network: Network, routes: Sequence[Route], period: Period = REPORTING_PERIOD
-) -> DataFrame:
+def warehouse_movements(tallies: DataFrame, network: Network, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Packages into and out of each warehouse per month, and a total row."""
-    monthly = (
-        movements.postings(register, network, routes)
-        .groupBy("month", "warehouse")
-        .agg(F.sum("packages_in").alias("packages_in"), F.sum("packages_out").alias("packages_out"))
-    )
     sheet = (
-        _every_month(monthly, period)
+        _every_month(postings(tallies, network), period)
         .rollup("month")
         .agg(
             *sum_per("warehouse", network.warehouse_names, "packages_in", "in_"),
@@ -41,42 +32,36 @@ def warehouse_movements(
     return _labelled(sheet)
 
 
-def arrivals_pivot(register: DataFrame, network: Network, period: Period = REPORTING_PERIOD) -> DataFrame:
+def arrivals_pivot(tallies: DataFrame, network: Network, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Listed packages arriving at each warehouse and site per month, transfers included."""
-    monthly = _packages_per_month(cases.arrivals(register, network.locations, "pkg"))
-    sheet = _every_month(monthly, period).groupBy("month").agg(*sum_per("loc", network.location_names, "pkg"))
+    monthly = tallies.where(is_type(ARRIVAL))
+    sheet = _every_month(monthly, period).groupBy("month").agg(*sum_per("to_loc", network.location_names, "pkg"))
     return _labelled(sheet)
 
 
-def site_stock(register: DataFrame, network: Network, period: Period = REPORTING_PERIOD) -> DataFrame:
+def site_stock(tallies: DataFrame, network: Network, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Monthly deliveries that are still declared at each site, their running sum, and a total row."""
-    deliveries = cases.arrivals(register, network.sites, "pkg", "status_location")
-    monthly = _packages_per_month(deliveries.where(F.col("status_location") == F.col("loc")))
-    sheet = _every_month(monthly, period).rollup("month").agg(*sum_per("loc", network.site_names, "pkg", "in_"))
+    monthly = tallies.where(is_type(ARRIVAL) & (F.col("status_location") == F.col("to_loc")))
+    sheet = _every_month(monthly, period).rollup("month").agg(*sum_per("to_loc", network.site_names, "pkg", "in_"))
     # The total row is a partition of its own, which makes its stock equal to its deliveries.
     so_far = Window.partitionBy(F.col("month").isNull()).orderBy("month")
     stock = {f"stock_{site}": F.sum(quoted(f"in_{site}")).over(so_far) for site in network.site_names}
     return _labelled(sheet.withColumns(stock))
 
 
-def register_summary(register: DataFrame, network: Network) -> DataFrame:
+def register_summary(tallies: DataFrame) -> DataFrame:
     """Rows and their share overall, per vendor, per flow code and per source of the floor area."""
-    counts = register.groupBy("vendor", cases.flow_code(network), cases.area_source()).count()
     sections = {"total": F.lit("all"), "vendor": "vendor", "flow_code": "flow_code", "area_source": "area_source"}
-    total_row = grid(register.sparkSession, section=F.lit(["total"]), item=F.lit(["all"]))
+    total_row = grid(tallies.sparkSession, section=F.lit(["total"]), item=F.lit(["all"]))
     summary = (
-        stack(by_section(counts, sections, keep=["count"]), total_row)
+        stack(by_section(tallies.where(is_type(CASE)), sections, keep=["rows"]), total_row)
         .groupBy("section", "item")
-        .agg(sum_or_zero("count").alias("row_count"))
+        .agg(sum_or_zero("rows").alias("row_count"))
     )
     all_rows = F.sum("row_count").over(Window.partitionBy("section"))
     return summary.withColumn("share_pct", percent("row_count", all_rows))
 
 
-def _packages_per_month(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(month_start("arrived_at").alias("month"), "loc").agg(F.sum("pkg").alias("pkg"))
-
-
 def _every_month(monthly: DataFrame, period: Period) -> DataFrame:
     """The rows of the period's months, and an empty one for each so that none is left out."""
     within = monthly.where(F.col("month").between(period.first_day.replace(day=1), period.last_day))

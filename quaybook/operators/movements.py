@@ -10,9 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions import least_of, with_value
-from quaybook.functions.dates import month_start, year_month
-from quaybook.functions.numbers import sum_or_zero
+from quaybook.functions import ColumnOrName, least_of, with_value
+from quaybook.functions.dates import year_month
 from quaybook.network import Location, Network, Route
 from quaybook.operators import cases
 from quaybook.operators.reshape import explode_records, record
@@ -34,13 +33,13 @@ def not_transferred_from(warehouse: Location, routes: Sequence[Route]) -> Column
 
 def transfers(register: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """Same-day moves on the permitted routes, dated by the arrival at the warehouse that was left."""
-    moves = _moves(register, _transfer_moves(routes))
+    moves = _moves(register, transfer_moves(routes))
     return moves.select("row_id", "from_loc", "to_loc", "case_no", "moved_at", "packages")
 
 
 def inbound(register: DataFrame, network: Network, routes: Sequence[Route]) -> DataFrame:
     """Arrivals at warehouses, except those that are the far end of a transfer."""
-    return _moves(register, _inbound_moves(network, routes)).select(
+    return _moves(register, inbound_moves(network, routes)).select(
         "row_id",
         F.col("to_loc").alias("warehouse"),
         "case_no",
@@ -52,7 +51,7 @@ def inbound(register: DataFrame, network: Network, routes: Sequence[Route]) -> D
 
 def outbound(register: DataFrame, network: Network, routes: Sequence[Route]) -> DataFrame:
     """Departures from warehouses: all transfers, and at most one delivery to a site per row."""
-    return _moves(register, _outbound_moves(network, routes)).select(
+    return _moves(register, outbound_moves(network, routes)).select(
         "row_id",
         "from_loc",
         "to_loc",
@@ -76,69 +75,52 @@ def direct_deliveries(register: DataFrame, network: Network) -> DataFrame:
     )
 
 
-def postings(register: DataFrame, network: Network, routes: Sequence[Route]) -> DataFrame:
-    """Every movement as `packages_in` or `packages_out` of a `warehouse` in a `month`.
-
-    A transfer is posted twice: once out of the warehouse it left and once into the one it reached.
-    """
-    every_move = [*_inbound_moves(network, routes), *_outbound_moves(network, routes)]
-    ends = F.array(
-        record(warehouse="to_loc", packages_in="packages", packages_out=F.lit(0)),
-        record(warehouse="from_loc", packages_in=F.lit(0), packages_out="packages"),
-    )
-    posted = _moves(register, every_move).select(month_start("moved_at").alias("month"), F.inline(ends))
-    return posted.where(F.col("warehouse").isin(network.warehouse_names))
-
-
-def package_totals(network: Network, routes: Sequence[Route]) -> list[Column]:
-    """Aggregates over the register: `total_in` and `total_out`, the packages of `inbound` and `outbound`."""
-
-    def total(moves: Sequence[Column]) -> Column:
-        return sum_or_zero(cases.packages() * sum(move.isNotNull().cast("bigint") for move in moves))
-
-    return [
-        total(_inbound_moves(network, routes)).alias("total_in"),
-        total(_outbound_moves(network, routes)).alias("total_out"),
-    ]
-
-
-def _moves(register: DataFrame, possible_moves: Sequence[Column]) -> DataFrame:
+def explode_moves(register: DataFrame, possible_moves: Sequence[Column], keep: Sequence[ColumnOrName]) -> DataFrame:
+    """One row for each of the moves that a register row has, with the move's fields beside the `keep` columns."""
     no_move = F.lit(None).cast("struct<from_loc:string, to_loc:string, move_type:string, moved_at:timestamp>")
-    return explode_records(register, ["row_id", "case_no", cases.packages()], possible_moves or [no_move])
+    return explode_records(register, keep, possible_moves or [no_move])
 
 
-def _move(source: str | Column | None, target: str | Column, move_type: str, moved_at: Column) -> Column:
+def move(source: str | Column | None, target: str | Column | None, move_type: str, moved_at: Column) -> Column:
+    """The struct that stands for a move. An end outside the network is None."""
     return record(
         from_loc=F.lit(source).cast("string"),
-        to_loc=F.lit(target),
+        to_loc=F.lit(target).cast("string"),
         move_type=F.lit(move_type),
         moved_at=moved_at,
     )
 
 
-def _none_taken(routes: Iterable[Route]) -> Column:
-    return ~reduce(lambda taken, route: taken | is_transfer(route), routes, F.lit(False)).eqNullSafe(True)
-
-
-def _transfer_moves(routes: Sequence[Route]) -> list[Column]:
+def transfer_moves(routes: Sequence[Route]) -> list[Column]:
+    """The possible moves of `transfers`."""
     return [
-        F.when(is_transfer(route), _move(route.source.name, route.target.name, TRANSFER, route.source.arrival))
+        F.when(is_transfer(route), move(route.source.name, route.target.name, TRANSFER, route.source.arrival))
         for route in routes
     ]
 
 
-def _inbound_moves(network: Network, routes: Sequence[Route]) -> list[Column]:
+def inbound_moves(network: Network, routes: Sequence[Route]) -> list[Column]:
+    """The possible moves of `inbound`."""
     return [
         F.when(
             warehouse.arrival.isNotNull() & _none_taken(route for route in routes if route.target == warehouse),
-            _move(None, warehouse.name, INBOUND, warehouse.arrival),
+            move(None, warehouse.name, INBOUND, warehouse.arrival),
         )
         for warehouse in network.warehouses
     ]
 
 
-def _outbound_moves(network: Network, routes: Sequence[Route]) -> list[Column]:
-    return [*_transfer_moves(routes), _delivery_move(network, routes)]
+def outbound_moves(network: Network, routes: Sequence[Route]) -> list[Column]:
+    """The possible moves of `outbound`."""
+    return [*transfer_moves(routes), _delivery_move(network, routes)]
+
+
+def _moves(register: DataFrame, possible_moves: Sequence[Column]) -> DataFrame:
+    return explode_moves(register, possible_moves, ["row_id", "case_no", cases.packages()])
+
+
+def _none_taken(routes: Iterable[Route]) -> Column:
+    return ~reduce(lambda taken, route: taken | is_transfer(route), routes, F.lit(False)).eqNullSafe(True)
 
 
 def _delivery_move(network: Network, routes: Sequence[Route]) -> Column:
@@ -156,6 +138,6 @@ def _delivery_move(network: Network, routes: Sequence[Route]) -> Column:
 
     def deliver(start: Column) -> Column:
         site = least_of(cases.stops(network.sites, after=start["at"]))
-        return F.when(start.isNotNull(), _move(start["loc"], site["loc"], DELIVERY, site["at"]))
+        return F.when(start.isNotNull(), move(start["loc"], site["loc"], DELIVERY, site["at"]))
 
     return with_value(source, deliver)

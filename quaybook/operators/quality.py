@@ -11,7 +11,7 @@ from quaybook.functions.dates import hours
 from quaybook.functions.numbers import FAIL, pass_fail, percent, sum_or_zero
 from quaybook.functions.text import sku_of
 from quaybook.network import UNKNOWN, Network
-from quaybook.operators import cases, inventory
+from quaybook.operators import cases, inventory, tallies
 from quaybook.operators.outliers import MEASURES
 from quaybook.operators.reshape import by_section, record, side_by_side, stack
 from quaybook.settings import CLOSING_DATE, QUALITY_MAXIMUMS, QUALITY_MINIMUMS
@@ -92,7 +92,9 @@ def threshold_checks(
             F.try_divide("reversed", "rows").alias("time_reversal"),
         ),
         verdicts.agg(_share(F.col("match_status") == FAIL).alias("invoice_fail")),
-        inventory.cross_check(register, network).agg(_share(F.col("discrepancy")).alias("inventory_discrepancy")),
+        inventory.cross_check(tallies.of_arrivals(register, network.locations), network).agg(
+            _share(F.col("discrepancy")).alias("inventory_discrepancy")
+        ),
     )
 
     def check(metric: str, limit: float) -> Column:

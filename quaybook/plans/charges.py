@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.operators import area, billing, master, occupancy, sketches
+from quaybook.operators import area, billing, master, occupancy, sketches, tallies
 from quaybook.plans.shared import routed_cases_of
 from quaybook.settings import CLOSING_DATE, FIRST_MONTH, LAST_MONTH, Period
 from quaybook.sources.tables import Tables
@@ -13,19 +13,19 @@ from quaybook.sources.tables import Tables
 def area_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor area taken, released and in use, per warehouse and month."""
     tables = Tables(spark, data_dir)
-    return area.ledger(tables.register, tables.network, tables.routes)
+    return _ledger(tables)
 
 
 def area_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge for the floor area in use, per warehouse and month, with monthly totals."""
     tables = Tables(spark, data_dir)
-    return area.invoice(area.ledger(tables.register, tables.network, tables.routes), tables.network)
+    return area.invoice(_ledger(tables), tables.network)
 
 
 def area_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area ledger with one row per month and four columns per warehouse."""
     tables = Tables(spark, data_dir)
-    return area.pivot(area.ledger(tables.register, tables.network, tables.routes), tables.network)
+    return area.pivot(_ledger(tables), tables.network)
 
 
 def warehouse_daily_occupancy(
@@ -77,3 +77,7 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and long storage times, per warehouse and vendor."""
     tables = Tables(spark, data_dir)
     return sketches.dwell_quantiles(tables.register, tables.network)
+
+
+def _ledger(tables: Tables) -> DataFrame:
+    return area.ledger(tallies.of_floor_area(tables.register, tables.network, tables.routes), tables.network)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.operators import inventory, outliers, quality
+from quaybook.operators import inventory, outliers, quality, tallies
 from quaybook.plans.shared import cases_of, verdicts_of
 from quaybook.settings import CLOSING_DATE, DEFAULT_TOLERANCE, FIRST_MONTH, LAST_MONTH, Period
 from quaybook.sources.tables import Tables, read_settings
@@ -13,13 +13,14 @@ from quaybook.sources.tables import Tables, read_settings
 def inventory_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock by declared status against arrivals, per location and month, with discrepancies flagged."""
     tables = Tables(spark, data_dir)
-    return inventory.cross_check(tables.register, tables.network)
+    return inventory.cross_check(tallies.of_arrivals(tables.register, tables.network.locations), tables.network)
 
 
 def inbound_outbound_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all that came in, less all that went out, is the declared stock."""
     tables = Tables(spark, data_dir)
-    return inventory.overall_consistency(tables.register, tables.network, tables.routes)
+    tallied = tallies.of_balance(tables.register, tables.network, tables.routes)
+    return inventory.overall_consistency(tallied, tables.network)
 
 
 def warehouse_balance_checks(

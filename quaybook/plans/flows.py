@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.operators import cases, monthly, movements, tracing
+from quaybook.operators import cases, monthly, movements, tallies, tracing
 from quaybook.settings import FIRST_MONTH, LAST_MONTH, Period
 from quaybook.sources.tables import Tables
 
@@ -58,7 +58,8 @@ def monthly_arrivals_pivot(
 ) -> DataFrame:
     """Packages arriving per month, with a column for each warehouse and site."""
     tables = Tables(spark, data_dir)
-    return monthly.arrivals_pivot(tables.register, tables.network, Period.of_months(first_month, last_month))
+    arrivals = tallies.of_arrivals(tables.register, tables.network.locations)
+    return monthly.arrivals_pivot(arrivals, tables.network, Period.of_months(first_month, last_month))
 
 
 def site_monthly_stock(
@@ -66,13 +67,14 @@ def site_monthly_stock(
 ) -> DataFrame:
     """What each site received per month and has accumulated."""
     tables = Tables(spark, data_dir)
-    return monthly.site_stock(tables.register, tables.network, Period.of_months(first_month, last_month))
+    deliveries = tallies.of_arrivals(tables.register, tables.network.sites)
+    return monthly.site_stock(deliveries, tables.network, Period.of_months(first_month, last_month))
 
 
 def register_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register rows per vendor, per flow code and per source of their floor area."""
     tables = Tables(spark, data_dir)
-    return monthly.register_summary(tables.register, tables.network)
+    return monthly.register_summary(tallies.of_cases(tables.register, tables.network))
 
 
 def flow_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,27 @@ from pyspark.sql import DataFrameWriter
 
 from quaybook.jobs.reconciliation import three_source_reconciliation
 from quaybook.jobs.stocktaking import stock_onhand_summary
+from quaybook.jobs.warehouse import warehouse_report
+from quaybook.operators import stock
 from quaybook.plans import cargo, flows, invoices, sightings
 from quaybook.sources import tables
 from tests.support.compare import plan_of
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch):
+    """Lists the columns of every file scan in a result, and in all that the test has stored or written before."""
+    frame, plans = type(spark.range(0)), []
+    checkpoint, write = frame.checkpoint, DataFrameWriter.__init__
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda own, rows: plans.append(plan_of(rows)) or write(own, rows))
+
+    def scans(result):
+        return [line for plan in (*plans, plan_of(result)) for line in plan.splitlines() if "ReadSchema" in line]
+
+    return scans
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -36,6 +52,13 @@ def test_copies_are_merged_before_the_only_shuffle(crowded, tiny_dir, query):
     assert "partial_min" in before
 
 
+def test_the_stock_is_reduced_for_the_master_without_sorting_it(spark, tiny_dir):
+    sighted = stock.in_sightings(tables.Tables(spark, tiny_dir).read("stock_rows"))
+    plan = plan_of(stock.sku_spans(stock.per_place(sighted)))
+    assert "Sort" not in plan
+    assert "ObjectHashAggregate" not in plan
+
+
 def test_a_report_reads_only_the_columns_that_it_uses(spark, tiny_dir):
     plan = plan_of(cargo.weight_volume_bands(spark, tiny_dir))
     assert "ReadSchema: struct<row_id:bigint,case_no:string,gw:double,cbm:double>" in plan
@@ -75,12 +98,12 @@ def test_a_top_list_needs_no_full_sort(spark, tiny_dir):
         (sightings.stock_loss_audit, 0),
     ],
 )
-def test_a_job_cleans_the_stock_and_deduplicates_the_register_once(spark, tiny_dir, monkeypatch, job, deduplications):
-    frame, plans = type(spark.range(0)), []
-    checkpoint, write = frame.checkpoint, DataFrameWriter.__init__
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
-    monkeypatch.setattr(DataFrameWriter, "__init__", lambda own, rows: plans.append(plan_of(rows)) or write(own, rows))
-    plans.append(plan_of(job(spark, tiny_dir)))
-    scans = [line for plan in plans for line in plan.splitlines() if line.startswith("ReadSchema")]
+def test_a_job_cleans_the_stock_and_deduplicates_the_register_once(spark, tiny_dir, scans_of, job, deduplications):
+    scans = scans_of(job(spark, tiny_dir))
     assert sum("date_text" in scan and "remark" not in scan for scan in scans) == 1
     assert sum("<row_id:bigint,case_no" in scan for scan in scans) == deduplications
+
+
+def test_one_scan_feeds_all_summary_sheets_of_the_warehouse_report(spark, tiny_dir, scans_of):
+    scans = scans_of(warehouse_report(spark, tiny_dir))
+    assert sum(":timestamp" in scan and "description" not in scan for scan in scans) == 1

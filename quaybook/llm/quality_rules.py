@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.llm.support.counts import TextCounts, count_text
-from quaybook.llm.support.labels import clean_labels
+from quaybook.llm.support.labels import clean_labels, possibly_labelled
 from quaybook.llm.support.tasks import as_list, map_groups, map_texts
 from quaybook.operators.scale.hot_keys import attach
 from quaybook.sources.scratch import materialize
@@ -137,8 +137,11 @@ def apply_rules(
 def keep_passing(
     documents: DataFrame, labels: DataFrame, *, stratum: str = "lang", risk: Risk = DEFAULT_RISK
 ) -> DataFrame:
-    """The rows that `apply_rules` keeps, unchanged. The texts are read twice rather than shuffled."""
-    cutoffs = calibrate(measure(documents, stratum), labels, risk)
+    """The rows that `apply_rules` keeps, unchanged.
+
+    The texts are read twice rather than shuffled. The first pass, which calibrates, skips most unlabelled ones.
+    """
+    cutoffs = calibrate(measure(possibly_labelled(documents, labels), stratum), labels, risk)
     return judge(measure(documents, stratum, whole_rows=True), cutoffs).where("kept").select("document.*")
 
 

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A million labels set 6% of these bits. As 64-bit words they are 262,144 rows at most, however many labels there are.
+FILTER_BITS = 2**24
+
 
 def clean_labels(labels: DataFrame) -> DataFrame:
     """One row per `doc_id`, with `good` true for `quality` 1 and false for 0.
@@ -12,3 +15,16 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     votes = known.groupBy("doc_id").agg(F.min("quality").alias("lowest"), F.max("quality").alias("highest"))
     return votes.where(F.col("lowest") == F.col("highest")).select("doc_id", (F.col("lowest") == 1).alias("good"))
+
+
+def possibly_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every document that has a label, and some that have none, without shuffling the texts.
+
+    The ids of the labels are hashed into a bitmap of fixed size, which is broadcast. More labels let more
+    unlabelled documents through, so an exact join must follow.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(FILTER_BITS)).cast("int")
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    bitmap = F.broadcast(labels.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).alias("bitmap"))
+    is_set = (word == F.col("bitmap.word")) & (bit.bitwiseAND(F.col("bitmap.bits")) != 0)
+    return documents.alias("documents").join(bitmap, is_set, "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quaybook.llm import quality_rules
 from quaybook.llm.quality_rules import RULES, Risk, binomial_upper_bound
 from quaybook.llm.support.counts import TextCounts, count_text
+from quaybook.llm.support.labels import FILTER_BITS, possibly_labelled
 from tests.llm.corpus import WORD, documents, in_order, odd_rows, prose
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -79,6 +80,20 @@ def test_each_stratum_gets_the_cutoffs_that_its_own_labels_support(spark):
     assert in_order(kept.select("doc_id", "text", "lang")) == in_order(expected)
 
 
+@pytest.mark.parametrize(("bits", "most"), [(FILTER_BITS, 510), (4096, 1300), (1, 5000)])
+def test_calibration_sees_every_labelled_document_however_full_the_filter(spark, monkeypatch, bits, most):
+    monkeypatch.setattr("quaybook.llm.support.labels.FILTER_BITS", bits)
+    clashing = {name: F.lit("clash") for name in ("word", "bits", "bitmap", "documents")}
+    docs = spark.range(-2500, 2500).toDF("doc_id").withColumns(clashing)
+    labelled = range(-2500, 2500, 10)
+    labels = spark.createDataFrame([(doc_id, 1) for doc_id in (*labelled, 0, None)], "doc_id int, quality int")
+    passed = possibly_labelled(docs, labels)
+    ids = [row.doc_id for row in passed.collect()]
+    assert passed.columns == docs.columns
+    assert set(labelled) <= set(ids)
+    assert len(set(ids)) == len(ids) <= most
+
+
 def test_the_guarantee_holds_in_all_of_many_strata_at_once(spark):
     # A good document of stratum s has 30 symbols with probability s / 2000, up to 10%; every bad one has them.
     rows = spark.range(200 * 1200).select(

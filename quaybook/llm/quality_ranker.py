@@ -183,7 +183,10 @@ def classify(
 def keep_strong(
     documents: DataFrame, ranker: Ranker, *, labels: DataFrame | None = None, quantile: float | None = None
 ) -> DataFrame:
-    """The rows that `classify` keeps, unchanged. The texts are read twice rather than shuffled."""
-    threshold = find_threshold(strengths(documents, ranker), labels, quantile)
-    scored = strengths(documents, ranker, [F.struct("*").alias("document")])
+    """The rows that `classify` keeps, unchanged.
+
+    They are stored with their strengths until the threshold is known, which costs less than scoring them again.
+    """
+    scored = materialize(strengths(documents, ranker, ["doc_id", F.struct("*").alias("document")]))
+    threshold = find_threshold(scored, labels, quantile)
     return scored.where(F.col("strength") >= threshold.strength).select("document.*")

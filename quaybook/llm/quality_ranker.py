@@ -6,7 +6,6 @@ Strengths have no natural zero; what is kept is decided by a quantile of the str
 """
 
 import zlib
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions import ColumnOrName
 from quaybook.llm.support.counts import TextCounts, count_text
 from quaybook.llm.support.labels import clean_labels
 from quaybook.llm.support.tasks import as_list, map_texts
@@ -134,13 +132,17 @@ def features(texts: pa.BinaryArray) -> np.ndarray:
     return np.column_stack([*shape, buckets / words[:, None]]).astype(np.float32)
 
 
-def strengths(documents: DataFrame, ranker: Ranker, carry: Sequence[ColumnOrName] = ("doc_id",)) -> DataFrame:
-    """The `carry` columns and the `strength` of each `text`. Equal texts get exactly equal strengths."""
+def strengths(documents: DataFrame, ranker: Ranker, *, whole_rows: bool = False) -> DataFrame:
+    """`doc_id` and the `strength` of each `text`. Equal texts get exactly equal strengths.
+
+    Args:
+        whole_rows: also carry all input columns along, in the struct `document`.
+    """
 
     def weigh(texts: pa.BinaryArray) -> list[np.ndarray]:
         return [(features(texts) * ranker.weights).sum(axis=1) + ranker.offset]
 
-    return map_texts(documents, weigh, "strength double", carry)
+    return map_texts(documents, weigh, "strength double", whole_rows=whole_rows)
 
 
 def find_threshold(scored: DataFrame, labels: DataFrame | None = None, quantile: float | None = None) -> Threshold:
@@ -187,6 +189,6 @@ def keep_strong(
 
     They are stored with their strengths until the threshold is known, which costs less than scoring them again.
     """
-    scored = materialize(strengths(documents, ranker, ["doc_id", F.struct("*").alias("document")]))
+    scored = materialize(strengths(documents, ranker, whole_rows=True))
     threshold = find_threshold(scored, labels, quantile)
     return scored.where(F.col("strength") >= threshold.strength).select("document.*")

@@ -69,9 +69,8 @@ def measure(documents: DataFrame, stratum: str = "lang", *, whole_rows: bool = F
         return np.array([count_text(text) for text in as_list(texts)]).T
 
     carry = ["doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")]
-    if whole_rows:
-        carry.append(F.struct("*").alias("document"))
-    counts = map_texts(documents, count, ", ".join(f"{name} long" for name in TextCounts._fields), carry)
+    schema = ", ".join(f"{name} long" for name in TextCounts._fields)
+    counts = map_texts(documents, count, schema, carry, whole_rows=whole_rows)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counts.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 

@@ -32,6 +32,7 @@ def map_batches(rows: DataFrame, compute: Callable, schema: str | StructType) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -52,15 +53,27 @@ def map_texts(
     compute: Callable[[pa.BinaryArray], Sequence],
     schema: str,
     carry: Sequence[ColumnOrName] = ("doc_id",),
+    *,
+    whole_rows: bool = False,
 ) -> DataFrame:
-    """One row per document: the `carry` columns, then the columns that `compute` makes of the texts' bytes."""
-    rows = documents.select(*carry, utf8("text").alias("_text"))
+    """One row per document: the `carry` columns, then the columns that `compute` makes of the texts' bytes.
+
+    Args:
+        whole_rows: also carry all input columns along, in the struct `document`. A string is then read from
+            there instead of being sent to Python a second time.
+    """
+    carried = [*carry, F.struct("*").alias("document")] if whole_rows else carry
+    in_document = whole_rows and dict(documents.dtypes).get("text") == "string"
+    rows = documents.select(*carried) if in_document else documents.select(*carried, utf8("text").alias("_text"))
+
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("_text", batch["document"].field("text").cast(pa.binary()).fill_null(b""))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for *carried, texts in text_slices(batches):
-            yield [*carried, *compute(texts)]
+        for *columns, texts in text_slices(map(with_text, batches) if in_document else batches):
+            yield [*columns, *compute(texts)]
 
-    return map_batches(rows, run, StructType(rows.schema.fields[:-1] + StructType.fromDDL(schema).fields))
+    return map_batches(rows, run, StructType([*documents.select(*carried).schema, *StructType.fromDDL(schema)]))
 
 
 def utf8(name: str) -> Column:
@@ -125,5 +138,11 @@ def send_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def _release_freed_memory() -> None:
+    """A worker outlives its task, and what one allocator holds back is of no use to the other or to the JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _raw_offsets(values: pa.BinaryArray) -> np.ndarray:
     return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quaybook.llm.support.files import claim_folder, read_vocabulary
 from quaybook.llm.support.groups import SpanningForest, with_group_minimum
 from quaybook.llm.support.labels import clean_labels
-from quaybook.llm.support.tasks import SLICE_BYTES, text_slices
+from quaybook.llm.support.tasks import SLICE_BYTES, map_texts, text_slices
 from quaybook.llm.support.tokenizer import text_encoder
 from quaybook.settings import SettingsError
-from tests.llm.corpus import ODD_TEXTS, in_order, library_ids, prose
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, library_ids, odd_rows, prose
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   　'.,!?<|aZsé9ßあ€😀", "  ", "'ll", "<|endoftext|>"]
 
@@ -77,3 +77,12 @@ def test_a_spanning_forest_joins_a_shuffled_chain():
     forest.link(order[:-1:2], order[1::2])
     forest.link(order[1:-1:2], order[2::2])
     assert forest.roots.tolist() == [0] * 500 + [500, 501]
+
+
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_whole_rows_come_back_unchanged_beside_what_their_texts_gave(spark, kind):
+    docs = documents(spark, odd_rows()).withColumn("text", F.col("text").cast(kind))
+    mapped = map_texts(docs, lambda texts: [texts], "content binary", whole_rows=True)
+    assert in_order(mapped.select("document.*")) == in_order(docs)
+    expected = [(doc_id, text or "") for doc_id, text in odd_rows()]
+    assert in_order(mapped.select("doc_id", F.col("content").cast("string"))) == in_order(expected)

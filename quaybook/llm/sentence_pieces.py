@@ -25,7 +25,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 _IDS_PER_SLICE = 2**19
-_CACHE_BYTES = 160 * 2**20
+_CACHE_BYTES = 80 * 2**20
 _SEGMENTS_PER_CALL = 2**15
 
 # An agenda in a matrix costs the square of a segment's characters, so a longer segment gets a heap.

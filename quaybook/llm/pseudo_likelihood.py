@@ -1,100 +1,162 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked language model scoring", 2020).
 
-Every word in turn is hidden and predicted from its neighbours on both sides, and the log-probabilities are
+Every token in turn is hidden and predicted from its neighbours on both sides, and the log-probabilities are
 summed. The network learns from every word of the corpus: each task trains a copy on its own documents, and
 Spark averages the copies.
 
-A word is a run of anything but ASCII white space. A frequent word is a token of its own. Any other is the token
-of its last byte, and pays for spelling its other bytes backwards, so every possible word has a probability.
+A word is a run of anything but ASCII white space, closed by one space. Every word that is used a few times is a token
+of its own, however many there are. Any other is cut into short pieces, and a rare piece into bytes. So the tokens of
+a text spell all its words, and every possible word gets its probability from the network.
 """
 
 import copy
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from quaybook.llm.support.tasks import binary_array, bytes_of, map_batches, map_texts, offsets_of, text_slices, utf8
-from quaybook.llm.window_network import Adam, WindowNetwork
-from quaybook.sources.scratch import materialize
-
-_BYTES = 256
-_WORD_START, _RARE_USES = _BYTES, _BYTES + 1
+from pyspark.sql.types import StructType
+
+from quaybook.llm.support.files import new_file, open_file
+from quaybook.llm.support.tasks import (
+    as_list,
+    binary_array,
+    bytes_of,
+    map_batches,
+    map_groups,
+    offsets_of,
+    runs,
+    text_slices,
+    utf8,
+)
+from quaybook.llm.window_network import Optimizer, WindowNetwork
+from quaybook.sources.scratch import new_folder
+from quaybook.sources.storage import Storage
+
+# What is no token is cut into pieces of the first size, and what then is none into pieces of the next.
+_PIECE_BYTES = (4, 1)
 
 # Batches start small, so that a small corpus gets enough steps, and grow with the words seen.
 _MIN_BATCH, _MAX_BATCH, _WORDS_PER_BATCH_WORD = 256, 8192, 32
 
 _SCORING_BATCH = 4096
 _SLICES_PER_COUNT = 16
-_CHUNK_VALUES = 512
+_CHUNK_VALUES = 2**15
+
+_COUNTS = "count long, spelling binary"
+_CHANGES = "chunk int, words long, changes binary"
 
 
 class Vocabulary(NamedTuple):
     """How words become tokens.
 
     Attributes:
-        words: the frequent words.
-        tokens: the token of each frequent word, then that of each last byte of a rare word.
+        spellings: by length, the sorted words, pieces and bytes that are tokens.
+        tokens: by length, the token of each of these.
         frequencies: the uses of each token, plus one.
-        spelling: by byte, the log-probability of the byte before it; the last column is the word's start.
     """
 
-    words: list[bytes]
-    tokens: np.ndarray
+    spellings: dict[int, np.ndarray]
+    tokens: dict[int, np.ndarray]
     frequencies: np.ndarray
-    spelling: np.ndarray
+
+    def encode(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The tokens of each word."""
+        distinct = words.dictionary_encode()
+        pieces = _closed(distinct.dictionary)
+        word_offsets, tokens = offsets_of(pieces), self._look_up(pieces)
+        for size in _PIECE_BYTES:
+            pieces, sources = _cut(pieces, tokens < 0, size)
+            tokens = tokens[sources]
+            tokens[tokens < 0] = self._look_up(pieces.filter(tokens < 0))
+        encoded = pa.ListArray.from_arrays(np.searchsorted(offsets_of(pieces), word_offsets), tokens)
+        return encoded.take(distinct.indices)
+
+    def _look_up(self, pieces: pa.BinaryArray) -> np.ndarray:
+        """The token of each piece, or -1."""
+        tokens = np.full(len(pieces), -1, np.int32)
+        for length, members, spelt in _by_length(pieces):
+            if (known := self.spellings.get(length)) is not None:
+                at = np.minimum(np.searchsorted(known, spelt), len(known) - 1)
+                tokens[members] = np.where(known[at] == spelt, self.tokens[length][at], -1)
+        return tokens
 
 
 class MaskedModel(NamedTuple):
-    """A trained model. Its size follows from the parameters of `train`, whatever the size of the corpus."""
+    """A trained model. It grows with the vocabulary, by about twice the network's width in numbers per token."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
     words_trained: int
 
 
+class _SharedModel:
+    """A model in a file of the shared folder. Unlike a broadcast, it takes memory only in a running task."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._uri = Storage(spark).uri(new_folder(spark, "masked-model"))
+        self._size = 0
+
+    def write(self, model: MaskedModel) -> None:
+        shape = copy.copy(model.network)
+        shape.parameters, self._size = None, len(model.network.parameters)
+        with new_file(self._uri) as file:
+            file.write(model.network.parameters.view(np.uint8).data)
+            file.write(pickle.dumps(model._replace(network=shape)))
+
+    def read(self) -> MaskedModel:
+        parameters = np.empty(self._size, np.float32)
+        with open_file(self._uri) as file:
+            file.readinto(parameters.view(np.uint8))
+            model = pickle.loads(file.read())
+        model.network.parameters = parameters
+        return model
+
+    def differences(self, parameters: np.ndarray) -> Iterator[np.ndarray]:
+        """Chunk by chunk, how far these parameters have moved from the written ones."""
+        with open_file(self._uri) as file:
+            for start in range(0, self._size, _CHUNK_VALUES):
+                chunk = parameters[start : start + _CHUNK_VALUES]
+                yield chunk - np.frombuffer(file.read(chunk.nbytes), np.float32)
+
+
 class _Windows(NamedTuple):
     stream: np.ndarray
     places: np.ndarray
     owners: np.ndarray
-    spelling: np.ndarray
-
-
-def build_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
-    """Count all words of all texts; the `size` most frequent, ties by their bytes, become tokens of their own."""
-    partial_counts = map_batches(documents.select(utf8("text")), _count_words, "count long, word binary")
-    counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count"))).select("count", "word")
-    contenders = counts.where(F.col("count") >= _least_top_count(counts, size))
-    frequent = contenders.orderBy(F.desc("count"), "word").take(size)
-    known = [bytes(row.word) for row in frequent]
-
-    def tally_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        table = np.zeros((_BYTES, _RARE_USES + 1))
-        for uses, spelt in text_slices(batches):
-            is_rare = pc.invert(pc.is_in(spelt, pa.array(known, pa.binary())))
-            rare = spelt.filter(is_rare)
-            np.add.at(table, _byte_pairs(rare), 1)
-            np.add.at(table, (_last_bytes(rare), _RARE_USES), uses.filter(is_rare).to_numpy())
-        yield _in_chunks(table)
-
-    table = _sum_over_tasks(counts, tally_rare_words, _BYTES * (_RARE_USES + 1)).reshape(_BYTES, -1)
-    frequencies = np.append([row["count"] for row in frequent], table[:, _RARE_USES]) + 1
+    word_counts: np.ndarray
+
+
+def build_vocabulary(documents: DataFrame, min_count: int) -> Vocabulary:
+    """Make a token of every word used `min_count` times, of every such piece of the other words, and of every byte."""
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("spelling").agg(F.sum("count").alias("count")).select("count", "spelling")
+
+    counts = map_batches(documents.select(utf8("text")), _count_words, _COUNTS)
+    for size in _PIECE_BYTES:
+        counts = map_batches(added_up(counts), partial(_cut_rare, min_count, size), _COUNTS)
+    every_byte = documents.sparkSession.range(256, numPartitions=1).select(F.lit(0), F.unhex(F.hex("id")))
+    uses, entries = added_up(counts.union(every_byte)).toArrow().sort_by("spelling").columns
+
+    frequencies = uses.to_numpy() + 1.0
     ranking = np.argsort(-frequencies, kind="stable")
-    pairs = table[:, :_RARE_USES] + 1 / _BYTES
-    return Vocabulary(known, np.argsort(ranking), frequencies[ranking], np.log(pairs / pairs.sum(axis=1)[:, None]))
+    vocabulary, tokens = Vocabulary({}, {}, frequencies[ranking]), np.argsort(ranking).astype(np.int32)
+    for length, members, spelt in _by_length(entries.cast(pa.binary()).combine_chunks()):
+        vocabulary.spellings[length], vocabulary.tokens[length] = spelt, tokens[members]
+    return vocabulary
 
 
 def train(
     documents: DataFrame,
     *,
-    vocabulary_size: int = 4096,
+    min_count: int = 5,
     radius: int = 2,
     width: int = 16,
     epochs: int = 1,
@@ -103,37 +165,48 @@ def train(
 ) -> MaskedModel:
     """Train on every word of every `text`. Without any word the model is left as it starts.
 
-    The model depends a little on how the documents are partitioned, but not on tasks being run again.
+    The model depends a little on the partitions and the number of cores, but not on tasks being run again.
 
     Args:
+        min_count: the uses from which a word or piece is a token of its own instead of being spelt in smaller ones.
         radius, width: see `WindowNetwork`.
         averagings: per epoch, the documents are dealt by `doc_id` into so many lots, and the tasks' copies of the
             network are averaged after each, weighted by their words. The learning rate falls from lot to lot.
     """
     documents = documents.select("doc_id", "text")
-    vocabulary = build_vocabulary(documents, vocabulary_size)
+    vocabulary = build_vocabulary(documents, min_count)
     model = MaskedModel(vocabulary, WindowNetwork(vocabulary.frequencies, radius, width), 0)
+    shared = _SharedModel(documents.sparkSession)
+    # Each copy sends back as many numbers as the network has, so there is at most one per core.
+    copies = max(1, min(documents.rdd.getNumPartitions(), documents.sparkSession.sparkContext.defaultParallelism))
     for turn in range(epochs * averagings):
-        lot = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(averagings)) == turn % averagings)
-        model = _train_and_average(model, lot, learning_rate * (1 - turn / (epochs * averagings)))
+        lot = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(averagings)) == turn % averagings).coalesce(copies)
+        model = _train_and_average(model, shared, lot, learning_rate * (1 - turn / (epochs * averagings)))
     return model
 
 
 def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Per row `doc_id`, `n_tokens`, `pseudo_log_likelihood` (natural logarithm) and `pseudo_perplexity` (per word).
 
-    A window never reaches into another document. A text without words has the likelihood 0 and a null perplexity.
+    `n_tokens` counts words, however many pieces they have. A window never reaches into another document. A text
+    without words has the likelihood 0 and a null perplexity.
     """
-
-    def predict(texts: pa.BinaryArray) -> list[np.ndarray]:
-        stream, places, owners, scores = _windows(model, texts)
-        order = model.network.class_order(stream[places])
-        for start in range(0, len(places), _SCORING_BATCH):
-            batch = order[start : start + _SCORING_BATCH]
-            scores[batch] += model.network.log_probabilities(stream, places[batch])
-        return [np.bincount(owners, minlength=len(texts)), np.bincount(owners, scores, len(texts))]
-
-    scored = map_texts(documents, predict, "n_tokens long, pseudo_log_likelihood double")
+    shared = _SharedModel(documents.sparkSession)
+    shared.write(model)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        own = shared.read()
+        for ids, texts in text_slices(batches):
+            stream, places, owners, word_counts = _windows(own, texts)
+            order, scores = own.network.class_order(stream[places]), np.empty(len(places))
+            for start in range(0, len(places), _SCORING_BATCH):
+                batch = order[start : start + _SCORING_BATCH]
+                scores[batch] = own.network.log_probabilities(stream, places[batch])
+            yield [ids, word_counts, np.bincount(owners, scores, len(texts))]
+
+    columns = StructType.fromDDL("n_tokens long, pseudo_log_likelihood double")
+    schema = StructType([*documents.select("doc_id").schema, *columns])
+    scored = map_batches(documents.select("doc_id", utf8("text")), predict, schema)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
@@ -141,64 +214,64 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
     """The counts of the words in each run of a few slices; Spark adds them up."""
     slices = text_slices(batches)
     while words := [_split(texts)[0] for (texts,) in islice(slices, _SLICES_PER_COUNT)]:
-        yield pa.chunked_array(words).value_counts().flatten()[::-1]
+        distinct, counts = pa.chunked_array(words).value_counts().flatten()
+        yield [counts, _closed(distinct)]
 
 
-def _least_top_count(counts: DataFrame, size: int) -> int:
-    """The count of the word of rank `size`. Knowing it saves fetching that many words from every partition."""
-    for count, words in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size):
-        if (size := size - words) <= 0:
-            return count
-    return 0
+def _cut_rare(min_count: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """Hand the count of every rare spelling on to its pieces."""
+    for counts, spellings in text_slices(batches):
+        pieces, sources = _cut(spellings, counts.to_numpy() < min_count, size)
+        yield [counts.take(sources), pieces]
 
 
-def _train_and_average(model: MaskedModel, documents: DataFrame, learning_rate: float) -> MaskedModel:
+def _train_and_average(
+    model: MaskedModel, shared: _SharedModel, documents: DataFrame, learning_rate: float
+) -> MaskedModel:
+    """Moves the network in place. The copies meet in a shuffle, so only one is fetched however many there are."""
+    shared.write(model)
+
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        network, random, seen = copy.deepcopy(model.network), np.random.default_rng(model.words_trained), 0
-        optimizer = Adam(network, learning_rate)
+        own = shared.read()
+        random, seen, words = np.random.default_rng(own.words_trained), 0, 0
+        optimizer = Optimizer(own.network, learning_rate)
         for (texts,) in text_slices(batches):
-            windows = _windows(model, texts)
+            windows = _windows(own, texts)
             places = random.permutation(windows.places)
+            words += windows.word_counts.sum()
             while len(places):
-                size = np.clip((model.words_trained + seen) // _WORDS_PER_BATCH_WORD, _MIN_BATCH, _MAX_BATCH)
+                size = np.clip((own.words_trained + seen) // _WORDS_PER_BATCH_WORD, _MIN_BATCH, _MAX_BATCH)
                 batch, places = np.split(places, [size if len(places) > 1.5 * size else len(places)])
                 optimizer.step(windows.stream, batch)
                 seen += len(batch)
-        yield _in_chunks(np.append(network.parameters - model.network.parameters, 1.0) * seen)
-
-    network = copy.deepcopy(model.network)
-    sums = _sum_over_tasks(documents.select(utf8("text")), train_copy, len(network.parameters) + 1)
-    network.parameters += sums[:-1] / max(1, sums[-1])
-    return MaskedModel(model.vocabulary, network, model.words_trained + int(sums[-1]))
-
+        if words:
+            for chunk, changes in enumerate(shared.differences(own.network.parameters)):
+                yield [[chunk], [words], [changes.astype(np.float16).tobytes()]]
 
-def _sum_over_tasks(rows: DataFrame, compute: Callable, size: int) -> np.ndarray:
-    """Add up the tasks' arrays in a shuffle, so that only one array is fetched however many tasks there are."""
-    chunks = map_batches(rows, compute, "chunk int, values array<double>")
-    sums = chunks.groupBy("chunk").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values"))))).collect()
-    return np.concatenate([values for _, values in sorted(sums)]) if sums else np.zeros(size)
+    copies, words = map_batches(documents.select(utf8("text")), train_copy, _CHANGES), 0
+    for chunk, words, changes in map_groups(copies, ["chunk"], _average, _CHANGES).collect():
+        model.network.parameters[chunk * _CHUNK_VALUES :][:_CHUNK_VALUES] += np.frombuffer(changes, np.float16)
+    return model._replace(words_trained=model.words_trained + words)
 
 
-def _in_chunks(values: np.ndarray) -> list:
-    starts = np.arange(0, values.size, _CHUNK_VALUES)
-    return [starts, pa.ListArray.from_arrays(np.append(starts, values.size), values.ravel())]
+def _average(copies: pa.Table) -> list[list]:
+    """Each parameter's mean change in the copies that moved it, so that those which never met a word do not count."""
+    weights = copies["words"].to_numpy()
+    changes = np.array([np.frombuffer(one, np.float16) for one in as_list(copies["changes"])], np.float64)
+    mean = weights @ changes / np.maximum(1, weights @ (changes != 0))
+    return [[copies["chunk"][0].as_py()], [weights.sum()], [mean.astype(np.float16).tobytes()]]
 
 
 def _windows(model: MaskedModel, texts: pa.BinaryArray) -> _Windows:
-    """The texts' tokens with boundaries between texts; per word its place there, its text and its cost of spelling."""
-    vocabulary, network = model.vocabulary, model.network
-    words, owners = _split(texts)
-    entries = pc.index_in(words, pa.array(vocabulary.words, pa.binary())).fill_null(-1).to_numpy().copy()
-    is_rare = entries < 0
-    rare, spelling = words.filter(is_rare), np.zeros(len(words))
-    entries[is_rare] = len(vocabulary.words) + _last_bytes(rare)
-    spelling[is_rare] = np.add.reduceat(vocabulary.spelling[_byte_pairs(rare)], offsets_of(rare)[:-1])
-
-    places = np.arange(len(words)) + network.radius * (owners + 1)
-    size = len(words) + network.radius * (len(texts) + 1)
-    stream = np.full(size, network.boundary, np.min_scalar_type(network.boundary))
-    stream[places] = vocabulary.tokens[entries]
-    return _Windows(stream, places, owners, spelling)
+    """The texts' tokens with boundaries between texts; per token its place there and its text; per text its words."""
+    network = model.network
+    words, word_owners = _split(texts)
+    encoded = model.vocabulary.encode(words)
+    owners = word_owners[encoded.value_parent_indices().to_numpy()]
+    places = np.arange(len(owners)) + network.radius * (owners + 1)
+    stream = np.full(len(owners) + network.radius * (len(texts) + 1), network.boundary, np.int32)
+    stream[places] = encoded.flatten().to_numpy()
+    return _Windows(stream, places, owners, np.bincount(word_owners, minlength=len(texts)))
 
 
 def _split(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -211,13 +284,24 @@ def _split(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
     return binary_array(bytes_of(words), np.append(0, offsets[1:][filled])), owners[filled]
 
 
-def _byte_pairs(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the words, and the byte before it or `_WORD_START`."""
-    content = bytes_of(words)
-    before = np.roll(content, 1).astype(np.intp)
-    before[offsets_of(words)[:-1]] = _WORD_START
-    return content, before
+def _closed(words: pa.BinaryArray) -> pa.BinaryArray:
+    """Each word with a space after it, which tells its last piece from the others."""
+    return pc.binary_join_element_wise(words, b"", b" ")
+
+
+def _cut(spellings: pa.BinaryArray, chosen: np.ndarray, size: int) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The spellings with the chosen ones in pieces of at most `size` bytes, and the number of each one's source."""
+    offsets = offsets_of(spellings)
+    parts = np.where(chosen, -(-np.diff(offsets) // size), 1)
+    sources = np.repeat(np.arange(len(parts)), parts)
+    starts = offsets[sources] + size * (np.arange(len(sources)) - (np.cumsum(parts) - parts)[sources])
+    return binary_array(bytes_of(spellings), np.append(starts, offsets[-1])), sources
 
 
-def _last_bytes(words: pa.BinaryArray) -> np.ndarray:
-    return bytes_of(words)[offsets_of(words)[1:] - 1].astype(np.intp)
+def _by_length(spellings: pa.BinaryArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per length, which spellings have it, and these in their given order as an array that NumPy can search."""
+    lengths = np.diff(offsets_of(spellings))
+    order = np.argsort(lengths.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
+    for start, stop in runs(lengths[order]):
+        length, members = int(lengths[order[start]]), order[start:stop]
+        yield length, members, bytes_of(spellings.take(members)).view(f"S{length}")

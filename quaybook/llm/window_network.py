@@ -1,11 +1,13 @@
 """A small network that predicts a hidden token from the tokens on both sides of it.
 
 The neighbours' embeddings are joined and pass one tanh layer. The output is a tree of softmaxes that chooses a
-group of classes, a class in the group and a token in the class (Goodman, "Classes for fast maximum entropy
-training", 2001). That is an exact distribution over all tokens, at about the square root of the cost of a flat one.
-Activations have one column per window.
+group of classes, a class in the group and a bundle of tokens in the class (Goodman, "Classes for fast maximum entropy
+training", 2001). A frequent token is a bundle by itself; in a larger bundle, two-way forks lead on to the token (Morin
+and Bengio, 2005). That is an exact distribution over all tokens, at a cost that grows with the logarithm of their
+number. Activations have one column per window.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate, pairwise
 from math import prod
 from typing import NamedTuple
@@ -14,9 +16,18 @@ import numpy as np
 
 _LEVELS = 3
 
+# Tokens are bundled until they make up this share of the corpus. Each keeps its own embedding and probability.
+_BUNDLE_SHARE = 2**-10
+
 # Within this distance of zero, exponentials and their sums fit single precision without a shift.
 _SAFE_LOGIT = 60
 
+# AdaGrad's steps shrink. Forks start at the corpus's odds, but embeddings start at random and have further to go.
+_EMBEDDING_PACE = 5
+
+# A row's gradient below this size is not blown up to a whole step.
+_LEAST_GRADIENT = 0.01
+
 
 class Layers(NamedTuple):
     """Views of one flat array. The last column of all but the embeddings is the bias."""
@@ -24,14 +35,35 @@ class Layers(NamedTuple):
     embeddings: np.ndarray
     hidden: np.ndarray
     outputs: np.ndarray
+    forks: np.ndarray
+
+
+class RowGradient(NamedTuple):
+    """The gradient of some distinct rows of a layer. That of its other rows is zero."""
+
+    rows: np.ndarray | slice
+    values: np.ndarray
+
+    @classmethod
+    def summed(cls, rows: np.ndarray, shares: np.ndarray) -> "RowGradient":
+        """Add up the columns of `shares` that belong to the same row."""
+        numbers, slots = np.arange(len(rows)), np.empty(rows.max(initial=0) + 1, np.int32)
+        slots[rows] = numbers
+        leaders = slots.take(rows)
+        distinct = np.flatnonzero(leaders == numbers)
+        numbers[distinct] = np.arange(len(distinct))
+        groups, sums = numbers.take(leaders), np.zeros((len(shares), len(distinct)), shares.dtype)
+        for component, values in zip(sums, shares, strict=True):
+            np.add.at(component, groups, values)
+        return cls(rows.take(distinct), sums.T)
 
 
 class SoftmaxTree(NamedTuple):
-    """The choices that lead to each token. The tokens below one softmax are consecutive.
+    """The choices that lead to each bundle. The bundles below one softmax are consecutive.
 
     Attributes:
-        softmaxes: for each, its level, its first and end row of the output layer, and its first and end token.
-        paths, choices: by level and token, the number of the softmax on the way and the right output of it.
+        softmaxes: for each, its level, its first and end row of the output layer, and its first and end bundle.
+        paths, choices: by level and bundle, the number of the softmax on the way and the right output of it.
         biases: by output, the logarithm of its share of its softmax's words.
     """
 
@@ -42,7 +74,7 @@ class SoftmaxTree(NamedTuple):
 
     @classmethod
     def build(cls, frequencies: np.ndarray) -> "SoftmaxTree":
-        """From the tokens up. Siblings with equal summed square roots of frequency need the fewest outputs per word."""
+        """From the bundles up. Siblings with equal summed square roots of frequency need the fewest outputs."""
         softmaxes, paths, choices, biases = [], [], [], []
         nodes = np.arange(len(frequencies))
         for level in range(_LEVELS):
@@ -60,6 +92,44 @@ class SoftmaxTree(NamedTuple):
         return cls(*map(np.array, (softmaxes, paths, choices, biases)))
 
 
+class Bundles(NamedTuple):
+    """Runs of tokens, each the leaves of a binary tree in which node n forks into 2n and 2n + 1.
+
+    Attributes:
+        numbers, leaves: by token, its bundle and its node there.
+        origins: by bundle, what to add to a node to get its row of the fork layer.
+    """
+
+    numbers: np.ndarray
+    leaves: np.ndarray
+    origins: np.ndarray
+
+    @classmethod
+    def build(cls, frequencies: np.ndarray) -> "Bundles":
+        before = (np.cumsum(frequencies) - frequencies) / frequencies.sum()
+        _, starts, sizes = np.unique(before // _BUNDLE_SHARE, return_index=True, return_counts=True)
+        numbers = np.repeat(np.arange(len(starts), dtype=np.uint16), sizes)
+        leaves = np.arange(len(frequencies)) + (sizes - starts)[numbers]
+        return cls(numbers, leaves.astype(np.int32), starts - np.arange(len(starts)) - 1)
+
+    def biases(self, frequencies: np.ndarray) -> np.ndarray:
+        """By fork, the log-odds of its odd branch in the corpus."""
+        uses = np.zeros((2, len(self.leaves) - len(self.origins)))
+        order, steps = self.walk(np.arange(len(self.leaves)))
+        for rows, sides in steps:
+            np.add.at(uses, (sides, rows), frequencies[order[: len(rows)]])
+        return np.log(uses[1] / uses[0])
+
+    def walk(self, tokens: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+        """Which tokens lie below forks, deepest first, and per step up the fork and branch of those not yet there."""
+        leaves = self.leaves.take(tokens)
+        depths = (np.frexp(leaves)[1] - 1).astype(np.int8)
+        order = np.argsort(-depths, kind="stable")[: np.count_nonzero(depths)]
+        leaves, origins = leaves.take(order), self.origins.take(self.numbers.take(tokens.take(order)))
+        climbing = enumerate(len(tokens) - np.cumsum(np.bincount(depths))[:-1])
+        return order, ((origins[:n] + (leaves[:n] >> (step + 1)), (leaves[:n] >> step) & 1) for step, n in climbing)
+
+
 class _Softmax(NamedTuple):
     level: int
     rows: slice
@@ -81,19 +151,24 @@ class WindowNetwork:
         self.radius = radius
         self.boundary = len(frequencies)
         self._offsets = np.delete(np.arange(-radius, radius + 1), radius)
-        self._tree = SoftmaxTree.build(frequencies)
-        self._class_of = self._tree.paths[0].astype(np.uint16)
+        self._bundles = Bundles.build(frequencies)
+        self._tree = SoftmaxTree.build(np.bincount(self._bundles.numbers, frequencies))
+        self._class_of = self._tree.paths[0].astype(np.uint16).take(self._bundles.numbers)
+        fork_biases = self._bundles.biases(frequencies)
         self._shapes = Layers(
             embeddings=(len(frequencies) + 1, width),
             hidden=(width, 2 * radius * width + 1),
             outputs=(len(self._tree.biases), width + 1),
+            forks=(len(fork_biases), width + 1),
         )
 
         self.parameters = np.zeros(sum(map(prod, self._shapes)), np.float32)
-        layers, random = self._layers(self.parameters), np.random.default_rng(0)
-        layers.embeddings[:] = random.normal(0, 0.3, self._shapes.embeddings)
+        layers, random = self.layers(self.parameters), np.random.default_rng(0)
+        random.standard_normal(dtype=np.float32, out=layers.embeddings)
+        layers.embeddings[:] *= 0.3
         layers.hidden[:] = random.normal(0, self._shapes.hidden[1] ** -0.5, self._shapes.hidden)
         layers.outputs[:, -1] = self._tree.biases
+        layers.forks[:, -1] = fork_biases
 
     def class_order(self, tokens: np.ndarray) -> np.ndarray:
         """Sorts tokens by class. A batch of few classes takes fewer and larger products."""
@@ -107,8 +182,19 @@ class WindowNetwork:
         Args:
             gradient: zeros shaped like the parameters, to receive the gradient of minus the sum of the result.
         """
-        layers = self._layers(self.parameters)
+        result, changes = self.evaluate(stream, places, with_gradient=gradient is not None)
+        if changes:
+            for layer, (rows, values) in zip(self.layers(gradient), changes, strict=True):
+                layer[rows] = values
+        return result
+
+    def evaluate(
+        self, stream: np.ndarray, places: np.ndarray, *, with_gradient: bool
+    ) -> tuple[np.ndarray, list[RowGradient]]:
+        """The log-probabilities and, if asked, the gradient by layer. The work does not depend on unused rows."""
+        layers = self.layers(self.parameters)
         order = self.class_order(targets := stream.take(places))
+        targets = targets.take(order)
         neighbours = stream.take(self._offsets[:, None] + places.take(order)).astype(np.intp)
 
         inputs = layers.embeddings.take(neighbours.T, axis=0).reshape(len(places), -1)
@@ -118,7 +204,7 @@ class WindowNetwork:
         units += layers.hidden[:, -1:]
         np.tanh(units, out=units)
 
-        values, softmaxes, picked = self._lay_out(targets.take(order))
+        values, softmaxes, picked = self._lay_out(self._bundles.numbers.take(targets))
         for softmax in softmaxes:
             np.matmul(layers.outputs[softmax.rows], hidden[:, softmax.windows], out=softmax.values)
         if max(values.max(), -values.min()) > _SAFE_LOGIT:
@@ -129,27 +215,59 @@ class WindowNetwork:
         sums = np.empty(picked.shape, values.dtype)
         for softmax in softmaxes:
             np.add.reduce(softmax.values, axis=0, out=sums[softmax.level, softmax.windows])
+        errors = np.zeros_like(units) if with_gradient else None
+        in_bundle, fork_changes = self._follow_forks(layers.forks, targets, hidden, errors)
         result = np.empty(len(places))
-        result[order] = (chosen - np.log(sums)).sum(axis=0)
-        if gradient is None:
-            return result
+        result[order] = (chosen - np.log(sums)).sum(axis=0) + in_bundle
+        if not with_gradient:
+            return result, []
 
-        changes, errors = self._layers(gradient), np.zeros_like(units)
+        output_changes = np.zeros_like(layers.outputs)
         values[picked] -= sums
         scales = 1 / sums
         for level, rows, windows, misses in softmaxes:
             misses *= scales[level, windows]
-            np.matmul(misses, hidden[:, windows].T, out=changes.outputs[rows])
+            np.matmul(misses, hidden[:, windows].T, out=output_changes[rows])
             errors[:, windows] += layers.outputs[rows, :-1].T @ misses
         errors *= 1 - units * units
-        changes.hidden[:, :-1], changes.hidden[:, -1] = errors @ inputs, errors.sum(axis=1)
-        for tokens, weights in zip(neighbours, np.split(layers.hidden[:, :-1].T, len(neighbours)), strict=True):
-            for component, shares in zip(changes.embeddings.T, weights @ errors, strict=True):
-                np.add.at(component, tokens, shares)
-        return result
+        hidden_changes = np.column_stack([errors @ inputs, errors.sum(axis=1)])
+        by_component = layers.hidden[:, :-1].reshape(len(units), len(neighbours), -1).T.reshape(-1, len(units))
+        return result, [
+            RowGradient.summed(neighbours.ravel(), (by_component @ errors).reshape(len(units), -1)),
+            RowGradient(slice(None), hidden_changes),
+            RowGradient(slice(None), output_changes),
+            fork_changes,
+        ]
+
+    def _follow_forks(
+        self, forks: np.ndarray, targets: np.ndarray, hidden: np.ndarray, errors: np.ndarray | None
+    ) -> tuple[np.ndarray, RowGradient | None]:
+        """Each target's log-probability within its bundle. Given `errors`, fills them and gives the forks' gradient."""
+        order, steps = self._bundles.walk(targets)
+        hidden = hidden.take(order, axis=1)
+        scores, pulls = np.zeros(len(order), hidden.dtype), np.zeros_like(hidden)
+        passed, shares = [order[:0]], [hidden[:, :0]]
+        for rows, sides in steps:
+            weights, inputs = forks.take(rows, axis=0).T.copy(), hidden[:, : len(rows)]
+            signs = (2 * sides - 1).astype(hidden.dtype)
+            odds = signs * np.einsum("ij,ij->j", weights, inputs)
+            taken = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+            scores[: len(rows)] += taken
+            if errors is not None:
+                misses = signs * (np.exp(taken) - 1)
+                weights *= misses
+                pulls[:, : len(rows)] += weights
+                passed.append(rows)
+                shares.append(inputs * misses)
+        result = np.zeros(len(targets))
+        result[order] = scores
+        if errors is None:
+            return result, None
+        errors[:, order] = pulls[:-1]
+        return result, RowGradient.summed(np.concatenate(passed), np.concatenate(shares, axis=1))
 
     def _lay_out(self, targets: np.ndarray) -> tuple[np.ndarray, list[_Softmax], np.ndarray]:
-        """For targets in class order: room for all outputs, each softmax's part of it, and where the right ones lie."""
+        """For bundles in class order: room for all outputs, each softmax's part of it, and where the right ones lie."""
         tree = self._tree
         levels, first_rows, end_rows = tree.softmaxes.T[:3]
         # A softmax covers whole classes, so the order within a class does not matter to this search.
@@ -161,31 +279,51 @@ class WindowNetwork:
             _Softmax(level, slice(first, end), slice(start, stop), values[at : at + size].reshape(end - first, -1))
             for level, first, end, start, stop, at, size in parts.tolist()
         ]
-        by_token = (origins - starts).take(tree.paths) + tree.choices * (stops - starts).take(tree.paths)
-        return values, softmaxes, by_token.take(targets, axis=1) + np.arange(len(targets))
+        by_bundle = (origins - starts).take(tree.paths) + tree.choices * (stops - starts).take(tree.paths)
+        return values, softmaxes, by_bundle.take(targets, axis=1) + np.arange(len(targets))
 
-    def _layers(self, flat: np.ndarray) -> Layers:
+    def layers(self, flat: np.ndarray) -> Layers:
+        """An array shaped like the parameters, by layer."""
         spans = pairwise(accumulate(map(prod, self._shapes), initial=0))
         return Layers(*(flat[start:end].reshape(shape) for (start, end), shape in zip(spans, self._shapes)))
 
 
-class Adam:
-    """Gradient steps on a network's parameters, in place (Kingma and Ba, 2015)."""
+class Optimizer:
+    """Gradient steps on a network's parameters, in place.
+
+    The layers that all windows share follow Adam (Kingma and Ba, 2015). Embeddings and forks grow with the vocabulary,
+    so they follow AdaGrad (Duchi et al., 2011) with one sum per row, and a step touches only the rows that it used.
+    """
 
     def __init__(self, network: WindowNetwork, learning_rate: float) -> None:
         self._network = network
         self._learning_rate = learning_rate
-        self._mean, self._square = np.zeros_like(network.parameters), np.zeros_like(network.parameters)
+        self._layers = layers = network.layers(network.parameters)
+        self._moments = [np.zeros((2, *layer.shape), layer.dtype) for layer in (layers.hidden, layers.outputs)]
+        self._squares = [np.zeros(len(layer), layer.dtype) for layer in (layers.embeddings, layers.forks)]
         self._steps = 0
 
     def step(self, stream: np.ndarray, places: np.ndarray) -> None:
         """Learn to predict the tokens at these places."""
-        gradient = np.zeros_like(self._mean)
-        self._network.log_probabilities(stream, places, gradient)
-        # The tiny term keeps the moments of unused parameters from decaying into slow subnormal numbers.
-        gradient = gradient / len(places) + 1e-12
+        _, (embeddings, hidden, outputs, forks) = self._network.evaluate(stream, places, with_gradient=True)
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._learning_rate * (1 - 0.99**self._steps) ** 0.5
-        self._network.parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-4)
+        self._adam(self._layers.hidden, hidden.values / len(places), *self._moments[0])
+        self._adam(self._layers.outputs, outputs.values / len(places), *self._moments[1])
+        _adagrad(self._layers.embeddings, embeddings, self._squares[0], _EMBEDDING_PACE * self._learning_rate)
+        _adagrad(self._layers.forks, forks, self._squares[1], self._learning_rate)
+
+    def _adam(self, layer: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray) -> None:
+        # The tiny term keeps the moments of unused parameters from decaying into slow subnormal numbers.
+        gradient += 1e-12
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient * gradient - square)
+        layer -= self._learning_rate * (1 - 0.99**self._steps) ** 0.5 * mean / (np.sqrt(square) + 1e-4)
+
+
+def _adagrad(layer: np.ndarray, gradient: RowGradient, squares: np.ndarray, rate: float) -> None:
+    rows, values = gradient
+    squares[rows] = sums = squares.take(rows) + np.einsum("ij,ij->i", values, values) / layer.shape[1]
+    values *= (rate / (np.sqrt(sums) + _LEAST_GRADIENT))[:, None]
+    moved = layer.take(rows, axis=0)
+    moved -= values
+    layer[rows] = moved

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quaybook.llm import pseudo_likelihood
@@ -21,16 +22,27 @@ def chained_words(seed: int, count: int) -> list[str]:
     return [WORDS[number] for number in numbers]
 
 
+def tokens_by_spelling(vocabulary) -> dict[bytes, int]:
+    return {
+        spelling.ljust(length, b"\0"): token
+        for length, spellings in vocabulary.spellings.items()
+        for spelling, token in zip(spellings.tolist(), vocabulary.tokens[length].tolist(), strict=True)
+    }
+
+
 def score_word_by_word(model, text):
-    vocabulary, network = model.vocabulary, model.network
+    entries, network = tokens_by_spelling(model.vocabulary), model.network
+
+    def spell(piece: bytes, size: int) -> list[int]:
+        if piece in entries:
+            return [entries[piece]]
+        return [token for start in range(0, len(piece), size) for token in spell(piece[start : start + size], 1)]
+
     words = [word.encode() for word in WORD.findall(text or "")]
-    entries = {word: number for number, word in enumerate(vocabulary.words)}
-    tokens = [vocabulary.tokens[entries.get(word, len(entries) + word[-1])] for word in words]
+    tokens = [token for word in words for token in spell(word + b" ", 4)]
     padded, total = [network.boundary] * 2 + tokens + [network.boundary] * 2, 0.0
-    for place, word in enumerate(words):
+    for place in range(len(tokens)):
         total += network.log_probabilities(np.array(padded[place : place + 5]), np.array([2]))[0]
-        if word not in entries:
-            total += sum(vocabulary.spelling[byte, before] for byte, before in zip(word, [256, *word]))
     return len(words), total
 
 
@@ -45,7 +57,7 @@ def network():
 def model(spark):
     rows = [(number, " ".join(chained_words(number, 200))) for number in range(900)]
     rows += [(None, "some rarer words"), (900, None)]
-    return pseudo_likelihood.train(documents(spark, rows), vocabulary_size=30)
+    return pseudo_likelihood.train(documents(spark, rows))
 
 
 def test_the_probabilities_of_all_tokens_add_up_to_one_so_the_hidden_one_is_not_seen(network):
@@ -110,3 +122,40 @@ def test_any_corpus_can_be_trained_on(spark, rows):
     assert trained.words_trained == sum(len(WORD.findall(text or "")) for _, text in rows)
     scores = [row.pseudo_log_likelihood for row in pseudo_likelihood.score(docs, trained).collect()]
     assert len(scores) == len(rows) and all(-math.inf < score <= 0 for score in scores)
+
+
+def test_every_repeated_word_is_a_token_however_many_there_are(spark):
+    words = [f"word{number}" for number in range(6000)]
+    trained = pseudo_likelihood.train(documents(spark, list(enumerate([" ".join(words)] * 5))), averagings=1)
+    windows = pseudo_likelihood._windows(trained, pa.array([" ".join(words)], pa.binary()))
+    assert len(windows.places) == len(set(windows.stream[windows.places])) == len(words)
+
+
+def test_the_network_sees_every_byte_of_a_rare_word(model):
+    texts = [b"ban quartz den", b"ban quirtz den", b"ban\0 \0 \xff\xfe kiseltor"]
+    windows = pseudo_likelihood._windows(model, pa.array(texts))
+    seen = [tuple(windows.stream[windows.places[windows.owners == number]]) for number in range(len(texts))]
+    assert len(set(seen)) == len(texts)
+    spellings = {token: spelling for spelling, token in tokens_by_spelling(model.vocabulary).items()}
+    assert [b"".join(map(spellings.get, tokens)) for tokens in seen] == [text + b" " for text in texts]
+
+
+def test_the_frequencies_are_those_of_the_encoded_corpus(spark):
+    vocabulary = pseudo_likelihood.build_vocabulary(documents(spark, odd_rows()), 5)
+    words = pa.array([word for _, text in odd_rows() for word in WORD.findall(text or "")], pa.binary())
+    uses = np.bincount(vocabulary.encode(words).flatten(), minlength=len(vocabulary.frequencies))
+    assert (uses + 1).tolist() == vocabulary.frequencies.tolist()
+
+
+def test_bundled_tokens_have_a_distribution_and_its_gradient():
+    network, generator = WindowNetwork(np.arange(1.0, 61) ** -3, radius=1, width=3), np.random.default_rng(3)
+    network.parameters = generator.normal(size=len(network.parameters))
+    assert len(network.layers(network.parameters).forks) > 40
+    stream, places = np.concatenate([[50, token, 7] for token in range(60)]), np.arange(1, 180, 3)
+    gradient = np.zeros_like(network.parameters)
+    scores = network.log_probabilities(stream, places, gradient)
+    assert np.exp(scores).sum() == pytest.approx(1)
+    for number, slope in enumerate(gradient):
+        network.parameters[number] += 1e-7
+        assert (scores - network.log_probabilities(stream, places)).sum() / 1e-7 == pytest.approx(slope, abs=1e-3)
+        network.parameters[number] -= 1e-7

@@ -2,7 +2,7 @@
 
 A block of text that holds a template shrinks when it is compressed with that template as a raw zstandard
 dictionary. That ranks the templates cheaply but cannot tell version 2 from version 3, so the best few are
-then compared with the block word by word.
+then compared with the block word by word, and after them every template that its words still allow to win.
 """
 
 import re
@@ -76,6 +76,11 @@ class _Wording:
         self.compressor = _compressor(zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
         self.own_saving = max(1, len(_compressor().compress(content)) - len(self.compressor.compress(content)))
 
+    def can_match(self, present: set[str], least: int) -> bool:
+        """False only if a block of these words cannot confirm the template with at least so many matched words."""
+        needed = max(least, _MIN_SHARE_OF_WORDS * len(self.words))
+        return self.required <= present and sum(word in present for word in self.words) >= needed
+
     def confirm(self, block: list[_Word], bytes_saved: int) -> Finding | None:
         """Align the template with the words around their longest common run, and judge the differences."""
         expected, found = self.words, [word.text for word in block]
@@ -149,18 +154,25 @@ class Scanner:
             block = pending.pop()
             if not block or not self._cues.search(text, block[0].start, block[-1].end):
                 continue
-            confirmed = (wording.confirm(block, saved) for saved, wording in self._rank(block)[: self._winners])
-            if best := max(filter(None, confirmed), key=_merit, default=None):
+            if best := self._best_notice(block):
                 yield best
                 pending.append([word for word in block if word.end <= best.start])
                 pending.append([word for word in block if word.start >= best.end])
 
+    def _best_notice(self, block: list[_Word]) -> Finding | None:
+        """What comparing all templates would give. A notice's merit is at most its matched words."""
+        present, best = {word.text for word in block}, None
+        for place, (saved, wording) in enumerate(self._rank(block)):
+            if place < self._winners or wording.can_match(present, _merit(best)[0] if best else 0):
+                best = max(filter(None, (best, wording.confirm(block, saved))), key=_merit, default=None)
+        return best
+
     def _rank(self, block: list[_Word]) -> list[tuple[int, _Wording]]:
         """The bytes that each template saves, ordered by their share of what it saves on itself."""
         content = _as_bytes([word.text for word in block])
         alone = len(self._plain.compress(content))
         savings = [(alone - len(wording.compressor.compress(content)), wording) for wording in self._wordings]
-        return sorted((entry for entry in savings if entry[0] > 0), key=lambda entry: -entry[0] / entry[1].own_saving)
+        return sorted(savings, key=lambda entry: -entry[0] / entry[1].own_saving)
 
 
 def scan_licenses(
@@ -173,7 +185,8 @@ def scan_licenses(
 
     Args:
         cues: a pattern, matched in any case, around whose matches the candidate blocks lie.
-        winners: how many of a block's best-compressing templates are compared word by word.
+        winners: how many of a block's best-compressing templates are always compared word by word. The others
+            are compared if they can still win, so this changes no result.
 
     Returns:
         Per row `doc_id`; `licenses`, the sorted names of its exact and reworded notices; `n_blocks`, the

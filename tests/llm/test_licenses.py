@@ -86,3 +86,12 @@ def test_own_templates_need_a_cue(spark):
     assert scan_licenses(docs, templates=[house_rule], cues="leaflet").first().licenses == ["House"]
     with pytest.raises(ValueError, match="House"):
         scan_licenses(docs, templates=[house_rule])
+
+
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [("Licensed under the MIT License.", "MIT"), ("All rights reserved.", "All-Rights-Reserved")],
+)
+def test_a_family_that_fills_the_best_places_hides_no_notice(notice, name):
+    unlisted = "Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 2.5."
+    assert verdicts(f"{unlisted} {notice}") == [(name, "exact", [])]

@@ -4,7 +4,8 @@ A case must stay in the storage class of the warehouse it is in. Its charge is i
 warehouse's rate, so within a class it is cheapest to fill the warehouses in the order of their rates.
 That would be optimal if cases could be cut, which gives a lower bound to hold the plan against. As they
 cannot, a warehouse is filled until no waiting case fits, and what gap is left is narrowed by the best
-exchange among a few cases. Filling is a running sum over the class, sliced like any other large group.
+exchange among a few cases, then by one-for-one swaps among all cases until none helps. Filling is a running
+sum over the class and swapping a running maximum, both sliced like any other large group.
 """
 
 import logging
@@ -78,6 +79,8 @@ def plan_placement(stored: DataFrame, network: Network) -> DataFrame:
             order = [F.desc("area_sqm"), is_resident.desc()]
             free, any_fits = _room(plan, targets)
         plan = _exchange(plan, targets, free)
+        while swaps := _best_swaps(plan, targets, large_classes):
+            plan = _swap(plan, targets, swaps)
         filled += [warehouse.name for warehouse in targets.values()]
 
     storage_classes = {warehouse.name: warehouse.storage_class for warehouse in network.warehouses}
@@ -179,6 +182,45 @@ def _exchange(plan: DataFrame, targets: Mapping[str, Location], free: Mapping[st
     return plan.withColumn("planned_loc", F.when(sku.isin(entering), target).when(~sku.isin(leaving), plan.planned_loc))
 
 
+def _best_swaps(plan: DataFrame, targets: Mapping[str, Location], large_classes: Sequence[str]) -> list[Row]:
+    """Per class, the placed and the waiting area whose swap narrows the gap most, and how many such pairs fit."""
+    gaps = {name: gap for name, gap in _room(plan, targets)[0].items() if gap > 0}
+    if not gaps:
+        return []
+    gap, area, is_waiting = look_up("pool", gaps, "double"), F.col("area_sqm"), F.isnull("planned_loc")
+    is_placed = F.col("planned_loc").isin([targets[name].name for name in gaps])
+    areas = plan.where((gap > 0) & area.isNotNull() & (is_waiting | is_placed))
+    areas = areas.groupBy("pool", "planned_loc", "area_sqm").agg(F.count("*").alias("cases"))
+    areas = areas.withColumn("reach", round_measure(F.when(is_waiting, area).otherwise(area + gap)))
+    largest = Fold(F.max, F.when(is_waiting, F.struct("area_sqm", "cases")))
+    order = ["reach", F.asc_nulls_first("planned_loc"), "area_sqm"]
+    matched = with_preceding(areas, "pool", order, {"entering": largest}, hot_keys=large_classes)
+
+    gain = F.col("entering.area_sqm") - area
+    pairs = F.least("cases", "entering.cases", F.greatest(F.floor(F.try_divide(gap, gain)), F.lit(1)))
+    swap = F.struct(gain, area.alias("area_out"), F.col("entering.area_sqm").alias("area_in"), pairs.alias("pairs"))
+    best = matched.where(is_placed & (round_measure(gain) > 0)).groupBy("pool").agg(F.max(swap).alias("swap"))
+    return best.select("pool", "swap.area_out", "swap.area_in", "swap.pairs").collect()
+
+
+def _swap(plan: DataFrame, targets: Mapping[str, Location], swaps: Sequence[Row]) -> DataFrame:
+    """Carry out the swaps. To spare moves, a warehouse's own cases enter first and leave last."""
+    area_out, area_in, pairs = (
+        look_up("pool", {swap.pool: float(swap[field]) for swap in swaps}, "double")
+        for field in ("area_out", "area_in", "pairs")
+    )
+    target, is_waiting = look_up("pool", {name: targets[name].name for name in targets}), F.isnull("planned_loc")
+    wanted = F.when(is_waiting, area_in).when(F.col("planned_loc") == target, area_out)
+    costs_a_move = (F.col("current_loc") == target) != is_waiting
+    rank = F.row_number().over(Window.partitionBy("pool", "planned_loc").orderBy(costs_a_move, "sku"))
+    ranked = plan.where(F.col("area_sqm") == wanted).withColumn("rank", rank)
+    # The constant bound lets each task drop its surplus before the shuffle.
+    chosen = ranked.where((F.col("rank") <= max(swap.pairs for swap in swaps)) & (F.col("rank") <= pairs))
+    marked = plan.join(chosen.select("sku", "rank"), "sku", "left")
+    place = F.when(F.isnull("rank"), F.col("planned_loc")).when(is_waiting, target)
+    return materialize(marked.withColumn("planned_loc", place).drop("rank"))
+
+
 def _subset_areas(few: Sequence[Row]) -> list[tuple[float, tuple[str, ...]]]:
     """Every total area that some of the cases make, in ascending order, each with one set of SKUs that does."""
     totals: dict[float, tuple[str, ...]] = {0.0: ()}

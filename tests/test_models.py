@@ -230,3 +230,18 @@ def test_the_placement_keeps_capacities_and_classes(spark, awkward_dir):
         assert all(free[warehouse.name] < row.area_sqm for warehouse in cheaper)
     assert len({row.sku for row in plan}) == len(plan)
     assert {row.action for row in plan} == {"STAY", "MOVE", "NO_ROOM"}
+
+
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_the_only_swaps_that_close_the_gap_are_found_among_many_cases(session, request):
+    listed = Row(*"loc kind loc_pos priority capacity_sqm area_rate billing_rate surcharge storage_class".split())
+    network = Network(
+        Location.from_row(listed(name, "warehouse", 1, 1, capacity, rate, None, 1, "Indoor"))
+        for name, capacity, rate in [("cheap", 405.0, 10.0), ("dear", 9000.0, 15.0)]
+    )
+    stored = [(f"P{number}", 10.0, "cheap") for number in range(40)]
+    stored += [(f"W{number}", area, "dear") for number, area in enumerate([20.0] * 400 + [12.0, 12.0, 11.0])]
+    cases = request.getfixturevalue(session).createDataFrame(stored, "sku string, area_sqm double, current_loc string")
+    plan = plan_placement(cases, network).collect()
+    assert sorted(row.sku for row in plan) == sorted(sku for sku, *_ in stored)
+    assert sum(row.area_sqm for row in plan if row.planned_loc == "cheap") == 405

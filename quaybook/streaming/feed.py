@@ -3,6 +3,7 @@
 import logging
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,10 +150,14 @@ class TransitionAlerts(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         events = timed_events(feed).where(F.col("stage").isNotNull()).select("sku", "ts", *RECEIVED_ORDER, "stage")
-        as_numbers = F.array(F.unix_micros("ts"), F.unix_micros("received_at"), "event_id", "stage")
-        fact = F.col("fact")
-        current = earlier_facts(events, "sku", as_numbers, keep=lambda facts: [max(facts)]).select(
-            "sku", F.timestamp_micros(fact[0]), F.timestamp_micros(fact[1]), fact[2], fact[3].cast("int"), F.lit(False)
+        times = ("ts", "received_at")
+
+        def keep(skus: np.ndarray, *_: np.ndarray) -> np.ndarray:
+            return np.append(skus[1:] != skus[:-1], True)
+
+        recalled = earlier_facts(events.withColumns({name: F.unix_micros(name) for name in times}), keep)
+        current = recalled.select(
+            "sku", *map(F.timestamp_micros, times), "event_id", F.col("stage").cast("int"), F.lit(False)
         )
         return events.withColumn("is_new", F.lit(True)).union(current)
 
@@ -194,15 +199,14 @@ class OverdueArrivals(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         known_stages = timed_events(feed).where(F.col("stage").between(ANNOUNCED, AT_SITE))
         sightings = known_stages.select("sku", "ts", (F.col("stage") == ANNOUNCED).alias("announces"))
-        most_arrivals, fact = ARRIVALS_IN_STATE, F.col("fact")
+        most_arrivals = ARRIVALS_IN_STATE
 
-        def keep(facts: list[tuple]) -> list[tuple]:
-            announcements = {(ts, announces) for ts, announces in facts if announces}
-            return sorted(announcements)[:1] + sorted(set(facts) - announcements)[:most_arrivals]
+        def keep(skus: np.ndarray, announces: np.ndarray, _: np.ndarray) -> np.ndarray:
+            kinds = 2 * skus + announces
+            return np.arange(len(kinds)) - np.searchsorted(kinds, kinds) < np.where(announces, 1, most_arrivals)
 
-        as_numbers = F.array(F.unix_micros("ts"), F.col("announces").cast("bigint"))
-        recalled = earlier_facts(sightings, "sku", as_numbers, keep)
-        earlier = recalled.select("sku", F.timestamp_micros(fact[0]), fact[1] == 1, F.lit(False))
+        recalled = earlier_facts(sightings.select("sku", "announces", F.unix_micros("ts").alias("ts")), keep)
+        earlier = recalled.select("sku", F.timestamp_micros("ts"), F.col("announces") == 1, F.lit(False))
         return sightings.withColumn("is_new", F.lit(True)).union(earlier)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

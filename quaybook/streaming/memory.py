@@ -1,50 +1,67 @@
 """What a stream remembers about each key, in Spark's state store, so that a batch need not read its history."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-Fact = tuple[int, ...]
+# A call into Python costs as much as a thousand facts, so keys are hashed to this many entries of the state. An entry
+# holds any number of keys. The number is part of a checkpoint's layout and must not change under a running stream.
+STATE_GROUPS = 1024
 
-_FACTS = "facts array<array<bigint>>"
 
-
-def earlier_facts(feed: DataFrame, key: str, fact: Column, keep: Callable[[list[Fact]], list[Fact]]) -> DataFrame:
-    """For each `key` in a batch, one row per `fact` that was kept from the batches before it.
+def earlier_facts(facts: DataFrame, keep: Callable[..., np.ndarray]) -> DataFrame:
+    """For each key in a batch, the rows of `facts` that were kept from the batches before it.
 
     Facts are reduced before the shuffle too, so a key with very many rows sends only a few per Arrow batch.
 
     Args:
-        key: a text column.
-        fact: an array of whole numbers, none of them null.
-        keep: chooses a bounded number of one key's facts. It must give the same whether or not parts of its input
-            went through it before, and be defined inside a function, so that it travels with the tasks.
+        facts: a stream of a text key followed by columns of whole numbers, none of them null.
+        keep: gets distinct facts in ascending order, as one array per column with a number in place of each key, and
+            marks a bounded number of each key's. It must give the same whether or not parts of its input went through
+            it before, and be defined inside a function, so that it travels with the tasks.
     """
+    key, *names = facts.columns
+    facts = facts.select(key, *[F.col(name).cast("bigint") for name in names])
+    columns = ", ".join([f"{key} string", *[f"{name} bigint" for name in names]])
+    schema = pa.schema([(key, pa.string()), *[(name, pa.int64()) for name in names]])
+
+    def reduced(*parts: pa.Table) -> pa.Table:
+        rows = pa.concat_tables(parts)
+        owners = rows[key].combine_chunks().dictionary_encode().indices
+        values = np.array([column.to_numpy() for column in (owners, *rows.columns[1:])])
+        order = np.lexsort(values[::-1])
+        values = values.take(order, axis=1)
+        distinct = np.append(True, np.diff(values).any(axis=0))
+        return rows.take(order[distinct][keep(*values.compress(distinct, axis=1))])
+
+    def reduce_early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from reduced(pa.table(batch.columns, schema=schema)).cast(batch.schema).to_batches()
+
+    def recall(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = (pa.table([batch[name].to_numpy() for name in schema.names], schema=schema) for batch in batches)
+        new = pa.concat_tables([next(parts), *map(reduced, parts)])
+        if state.exists:
+            stored = pa.ipc.open_stream(state.get[0]).read_all()
+            in_batch = pc.is_in(stored[key], new[key])
+            earlier = stored.filter(in_batch)
+            kept = pa.concat_tables([stored.filter(pc.invert(in_batch)), reduced(earlier, new)])
+            if len(earlier):
+                yield pd.DataFrame({name: earlier[name].to_numpy() for name in schema.names})
+        else:
+            kept = reduced(new)
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, schema) as writer:
+            writer.write_table(kept.combine_chunks())
+        state.update((content.getvalue().to_pybytes(),))
 
-    def reduce_early(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            facts_of = defaultdict(list)
-            for name, values in zip(batch[key], batch["fact"], strict=True):
-                facts_of[name].append(tuple(values.tolist()))
-            kept = [(name, list(values)) for name, facts in facts_of.items() for values in keep(facts)]
-            yield pd.DataFrame(kept, columns=batch.columns)
-
-    def recall(name: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (earlier,) = state.getOption or ([],)
-        kept = list(map(tuple, earlier))
-        for batch in batches:
-            kept = keep(kept + [tuple(values.tolist()) for values in batch["fact"]])
-        state.update((list(map(list, kept)),))
-        if earlier:
-            yield pd.DataFrame({key: name, "facts": [earlier]})
-
-    facts = feed.select(key, fact.cast("array<bigint>").alias("fact"))
-    per_key = facts.mapInPandas(reduce_early, f"{key} string, fact array<bigint>").groupBy(key)
-    recalled = per_key.applyInPandasWithState(
-        recall, f"{key} string, {_FACTS}", _FACTS, "update", GroupStateTimeout.NoTimeout
+    grouped = facts.mapInArrow(reduce_early, columns).withColumn("_group", F.pmod(F.xxhash64(key), F.lit(STATE_GROUPS)))
+    return grouped.groupBy("_group").applyInPandasWithState(
+        recall, columns, "facts binary", "update", GroupStateTimeout.NoTimeout
     )
-    return recalled.select(key, F.explode("facts").alias("fact"))

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -145,3 +146,25 @@ def test_arrivals_in_a_file_that_comes_out_of_turn_are_reported(spark, tmp_path,
     assert sum(row.arrivals for row in counts.collect()) == 3
     assert [row["event_id"] for row in datasets.published(tmp_path / "out/missed_arrivals")] == [4]
     assert "1 arrivals came out of turn" in caplog.text
+
+
+def replay_many_skus(job, folder, monkeypatch, history: list[tuple[int, int, int]]) -> tuple[DataFrame, str, int]:
+    """Give 3000 SKUs most of a history of batch, stage and day; return the result, its input and the state's size."""
+    start, stop, progress = datetime(2025, 1, 1), StreamingQuery.stop, []
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
+    events = [
+        {"case_no": f"A{n}", "stage": stage, "ts": start + timedelta(day, n), "received_at": start + timedelta(batch)}
+        for step, (batch, stage, day) in enumerate(history)
+        for n in range(3000)
+        if n % 7 != step
+    ]
+    data_dir = datasets.write(folder, case_events=events)
+    result = job.replay(Tables(job.spark, data_dir).read("case_events"), F.dayofmonth("received_at"))
+    return result, data_dir, max(state.numRowsTotal for batch in progress for state in batch.stateOperators)
+
+
+def test_skus_share_entries_of_the_state_but_not_their_current_events(spark, tmp_path, monkeypatch):
+    history = [(0, 0, 1), (0, 1, 5), (1, 3, 9), (2, 2, 7), (2, 4, 10)]
+    alerts, data_dir, entries = replay_many_skus(feed.TransitionAlerts(spark), tmp_path, monkeypatch, history)
+    assert_matches_sql(alerts, data_dir, "stream_transition_alerts")
+    assert entries <= 1024

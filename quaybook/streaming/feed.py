@@ -224,10 +224,13 @@ class OverdueArrivals(StreamJob):
     @staticmethod
     def _beyond_state(sightings: DataFrame) -> DataFrame:
         """The SKUs with a new first announcement that an arrival may follow which the state has not kept."""
-        kept_arrival = F.when(~F.col("is_new") & ~F.col("announces"), F.col("ts"))
-        first = F.min(F.when(F.col("announces"), F.struct("ts", "is_new")))
-        all_before = (F.count(kept_arrival) >= ARRIVALS_IN_STATE) & (F.max(kept_arrival) < first.ts)
-        return sightings.groupBy("sku").agg((first.is_new & all_before).alias("open")).where("open").select("sku")
+        announces, is_new, ts = F.col("announces"), F.col("is_new"), F.col("ts")
+        # Plain times are aggregated by hashing, whereas the least of a struct would take a sort.
+        first, first_before = F.min(F.when(announces, ts)), F.min(F.when(announces & ~is_new, ts))
+        kept_arrival = F.when(~announces, ts)
+        all_before = (F.count(kept_arrival) >= ARRIVALS_IN_STATE) & (F.max(kept_arrival) < first)
+        per_sku = sightings.where(announces | ~is_new).groupBy("sku")
+        return per_sku.agg((~first.eqNullSafe(first_before) & all_before).alias("open")).where("open").select("sku")
 
     def _earliest_pairs(self, pairs: DataFrame) -> DataFrame:
         """An arrival that followed any announcement follows the first one too."""

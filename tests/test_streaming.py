@@ -168,3 +168,11 @@ def test_skus_share_entries_of_the_state_but_not_their_current_events(spark, tmp
     alerts, data_dir, entries = replay_many_skus(feed.TransitionAlerts(spark), tmp_path, monkeypatch, history)
     assert_matches_sql(alerts, data_dir, "stream_transition_alerts")
     assert entries <= 1024
+
+
+def test_skus_share_entries_of_the_state_but_not_their_arrivals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "ARRIVALS_IN_STATE", 2)
+    history = [(0, 1, 1), (0, 1, 2), (0, 2, 6), (0, 0, 8), (1, 4, 50), (2, 0, 5)]
+    watch_list, data_dir, entries = replay_many_skus(feed.OverdueArrivals(spark), tmp_path, monkeypatch, history)
+    assert_matches_sql(watch_list, data_dir, "stream_overdue_arrivals")
+    assert entries <= 1024

@@ -31,11 +31,12 @@ from quaybook.llm.support.tasks import (
     map_batches,
     map_groups,
     offsets_of,
+    release_freed_memory,
     runs,
     text_slices,
     utf8,
 )
-from quaybook.llm.window_network import Optimizer, WindowNetwork
+from quaybook.llm.window_network import Optimizer, WindowNetwork, new_parameters
 from quaybook.sources.scratch import new_folder
 from quaybook.sources.storage import Storage
 
@@ -48,6 +49,7 @@ _MIN_BATCH, _MAX_BATCH, _WORDS_PER_BATCH_WORD = 256, 8192, 32
 _SCORING_BATCH = 4096
 _SLICES_PER_COUNT = 16
 _CHUNK_VALUES = 2**15
+_HASH_FACTOR = 0x9E3779B97F4A7C15
 
 _COUNTS = "count long, spelling binary"
 _CHANGES = "chunk int, words long, changes binary"
@@ -60,11 +62,22 @@ class Vocabulary(NamedTuple):
         spellings: by length, the sorted words, pieces and bytes that are tokens.
         tokens: by length, the token of each of these.
         frequencies: the uses of each token, plus one.
+        guesses: by length and hash, the place in `spellings` of the most used one with that hash, or -1.
     """
 
     spellings: dict[int, np.ndarray]
     tokens: dict[int, np.ndarray]
     frequencies: np.ndarray
+    guesses: dict[int, np.ndarray]
+
+    @classmethod
+    def build(cls, spellings: dict, tokens: dict, frequencies: np.ndarray) -> "Vocabulary":
+        guesses = {length: np.full(2 * len(known), -1, np.int32) for length, known in spellings.items()}
+        for length, table in guesses.items():
+            by_use = np.argsort(tokens[length])
+            slots, firsts = np.unique(_hashes(spellings[length][by_use], len(table)), return_index=True)
+            table[slots] = by_use[firsts]
+        return cls(spellings, tokens, frequencies, guesses)
 
     def encode(self, words: pa.BinaryArray) -> pa.ListArray:
         """The tokens of each word."""
@@ -79,12 +92,15 @@ class Vocabulary(NamedTuple):
         return encoded.take(distinct.indices)
 
     def _look_up(self, pieces: pa.BinaryArray) -> np.ndarray:
-        """The token of each piece, or -1."""
+        """The token of each piece, or -1. Only a piece whose hash leads to another spelling is searched for."""
         tokens = np.full(len(pieces), -1, np.int32)
         for length, members, spelt in _by_length(pieces):
             if (known := self.spellings.get(length)) is not None:
-                at = np.minimum(np.searchsorted(known, spelt), len(known) - 1)
-                tokens[members] = np.where(known[at] == spelt, self.tokens[length][at], -1)
+                at = self.guesses[length].take(_hashes(spelt, len(self.guesses[length])))
+                others = np.flatnonzero((known.take(at) != spelt) & (at >= 0))
+                found = np.minimum(np.searchsorted(known, spelt[others]), len(known) - 1)
+                at[others] = np.where(known.take(found) == spelt[others], found, -1)
+                tokens[members] = np.where(at < 0, -1, self.tokens[length].take(at))
         return tokens
 
 
@@ -104,14 +120,14 @@ class _SharedModel:
         self._size = 0
 
     def write(self, model: MaskedModel) -> None:
-        shape = copy.copy(model.network)
+        shape, without_counts = copy.copy(model.network), model.vocabulary._replace(frequencies=None)
         shape.parameters, self._size = None, len(model.network.parameters)
         with new_file(self._uri) as file:
             file.write(model.network.parameters.view(np.uint8).data)
-            file.write(pickle.dumps(model._replace(network=shape)))
+            file.write(pickle.dumps(model._replace(vocabulary=without_counts, network=shape)))
 
     def read(self) -> MaskedModel:
-        parameters = np.empty(self._size, np.float32)
+        parameters = new_parameters(self._size)
         with open_file(self._uri) as file:
             file.readinto(parameters.view(np.uint8))
             model = pickle.loads(file.read())
@@ -147,10 +163,10 @@ def build_vocabulary(documents: DataFrame, min_count: int) -> Vocabulary:
 
     frequencies = uses.to_numpy() + 1.0
     ranking = np.argsort(-frequencies, kind="stable")
-    vocabulary, tokens = Vocabulary({}, {}, frequencies[ranking]), np.argsort(ranking).astype(np.int32)
+    spellings, tokens, ranks = {}, {}, np.argsort(ranking).astype(np.int32)
     for length, members, spelt in _by_length(entries.cast(pa.binary()).combine_chunks()):
-        vocabulary.spellings[length], vocabulary.tokens[length] = spelt, tokens[members]
-    return vocabulary
+        spellings[length], tokens[length] = spelt, ranks[members]
+    return Vocabulary.build(spellings, tokens, frequencies[ranking])
 
 
 def train(
@@ -230,6 +246,7 @@ def _train_and_average(
 ) -> MaskedModel:
     """Moves the network in place. The copies meet in a shuffle, so only one is fetched however many there are."""
     shared.write(model)
+    release_freed_memory()
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         own = shared.read()
@@ -305,3 +322,13 @@ def _by_length(spellings: pa.BinaryArray) -> Iterator[tuple[int, np.ndarray, np.
     for start, stop in runs(lengths[order]):
         length, members = int(lengths[order[start]]), order[start:stop]
         yield length, members, bytes_of(spellings.take(members)).view(f"S{length}")
+
+
+def _hashes(spellings: np.ndarray, count: int) -> np.ndarray:
+    """A number below `count` for each of some equally long spellings, from its first and last few bytes."""
+    size = min(8, 1 << spellings.itemsize.bit_length() - 1)
+    content = spellings.view(np.uint8).reshape(len(spellings), spellings.itemsize)
+    head, tail = (part.view(f"<u{size}")[:, 0].astype(np.uint64) for part in (content[:, :size], content[:, -size:]))
+    head *= _HASH_FACTOR
+    mixed = (head ^ (head >> 32) ^ tail) * _HASH_FACTOR
+    return ((mixed >> 32) * count >> 32).astype(np.intp)

@@ -32,7 +32,7 @@ def map_batches(rows: DataFrame, compute: Callable, schema: str | StructType) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
-        _release_freed_memory()
+        release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -138,7 +138,7 @@ def send_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
-def _release_freed_memory() -> None:
+def release_freed_memory() -> None:
     """A worker outlives its task, and what one allocator holds back is of no use to the other or to the JVM."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

@@ -28,6 +28,11 @@ _EMBEDDING_PACE = 5
 # A row's gradient below this size is not blown up to a whole step.
 _LEAST_GRADIENT = 0.01
 
+# Long arrays are worked on in blocks that stay in the processor's cache from one operation to the next.
+_BLOCK_ROWS = 896
+_TOKENS_PER_WALK = 2**15
+_CACHE_LINE_BYTES = 64
+
 
 class Layers(NamedTuple):
     """Views of one flat array. The last column of all but the embeddings is the bias."""
@@ -45,17 +50,33 @@ class RowGradient(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def summed(cls, rows: np.ndarray, shares: np.ndarray) -> "RowGradient":
-        """Add up the columns of `shares` that belong to the same row."""
-        numbers, slots = np.arange(len(rows)), np.empty(rows.max(initial=0) + 1, np.int32)
-        slots[rows] = numbers
-        leaders = slots.take(rows)
-        distinct = np.flatnonzero(leaders == numbers)
-        numbers[distinct] = np.arange(len(distinct))
-        groups, sums = numbers.take(leaders), np.zeros((len(shares), len(distinct)), shares.dtype)
-        for component, values in zip(sums, shares, strict=True):
-            np.add.at(component, groups, values)
-        return cls(rows.take(distinct), sums.T)
+    def summed(
+        cls, rows: np.ndarray, shares: np.ndarray, sources: np.ndarray | None = None, weights: np.ndarray | None = None
+    ) -> "RowGradient":
+        """Add up `shares[n]`, or else `weights[n] * shares[sources[n]]`, by `rows[n]`. The last share must be zero.
+
+        Each row's terms are padded with that share to a power of two, and the rows of one size are summed at once.
+        """
+        order, rows = _sorted(rows)
+        starts = np.flatnonzero(np.append(len(rows) > 0, rows[1:] != rows[:-1]))
+        counts = np.diff(starts, append=len(rows))
+        if weights is not None:
+            order, weights = sources.take(order), weights.take(order)
+        order = np.append(order, len(shares) - 1)
+        distinct, sums = np.empty_like(starts), np.empty((len(starts), shares.shape[1]), shares.dtype)
+        for bits, members, span in _by_bit_length(counts - 1):
+            turns = np.arange(2**bits)[:, None]
+            terms = starts.take(members) + turns
+            if bits > 1:
+                terms[turns >= counts.take(members)] = len(rows)
+            distinct[span], chosen = rows.take(terms[0]), order.take(terms)
+            if weights is not None:
+                np.einsum("tru,tr->ru", shares.take(chosen, axis=0), weights.take(terms, mode="clip"), out=sums[span])
+            elif bits:
+                np.add.reduce(shares.take(chosen, axis=0), out=sums[span])
+            else:
+                shares.take(chosen[0], axis=0, out=sums[span], mode="clip")
+        return cls(distinct, sums)
 
 
 class SoftmaxTree(NamedTuple):
@@ -115,19 +136,19 @@ class Bundles(NamedTuple):
     def biases(self, frequencies: np.ndarray) -> np.ndarray:
         """By fork, the log-odds of its odd branch in the corpus."""
         uses = np.zeros((2, len(self.leaves) - len(self.origins)))
-        order, steps = self.walk(np.arange(len(self.leaves)))
-        for rows, sides in steps:
-            np.add.at(uses, (sides, rows), frequencies[order[: len(rows)]])
+        for start in range(0, len(self.leaves), _TOKENS_PER_WALK):
+            tokens = np.arange(start, min(start + _TOKENS_PER_WALK, len(self.leaves)))
+            for members, rows, sides in self.walk(tokens):
+                np.add.at(uses, (sides.ravel(), rows.ravel()), np.tile(frequencies[start + members], len(rows)))
         return np.log(uses[1] / uses[0])
 
-    def walk(self, tokens: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-        """Which tokens lie below forks, deepest first, and per step up the fork and branch of those not yet there."""
-        leaves = self.leaves.take(tokens)
-        depths = (np.frexp(leaves)[1] - 1).astype(np.int8)
-        order = np.argsort(-depths, kind="stable")[: np.count_nonzero(depths)]
-        leaves, origins = leaves.take(order), self.origins.take(self.numbers.take(tokens.take(order)))
-        climbing = enumerate(len(tokens) - np.cumsum(np.bincount(depths))[:-1])
-        return order, ((origins[:n] + (leaves[:n] >> (step + 1)), (leaves[:n] >> step) & 1) for step, n in climbing)
+    def walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per depth below forks, which of the tokens lie there, and by step up and token the fork and the branch."""
+        leaves, origins = self.leaves.take(tokens), self.origins.take(self.numbers.take(tokens))
+        for depth, members, _ in _by_bit_length(leaves >> 1):
+            if depth:
+                nodes = leaves.take(members) >> np.arange(depth + 1, dtype=leaves.dtype)[:, None]
+                yield members, origins.take(members) + nodes[1:], nodes[:-1] & 1
 
 
 class _Softmax(NamedTuple):
@@ -153,7 +174,6 @@ class WindowNetwork:
         self._offsets = np.delete(np.arange(-radius, radius + 1), radius)
         self._bundles = Bundles.build(frequencies)
         self._tree = SoftmaxTree.build(np.bincount(self._bundles.numbers, frequencies))
-        self._class_of = self._tree.paths[0].astype(np.uint16).take(self._bundles.numbers)
         fork_biases = self._bundles.biases(frequencies)
         self._shapes = Layers(
             embeddings=(len(frequencies) + 1, width),
@@ -162,7 +182,7 @@ class WindowNetwork:
             forks=(len(fork_biases), width + 1),
         )
 
-        self.parameters = np.zeros(sum(map(prod, self._shapes)), np.float32)
+        self.parameters = new_parameters(sum(map(prod, self._shapes)))
         layers, random = self.layers(self.parameters), np.random.default_rng(0)
         random.standard_normal(dtype=np.float32, out=layers.embeddings)
         layers.embeddings[:] *= 0.3
@@ -171,8 +191,8 @@ class WindowNetwork:
         layers.forks[:, -1] = fork_biases
 
     def class_order(self, tokens: np.ndarray) -> np.ndarray:
-        """Sorts tokens by class. A batch of few classes takes fewer and larger products."""
-        return np.argsort(self._class_of.take(tokens), kind="stable")
+        """Sorts tokens, and so their classes. A batch of few classes takes fewer, larger products and fewer forks."""
+        return _sorted(tokens)[0]
 
     def log_probabilities(
         self, stream: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None
@@ -193,14 +213,19 @@ class WindowNetwork:
     ) -> tuple[np.ndarray, list[RowGradient]]:
         """The log-probabilities and, if asked, the gradient by layer. The work does not depend on unused rows."""
         layers = self.layers(self.parameters)
-        order = self.class_order(targets := stream.take(places))
-        targets = targets.take(order)
-        neighbours = stream.take(self._offsets[:, None] + places.take(order)).astype(np.intp)
-
-        inputs = layers.embeddings.take(neighbours.T, axis=0).reshape(len(places), -1)
-        hidden = np.empty((len(layers.hidden) + 1, len(places)), self.parameters.dtype)
-        hidden[-1] = 1
-        units = np.matmul(layers.hidden[:, :-1], inputs.T, out=hidden[:-1])
+        order, targets = _sorted(stream.take(places))
+        neighbours, places = np.empty((len(places), len(self._offsets)), np.intp), places.take(order)
+        for column, offset in zip(neighbours.T, self._offsets, strict=True):
+            column[:] = stream.take(places + offset)
+
+        blocks, weights = _blocks(len(places)), layers.hidden[:, :-1].T.copy()
+        hidden, inputs = np.empty((len(layers.hidden) + 1, len(places)), self.parameters.dtype), []
+        hidden[-1], units = 1, hidden[:-1]
+        for block in blocks:
+            joined = layers.embeddings.take(neighbours[block], axis=0).reshape(-1, len(weights))
+            units[:, block] = (joined @ weights).T
+            if with_gradient:
+                inputs.append(joined)
         units += layers.hidden[:, -1:]
         np.tanh(units, out=units)
 
@@ -215,8 +240,7 @@ class WindowNetwork:
         sums = np.empty(picked.shape, values.dtype)
         for softmax in softmaxes:
             np.add.reduce(softmax.values, axis=0, out=sums[softmax.level, softmax.windows])
-        errors = np.zeros_like(units) if with_gradient else None
-        in_bundle, fork_changes = self._follow_forks(layers.forks, targets, hidden, errors)
+        in_bundle, errors, fork_changes = self._follow_forks(layers.forks, targets, hidden, with_gradient)
         result = np.empty(len(places))
         result[order] = (chosen - np.log(sums)).sum(axis=0) + in_bundle
         if not with_gradient:
@@ -229,42 +253,42 @@ class WindowNetwork:
             misses *= scales[level, windows]
             np.matmul(misses, hidden[:, windows].T, out=output_changes[rows])
             errors[:, windows] += layers.outputs[rows, :-1].T @ misses
-        errors *= 1 - units * units
-        hidden_changes = np.column_stack([errors @ inputs, errors.sum(axis=1)])
-        by_component = layers.hidden[:, :-1].reshape(len(units), len(neighbours), -1).T.reshape(-1, len(units))
+        errors *= np.subtract(1, np.square(units, out=units), out=units)
+        weight_changes = sum(errors[:, block] @ joined for block, joined in zip(blocks, inputs, strict=True))
+        hidden_changes = np.column_stack([weight_changes, errors.sum(axis=1)])
+        shares = np.empty((len(places) + 1, len(weights)), errors.dtype)
+        shares[-1], backwards = 0, weights.T.copy()
+        for block in blocks:
+            np.matmul(errors[:, block].T, backwards, out=shares[:-1][block])
         return result, [
-            RowGradient.summed(neighbours.ravel(), (by_component @ errors).reshape(len(units), -1)),
+            RowGradient.summed(neighbours.ravel(), shares.reshape(-1, len(units))),
             RowGradient(slice(None), hidden_changes),
             RowGradient(slice(None), output_changes),
             fork_changes,
         ]
 
     def _follow_forks(
-        self, forks: np.ndarray, targets: np.ndarray, hidden: np.ndarray, errors: np.ndarray | None
-    ) -> tuple[np.ndarray, RowGradient | None]:
-        """Each target's log-probability within its bundle. Given `errors`, fills them and gives the forks' gradient."""
-        order, steps = self._bundles.walk(targets)
-        hidden = hidden.take(order, axis=1)
-        scores, pulls = np.zeros(len(order), hidden.dtype), np.zeros_like(hidden)
-        passed, shares = [order[:0]], [hidden[:, :0]]
-        for rows, sides in steps:
-            weights, inputs = forks.take(rows, axis=0).T.copy(), hidden[:, : len(rows)]
+        self, forks: np.ndarray, targets: np.ndarray, hidden: np.ndarray, with_gradient: bool
+    ) -> tuple[np.ndarray, np.ndarray | None, RowGradient | None]:
+        """Each target's log-probability within its bundle and, if asked, the gradient of the units and of the forks."""
+        by_window = np.empty((len(targets) + 1, len(hidden)), hidden.dtype)
+        by_window[:-1], by_window[-1] = hidden.T, 0
+        result, pulls = np.zeros(len(targets)), np.zeros_like(by_window) if with_gradient else None
+        terms = [(targets[:0], targets[:0], hidden[0, :0])]
+        for members, rows, sides in self._bundles.walk(targets):
+            weights, inputs = forks.take(rows, axis=0), by_window.take(members, axis=0)
             signs = (2 * sides - 1).astype(hidden.dtype)
-            odds = signs * np.einsum("ij,ij->j", weights, inputs)
+            odds = signs * np.einsum("swu,wu->sw", weights, inputs)
             taken = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
-            scores[: len(rows)] += taken
-            if errors is not None:
+            result[members] = taken.sum(axis=0)
+            if with_gradient:
                 misses = signs * (np.exp(taken) - 1)
-                weights *= misses
-                pulls[:, : len(rows)] += weights
-                passed.append(rows)
-                shares.append(inputs * misses)
-        result = np.zeros(len(targets))
-        result[order] = scores
-        if errors is None:
-            return result, None
-        errors[:, order] = pulls[:-1]
-        return result, RowGradient.summed(np.concatenate(passed), np.concatenate(shares, axis=1))
+                _put_rows(pulls, members, np.einsum("swu,sw->wu", weights, misses))
+                terms.append((rows.ravel(), np.concatenate([members] * len(rows)), misses.ravel()))
+        if not with_gradient:
+            return result, None, None
+        passed, windows, misses = map(np.concatenate, zip(*terms, strict=True))
+        return result, pulls[:-1, :-1].T.copy(), RowGradient.summed(passed, by_window, windows, misses)
 
     def _lay_out(self, targets: np.ndarray) -> tuple[np.ndarray, list[_Softmax], np.ndarray]:
         """For bundles in class order: room for all outputs, each softmax's part of it, and where the right ones lie."""
@@ -320,10 +344,45 @@ class Optimizer:
         layer -= self._learning_rate * (1 - 0.99**self._steps) ** 0.5 * mean / (np.sqrt(square) + 1e-4)
 
 
+def new_parameters(size: int) -> np.ndarray:
+    """Zeros that start on a cache line, so that fetching an embedding takes as few lines as it can."""
+    room = np.zeros(size + _CACHE_LINE_BYTES, np.float32)
+    return room[-room.ctypes.data % _CACHE_LINE_BYTES // room.itemsize :][:size]
+
+
 def _adagrad(layer: np.ndarray, gradient: RowGradient, squares: np.ndarray, rate: float) -> None:
-    rows, values = gradient
-    squares[rows] = sums = squares.take(rows) + np.einsum("ij,ij->i", values, values) / layer.shape[1]
-    values *= (rate / (np.sqrt(sums) + _LEAST_GRADIENT))[:, None]
-    moved = layer.take(rows, axis=0)
-    moved -= values
-    layer[rows] = moved
+    for block in _blocks(len(gradient.rows), 3 * _BLOCK_ROWS):
+        rows, values = gradient.rows[block], gradient.values[block]
+        squares[rows] = sums = squares.take(rows) + np.square(values) @ np.full_like(layer[0], 1 / layer.shape[1])
+        moved = layer.take(rows, axis=0)
+        moved -= np.einsum("ij,i->ij", values, rate / (np.sqrt(sums) + _LEAST_GRADIENT))
+        _put_rows(layer, rows, moved)
+
+
+def _blocks(count: int, size: int = _BLOCK_ROWS) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
+def _by_bit_length(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+    """Per bit length, which numbers have it, and where they would stand if all were ordered by it."""
+    exact_type = np.float32 if numbers.max(initial=0) < 2**24 else np.float64
+    lengths = np.frexp(numbers.astype(exact_type))[1].astype(np.int8)
+    order = np.argsort(lengths, kind="stable")
+    for length, (start, stop) in enumerate(pairwise(accumulate(np.bincount(lengths).tolist(), initial=0))):
+        if start < stop:
+            yield length, order[start:stop], slice(start, stop)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Like `table[rows] = values`, but copies each row in one piece."""
+    whole_row = f"V{table.shape[1] * table.itemsize}"
+    table.view(whole_row).put(rows, np.ascontiguousarray(values).view(whole_row))
+
+
+def _sorted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of natural numbers below 2**31, and these in that order. Sorting values beats `argsort`."""
+    keys = numbers.astype(np.int64)
+    keys <<= 32
+    keys |= np.arange(len(keys))
+    keys.sort()
+    return keys & 0xFFFFFFFF, keys >> 32

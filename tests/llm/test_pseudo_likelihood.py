@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from quaybook.llm import pseudo_likelihood
-from quaybook.llm.window_network import WindowNetwork
+from quaybook.llm.window_network import RowGradient, WindowNetwork
 from tests.llm.corpus import WORD, documents, odd_rows
 
 WORDS = [first + second for first in ("ba", "de", "ki", "lo", "mu", "ra") for second in ("n", "sel", "tor", "x", "m")]
@@ -159,3 +159,37 @@ def test_bundled_tokens_have_a_distribution_and_its_gradient():
         network.parameters[number] += 1e-7
         assert (scores - network.log_probabilities(stream, places)).sum() / 1e-7 == pytest.approx(slope, abs=1e-3)
         network.parameters[number] -= 1e-7
+
+
+def test_most_words_are_found_without_a_search_and_the_others_with_one(spark, monkeypatch):
+    words = [b"word%d" % number for number in range(6000)]
+    words += [b"the-same-start-%d-the-same-end" % number for number in range(100)]
+    vocabulary = pseudo_likelihood.build_vocabulary(documents(spark, [(1, b" ".join(words[::2]).decode())]), 1)
+    entries, search, searched = tokens_by_spelling(vocabulary), np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda known, wanted: searched.extend(wanted) or search(known, wanted))
+    pieces = [word + b" " for word in words]
+    assert vocabulary._look_up(pa.array(pieces)).tolist() == [entries.get(piece, -1) for piece in pieces]
+    assert 0 < len(searched) < len(words) / 2
+
+
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_shares_are_added_up_by_row_however_often_it_occurs(count):
+    generator = np.random.default_rng(4)
+    rows, weights = generator.zipf(1.3, count) % 700, generator.normal(size=count)
+    shares, sources = np.vstack([generator.normal(size=(count, 3)), np.zeros(3)]), generator.permutation(count) // 2
+    for weighing, terms in [((), shares[:-1]), ((sources, weights), weights[:, None] * shares[sources])]:
+        expected = np.zeros((700, 3))
+        np.add.at(expected, rows, terms)
+        gradient = RowGradient.summed(rows, shares, *weighing)
+        assert sorted(gradient.rows) == sorted(set(rows))
+        assert gradient.values == pytest.approx(expected[gradient.rows])
+
+
+def test_a_long_batch_has_the_scores_and_gradient_of_its_parts():
+    network, generator = WindowNetwork(np.arange(1.0, 301) ** -2, radius=2, width=3), np.random.default_rng(5)
+    network.parameters = generator.normal(size=len(network.parameters))
+    stream, places = generator.integers(0, 300, 3004), np.arange(2, 3002)
+    whole, parts = np.zeros_like(network.parameters), np.zeros((30, len(network.parameters)))
+    scores = [network.log_probabilities(stream, some, part) for some, part in zip(np.split(places, 30), parts)]
+    assert network.log_probabilities(stream, places, whole) == pytest.approx(np.concatenate(scores))
+    assert whole == pytest.approx(parts.sum(axis=0))

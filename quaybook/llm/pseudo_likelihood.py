@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from quaybook.llm.support.files import new_file, open_file
 from quaybook.llm.support.tasks import (
@@ -37,6 +38,7 @@ from quaybook.llm.support.tasks import (
     utf8,
 )
 from quaybook.llm.window_network import Optimizer, WindowNetwork, new_parameters
+from quaybook.session import shuffle_partitions
 from quaybook.sources.scratch import new_folder
 from quaybook.sources.storage import Storage
 
@@ -46,12 +48,19 @@ _PIECE_BYTES = (4, 1)
 # Batches start small, so that a small corpus gets enough steps, and grow with the words seen.
 _MIN_BATCH, _MAX_BATCH, _WORDS_PER_BATCH_WORD = 256, 8192, 32
 
-_SCORING_BATCH = 4096
+_SCORING_BATCH = 2**14
+_LOOK_UP_BATCH = 2**14
 _SLICES_PER_COUNT = 16
 _CHUNK_VALUES = 2**15
+_CHUNKS_PER_FETCH = 128
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 
+# A spelling shorter than this fits into a key together with its length. The masks keep so many of a key's bytes.
+_KEY_BYTES = 16
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
+
 _COUNTS = "count long, spelling binary"
+_BUCKETS = "bucket int, counts array<long>, spellings binary"
 _CHANGES = "chunk int, words long, changes binary"
 
 
@@ -62,45 +71,54 @@ class Vocabulary(NamedTuple):
         spellings: by length, the sorted words, pieces and bytes that are tokens.
         tokens: by length, the token of each of these.
         frequencies: the uses of each token, plus one.
-        guesses: by length and hash, the place in `spellings` of the most used one with that hash, or -1.
+        keys: by token, its spelling as `_keys` packs it.
+        guesses: by hash of a key, the most used token with that hash, or -1.
     """
 
     spellings: dict[int, np.ndarray]
     tokens: dict[int, np.ndarray]
     frequencies: np.ndarray
-    guesses: dict[int, np.ndarray]
+    keys: np.ndarray
+    guesses: np.ndarray
 
     @classmethod
     def build(cls, spellings: dict, tokens: dict, frequencies: np.ndarray) -> "Vocabulary":
-        guesses = {length: np.full(2 * len(known), -1, np.int32) for length, known in spellings.items()}
-        for length, table in guesses.items():
-            by_use = np.argsort(tokens[length])
-            slots, firsts = np.unique(_hashes(spellings[length][by_use], len(table)), return_index=True)
-            table[slots] = by_use[firsts]
-        return cls(spellings, tokens, frequencies, guesses)
+        keys, guesses = np.empty((len(frequencies), 2), np.uint64), np.full(2 * len(frequencies), -1, np.int32)
+        for length, known in spellings.items():
+            keys[tokens[length]] = _keys(binary_array(known.view(np.uint8), length * np.arange(len(known) + 1)))
+        np.minimum.at(guesses.view(np.uint32), _hashes(keys, len(guesses)), np.arange(len(keys), dtype=np.uint32))
+        return cls(spellings, tokens, frequencies, keys, guesses)
 
     def encode(self, words: pa.BinaryArray) -> pa.ListArray:
         """The tokens of each word."""
-        distinct = words.dictionary_encode()
-        pieces = _closed(distinct.dictionary)
-        word_offsets, tokens = offsets_of(pieces), self._look_up(pieces)
-        for size in _PIECE_BYTES:
-            pieces, sources = _cut(pieces, tokens < 0, size)
-            tokens = tokens[sources]
-            tokens[tokens < 0] = self._look_up(pieces.filter(tokens < 0))
-        encoded = pa.ListArray.from_arrays(np.searchsorted(offsets_of(pieces), word_offsets), tokens)
-        return encoded.take(distinct.indices)
+        return self.encode_closed(_closed(words))
+
+    def encode_closed(self, spellings: pa.BinaryArray, sizes: tuple[int, ...] = _PIECE_BYTES) -> pa.ListArray:
+        """The tokens of each word that has its closing space already. One that is no token is cut to these sizes."""
+        tokens, counts = self._look_up(spellings), np.ones(len(spellings), np.intp)
+        if len(unknown := np.flatnonzero(tokens < 0)):
+            pieces, sources = _cut(spellings.take(unknown), True, sizes[0])
+            spelt = self.encode_closed(pieces, sizes[1:])
+            counts[unknown] = np.bincount(sources, spelt.value_lengths())
+            tokens = tokens.repeat(counts)
+            tokens[tokens < 0] = spelt.values
+        return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), tokens)
 
     def _look_up(self, pieces: pa.BinaryArray) -> np.ndarray:
-        """The token of each piece, or -1. Only a piece whose hash leads to another spelling is searched for."""
-        tokens = np.full(len(pieces), -1, np.int32)
-        for length, members, spelt in _by_length(pieces):
+        """The token of each piece, or -1. Only a long piece, or one whose hash leads to another, is searched for."""
+        tokens, in_doubt = np.empty(len(pieces), np.int32), np.diff(offsets_of(pieces)) >= _KEY_BYTES
+        for start in range(0, len(pieces), _LOOK_UP_BATCH):
+            batch = slice(start, start + _LOOK_UP_BATCH)
+            keys = _keys(pieces[batch])
+            tokens[batch] = self.guesses[_hashes(keys, len(self.guesses))]
+            keys ^= self.keys.take(tokens[batch], axis=0)
+            in_doubt[batch] |= (keys[:, 0] | keys[:, 1]) != 0
+        others = np.flatnonzero(in_doubt & (tokens >= 0))
+        tokens[others] = -1
+        for length, members, spelt in _by_length(pieces.take(others)):
             if (known := self.spellings.get(length)) is not None:
-                at = self.guesses[length].take(_hashes(spelt, len(self.guesses[length])))
-                others = np.flatnonzero((known.take(at) != spelt) & (at >= 0))
-                found = np.minimum(np.searchsorted(known, spelt[others]), len(known) - 1)
-                at[others] = np.where(known.take(found) == spelt[others], found, -1)
-                tokens[members] = np.where(at < 0, -1, self.tokens[length].take(at))
+                at = np.minimum(np.searchsorted(known, spelt), len(known) - 1)
+                tokens[others[members]] = np.where(known.take(at) == spelt, self.tokens[length].take(at), -1)
         return tokens
 
 
@@ -124,13 +142,13 @@ class _SharedModel:
         shape.parameters, self._size = None, len(model.network.parameters)
         with new_file(self._uri) as file:
             file.write(model.network.parameters.view(np.uint8).data)
-            file.write(pickle.dumps(model._replace(vocabulary=without_counts, network=shape)))
+            pickle.dump(model._replace(vocabulary=without_counts, network=shape), file, protocol=5)
 
     def read(self) -> MaskedModel:
         parameters = new_parameters(self._size)
         with open_file(self._uri) as file:
             file.readinto(parameters.view(np.uint8))
-            model = pickle.loads(file.read())
+            model = pickle.load(file)
         model.network.parameters = parameters
         return model
 
@@ -155,8 +173,12 @@ def build_vocabulary(documents: DataFrame, min_count: int) -> Vocabulary:
     def added_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("spelling").agg(F.sum("count").alias("count")).select("count", "spelling")
 
-    counts = map_batches(documents.select(utf8("text")), _count_words, _COUNTS)
-    for size in _PIECE_BYTES:
+    # With a bucket for every task that counts, a bucket holds about as many words as one task finds.
+    texts = documents.select(utf8("text"))
+    buckets = max(texts.rdd.getNumPartitions(), shuffle_partitions(documents.sparkSession))
+    dealt = map_batches(texts, partial(_count_words, buckets), _BUCKETS)
+    counts = map_groups(dealt, ["bucket"], partial(_add_up_bucket, min_count), _COUNTS)
+    for size in _PIECE_BYTES[1:]:
         counts = map_batches(added_up(counts), partial(_cut_rare, min_count, size), _COUNTS)
     every_byte = documents.sparkSession.range(256, numPartitions=1).select(F.lit(0), F.unhex(F.hex("id")))
     uses, entries = added_up(counts.union(every_byte)).toArrow().sort_by("spelling").columns
@@ -226,12 +248,31 @@ def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-    """The counts of the words in each run of a few slices; Spark adds them up."""
+def _count_words(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The counts of the words in each run of a few slices. Those of a hash bucket travel as one row."""
     slices = text_slices(batches)
     while words := [_split(texts)[0] for (texts,) in islice(slices, _SLICES_PER_COUNT)]:
         distinct, counts = pa.chunked_array(words).value_counts().flatten()
-        yield [counts, _closed(distinct)]
+        del words
+        numbers = np.fromiter(map(xxh3_64_intdigest, as_list(distinct)), np.uint64, len(distinct)) % buckets
+        order = np.argsort(numbers.astype(np.min_scalar_type(buckets)), kind="stable")
+        edges = np.array([*(start for start, _ in runs(numbers[order])), len(order)])
+        distinct, counts = distinct.take(order), pa.ListArray.from_arrays(edges, counts.take(order))
+        yield [numbers[order[edges[:-1]]], counts, binary_array(bytes_of(distinct), offsets_of(distinct)[edges])]
+
+
+def _add_up_bucket(min_count: int, bucket: pa.Table) -> list[pa.ChunkedArray]:
+    """The total counts of a bucket's words, with the rare ones cut into pieces of the first size."""
+    words = [_split(texts)[0] for (texts,) in text_slices(bucket.select(["spellings"]).to_batches())]
+    totals = _totals(pc.list_flatten(bucket["counts"]), pa.chunked_array(words))
+    pieces = zip(*_cut_rare(min_count, _PIECE_BYTES[0], totals.to_batches()), strict=True)
+    return _totals(*map(pa.chunked_array, pieces)).columns
+
+
+def _totals(counts: pa.ChunkedArray, spellings: pa.ChunkedArray) -> pa.Table:
+    """The summed count of each distinct spelling."""
+    distinct = spellings.combine_chunks().dictionary_encode()
+    return pa.table({"count": np.bincount(distinct.indices, counts).astype(np.int64), "spelling": distinct.dictionary})
 
 
 def _cut_rare(min_count: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
@@ -244,7 +285,7 @@ def _cut_rare(min_count: int, size: int, batches: Iterator[pa.RecordBatch]) -> I
 def _train_and_average(
     model: MaskedModel, shared: _SharedModel, documents: DataFrame, learning_rate: float
 ) -> MaskedModel:
-    """Moves the network in place. The copies meet in a shuffle, so only one is fetched however many there are."""
+    """Moves the network in place. The copies meet in a shuffle, and only their mean is fetched, part by part."""
     shared.write(model)
     release_freed_memory()
 
@@ -266,7 +307,9 @@ def _train_and_average(
                 yield [[chunk], [words], [changes.astype(np.float16).tobytes()]]
 
     copies, words = map_batches(documents.select(utf8("text")), train_copy, _CHANGES), 0
-    for chunk, words, changes in map_groups(copies, ["chunk"], _average, _CHANGES).collect():
+    averages = map_groups(copies, ["chunk"], _average, _CHANGES)
+    fetches = 1 + len(model.network.parameters) // (_CHUNKS_PER_FETCH * _CHUNK_VALUES)
+    for chunk, words, changes in averages.repartition(fetches).toLocalIterator():
         model.network.parameters[chunk * _CHUNK_VALUES :][:_CHUNK_VALUES] += np.frombuffer(changes, np.float16)
     return model._replace(words_trained=model.words_trained + words)
 
@@ -274,31 +317,36 @@ def _train_and_average(
 def _average(copies: pa.Table) -> list[list]:
     """Each parameter's mean change in the copies that moved it, so that those which never met a word do not count."""
     weights = copies["words"].to_numpy()
-    changes = np.array([np.frombuffer(one, np.float16) for one in as_list(copies["changes"])], np.float64)
-    mean = weights @ changes / np.maximum(1, weights @ (changes != 0))
+    halves = bytes_of(copies["changes"].cast(pa.binary()).combine_chunks()).view(np.float16)
+    changes = halves.astype(np.float64).reshape(len(weights), -1)
+    mean = weights @ changes / np.maximum(1, weights @ (changes != 0).astype(np.float64))
     return [[copies["chunk"][0].as_py()], [weights.sum()], [mean.astype(np.float16).tobytes()]]
 
 
 def _windows(model: MaskedModel, texts: pa.BinaryArray) -> _Windows:
     """The texts' tokens with boundaries between texts; per token its place there and its text; per text its words."""
     network = model.network
-    words, word_owners = _split(texts)
-    encoded = model.vocabulary.encode(words)
-    owners = word_owners[encoded.value_parent_indices().to_numpy()]
-    places = np.arange(len(owners)) + network.radius * (owners + 1)
+    words, edges = _split(texts)
+    encoded = model.vocabulary.encode_closed(words)
+    owners = np.repeat(np.arange(len(texts)), np.diff(encoded.offsets.to_numpy()[edges]))
+    places = np.arange(network.radius, network.radius + len(owners)) + network.radius * owners
     stream = np.full(len(owners) + network.radius * (len(texts) + 1), network.boundary, np.int32)
-    stream[places] = encoded.flatten().to_numpy()
-    return _Windows(stream, places, owners, np.bincount(word_owners, minlength=len(texts)))
+    stream[places] = encoded.values.to_numpy()
+    return _Windows(stream, places, owners, np.diff(edges))
 
 
 def _split(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The words of all texts, and the number of the text that each is in."""
-    lists = pc.ascii_split_whitespace(texts.view(pa.string()))
-    words = lists.flatten().view(pa.binary())
-    offsets = offsets_of(words)
-    filled = np.diff(offsets) > 0
-    owners = lists.value_parent_indices().to_numpy()
-    return binary_array(bytes_of(words), np.append(0, offsets[1:][filled])), owners[filled]
+    """The words of all texts, each with its closing space; the number of each text's first word, and of all words."""
+    texts = _closed(texts)
+    content, blank = bytes_of(texts), np.ones(offsets_of(texts)[-1] + 1, bool)
+    controls = content - ord("\t") <= ord("\r") - ord("\t")
+    np.logical_or(content == ord(" "), controls, out=blank[1:])
+    kept, content = ~(blank[1:] & blank[:-1]), content.copy()
+    content[controls] = ord(" ")
+    content = content[kept]
+    offsets = np.append(0, np.flatnonzero(content == ord(" ")) + 1)
+    starts = offsets_of(texts) - np.searchsorted(np.flatnonzero(~kept), offsets_of(texts))
+    return binary_array(content, offsets), np.searchsorted(offsets, starts)
 
 
 def _closed(words: pa.BinaryArray) -> pa.BinaryArray:
@@ -306,7 +354,7 @@ def _closed(words: pa.BinaryArray) -> pa.BinaryArray:
     return pc.binary_join_element_wise(words, b"", b" ")
 
 
-def _cut(spellings: pa.BinaryArray, chosen: np.ndarray, size: int) -> tuple[pa.BinaryArray, np.ndarray]:
+def _cut(spellings: pa.BinaryArray, chosen: np.ndarray | bool, size: int) -> tuple[pa.BinaryArray, np.ndarray]:
     """The spellings with the chosen ones in pieces of at most `size` bytes, and the number of each one's source."""
     offsets = offsets_of(spellings)
     parts = np.where(chosen, -(-np.diff(offsets) // size), 1)
@@ -324,11 +372,19 @@ def _by_length(spellings: pa.BinaryArray) -> Iterator[tuple[int, np.ndarray, np.
         yield length, members, bytes_of(spellings.take(members)).view(f"S{length}")
 
 
-def _hashes(spellings: np.ndarray, count: int) -> np.ndarray:
-    """A number below `count` for each of some equally long spellings, from its first and last few bytes."""
-    size = min(8, 1 << spellings.itemsize.bit_length() - 1)
-    content = spellings.view(np.uint8).reshape(len(spellings), spellings.itemsize)
-    head, tail = (part.view(f"<u{size}")[:, 0].astype(np.uint64) for part in (content[:, :size], content[:, -size:]))
-    head *= _HASH_FACTOR
-    mixed = (head ^ (head >> 32) ^ tail) * _HASH_FACTOR
-    return ((mixed >> 32) * count >> 32).astype(np.intp)
+def _keys(spellings: pa.BinaryArray) -> np.ndarray:
+    """Per spelling two numbers that hold its first bytes and its length, which tell a short one from every other."""
+    offsets, padded = offsets_of(spellings), np.append(bytes_of(spellings), np.zeros(_KEY_BYTES, np.uint8))
+    from_each_byte = np.ndarray(len(padded) - _KEY_BYTES, f"V{_KEY_BYTES}", padded, strides=1)
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+    keys = from_each_byte[offsets[:-1]].view(np.uint64).reshape(-1, 2)
+    keys &= _KEY_MASKS.take(lengths, axis=0)
+    keys.view(np.uint8)[:, -1] = lengths
+    return keys
+
+
+def _hashes(keys: np.ndarray, count: int) -> np.ndarray:
+    """A number below `count` for each key."""
+    head = keys[:, 0] * _HASH_FACTOR
+    mixed = (head ^ (head >> 32) ^ keys[:, 1]) * _HASH_FACTOR
+    return ((mixed >> 32) * count >> 32).view(np.int64)

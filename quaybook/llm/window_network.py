@@ -4,11 +4,11 @@ The neighbours' embeddings are joined and pass one tanh layer. The output is a t
 group of classes, a class in the group and a bundle of tokens in the class (Goodman, "Classes for fast maximum entropy
 training", 2001). A frequent token is a bundle by itself; in a larger bundle, two-way forks lead on to the token (Morin
 and Bengio, 2005). That is an exact distribution over all tokens, at a cost that grows with the logarithm of their
-number. Activations have one column per window.
+number.
 """
 
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain, pairwise
 from math import prod
 from typing import NamedTuple
 
@@ -30,9 +30,13 @@ _LEAST_GRADIENT = 0.01
 
 # Long arrays are worked on in blocks that stay in the processor's cache from one operation to the next.
 _BLOCK_ROWS = 896
+_BLOCK_FORKS = 5120
 _TOKENS_PER_WALK = 2**15
 _CACHE_LINE_BYTES = 64
 
+# In so many steps from the root of a bundle, too few forks have one window only for it to pay to single them out.
+_CROWDED_STEPS = 3
+
 
 class Layers(NamedTuple):
     """Views of one flat array. The last column of all but the embeddings is the bias."""
@@ -53,16 +57,23 @@ class RowGradient(NamedTuple):
     def summed(
         cls, rows: np.ndarray, shares: np.ndarray, sources: np.ndarray | None = None, weights: np.ndarray | None = None
     ) -> "RowGradient":
-        """Add up `shares[n]`, or else `weights[n] * shares[sources[n]]`, by `rows[n]`. The last share must be zero.
+        """Add up `shares[n]`, or else `weights[n] * shares[sources[n]]`, by `rows[n]`. The last share must be zero."""
+        order, rows = _sorted(rows)
+        if weights is None:
+            return cls.of_runs(rows, shares, order)
+        return cls.of_runs(rows, shares, sources.take(order), weights.take(order))
 
-        Each row's terms are padded with that share to a power of two, and the rows of one size are summed at once.
+    @classmethod
+    def of_runs(
+        cls, rows: np.ndarray, shares: np.ndarray, sources: np.ndarray, weights: np.ndarray | None = None
+    ) -> "RowGradient":
+        """Like `summed`, where equal rows stand together.
+
+        Each row's terms are padded with the last share to a power of two, and the rows of one size are summed at once.
         """
-        order, rows = _sorted(rows)
         starts = np.flatnonzero(np.append(len(rows) > 0, rows[1:] != rows[:-1]))
         counts = np.diff(starts, append=len(rows))
-        if weights is not None:
-            order, weights = sources.take(order), weights.take(order)
-        order = np.append(order, len(shares) - 1)
+        order = np.append(sources, len(shares) - 1)
         distinct, sums = np.empty_like(starts), np.empty((len(starts), shares.shape[1]), shares.dtype)
         for bits, members, span in _by_bit_length(counts - 1):
             turns = np.arange(2**bits)[:, None]
@@ -80,82 +91,120 @@ class RowGradient(NamedTuple):
 
 
 class SoftmaxTree(NamedTuple):
-    """The choices that lead to each bundle. The bundles below one softmax are consecutive.
+    """The choices that lead to each bundle. The softmaxes on the way to a class are stacked, to take one product.
 
     Attributes:
-        softmaxes: for each, its level, its first and end row of the output layer, and its first and end bundle.
-        paths, choices: by level and bundle, the number of the softmax on the way and the right output of it.
+        rows: the rows of the output layer that make up the stacks, one stack after another.
+        stacks: by class, its part of `rows`, and by level and row of that part a 1 if the row is of that level.
+        edges: the first bundle of each class, and the end of the last.
+        choices: by level and bundle, the right output in the stack of its class.
         biases: by output, the logarithm of its share of its softmax's words.
     """
 
-    softmaxes: np.ndarray
-    paths: np.ndarray
+    rows: np.ndarray
+    stacks: list[tuple[slice, np.ndarray]]
+    edges: np.ndarray
     choices: np.ndarray
     biases: np.ndarray
 
     @classmethod
     def build(cls, frequencies: np.ndarray) -> "SoftmaxTree":
         """From the bundles up. Siblings with equal summed square roots of frequency need the fewest outputs."""
-        softmaxes, paths, choices, biases = [], [], [], []
-        nodes = np.arange(len(frequencies))
+        ways, biases, nodes = [], [], np.arange(len(frequencies))
         for level in range(_LEVELS):
             roots = np.sqrt(frequencies / frequencies.sum())
             families = np.floor(np.cumsum(roots) - roots) if level < _LEVELS - 1 else np.zeros(len(roots))
-            _, starts, parents = np.unique(families, return_index=True, return_inverse=True)
-            edges = np.append(starts, len(frequencies))
-            rows, tokens = edges + len(biases), np.searchsorted(nodes, edges)
-            paths.append(len(softmaxes) + parents[nodes])
-            choices.append(nodes - starts[parents[nodes]])
-            softmaxes += [(level, *spans) for spans in zip(rows, rows[1:], tokens, tokens[1:])]
+            _, starts, parents, counts = np.unique(families, return_index=True, return_inverse=True, return_counts=True)
+            above = parents[nodes]
+            ways.append((len(biases) + starts[above], counts[above], nodes - starts[above]))
             totals = np.add.reduceat(frequencies, starts)
             biases += np.log(frequencies / totals[parents]).tolist()
-            frequencies, nodes = totals, parents[nodes]
-        return cls(*map(np.array, (softmaxes, paths, choices, biases)))
+            frequencies, nodes = totals, above
+        firsts, sizes, choices = np.stack(ways, axis=1)
+        rows, stacks, edges = [], [], np.unique(firsts[0], return_index=True)[1]
+        for first, size in zip(firsts.T[edges], sizes.T[edges], strict=True):
+            levels = np.eye(_LEVELS, dtype=np.float32).repeat(size, axis=1)
+            stacks.append((slice(len(rows), len(rows) + levels.shape[1]), levels))
+            rows += chain(*map(range, first, first + size))
+        choices += sizes.cumsum(axis=0) - sizes
+        return cls(np.array(rows), stacks, np.append(edges, len(nodes)), choices, np.array(biases))
 
 
 class Bundles(NamedTuple):
     """Runs of tokens, each the leaves of a binary tree in which node n forks into 2n and 2n + 1.
 
     Attributes:
-        numbers, leaves: by token, its bundle and its node there.
-        origins: by bundle, what to add to a node to get its row of the fork layer.
+        numbers: by token, its bundle.
+        starts, sizes: by bundle, its first token and its number of tokens, which is also the node of that token.
+        depths: by bundle, the most forks on the way to any token up to its last.
     """
 
     numbers: np.ndarray
-    leaves: np.ndarray
-    origins: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    depths: np.ndarray
 
     @classmethod
     def build(cls, frequencies: np.ndarray) -> "Bundles":
         before = (np.cumsum(frequencies) - frequencies) / frequencies.sum()
         _, starts, sizes = np.unique(before // _BUNDLE_SHARE, return_index=True, return_counts=True)
         numbers = np.repeat(np.arange(len(starts), dtype=np.uint16), sizes)
-        leaves = np.arange(len(frequencies)) + (sizes - starts)[numbers]
-        return cls(numbers, leaves.astype(np.int32), starts - np.arange(len(starts)) - 1)
+        depths = np.maximum.accumulate(_bit_lengths(sizes - 1))
+        return cls(numbers, starts.astype(np.int32), sizes.astype(np.int32), depths)
 
     def biases(self, frequencies: np.ndarray) -> np.ndarray:
         """By fork, the log-odds of its odd branch in the corpus."""
-        uses = np.zeros((2, len(self.leaves) - len(self.origins)))
-        for start in range(0, len(self.leaves), _TOKENS_PER_WALK):
-            tokens = np.arange(start, min(start + _TOKENS_PER_WALK, len(self.leaves)))
-            for members, rows, sides in self.walk(tokens):
-                np.add.at(uses, (sides.ravel(), rows.ravel()), np.tile(frequencies[start + members], len(rows)))
+        uses = np.zeros((2, len(self.numbers) - len(self.starts)))
+        for start in range(0, len(self.numbers), _TOKENS_PER_WALK):
+            tokens = np.arange(start, min(start + _TOKENS_PER_WALK, len(self.numbers)))
+            for span, rows, signs in self.walk(tokens, self.numbers[tokens]):
+                for side, sign in zip(uses, (-1, 1), strict=True):
+                    np.add.at(side, rows.ravel(), ((signs == sign) * frequencies[start:][span]).ravel())
         return np.log(uses[1] / uses[0])
 
-    def walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per depth below forks, which of the tokens lie there, and by step up and token the fork and the branch."""
-        leaves, origins = self.leaves.take(tokens), self.origins.take(self.numbers.take(tokens))
-        for depth, members, _ in _by_bit_length(leaves >> 1):
-            if depth:
-                nodes = leaves.take(members) >> np.arange(depth + 1, dtype=leaves.dtype)[:, None]
-                yield members, origins.take(members) + nodes[1:], nodes[:-1] & 1
+    def tree_order(self, tokens: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Sorts tokens by bundle and from left to right in its tree, so that those below one fork stand together."""
+        sizes = self.sizes.take(numbers)
+        deeper = 2 * self.sizes - (1 << _bit_lengths(self.sizes - 1))
+        turned = tokens + deeper.take(numbers)
+        return _sorted(turned - sizes * (turned >= self.starts.take(numbers) + sizes))[0]
 
+    def walk(self, tokens: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For tokens in bundle order, per block: where it stands, and by step down and token the fork and the branch.
 
-class _Softmax(NamedTuple):
-    level: int
-    rows: slice
-    windows: slice
-    values: np.ndarray
+        A block holds whole bundles. The branch is 1 if odd and -1 if even. A token with fewer forks than others of its
+        block has the branch 0 in the steps left over, at row 0, which is the root of a bundle.
+        """
+        sizes, starts, depths = self.sizes[numbers], self.starts[numbers], self.depths[numbers]
+        leaves, origins = tokens - starts + sizes, starts - numbers.astype(np.intp) - 1
+        steps = _bit_lengths(leaves) - 1
+        leaves <<= depths - steps
+        shifts = np.arange(depths[-1], -1, -1, dtype=leaves.dtype)[:, None]
+        edges, cuts = np.searchsorted(depths, shifts[::-1, 0], side="right").tolist(), []
+        for depth, (start, stop) in enumerate(pairwise(edges), 1):
+            cuts += range(start, stop, _BLOCK_FORKS // depth)
+        cuts = sorted(set(np.searchsorted(numbers, numbers[cuts]).tolist()))
+        for start, stop, fewest in zip(cuts, [*cuts[1:], len(tokens)], np.minimum.reduceat(steps, cuts).tolist()):
+            nodes = leaves[start:stop] >> shifts[-depths[start] - 1 :]
+            rows, signs = nodes[:-1].astype(np.intp), ((2 * nodes[1:] & 2) - 1).astype(np.float32)
+            rows += origins[start:stop]
+            left_over = nodes[fewest:-1] >= sizes[start:stop]
+            rows[fewest:][left_over] = signs[fewest:][left_over] = 0
+            yield slice(start, stop), rows, signs
+
+
+class LoneForks(NamedTuple):
+    """Forks that one window of the batch passes. The gradient of each is its miss times that window's input.
+
+    Attributes:
+        rows, weights, misses: by step and window. The miss is zero wherever another window passes the fork too.
+        inputs: by window.
+    """
+
+    rows: np.ndarray
+    weights: np.ndarray
+    misses: np.ndarray
+    inputs: np.ndarray
 
 
 class WindowNetwork:
@@ -202,109 +251,123 @@ class WindowNetwork:
         Args:
             gradient: zeros shaped like the parameters, to receive the gradient of minus the sum of the result.
         """
-        result, changes = self.evaluate(stream, places, with_gradient=gradient is not None)
-        if changes:
-            for layer, (rows, values) in zip(self.layers(gradient), changes, strict=True):
-                layer[rows] = values
+        if gradient is not None:
+            self._write_gradient(stream, places, self.layers(gradient))
+        targets = stream[places]
+        bundles = self._bundles.numbers.take(targets).astype(np.intp)
+        order = np.argsort(bundles, kind="stable")
+        layers, targets, bundles = self.layers(self.parameters), targets[order], bundles[order]
+        hidden, scores = _hidden_units(layers, self._neighbours(stream, places[order])), np.empty(len(places))
+        for block, _, levels, logits, picked in self._softmaxes(layers.outputs[self._tree.rows], bundles, hidden):
+            chosen = logits.ravel()[picked].reshape(_LEVELS, -1)
+            scores[block] = (chosen - np.log(levels @ np.exp(logits, out=logits))).sum(axis=0)
+        for block, rows, signs in self._bundles.walk(targets, bundles):
+            odds = signs * np.einsum("swu,wu->sw", layers.forks.take(rows, axis=0), hidden[block])
+            scores[block] += (np.minimum(odds, 0) - np.log(np.abs(signs) + np.exp(-np.abs(odds)))).sum(axis=0)
+        result = np.empty_like(scores)
+        result[order] = scores
         return result
 
-    def evaluate(
-        self, stream: np.ndarray, places: np.ndarray, *, with_gradient: bool
-    ) -> tuple[np.ndarray, list[RowGradient]]:
-        """The log-probabilities and, if asked, the gradient by layer. The work does not depend on unused rows."""
-        layers = self.layers(self.parameters)
-        order, targets = _sorted(stream.take(places))
-        neighbours, places = np.empty((len(places), len(self._offsets)), np.intp), places.take(order)
-        for column, offset in zip(neighbours.T, self._offsets, strict=True):
-            column[:] = stream.take(places + offset)
-
-        blocks, weights = _blocks(len(places)), layers.hidden[:, :-1].T.copy()
-        hidden, inputs = np.empty((len(layers.hidden) + 1, len(places)), self.parameters.dtype), []
-        hidden[-1], units = 1, hidden[:-1]
-        for block in blocks:
-            joined = layers.embeddings.take(neighbours[block], axis=0).reshape(-1, len(weights))
-            units[:, block] = (joined @ weights).T
-            if with_gradient:
-                inputs.append(joined)
-        units += layers.hidden[:, -1:]
-        np.tanh(units, out=units)
+    def gradient(self, stream: np.ndarray, places: np.ndarray, learn: Callable[[LoneForks], None]) -> list[RowGradient]:
+        """By layer, the gradient of minus the summed log-probabilities. The work does not depend on unused rows.
 
-        values, softmaxes, picked = self._lay_out(self._bundles.numbers.take(targets))
-        for softmax in softmaxes:
-            np.matmul(layers.outputs[softmax.rows], hidden[:, softmax.windows], out=softmax.values)
-        if max(values.max(), -values.min()) > _SAFE_LOGIT:
-            for softmax in softmaxes:
-                softmax.values[:] -= softmax.values.max(axis=0)
-        chosen = values.take(picked)
-        np.exp(values, out=values)
-        sums = np.empty(picked.shape, values.dtype)
-        for softmax in softmaxes:
-            np.add.reduce(softmax.values, axis=0, out=sums[softmax.level, softmax.windows])
-        in_bundle, errors, fork_changes = self._follow_forks(layers.forks, targets, hidden, with_gradient)
-        result = np.empty(len(places))
-        result[order] = (chosen - np.log(sums)).sum(axis=0) + in_bundle
-        if not with_gradient:
-            return result, []
-
-        output_changes = np.zeros_like(layers.outputs)
-        values[picked] -= sums
-        scales = 1 / sums
-        for level, rows, windows, misses in softmaxes:
-            misses *= scales[level, windows]
-            np.matmul(misses, hidden[:, windows].T, out=output_changes[rows])
-            errors[:, windows] += layers.outputs[rows, :-1].T @ misses
-        errors *= np.subtract(1, np.square(units, out=units), out=units)
-        weight_changes = sum(errors[:, block] @ joined for block, joined in zip(blocks, inputs, strict=True))
-        hidden_changes = np.column_stack([weight_changes, errors.sum(axis=1)])
-        shares = np.empty((len(places) + 1, len(weights)), errors.dtype)
-        shares[-1], backwards = 0, weights.T.copy()
-        for block in blocks:
-            np.matmul(errors[:, block].T, backwards, out=shares[:-1][block])
-        return result, [
-            RowGradient.summed(neighbours.ravel(), shares.reshape(-1, len(units))),
+        Args:
+            learn: is given lone forks while they are in the processor's cache, and may change them at once, as the
+                batch does not read them again. The returned gradient leaves them out.
+        """
+        targets = stream[places]
+        bundles = self._bundles.numbers.take(targets).astype(np.intp)
+        order = self._bundles.tree_order(targets, bundles)
+        layers, targets, bundles = self.layers(self.parameters), targets[order], bundles[order]
+        neighbours, weights = self._neighbours(stream, places[order]), layers.hidden[:, :-1].copy()
+        joined = _aligned((len(places) + 1, weights.shape[1]), weights.dtype)
+        hidden = _hidden_units(layers, neighbours, joined)
+        errors, output_changes = self._softmax_gradient(layers.outputs, bundles, hidden)
+        fork_changes = self._fork_gradient(layers.forks, targets, bundles, hidden, errors, learn)
+
+        # Each block of embeddings is overwritten by its gradient.
+        hidden_changes, joined[-1] = np.zeros_like(layers.hidden), 0
+        for block in _blocks(0, len(places)):
+            slopes = (errors[block] * (1 - np.square(hidden[block])))[:, :-1]
+            hidden_changes[:, :-1] += slopes.T @ joined[block]
+            hidden_changes[:, -1] += hidden[block, -1] @ slopes
+            np.matmul(slopes, weights, out=joined[block])
+        return [
+            RowGradient.summed(neighbours.ravel(), joined.reshape(-1, len(weights))),
             RowGradient(slice(None), hidden_changes),
             RowGradient(slice(None), output_changes),
             fork_changes,
         ]
 
-    def _follow_forks(
-        self, forks: np.ndarray, targets: np.ndarray, hidden: np.ndarray, with_gradient: bool
-    ) -> tuple[np.ndarray, np.ndarray | None, RowGradient | None]:
-        """Each target's log-probability within its bundle and, if asked, the gradient of the units and of the forks."""
-        by_window = np.empty((len(targets) + 1, len(hidden)), hidden.dtype)
-        by_window[:-1], by_window[-1] = hidden.T, 0
-        result, pulls = np.zeros(len(targets)), np.zeros_like(by_window) if with_gradient else None
-        terms = [(targets[:0], targets[:0], hidden[0, :0])]
-        for members, rows, sides in self._bundles.walk(targets):
-            weights, inputs = forks.take(rows, axis=0), by_window.take(members, axis=0)
-            signs = (2 * sides - 1).astype(hidden.dtype)
-            odds = signs * np.einsum("swu,wu->sw", weights, inputs)
-            taken = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
-            result[members] = taken.sum(axis=0)
-            if with_gradient:
-                misses = signs * (np.exp(taken) - 1)
-                _put_rows(pulls, members, np.einsum("swu,sw->wu", weights, misses))
-                terms.append((rows.ravel(), np.concatenate([members] * len(rows)), misses.ravel()))
-        if not with_gradient:
-            return result, None, None
+    def _write_gradient(self, stream: np.ndarray, places: np.ndarray, zeros: Layers) -> None:
+        def add(lone: LoneForks) -> None:
+            np.add.at(zeros.forks, lone.rows, lone.misses[:, :, None] * lone.inputs)
+
+        for layer, (rows, values) in zip(zeros, self.gradient(stream, places, add), strict=True):
+            layer[rows] = values
+
+    def _neighbours(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+        neighbours = np.empty((len(places), len(self._offsets)), np.intp)
+        for column, offset in zip(neighbours.T, self._offsets, strict=True):
+            column[:] = stream[places + offset]
+        return neighbours
+
+    def _softmaxes(self, stacked: np.ndarray, bundles: np.ndarray, hidden: np.ndarray) -> Iterator[tuple]:
+        """Per block of windows of one class: the block, its stack, its logits, and where the right ones lie."""
+        # No unit exceeds 1, so small weights rule out large logits.
+        is_safe = (np.abs(stacked) @ np.ones_like(stacked[0])).max() <= _SAFE_LOGIT
+        edges = pairwise(np.searchsorted(bundles, self._tree.edges).tolist())
+        blocks = [(block, *stack) for stack, span in zip(self._tree.stacks, edges) for block in _blocks(*span)]
+        starts, sizes = np.array([(block.start, block.stop - block.start) for block, _, _ in blocks]).T
+        picked = self._tree.choices.take(bundles, axis=1) * sizes.repeat(sizes)
+        picked += np.arange(len(bundles)) - starts.repeat(sizes)
+        for block, part, levels in blocks:
+            logits = stacked[part] @ hidden[block].T.copy()
+            if not is_safe and max(logits.max(), -logits.min()) > _SAFE_LOGIT:
+                logits -= levels.T @ np.array([logits[level > 0].max(axis=0) for level in levels])
+            yield block, part, levels, logits, picked[:, block].ravel()
+
+    def _softmax_gradient(
+        self, outputs: np.ndarray, bundles: np.ndarray, hidden: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The softmaxes' part of the gradient of the units, and the gradient of the outputs."""
+        stacked = outputs.take(self._tree.rows, axis=0)
+        errors, changes = np.empty_like(hidden), np.zeros_like(stacked)
+        for block, part, levels, logits, picked in self._softmaxes(stacked, bundles, hidden):
+            misses = np.exp(logits, out=logits)
+            misses *= levels.T @ (1 / (levels @ misses))
+            misses.ravel()[picked] -= 1
+            changes[part] += misses @ hidden[block]
+            np.matmul(misses.T, stacked[part], out=errors[block])
+        cells = np.arange(outputs.size).reshape(outputs.shape).take(self._tree.rows, axis=0)
+        return errors, np.bincount(cells.ravel(), changes.ravel()).astype(outputs.dtype).reshape(outputs.shape)
+
+    def _fork_gradient(
+        self,
+        forks: np.ndarray,
+        targets: np.ndarray,
+        bundles: np.ndarray,
+        hidden: np.ndarray,
+        errors: np.ndarray,
+        learn: Callable[[LoneForks], None],
+    ) -> RowGradient:
+        """For targets in tree order, the gradient of the forks not given to `learn`. All add their part to `errors`."""
+        terms, windows = [(bundles[:0], bundles[:0], hidden[:0, 0])], np.arange(len(targets))
+        for block, rows, signs in self._bundles.walk(targets, bundles):
+            weights, inputs, halves = forks.take(rows, axis=0), hidden[block], -0.5 * signs
+            misses = halves * (1 + np.tanh(halves * np.einsum("swu,wu->sw", weights, inputs)))
+            errors[block] += np.einsum("swu,sw->wu", weights, misses)
+            passed, repeats = rows.ravel(), np.zeros(rows.size + 1, bool)
+            np.equal(passed[1:], passed[:-1], out=repeats[1:-1])
+            repeats[: _CROWDED_STEPS * len(inputs)] = True
+            (shared,) = ((repeats[1:] | repeats[:-1]) & (signs.ravel() != 0)).nonzero()
+            passers = windows[None, block].repeat(len(rows), axis=0)
+            terms.append((passed[shared], passers.ravel()[shared], misses.ravel()[shared]))
+            if len(rows) > _CROWDED_STEPS:
+                misses.ravel()[shared] = 0
+                learn(LoneForks(rows[_CROWDED_STEPS:], weights[_CROWDED_STEPS:], misses[_CROWDED_STEPS:], inputs))
         passed, windows, misses = map(np.concatenate, zip(*terms, strict=True))
-        return result, pulls[:-1, :-1].T.copy(), RowGradient.summed(passed, by_window, windows, misses)
-
-    def _lay_out(self, targets: np.ndarray) -> tuple[np.ndarray, list[_Softmax], np.ndarray]:
-        """For bundles in class order: room for all outputs, each softmax's part of it, and where the right ones lie."""
-        tree = self._tree
-        levels, first_rows, end_rows = tree.softmaxes.T[:3]
-        # A softmax covers whole classes, so the order within a class does not matter to this search.
-        starts, stops = np.searchsorted(targets, tree.softmaxes.T[3:])
-        sizes = (end_rows - first_rows) * (stops - starts)
-        values, origins = np.empty(sizes.sum(), self.parameters.dtype), np.cumsum(sizes) - sizes
-        parts = np.column_stack([levels, first_rows, end_rows, starts, stops, origins, sizes])[sizes > 0]
-        softmaxes = [
-            _Softmax(level, slice(first, end), slice(start, stop), values[at : at + size].reshape(end - first, -1))
-            for level, first, end, start, stop, at, size in parts.tolist()
-        ]
-        by_bundle = (origins - starts).take(tree.paths) + tree.choices * (stops - starts).take(tree.paths)
-        return values, softmaxes, by_bundle.take(targets, axis=1) + np.arange(len(targets))
+        return RowGradient.of_runs(passed, hidden, windows, misses)
 
     def layers(self, flat: np.ndarray) -> Layers:
         """An array shaped like the parameters, by layer."""
@@ -329,13 +392,21 @@ class Optimizer:
 
     def step(self, stream: np.ndarray, places: np.ndarray) -> None:
         """Learn to predict the tokens at these places."""
-        _, (embeddings, hidden, outputs, forks) = self._network.evaluate(stream, places, with_gradient=True)
+        embeddings, hidden, outputs, forks = self._network.gradient(stream, places, self._move_lone_forks)
         self._steps += 1
         self._adam(self._layers.hidden, hidden.values / len(places), *self._moments[0])
         self._adam(self._layers.outputs, outputs.values / len(places), *self._moments[1])
         _adagrad(self._layers.embeddings, embeddings, self._squares[0], _EMBEDDING_PACE * self._learning_rate)
         _adagrad(self._layers.forks, forks, self._squares[1], self._learning_rate)
 
+    def _move_lone_forks(self, lone: LoneForks) -> None:
+        """AdaGrad, without spelling out the gradient: its mean square is that of the input times the miss's."""
+        rows, weights, misses, inputs = lone
+        squares = self._squares[1]
+        squares[rows] = sums = squares[rows] + np.square(misses) * _mean_squares(inputs)
+        weights -= np.einsum("sw,wu->swu", self._learning_rate * misses / (np.sqrt(sums) + _LEAST_GRADIENT), inputs)
+        _put_rows(self._layers.forks, rows, weights)
+
     def _adam(self, layer: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray) -> None:
         # The tiny term keeps the moments of unused parameters from decaying into slow subnormal numbers.
         gradient += 1e-12
@@ -346,27 +417,57 @@ class Optimizer:
 
 def new_parameters(size: int) -> np.ndarray:
     """Zeros that start on a cache line, so that fetching an embedding takes as few lines as it can."""
-    room = np.zeros(size + _CACHE_LINE_BYTES, np.float32)
-    return room[-room.ctypes.data % _CACHE_LINE_BYTES // room.itemsize :][:size]
+    return _aligned((size,), np.float32, np.zeros)
+
+
+def _aligned(shape: tuple[int, ...], dtype: np.dtype, make: Callable = np.empty) -> np.ndarray:
+    room = make(prod(shape) + _CACHE_LINE_BYTES, dtype)
+    return room[-room.ctypes.data % _CACHE_LINE_BYTES // room.itemsize :][: prod(shape)].reshape(shape)
+
+
+def _hidden_units(layers: Layers, neighbours: np.ndarray, joined: np.ndarray | None = None) -> np.ndarray:
+    """By window its units and a 1 for the biases, then a row of zeros. `joined` receives the windows' embeddings."""
+    weights = np.zeros((layers.hidden.shape[1], len(layers.hidden) + 1), layers.hidden.dtype)
+    weights[:, :-1] = layers.hidden.T
+    hidden = np.empty((len(neighbours) + 1, weights.shape[1]), weights.dtype)
+    biases = weights[-1:].repeat(_BLOCK_ROWS, axis=0)
+    for block in _blocks(0, len(neighbours)):
+        tokens, units = neighbours[block], hidden[block]
+        room = None if joined is None else joined[block].reshape(*tokens.shape, -1)
+        inputs = layers.embeddings.take(tokens, axis=0, out=room, mode="clip")
+        np.matmul(inputs.reshape(len(tokens), -1), weights[:-1], out=units)
+        units += biases[: len(units)]
+        np.tanh(units, out=units)
+        units[:, -1] = 1
+    hidden[-1] = 0
+    return hidden
 
 
 def _adagrad(layer: np.ndarray, gradient: RowGradient, squares: np.ndarray, rate: float) -> None:
-    for block in _blocks(len(gradient.rows), 3 * _BLOCK_ROWS):
+    for block in _blocks(0, len(gradient.rows), 2 * _BLOCK_ROWS):
         rows, values = gradient.rows[block], gradient.values[block]
-        squares[rows] = sums = squares.take(rows) + np.square(values) @ np.full_like(layer[0], 1 / layer.shape[1])
+        squares[rows] = sums = squares[rows] + _mean_squares(values)
         moved = layer.take(rows, axis=0)
         moved -= np.einsum("ij,i->ij", values, rate / (np.sqrt(sums) + _LEAST_GRADIENT))
         _put_rows(layer, rows, moved)
 
 
-def _blocks(count: int, size: int = _BLOCK_ROWS) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, count, size)]
+def _mean_squares(rows: np.ndarray) -> np.ndarray:
+    return np.square(rows) @ np.full(rows.shape[1], 1 / rows.shape[1], rows.dtype)
+
+
+def _blocks(start: int, stop: int, size: int = _BLOCK_ROWS) -> list[slice]:
+    return [slice(first, min(first + size, stop)) for first in range(start, stop, size)]
+
+
+def _bit_lengths(numbers: np.ndarray) -> np.ndarray:
+    exact_type = np.float32 if numbers.max(initial=0) < 2**24 else np.float64
+    return np.frexp(numbers.astype(exact_type))[1]
 
 
 def _by_bit_length(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
     """Per bit length, which numbers have it, and where they would stand if all were ordered by it."""
-    exact_type = np.float32 if numbers.max(initial=0) < 2**24 else np.float64
-    lengths = np.frexp(numbers.astype(exact_type))[1].astype(np.int8)
+    lengths = _bit_lengths(numbers).astype(np.int8)
     order = np.argsort(lengths, kind="stable")
     for length, (start, stop) in enumerate(pairwise(accumulate(np.bincount(lengths).tolist(), initial=0))):
         if start < stop:
@@ -376,7 +477,7 @@ def _by_bit_length(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice
 def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Like `table[rows] = values`, but copies each row in one piece."""
     whole_row = f"V{table.shape[1] * table.itemsize}"
-    table.view(whole_row).put(rows, np.ascontiguousarray(values).view(whole_row))
+    table.view(whole_row)[:, 0][rows.ravel()] = values.ravel().view(whole_row)
 
 
 def _sorted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quaybook.llm import pseudo_likelihood
-from quaybook.llm.window_network import RowGradient, WindowNetwork
+from quaybook.llm import pseudo_likelihood, window_network
+from quaybook.llm.window_network import Optimizer, RowGradient, WindowNetwork
 from tests.llm.corpus import WORD, documents, odd_rows
 
 WORDS = [first + second for first in ("ba", "de", "ki", "lo", "mu", "ra") for second in ("n", "sel", "tor", "x", "m")]
@@ -193,3 +193,59 @@ def test_a_long_batch_has_the_scores_and_gradient_of_its_parts():
     scores = [network.log_probabilities(stream, some, part) for some, part in zip(np.split(places, 30), parts)]
     assert network.log_probabilities(stream, places, whole) == pytest.approx(np.concatenate(scores))
     assert whole == pytest.approx(parts.sum(axis=0))
+
+
+@pytest.fixture
+def deep_batch():
+    """A network with deep bundles, and a batch in which some forks have many windows and others one."""
+    network, generator = WindowNetwork(np.arange(1.0, 20_001) ** -1.5, radius=2, width=3), np.random.default_rng(6)
+    network.parameters = generator.normal(size=len(network.parameters))
+    return network, generator.integers(0, 20_000, 3004), np.arange(2, 3002)
+
+
+def test_a_step_sorts_its_windows_and_their_neighbours_but_not_the_forks_they_pass(deep_batch, monkeypatch):
+    (network, stream, places), sort, sizes = deep_batch, window_network._sorted, []
+    monkeypatch.setattr(window_network, "_sorted", lambda numbers: sizes.append(len(numbers)) or sort(numbers))
+    Optimizer(network, 0.02).step(stream, places)
+    assert sum(sizes) == (1 + 2 * network.radius) * len(places)
+
+
+def test_forks_follow_adagrad_whether_one_window_passes_them_or_many(deep_batch):
+    network, stream, places = deep_batch
+    optimizer, forks, squares = Optimizer(network, 0.02), network.layers(network.parameters).forks, 0
+    for _ in range(2):
+        parts = np.zeros((30, len(network.parameters)))
+        for some, part in zip(np.split(places, 30), parts, strict=True):
+            network.log_probabilities(stream, some, part)
+        gradient = network.layers(parts.sum(axis=0)).forks
+        squares += np.square(gradient).mean(axis=1, keepdims=True)
+        expected = forks - 0.02 * gradient / (np.sqrt(squares) + 0.01)
+        optimizer.step(stream, places)
+        assert np.abs(forks - expected).max() < 1e-12
+
+
+def test_word_counts_are_shuffled_as_one_row_per_bucket():
+    words = [b"the-same-long-start-%d " % number for number in range(6000)]
+    batch = pa.record_batch([[b"".join(words), b"".join(words[:100])]], ["text"])
+    ((buckets, counts, spellings),) = pseudo_likelihood._count_words(4, iter([batch]))
+    assert buckets.tolist() == [0, 1, 2, 3] and max(map(len, counts)) < len(words) / 3
+    rows, totals = pa.table({"counts": counts, "spellings": spellings}), []
+    for bucket in range(4):
+        uses, found = pseudo_likelihood._add_up_bucket(1, rows.take([bucket, bucket]))
+        totals += zip(found.to_pylist(), uses.to_pylist(), strict=True)
+    assert sorted(totals) == sorted((word, 4 if number < 100 else 2) for number, word in enumerate(words))
+
+
+def test_texts_are_split_at_ascii_white_space_into_closed_words():
+    texts = [b"", b" \t a\r\n\vb\f", b"c", b"  ", bytes(range(256)), b"d ", b""]
+    words, edges = pseudo_likelihood._split(pa.array(texts))
+    found = [words[start:stop].to_pylist() for start, stop in zip(edges, edges[1:])]
+    assert found == [[word + b" " for word in text.split()] for text in texts]
+
+
+def test_words_of_any_length_are_told_apart_by_any_byte(spark):
+    words = [b"a" * before + b"\0" + b"a" * after for before in range(20) for after in range(20)]
+    words += [letter * length for letter in (b"a", b"\0") for length in range(1, 40)]
+    vocabulary = pseudo_likelihood.build_vocabulary(documents(spark, [(1, b" ".join(words[::3]).decode())]), 1)
+    entries, pieces = tokens_by_spelling(vocabulary), words + [word + b" " for word in words]
+    assert vocabulary._look_up(pa.array(pieces)).tolist() == [entries.get(piece, -1) for piece in pieces]

stream_overdue_arrivals: store each batch once, without a shuffle

Symptom: Keeping the watch list took 2224 CPU seconds per GB of events, over half of it in the JVM.
Evidence: Every batch was shuffled to drop copies (under 3% of its rows), checkpointed, and then read back row by row four times, once only to write it again as Parquet.
Fix: Write the batch straight to the sightings table and work from those files. Hot SKUs, which relied on the dropped copies, are paired by partial aggregates instead of being sliced and sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1011 -> 681 s, shuffle 0.96 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.83 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2068 -> 1539 s, shuffle 5.88 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 6.19 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1028 -> 1006 s, shuffle 0.96 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 136 MB.

@@ -14,7 +14,7 @@ from quaybook.operators import stock
 from quaybook.operators.master import with_sku
 from quaybook.operators.quality import MAX_REVERSAL_HOURS
 from quaybook.operators.reshape import stack
-from quaybook.operators.scale.hot_keys import SALT, find_hot_keys, salted
+from quaybook.operators.scale.hot_keys import SALT, find_hot_keys, is_among, salted
 from quaybook.operators.scale.ordering import Fold, latest, row_count, with_preceding
 
 # Stages of the feed, and the steps between them that the flow rules allow.
@@ -89,21 +89,29 @@ def first_arrivals(sightings: DataFrame) -> DataFrame:
     """Per announced SKU, its first announcement and the first arrival at or after that.
 
     Args:
-        sightings: `sku`, `ts`, and whether the event `announces` the case or shows that it arrived.
+        sightings: `sku`, `ts`, and whether the event `announces` the case or shows that it arrived. Rows may repeat.
     """
     announces, ts = F.col("announces"), F.col("ts")
+
+    def paired(since_announced: DataFrame) -> DataFrame:
+        return since_announced.groupBy("sku").agg(
+            F.min(ts).alias("announced_at"), F.min(F.when(~announces, ts)).alias("arrived_at")
+        )
+
+    hot_skus = find_hot_keys(sightings, "sku")
+    is_hot = is_among("sku", hot_skus)
     in_order = with_preceding(
-        sightings,
-        "sku",
-        [ts, announces.desc()],
-        {"is_awaited": Fold(F.bool_or, announces)},
-        hot_keys=find_hot_keys(sightings, "sku"),
-    )
-    return (
-        in_order.where(announces | F.col("is_awaited"))
-        .groupBy("sku")
-        .agg(F.min(ts).alias("announced_at"), F.min(F.when(~announces, ts)).alias("arrived_at"))
+        sightings.where(~is_hot), "sku", [ts, announces.desc()], {"is_awaited": Fold(F.bool_or, announces)}, hot_keys=[]
     )
+    pairs = paired(in_order.where(announces | F.col("is_awaited")))
+    if not hot_skus:
+        return pairs
+
+    # The rows of hot SKUs are reduced where they lie. What is broadcast has `MAX_HOT_KEYS` rows at most.
+    hot = sightings.where(is_hot)
+    firsts = hot.where(announces).groupBy(F.col("sku").alias("hot_sku")).agg(F.min(ts).alias("first_ts"))
+    with_first = hot.join(F.broadcast(firsts), F.col("sku").eqNullSafe(F.col("hot_sku")))
+    return stack(pairs, paired(with_first.where(ts >= F.col("first_ts"))))
 
 
 def feed_stats(events: DataFrame) -> DataFrame:

@@ -64,6 +64,10 @@ class BatchTable:
         """The table after all complete batches."""
         return self._merge(self.unmerged())
 
+    def folder_of(self, batch_id: int) -> str:
+        """Where a recent batch lies as it was added, with any columns that it has beyond the table's."""
+        return self._batches.versions()[batch_id + 1]
+
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows of all complete batches, or of those numbered below `before`."""
         snapshots, batches = self._snapshots.versions(), self._batches.versions()

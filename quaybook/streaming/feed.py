@@ -210,8 +210,9 @@ class OverdueArrivals(StreamJob):
         return sightings.withColumn("is_new", F.lit(True)).union(earlier)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = materialize(batch.distinct())
-        self._sightings.add(sightings.where("is_new").drop("is_new"), batch_id)
+        """The batch is stored once, in `sightings`. Copies and recalled rows fall away when that table is merged."""
+        self._sightings.add(batch, batch_id)
+        sightings = batch.sparkSession.read.schema(batch.schema).parquet(self._sightings.folder_of(batch_id))
         doubtful, count = materialize_measuring(self._beyond_state(sightings), F.count("*"))
         if count:
             history = attach(self._sightings.unmerged(before=batch_id), doubtful, ["sku"], "left_semi")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quaybook.operators import tracking
 from quaybook.sources.tables import Tables
 from quaybook.streaming import batch_table, feed, records
 from quaybook.streaming.batch_table import BatchTable, MissingBatchError
 from tests.support import datasets
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of
 
 
 @pytest.mark.parametrize(
@@ -176,3 +177,44 @@ def test_skus_share_entries_of_the_state_but_not_their_arrivals(spark, tmp_path,
     watch_list, data_dir, entries = replay_many_skus(feed.OverdueArrivals(spark), tmp_path, monkeypatch, history)
     assert_matches_sql(watch_list, data_dir, "stream_overdue_arrivals")
     assert entries <= 1024
+
+
+@pytest.fixture
+def added_plans(monkeypatch) -> list[str]:
+    """The plans of all rows that the test adds to batch tables."""
+    add, plans = BatchTable.add, []
+    monkeypatch.setattr(BatchTable, "add", lambda own, rows, no: plans.append(plan_of(rows)) or add(own, rows, no))
+    return plans
+
+
+def on_day(day: int | None) -> datetime | None:
+    return None if day is None else datetime(2025, 1, 1) + timedelta(day)
+
+
+def replay_history(job, folder, history: list[tuple]) -> DataFrame:
+    """Replay events that are given as batch, case number, stage and day."""
+    events = [
+        {"case_no": case_no, "stage": stage, "ts": on_day(day), "received_at": on_day(batch)}
+        for batch, case_no, stage, day in history
+    ]
+    rows = Tables(job.spark, datasets.write(folder, case_events=events)).read("case_events")
+    return job.replay(rows, F.dayofmonth("received_at"))
+
+
+def test_arrivals_are_paired_from_the_stored_batch_despite_copies_and_gaps(spark, tmp_path, added_plans):
+    unusable = [(1, None, 0, 1), (1, " ", 0, 1), (1, "A1", None, 1), (1, "A1", 0, None), (1, "A1", 5, 3)]
+    history = [*[(0, "A1", 1, 4)] * 3, *unusable, *[(2, "0a1", 0, 2)] * 2, (2, "A1", 1, 4)]
+    job = feed.OverdueArrivals(spark)
+    assert_rows(replay_history(job, tmp_path, history), [("A1", on_day(2), on_day(4), "ON_TIME")])
+    assert_rows(job._sightings.read(), [("A1", on_day(2), True), ("A1", on_day(4), False)])
+    assert "Scan parquet" in added_plans[-1]
+    assert "ExistingRDD" not in added_plans[-1]
+
+
+def test_a_hot_sku_is_paired_without_storing_its_sightings(crowded, monkeypatch):
+    monkeypatch.setattr(type(crowded.range(0)), "checkpoint", lambda _: pytest.fail("the sightings were stored"))
+    journey = [(1, False), (3, True), (3, False), (2, False), (5, True), (9, False)]
+    rows = [(sku, on_day(day), announces) for sku in ["COLD", *["HOT", None] * 20] for day, announces in journey]
+    rows += [("AWAITED", on_day(1), False), ("AWAITED", on_day(2), True), ("UNANNOUNCED", on_day(1), False)] * 20
+    pairs = tracking.first_arrivals(crowded.createDataFrame(rows, "sku string, ts timestamp_ntz, announces boolean"))
+    assert_rows(pairs, [*[(sku, on_day(3), on_day(3)) for sku in ("COLD", "HOT", None)], ("AWAITED", on_day(2), None)])

@@ -64,7 +64,8 @@ def _invoices(tables: Tables, _: Outputs) -> DataFrame:
 def _master(tables: Tables, done: Outputs) -> DataFrame:
     tables.require_rows("case_register")
     frequent_codes = master.hot_codes(tables.register)
-    return master.build(routed_cases_of(tables), spans_of(tables), done.get("invoices"), frequent_codes)
+    routed_cases = routed_cases_of(tables, whole_rows=True)
+    return master.build(routed_cases, spans_of(tables), done.get("invoices"), frequent_codes)
 
 
 def _analytics(_: Tables, done: Outputs) -> DataFrame:
